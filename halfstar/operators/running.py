@@ -33,9 +33,9 @@ def totals_before(
     """
     blocked = _with_blocks(rows, order)
     # All windows share this one shuffle, since each is partitioned by at least these columns.
-    summed = blocked.repartition("_block", "_salt")
+    summed = blocked.repartition("_block", "_hand")
     for by, amounts in totals.items():
-        place = Window.partitionBy("_block", "_salt", *by).orderBy(order)
+        place = Window.partitionBy("_block", "_hand", *by).orderBy(order)
         so_far = place.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         ties = place.rangeBetween(Window.currentRow, Window.currentRow)
         sums = {name: F.expr(f"sum({sql})") for name, sql in amounts.items()}
@@ -45,7 +45,7 @@ def totals_before(
 
     for by, amounts in totals.items():
         summed = _add_earlier_blocks(summed, blocked, by, amounts)
-    return summed.drop("_block", "_salt")
+    return summed.drop("_block", "_hand")
 
 
 def group_medians(rows: DataFrame, by: str, value: str) -> DataFrame:
@@ -69,7 +69,7 @@ def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
     return blocked.withColumns(
         {
             "_block": F.col("_block").cast("int"),
-            "_salt": F.when(on_cut, F.spark_partition_id() % tasks).otherwise(0),
+            "_hand": F.when(on_cut, F.spark_partition_id() % tasks).otherwise(0),
         }
     )
 

@@ -12,7 +12,6 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.session import cores
 from halfstar.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,9 +72,3 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         _staged_folders.reset(token)
         for folder in staged:
             filesystem.remove(spark, folder)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for a scan that has only a few splits. Large inputs are left alone."""
-    wanted = cores(scan.sparkSession)
-    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan

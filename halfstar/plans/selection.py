@@ -22,7 +22,7 @@ from halfstar.model.study import Study
 from halfstar.model.terms import FINAL_TERMS, GENRES, GRIDS, MOVIE, USER, Term
 from halfstar.model.tuning import Curve, Trial, select_forward, sweep_pairs, tune
 from halfstar.operators.sampling import nested_split
-from halfstar.operators.staging import spread, stage
+from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows, small_table
 from halfstar.session import concurrently
 from halfstar.sources.results import Results
@@ -110,7 +110,7 @@ def refit_with_tuned_lambdas(
 
 def tune_movie_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the movie and user terms at every pair of their candidate lambdas."""
-    rows = nested_split(spread(read_valid_ratings(spark, data_dir))).where("subset <> 'holdout'")
+    rows = nested_split(read_valid_ratings(spark, data_dir)).where("subset <> 'holdout'")
     errors = sweep_pairs(rows, MOVIE, GRIDS[MOVIE], USER, GRIDS[USER])
     return small_table(
         spark,

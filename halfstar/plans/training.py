@@ -12,7 +12,7 @@ from halfstar.model.study import MODEL, Study, read_catalogue, stored_model
 from halfstar.model.terms import PLAIN_TERMS
 from halfstar.model.tuning import tune
 from halfstar.operators.sampling import holdout_split
-from halfstar.operators.staging import spread, stage
+from halfstar.operators.staging import stage
 from halfstar.plans.merges import merge_rating_feed
 from halfstar.session import concurrently
 from halfstar.sources.results import Results
@@ -46,7 +46,7 @@ def fit_tuned_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit movie and user effects together on the development rows, so that neither comes first."""
-    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)))
+    labelled = holdout_split(read_valid_ratings(spark, data_dir))
     model = fit_jointly(labelled.where("subset = 'dev'"))
     return model.effect_rows().select(
         "term",
