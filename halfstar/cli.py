@@ -75,7 +75,7 @@ def run_job(
     job = JOBS[name]
     offered = {"out_dir": out_dir, "every": every}
     options = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
-    with staging_scope(spark):
+    with staging_scope():
         return Results(spark, out_dir).write(f"returned/{name}", job(spark, input_dir, **options))
 
 

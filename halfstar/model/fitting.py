@@ -99,7 +99,7 @@ def fit_variants(
 ) -> ModelFamily:
     """Fit several variants for the price of one: each adds two columns, but no pass or join."""
     numbers = range(len(variants))
-    residuals = Residuals.of(rows, terms, [variant.rows for variant in variants])
+    residuals = Residuals.of(rows, terms, [f"IF({v.rows}, rating, NULL)" for v in variants])
     totals = residuals.totals(terms[0])
     sizes = tuple(totals.metrics[f"n_{i}"] for i in numbers)
     means = tuple(sample_mean(totals, i) for i in numbers)

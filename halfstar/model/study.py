@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar import __version__
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.model.additive import AdditiveModel
 from halfstar.model.features import FEATURE_COLUMNS, Catalogue
 from halfstar.model.fitting import fit
+from halfstar.model.terms import FINAL_TERMS
 from halfstar.operators.sampling import (
     HOLDOUT_SAMPLE,
     TUNING_SAMPLE,
@@ -20,7 +24,7 @@ from halfstar.operators.sampling import (
 )
 from halfstar.operators.staging import checkpoint
 from halfstar.sources.results import Results
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings
 
 MODEL = "model"
 
@@ -36,12 +40,16 @@ class Study:
     """The stages that most jobs share. Each is computed when first asked for, and only once.
 
     ``labelled`` holds the valid ratings with their features and their ``subset``. The final model
-    is fitted on ``dev`` alone, and ``holdout`` is used for nothing but scoring.
+    is fitted on ``dev`` alone, and ``holdout`` is used for nothing but scoring. With a ``store``, the
+    stages are kept there and later runs pick them up.
     """
 
-    def __init__(self, labelled: DataFrame, catalogue: Catalogue) -> None:
+    def __init__(
+        self, labelled: DataFrame, catalogue: Catalogue, store: Results | None = None
+    ) -> None:
         self.labelled = labelled
         self.catalogue = catalogue
+        self.store = store
 
     @classmethod
     def split(cls, ratings: DataFrame, catalogue: Catalogue, for_tuning: bool = False) -> Study:
@@ -51,10 +59,26 @@ class Study:
         return cls(holdout_split(drawn), catalogue)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, for_tuning: bool = False) -> Study:
-        """The study of the ``ratings`` and ``movies`` tables in a data folder."""
-        ratings = read_valid_ratings(spark, data_dir)
-        return cls.split(ratings, read_catalogue(spark, data_dir), for_tuning)
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        for_tuning: bool = False,
+    ) -> Study:
+        """The study of the ``ratings`` and ``movies`` tables in a data folder.
+
+        Jobs that are given the same ``out_dir`` share one split and one fit, for as long as the
+        input files and the presets stay as they are.
+        """
+        ratings, catalogue = read_valid_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+        if not out_dir:
+            return cls.split(ratings, catalogue, for_tuning)
+        files = fingerprint(spark, data_dir, "ratings", "movies")
+        inputs = repr((files, HOLDOUT_SAMPLE, TUNING_SAMPLE, FINAL_TERMS, __version__))
+        store = Results(spark, f"{out_dir}/stages/{hashlib.sha256(inputs.encode()).hexdigest()[:16]}")
+        labelled = _kept(store, "labelled", lambda: cls.split(ratings, catalogue, True).labelled)
+        return cls(labelled, catalogue, store)
 
     @classmethod
     def resume(cls, dev: DataFrame, holdout: DataFrame) -> Study:
@@ -80,7 +104,7 @@ class Study:
     @cached_property
     def tuning_rows(self) -> DataFrame:
         """``dev`` split again, with ``subset`` saying ``train``, ``test`` or ``dropped``."""
-        return tuning_split(self.dev)
+        return _kept(self.store, "tuning_rows", lambda: tuning_split(self.dev))
 
     @property
     def train(self) -> DataFrame:
@@ -95,7 +119,7 @@ class Study:
     @cached_property
     def model(self) -> AdditiveModel:
         """The five-term model with its preset lambdas, fitted on ``dev``."""
-        return fit(self.dev)
+        return _kept_model(self.store, lambda: fit(self.dev)) if self.store else fit(self.dev)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -125,6 +149,16 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
 
 def stored_model(results: Results, data_dir: str) -> AdditiveModel:
     """The current stored model. If there is none yet, the final model is fitted and stored."""
-    if not results.has(MODEL):
-        Study.read(results.spark, data_dir).model.save(results, MODEL)
-    return AdditiveModel.load(results, MODEL)
+    return _kept_model(results, lambda: Study.read(results.spark, data_dir).model)
+
+
+def _kept(store: Results | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if store is None:
+        return compute()
+    return store.read(name) if store.has(name) else store.write(name, compute())
+
+
+def _kept_model(store: Results, compute: Callable[[], AdditiveModel]) -> AdditiveModel:
+    if not store.has(MODEL):
+        compute().save(store, MODEL)
+    return AdditiveModel.load(store, MODEL)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_array, sql_number
 from halfstar.model.fitting import ModelFamily, family_table
-from halfstar.model.residuals import Residuals, effect, excess
+from halfstar.model.residuals import Residuals, effect, excess, sample_mean
 from halfstar.model.terms import GRIDS, Term
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.session import concurrently
@@ -30,7 +30,7 @@ TIE_TOLERANCE = 1e-12
 # The two variants in ``Trial.models``.
 SHRUNK, PLAIN = 0, 1
 
-_TRAIN, _TEST, _PLAIN_TRAIN = 0, 1, 2
+_TRAIN, _TEST, _PLAIN_TRAIN, _TEST_SQUARES = range(4)
 _IS_TRAIN, _IS_TEST = "subset = 'train'", "subset = 'test'"
 _SEARCH_POINTS = 256
 _SEARCH_ZOOMS = 3
@@ -49,23 +49,29 @@ class Trial:
     models: ModelFamily
     n_test: int
     squared_error: float
+    known_totals: Mapping[Term, KeyedTable]
 
     @classmethod
     def start(cls, rows: DataFrame, terms: Sequence[Term]) -> Trial:
-        """The mean alone, on rows labelled by ``subset``, ready to take any of ``terms``."""
-        by_subset = rows.groupBy("subset").agg(F.count("*"), F.avg("rating"), F.var_pop("rating"))
-        moments = {subset: figures for subset, *figures in by_subset.collect()}
-        n_train, mu, _ = moments.get("train", (0, None, None))
-        n_test, squared_error = 0, 0.0
-        if n_train and "test" in moments:
-            n_test, test_mean, test_variance = moments["test"]
-            squared_error = n_test * (test_variance + (test_mean - mu) ** 2)
+        """The mean alone, on rows labelled by ``subset``, ready to take any of ``terms``.
+
+        The mean and its error fall out of the first term's totals, and so cost no pass of their own.
+        """
+        train, test = (f"IF({member}, rating, NULL)" for member in (_IS_TRAIN, _IS_TEST))
+        residuals = Residuals.of(rows, terms, [train, test, train, f"pow({test}, 2)"])
+        totals = residuals.totals(terms[0])
+        n_train, mu = totals.metrics[f"n_{_TRAIN}"], sample_mean(totals, _TRAIN)
+        n_test, squared_error = totals.metrics[f"n_{_TEST}"] if n_train else 0, 0.0
+        if n_test:
+            mean, mean_square = sample_mean(totals, _TEST), sample_mean(totals, _TEST_SQUARES)
+            squared_error = n_test * (mean_square - 2 * mean * mu + mu**2)
         return cls(
-            residuals=Residuals.of(rows, terms, [_IS_TRAIN, _IS_TEST, _IS_TRAIN]),
+            residuals=replace(residuals, n_samples=_TEST_SQUARES),
             unused=tuple(terms),
             models=ModelFamily((), (n_train, n_train), (mu, mu), {}),
             n_test=n_test,
             squared_error=squared_error,
+            known_totals={terms[0]: totals},
         )
 
     @property
@@ -81,7 +87,7 @@ class Trial:
 
     def consider(self, term: Term) -> Candidate:
         """Aggregate the residuals by an unused term's keys. This is the pass over the data."""
-        return Candidate(self, term, self.residuals.totals(term))
+        return Candidate(self, term, self.known_totals.get(term) or self.residuals.totals(term))
 
 
 @dataclass(frozen=True)
@@ -110,8 +116,8 @@ class Candidate:
             .agg(F.expr("sum((cost / (n + lam) - gain) / (n + lam))"))
             .collect()
         )
-        errors = (self.trial.rmse(changes.get(place, 0.0)) for place in range(len(lambdas)))
-        return Curve(self, tuple(map(float, lambdas)), tuple(errors))
+        in_order = (changes.get(place, 0.0) for place in range(len(lambdas)))
+        return Curve(self, tuple(map(float, lambdas)), tuple(in_order))
 
     def search(self, highest: float) -> Curve:
         """The finest of a few sweeps that close in on the best lambda from 0 to ``highest``.
@@ -128,11 +134,16 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Curve:
-    """A candidate term's test error at each of some lambdas."""
+    """How a candidate term changes the squared test error at each of some lambdas."""
 
     candidate: Candidate
     lambdas: tuple[float, ...]
-    errors: tuple[float | None, ...]
+    changes: tuple[float, ...]
+
+    @property
+    def errors(self) -> list[float | None]:
+        """The test error at each lambda."""
+        return [self.candidate.trial.rmse(change) for change in self.changes]
 
     @property
     def best(self) -> int:
@@ -169,7 +180,8 @@ class Curve:
                 terms=(*trial.models.terms, term),
                 tables={**trial.models.tables, term.name: table},
             ),
-            squared_error=trial.n_test * (self.rmse or 0.0) ** 2,
+            squared_error=trial.squared_error + self.changes[self.best],
+            known_totals={},
         )
 
 
@@ -265,11 +277,6 @@ def sweep_pairs(
     )
     change_at = {(i, j): change for i, j, change in changes.collect()}
     return [
-        [
-            replace(trial, squared_error=trial.n_test * (error or 0.0) ** 2).rmse(
-                change_at.get((i, j), 0.0)
-            )
-            for j in range(len(second_grid))
-        ]
-        for i, error in enumerate(curve.errors)
+        [trial.rmse(change + change_at.get((i, j), 0.0)) for j in range(len(second_grid))]
+        for i, change in enumerate(curve.changes)
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -17,6 +19,7 @@ BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 
 _HOT_KEY_SAMPLE = 0.01
+_PIECES_PER_TASK = 16
 _WORD_BYTES = 8
 
 
@@ -81,7 +84,7 @@ def lookup(
     """Join each table to ``rows`` on the table's keys. A null key matches a null key.
 
     A table is broadcast only if its measured size allows it. Otherwise both sides are shuffled,
-    and the rows of any key too frequent for one task are dealt out over all of them. ``how`` is
+    and the rows of any key too frequent for one task are dealt out over many. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``. Frequent keys are sought in ``rows``,
     or in ``like`` if that holds the same keys and is cheaper to read.
     """
@@ -95,30 +98,38 @@ def lookup(
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over half a shuffle task, judging by a sample.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The keys that would fill over half a shuffle task, by hash, with how many tasks each fills.
 
-    There are fewer than two per task. The sample steers the balance of a join, not its result.
+    There are fewer than two per task. They are judged from a sample, which steers the balance of a
+    join and never its result.
     """
-    most = 2 * shuffle_width(rows.sparkSession)
+    tasks = shuffle_width(rows.sparkSession)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1)
+    counts = sample.rollup("key").count().orderBy(F.desc("count")).limit(2 * tasks + 1)
     frequent = dict(counts.collect())
-    sampled = frequent.pop(None, 0)
-    return [key for key, count in frequent.items() if count * most > sampled]
+    per_task = frequent.pop(None, 0) / tasks
+    return {key: count / per_task for key, count in frequent.items() if 2 * count > per_task}
 
 
-def _salted_join(rows: DataFrame, table: KeyedTable, hot: list[int], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: KeyedTable, hot: Mapping[int, float], how: str
+) -> DataFrame:
+    """Each hot key is cut into pieces that are small beside a task, and copied once for each."""
     if not hot:
         return _join(rows, table.frame.hint("merge"), table.keys, table.has_null_key, how)
-    salts = shuffle_width(rows.sparkSession)
-    is_hot = f"xxhash64({', '.join(table.keys)}) IN ({', '.join(f'{key}L' for key in hot)})"
+    by_pieces = defaultdict(list)
+    for key, tasks in hot.items():
+        by_pieces[2 ** math.ceil(math.log2(tasks * _PIECES_PER_TASK))].append(f"{key}L")
+    # Both sides hash the keys in the rows' types, or equal numbers of unequal width would differ.
+    kinds = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in table.keys)})"
+    cases = [f"WHEN {hashed} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_pieces.items()]
+    pieces = f"CASE {' '.join(cases)} ELSE 1 END"
     # The input partition is the salt. It also separates identical rows, and unlike a random
     # number it comes out the same when a lost task is run again.
-    dealt = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copied = table.frame.selectExpr(
-        "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
-    )
+    dealt = rows.selectExpr("*", f"spark_partition_id() % {pieces} AS _salt")
+    copied = table.frame.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
     keys = (*table.keys, "_salt")
     return _join(dealt, copied.hint("merge"), keys, table.has_null_key, how).drop("_salt")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.expressions import sql_number
 from halfstar.functions.ratings import MAX_RATING, MIN_RATING
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.selection import exact_quantiles, order_statistics
+from halfstar.operators.selection import Guess, Quantiles, exact_quantiles, order_statistics
 from halfstar.operators.staging import stage
 from halfstar.session import concurrently
 
@@ -77,7 +77,9 @@ def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
     """
     if sample.column not in ratings.columns:
         ratings = stage_draws(ratings, sample)
-    stratified = ratings.selectExpr("*", f"{_stratum(ratings)} AS stratum")
+    scale = {0: (MIN_RATING, MAX_RATING)}
+    edges = exact_quantiles(ratings, "0", "rating", scale, _STRATUM_EDGES).get(0, Quantiles(0, []))
+    stratified = ratings.selectExpr("*", f"{_stratum(edges.values)} AS stratum")
     order: list[_SortKey] = [
         (f"`{sample.column}`", _DRAW_BOUNDS),
         (draw_digits(sample.seed, _DRAW_DIGITS, start=_DRAW_DIGITS + 1), _DRAW_BOUNDS),
@@ -85,7 +87,8 @@ def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
         ("rating", (MIN_RATING, MAX_RATING)),
         ("_copy", (0, 2**63 - 1)),
     ]
-    marked = _hold_lowest(stratified, order, lambda _stratum, n: math.ceil(n * sample.share))
+    guess = _likely_cut_off(edges.n, float(sample.share))
+    marked = _hold_lowest(stratified, order, lambda _stratum, n: math.ceil(n * sample.share), guess)
     return marked.drop(sample.column)
 
 
@@ -139,16 +142,24 @@ def _labelled(marked: DataFrame, subset: str) -> DataFrame:
     return labelled.drop("stratum", "held", "cold_user", "cold_movie")
 
 
-def _stratum(ratings: DataFrame) -> str:
+def _likely_cut_off(n: int, share: float) -> Guess:
+    """Draws are uniform, so a stratum's cut-off lies within a few standard errors of ``share``."""
+    margin = min(4 * math.sqrt(share * (1 - share) * len(_STRATUM_EDGES) / max(n, 1)), 1.0)
+    low, high = (int(edge * _DRAW_BOUNDS[1]) for edge in (share - margin, share + margin))
+    return Guess(low, high, 2 * margin * n)
+
+
+def _stratum(edges: Sequence[float]) -> str:
     """SQL for the number of distinct quartiles, above the minimum, that a rating exceeds."""
-    bounds = {0: (MIN_RATING, MAX_RATING)}
-    edges = exact_quantiles(ratings, "0", "rating", bounds, _STRATUM_EDGES).get(0, [])
     steps = [f"int(rating > {sql_number(edge)})" for below, edge in pairwise(edges) if edge > below]
     return " + ".join(steps) or "0"
 
 
 def _hold_lowest(
-    rows: DataFrame, order: Sequence[_SortKey], quota: Callable[[int, int], int]
+    rows: DataFrame,
+    order: Sequence[_SortKey],
+    quota: Callable[[int, int], int],
+    guess: Guess | None = None,
 ) -> DataFrame:
     """Hold the first ``quota(stratum, n)`` rows of each stratum in the given order.
 
@@ -157,7 +168,7 @@ def _hold_lowest(
     """
     (key, bounds), *later_keys = order
     strata = dict.fromkeys(range(len(_STRATUM_EDGES)), bounds)
-    found = order_statistics(rows, "stratum", key, strata, lambda s, n: [quota(s, n) - 1])
+    found = order_statistics(rows, "stratum", key, strata, lambda s, n: [quota(s, n) - 1], guess)
     cuts = {stratum: cut for stratum, group in found.items() for cut in group.at.values()}
 
     def compared(operator: str, chosen: Sequence[int]) -> str:

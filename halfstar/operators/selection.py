@@ -20,7 +20,7 @@ from halfstar.functions.expressions import sql_number
 
 _BUCKETS = 1_024
 # A range with this few rows cannot fill more buckets than that, so it may be cut much finer.
-_FEW_ROWS = 8_192
+_FEW_ROWS = 32_768
 _FINE_BUCKETS = 2**40
 
 
@@ -40,6 +40,23 @@ class GroupSelection:
     at: dict[int, Selected] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Quantiles:
+    """The size of a group and its quantiles."""
+
+    n: int
+    values: list[float]
+
+
+@dataclass(frozen=True)
+class Guess:
+    """An interval of about ``n`` distinct values that probably holds every wanted rank."""
+
+    low: float
+    high: float
+    n: float
+
+
 @dataclass(frozen=True)
 class _Range:
     """The ``n`` rows of a group with values from ``low`` to ``high``, after ``below`` others."""
@@ -57,13 +74,14 @@ def order_statistics(
     value: str,
     bounds: Mapping[int, tuple[float, float]],
     ranks: Callable[[int, int], Iterable[int]],
+    guess: Guess | None = None,
 ) -> dict[int, GroupSelection]:
     """Find the values at chosen ranks within each of a few numbered groups.
 
     ``group`` and ``value`` are SQL expressions over ``rows``, which is read several times.
     ``bounds`` gives an interval that holds all of a group's values, and ``ranks(group, n)``
     names the wanted ranks once the group's size is known. Null values take no part, and groups
-    without values are left out of the result.
+    without values are left out of the result. A right ``guess`` saves passes; a wrong one costs one.
     """
     values = rows.selectExpr(f"{group} AS grp", f"{value} AS val")
     found: dict[int, GroupSelection] = {}
@@ -71,7 +89,7 @@ def order_statistics(
     ranges = [_Range(number, low, high) for number, (low, high) in bounds.items()]
     while ranges:
         undecided = []
-        for parent, buckets in _subdivide(values, ranges).items():
+        for parent, buckets in _subdivide(values, ranges, guess).items():
             if parent.group not in found:
                 found[parent.group] = GroupSelection(sum(bucket.n for bucket in buckets))
                 wanted[parent.group] = set(ranks(parent.group, found[parent.group].n))
@@ -82,7 +100,7 @@ def order_statistics(
                         found[parent.group].at[rank] = Selected(bucket.high, last - rank)
                     else:
                         undecided.append(bucket)
-        ranges = list(dict.fromkeys(undecided))
+        ranges, guess = list(dict.fromkeys(undecided)), None
     return found
 
 
@@ -92,7 +110,7 @@ def exact_quantiles(
     value: str,
     bounds: Mapping[int, tuple[float, float]],
     fractions: Sequence[float],
-) -> dict[int, list[float]]:
+) -> dict[int, Quantiles]:
     """Quantiles of each group, interpolated linearly at position ``fraction * (n - 1)``."""
 
     def positions(n: int) -> list[Fraction]:
@@ -107,20 +125,26 @@ def exact_quantiles(
         return low + (high - low) * float(position % 1)
 
     return {
-        number: [interpolate(selection, position) for position in positions(selection.n)]
-        for number, selection in order_statistics(rows, group, value, bounds, ranks).items()
+        number: Quantiles(found.n, [interpolate(found, position) for position in positions(found.n)])
+        for number, found in order_statistics(rows, group, value, bounds, ranks).items()
     }
 
 
-def _subdivide(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[_Range]]:
-    """One pass: the non-empty buckets of every range, in ascending order."""
+def _subdivide(
+    values: DataFrame, ranges: Sequence[_Range], guess: Guess | None
+) -> dict[_Range, list[_Range]]:
+    """One pass: the non-empty buckets of every range, in ascending order.
+
+    With a guess, only its interval is cut up. The values on either side form one bucket each.
+    """
     which, where = [], []
     for number, part in enumerate(ranges):
-        low, high = sql_number(part.low), sql_number(part.high)
-        width = sql_number(float(part.high - part.low) or 1.0)
-        buckets = _FINE_BUCKETS if part.n <= _FEW_ROWS else _BUCKETS
-        which.append(f"WHEN grp = {part.group} AND val BETWEEN {low} AND {high} THEN {number}")
-        where.append(f"WHEN {number} THEN floor((val - {low}) / {width} * {buckets})")
+        within = f"val BETWEEN {sql_number(part.low)} AND {sql_number(part.high)}"
+        which.append(f"WHEN grp = {part.group} AND {within} THEN {number}")
+        cut = guess or part
+        buckets = _FINE_BUCKETS if cut.n <= _FEW_ROWS else _BUCKETS
+        share = f"(val - {sql_number(cut.low)}) / {sql_number(float(cut.high - cut.low) or 1.0)}"
+        where.append(f"WHEN {number} THEN floor(least(greatest({share} * {buckets}, -1), {buckets}))")
     histogram = (
         values.selectExpr("val", f"CASE {' '.join(which)} END AS part")
         .where("part IS NOT NULL")

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,10 @@ from halfstar.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+# Scratch folders are removed when the innermost ``staging_scope`` ends, or else with the process.
+_at_exit = ExitStack()
+atexit.register(_at_exit.close)
+_cleanup: ContextVar[ExitStack] = ContextVar("staging_cleanup", default=_at_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,17 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     the process. On a cluster the setting is required.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured:
-        if not current or current.rpartition("/")[0] != filesystem.qualified(spark, configured):
-            context.setCheckpointDir(configured)
-    elif not current:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        temporary = tempfile.mkdtemp(prefix="halfstar-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
+    if not context.getCheckpointDir():
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="halfstar-")
+            _at_exit.callback(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -45,6 +45,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder that is removed again once the work is done."""
+    folder = new_folder(spark, label)
+    _cleanup.get().callback(filesystem.remover(spark, folder))
+    return folder
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a narrow or per-key table once, as a reliable checkpoint."""
     shared_folder(frame.sparkSession)
@@ -54,21 +61,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a large table once, as Parquet, so that later passes read only their columns."""
     spark = frame.sparkSession
-    folder = new_folder(spark, "staged")
-    if (staged := _staged_folders.get()) is not None:
-        staged.append(folder)
-    frame.write.parquet(folder)
+    folder = scratch_folder(spark, "staged")
+    # Ids, times and hashes would overflow a dictionary, so none is attempted for them.
+    plain = {f"parquet.enable.dictionary#{c}": False for c, kind in frame.dtypes if kind == "bigint"}
+    frame.write.options(**plain).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
+def staging_scope() -> Iterator[None]:
     """Remove the tables that ``stage`` wrote inside the block when the block ends."""
-    staged: list[str] = []
-    token = _staged_folders.set(staged)
-    try:
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        cleanup.callback(_cleanup.reset, token)
         yield
-    finally:
-        _staged_folders.reset(token)
-        for folder in staged:
-            filesystem.remove(spark, folder)

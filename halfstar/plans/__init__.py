@@ -1,6 +1,7 @@
 """The batch jobs.
 
-Every job takes a session and an input folder and returns its result as a DataFrame. A job that
-also publishes files takes ``out_dir``; without one it writes to a new folder under
+Every job takes a session and an input folder and returns its result as a DataFrame. Most also
+take ``out_dir``, where they publish their files and keep the splits and the fit for other jobs to
+reuse. Without it a job does all of its own work and publishes to a new folder under
 ``spark.checkpoint.dir``.
 """

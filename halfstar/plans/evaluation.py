@@ -39,7 +39,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ratings = read_table(spark, data_dir, "ratings")
     study, n_invalid = concurrently(
         spark,
-        lambda: Study.read(spark, data_dir),
+        lambda: Study.read(spark, data_dir, out_dir),
         lambda: results.quarantine_invalid("ratings", ratings).count(),
     )
     metric = holdout_error(study.scored).selectExpr(
@@ -50,14 +50,16 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def score_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every held-out rating, showing each term's share, and write the table as CSV."""
-    scored = stage(Study.read(spark, data_dir).scored_table())
+    scored = stage(Study.read(spark, data_dir, out_dir).scored_table())
     Results(spark, out_dir).write_csv(SCORED_HOLDOUT, scored)
     return scored
 
 
-def holdout_error_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_error_by_term(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show how the unclamped hold-out error falls as each term of the final model is added."""
-    study = Study.read(spark, data_dir)
+    study = Study.read(spark, data_dir, out_dir)
     parts = {"mu": "mu", **{term.name: term.column for term in study.model.terms}}
     sums = [F.expr(" + ".join(list(parts.values())[: step + 1])) for step in range(len(parts))]
     return aggregate_rows(
@@ -75,9 +77,11 @@ def holdout_error_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_postprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_postprocessing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Compare the errors of raw, clamped and rounded predictions."""
-    study = Study.read(spark, data_dir)
+    study = Study.read(spark, data_dir, out_dir)
     variants = {
         "raw": study.model.raw_prediction(),
         "clamped": F.col("prediction"),
@@ -99,10 +103,12 @@ def compare_postprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Check whether the ratings predicted at each half star really average that level."""
     return (
-        Study.read(spark, data_dir)
+        Study.read(spark, data_dir, out_dir)
         .predicted.withColumn("band", round_to_step("prediction"))
         .groupBy("band")
         .agg(
@@ -116,9 +122,9 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Break the hold-out error down by age, genres, weekday and rating year."""
-    scored = Study.read(spark, data_dir).scored.withColumn("rating_year", year_of("ts"))
+    scored = Study.read(spark, data_dir, out_dir).scored.withColumn("rating_year", year_of("ts"))
     segments = [F.col(name).cast("string") for name in ("age", "genres", "dow", "rating_year")]
     return (
         scored.select("rating", "prediction", *segments)
@@ -134,14 +140,14 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how the error depends on the number of training ratings of the user and the movie."""
 
     def band(count: str) -> Column:
         return F.rpad(F.lit("1"), F.length(F.col(count).cast("string")), "0").cast("bigint")
 
     return (
-        Study.read(spark, data_dir)
+        Study.read(spark, data_dir, out_dir)
         .predicted.groupBy(band("n_user").alias("user_band"), band("n_movie").alias("movie_band"))
         .agg(
             F.count("*").alias("n"),
@@ -151,9 +157,9 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the hundred held-out ratings that the final model misses by most."""
-    study = Study.read(spark, data_dir)
+    study = Study.read(spark, data_dir, out_dir)
     misses = study.predicted.selectExpr(
         *RATING_COLUMNS, "prediction", "rating - prediction AS residual"
     )
@@ -164,9 +170,9 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure by NDCG@10 how well the predictions order each user's held-out ratings."""
-    predicted = Study.read(spark, data_dir).predicted
+    predicted = Study.read(spark, data_dir, out_dir).predicted
     rows = stage(predicted.select(*RATING_COLUMNS, comparable("prediction").alias("score")))
     gain = F.expr("sum(rating / log2(position + 1))")
     order = [F.desc("score"), "movie_id", "ts", "rating"]
@@ -196,12 +202,14 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate the median and the tail of the absolute hold-out error for each rating year."""
     error = F.abs(F.col("rating") - F.col("prediction"))
     shares = [percent / 100 for percent in ERROR_PERCENTS]
     return (
-        Study.read(spark, data_dir)
+        Study.read(spark, data_dir, out_dir)
         .predicted.groupBy(year_of("ts").alias("rating_year"))
         .agg(
             F.count("*").alias("n"),
@@ -213,9 +221,11 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_rmse_interval(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Put a repeatable 95% bootstrap confidence interval around the hold-out error."""
-    predicted = Study.read(spark, data_dir).predicted
+    predicted = Study.read(spark, data_dir, out_dir).predicted
     rows = stage(predicted.selectExpr(*RATING_COLUMNS, "pow(rating - prediction, 2) AS square"))
     n, error = rows.selectExpr("count(*)", "sqrt(avg(square))").first()
     resampled = resampled_means(rows, "square", RATING_COLUMNS, N_RESAMPLES)

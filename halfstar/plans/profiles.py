@@ -55,7 +55,7 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     quartiles = exact_quantiles(values, "place", "value", bounds, (0.25, 0.5, 0.75))
     summary = []
     for place, (n, n_null, low, mean, high) in enumerate(moments):
-        q1, median, q3 = quartiles.get(place, (None, None, None))
+        q1, median, q3 = quartiles[place].values if n else (None, None, None)
         summary.append((SUMMARY_COLUMNS[place], n, n_null, low, q1, median, mean, q3, high))
     schema = (
         "column_name string, n bigint, n_null bigint, minimum double, q1 double, median double,"

@@ -13,7 +13,7 @@ from halfstar.model.study import SCORED_TABLE_SCHEMA, TRAINING_TABLE_SCHEMA, Stu
 from halfstar.operators.ranking import top_k
 from halfstar.operators.staging import checkpoint
 from halfstar.plans.evaluation import SCORED_HOLDOUT
-from halfstar.plans.selection import METRIC_LOG, compare_models
+from halfstar.plans.selection import METRIC_LOG, publish_comparison
 from halfstar.plans.training import TRAINING_TABLE
 from halfstar.session import concurrently
 from halfstar.sources.results import Results
@@ -48,7 +48,7 @@ def report_headline(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     results = Results(spark, out_dir)
     if not (results.has(TRAINING_TABLE) and results.has(SCORED_HOLDOUT)):
-        study = Study.read(spark, data_dir)
+        study = Study.read(spark, data_dir, out_dir)
         training_table, scored_table = study.training_table(), study.scored_table()
         concurrently(
             spark,
@@ -66,9 +66,11 @@ def report_headline(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def report_prediction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_prediction_breakdown(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The first six held-out ratings, showing what each term adds to their estimate."""
-    study = Study.read(spark, data_dir)
+    study = Study.read(spark, data_dir, out_dir)
     order = ["user_id", "movie_id", "ts", "rating"]
     shown = checkpoint(top_k(study.holdout, order, N_BREAKDOWN_ROWS))
     scored = study.catalogue.with_titles(study.model.predict(shown), like=shown)
@@ -102,7 +104,7 @@ def report_method_ranking(
     """
     results = Results(spark, out_dir)
     if not results.has(METRIC_LOG):
-        compare_models(spark, data_dir, results.root)
+        publish_comparison(Study.read(spark, data_dir, out_dir, for_tuning=True), results)
     # The log has one row per model variant, so these windows are tiny.
     worst_first = Window.orderBy(F.round("rmse", _RMSE_DECIMALS).desc_nulls_last(), "step")
     mean_only = F.expr("max(IF(step = 1, rmse, NULL)) OVER ()")

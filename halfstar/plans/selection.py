@@ -49,7 +49,7 @@ _RANK_TOLERANCE = 1e-13
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune every term and log the test error of thirteen model variants as CSV."""
-    return publish_comparison(Study.read(spark, data_dir, for_tuning=True), Results(spark, out_dir))
+    return publish_comparison(Study.read(spark, data_dir, out_dir, for_tuning=True), Results(spark, out_dir))
 
 
 def publish_comparison(study: Study, results: Results) -> DataFrame:
@@ -61,15 +61,15 @@ def publish_comparison(study: Study, results: Results) -> DataFrame:
     return results.write_csv(METRIC_LOG, metric_log(trial.models, study.test))
 
 
-def lambda_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The test error of every term at every lambda of its grid."""
-    _, curves = tune(Study.read(spark, data_dir, for_tuning=True).tuning_rows)
+    _, curves = tune(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows)
     return curve_table(spark, curves)
 
 
 def choose_lambdas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each term's best lambda, flagging those that lie at the edge of their grid."""
-    _, curves = tune(Study.read(spark, data_dir, for_tuning=True).tuning_rows)
+    _, curves = tune(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows)
     return Results(spark, out_dir).write(CHOSEN_LAMBDAS, winner_table(spark, curves).coalesce(1))
 
 
@@ -82,7 +82,7 @@ def refit_with_tuned_lambdas(
     """
     results = Results(spark, out_dir)
     stored = results.has(CHOSEN_LAMBDAS)
-    study = Study.read(spark, data_dir, for_tuning=not stored)
+    study = Study.read(spark, data_dir, out_dir, for_tuning=not stored)
     if stored:
         chosen = dict(results.read(CHOSEN_LAMBDAS).select("term", "lam").collect())
     else:
@@ -123,9 +123,11 @@ def tune_movie_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_lambda_off_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_lambda_off_grid(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find each term's best lambda from 0 to 1000, with the earlier terms at their presets."""
-    trial = Trial.start(Study.read(spark, data_dir, for_tuning=True).tuning_rows, FINAL_TERMS)
+    trial = Trial.start(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows, FINAL_TERMS)
     presets: list[Curve] = []
     for term in FINAL_TERMS:
         presets.append(trial.consider(term).sweep([term.lam]))
@@ -138,17 +140,19 @@ def search_lambda_off_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "term string, lam double, rmse double, preset_rmse double")
 
 
-def select_terms_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_terms_forward(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Choose the order of the terms greedily, stopping when another no longer helps."""
-    rows = Study.read(spark, data_dir, for_tuning=True).tuning_rows
+    rows = Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows
     path = select_forward(rows, FINAL_TERMS, MIN_TERM_GAIN)
     steps = [(step, term.name if term else "mu", error) for step, (term, error) in enumerate(path)]
     return small_table(spark, steps, "step int, term string, rmse double")
 
 
-def screen_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_new_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Try further predictors as a sixth term, and show whether any lowers the test error."""
-    study = Study.read(spark, data_dir, for_tuning=True)
+    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
     rows = study.tuning_rows.where("subset <> 'dropped'")
     residuals = stage(
         fit(study.train)
@@ -190,13 +194,13 @@ def _screen(residuals: DataFrame, term: Term) -> DataFrame:
     )
 
 
-def learn_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_term_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the weight that each term deserves on unseen ratings, where the model assumes 1.
 
     One pass sums the products of the regression's columns. Of equally good solutions the
     shortest is taken.
     """
-    study = Study.read(spark, data_dir, for_tuning=True)
+    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
     model = fit(study.train)
     columns = ["1D", *(f"coalesce({name}, 0D)" for name in model.effect_columns), "rating"]
     cells = list(combinations_with_replacement(range(len(columns)), 2))

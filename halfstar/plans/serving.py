@@ -28,17 +28,21 @@ def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return results.write("predictions", answer_requests(requests, model, catalogue).drop("status"))
 
 
-def recommend_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_unrated_movies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every user the ten listed movies they haven't rated that the final model scores highest."""
     rated = read_valid_ratings(spark, data_dir)
-    users, candidates = _score_parts(Study.read(spark, data_dir), rated)
+    users, candidates = _score_parts(Study.read(spark, data_dir, out_dir), rated)
     lists = best_unrated(users, candidates, rated, N_RECOMMENDATIONS)
     return lists.selectExpr("user_id", "position", "movie_id", "level + merit AS score")
 
 
-def recommend_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_factors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every user a personal top ten of unrated movies, from the model and learned factors."""
-    study, rated = Study.read(spark, data_dir), read_valid_ratings(spark, data_dir)
+    study, rated = Study.read(spark, data_dir, out_dir), read_valid_ratings(spark, data_dir)
     users, candidates = _score_parts(study, rated)
     factors = learn_factors(pair_residuals(study.model.with_residuals(study.dev)), study.catalogue)
     lists = best_by_factors(factors, candidates, rated, N_RECOMMENDATIONS).join(users, "user_id")

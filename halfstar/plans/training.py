@@ -27,20 +27,20 @@ _NEGLIGIBLE = 1e-9
 def fit_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the five-term model on the development rows, store it, and list the stored effects."""
     results = Results(spark, out_dir)
-    Study.read(spark, data_dir).model.save(results, MODEL)
+    Study.read(spark, data_dir, out_dir).model.save(results, MODEL)
     return AdditiveModel.load(results, MODEL).effect_rows(with_mean=True).drop("lam")
 
 
-def fit_plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_plain_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the five terms on the training rows as plain means, without any shrinkage."""
-    model = fit(Study.read(spark, data_dir, for_tuning=True).train, PLAIN_TERMS)
+    model = fit(Study.read(spark, data_dir, out_dir, for_tuning=True).train, PLAIN_TERMS)
     shown = F.when(F.abs("effect") <= _NEGLIGIBLE, 0.0).otherwise(F.col("effect"))
     return model.effect_rows().drop("lam").withColumn("effect", shown)
 
 
-def fit_tuned_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_tuned_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the five terms on the training rows, each at the lambda that tests best."""
-    trial, _ = tune(Study.read(spark, data_dir, for_tuning=True).tuning_rows)
+    trial, _ = tune(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows)
     return trial.models.first().effect_rows().where("n > 0")
 
 
@@ -60,7 +60,7 @@ def export_training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the development ratings with their features and fitted effects as CSV."""
-    table = Study.read(spark, data_dir).training_table()
+    table = Study.read(spark, data_dir, out_dir).training_table()
     Results(spark, out_dir).write_csv(TRAINING_TABLE, table)
     return table
 

@@ -27,10 +27,12 @@ SIXTEENTH_SEED = 4
 MODEL_COLUMNS = ("rating", *key_columns(FINAL_TERMS))
 
 
-def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Five-fold cross-validation on the development rows. Identical rows share a fold."""
     fold = f"int({draw_digits(FOLD_SEED, 8)} % {N_FOLDS}) AS fold"
-    rows = stage(Study.read(spark, data_dir).dev.selectExpr(*MODEL_COLUMNS, fold))
+    rows = stage(Study.read(spark, data_dir, out_dir).dev.selectExpr(*MODEL_COLUMNS, fold))
     models = fit_variants(rows, [Variant(f"fold <> {fold}") for fold in range(N_FOLDS)])
     return (
         models.attach(rows)
@@ -65,9 +67,9 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def term_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show what each term is worth by refitting the model without it."""
-    study = Study.read(spark, data_dir, for_tuning=True)
+    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
     variants = {"none": Variant(), **{term.name: Variant.without(term) for term in FINAL_TERMS}}
     models = fit_variants(study.train, list(variants.values()))
     errors = [rmse(clamp(models.raw_prediction(variant))) for variant in range(len(variants))]
@@ -85,9 +87,9 @@ def term_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how training and test error change as the model gets more of the training rows."""
-    tuning_rows = Study.read(spark, data_dir, for_tuning=True).tuning_rows
+    tuning_rows = Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows
     # Test rows have no slot, which keeps them out of every training set.
     slot = f"IF(subset = 'train', {draw_digits(SIXTEENTH_SEED, 1)}, NULL) AS slot"
     rows = stage(tuning_rows.where("subset <> 'dropped'").selectExpr(*MODEL_COLUMNS, slot))

@@ -14,12 +14,14 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.staging import stage
+from halfstar.operators.tabulate import small_table
 from halfstar.session import shuffle_width
 from halfstar.sources.deliveries import delivery_number, file_name
 
@@ -73,6 +75,7 @@ def read_archives(spark: SparkSession, folder: str) -> UnpackedArchives:
     chunks = stage(
         files.select(file_name().alias("file_name"), "content")
         .mapInArrow(_unpack_batches, _CHUNK_SCHEMA)
+        .unionByName(_empty_files(files), allowMissingColumns=True)
         .repartition(shuffle_width(spark), "file_name", "member", "first_line")
         .withColumn("archive_id", delivery_number(F.col("file_name")))
     )
@@ -85,6 +88,13 @@ def read_archives(spark: SparkSession, folder: str) -> UnpackedArchives:
     )
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but never scans it, so it would vanish without a trace."""
+    names = [(unquote(path.rpartition("/")[2]), "empty file") for path in files.inputFiles()]
+    listed = small_table(files.sparkSession, names, "file_name string, reason string")
+    return listed.join(files.select(file_name().alias("file_name")), "file_name", "left_anti")
+
+
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: list[dict[str, Any]] = []
     size = 0

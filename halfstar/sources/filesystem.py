@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = _resolve(spark, pattern)
@@ -39,10 +36,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder that this process has made."""
+def remover(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """A call that deletes a scratch folder of this process, even after the session has stopped."""
     system, location = _resolve(spark, folder)
-    system.delete(location, True)
+
+    def remove() -> None:
+        # Leftover scratch is no reason to fail, and at exit the JVM may be gone already.
+        with suppress(Py4JError, OSError):
+            system.delete(location, True)
+
+    return remove
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

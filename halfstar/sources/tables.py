@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """A number that changes whenever a file of these tables does. No content is read."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+
 def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history without its invalid rows. Repeated rows stay."""
     return read_table(spark, data_dir, "ratings").where(is_valid_rating())

@@ -24,7 +24,10 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of the files in or below a folder that takes a backlog in bounded batches."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * cores(spark)))
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    # By default Spark would pass over a file whose date is a week behind the newest.
+    return spark.readStream.options(
+        maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True, maxFileAge="36500d"
+    )
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,7 +63,7 @@ def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], object]) -
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist().count()
         try:
-            with staging_scope(batch.sparkSession):
+            with staging_scope():
                 process(batch, batch_id)
         finally:
             batch.unpersist()

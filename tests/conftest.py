@@ -23,8 +23,14 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def study(spark, data_dir):
-    return Study.read(spark, data_dir, for_tuning=True)
+def out_dir(tmp_path_factory):
+    """An output folder through which the tests on the sample data share their splits and fit."""
+    return str(tmp_path_factory.mktemp("sample-out"))
+
+
+@pytest.fixture(scope="session")
+def study(spark, data_dir, out_dir):
+    return Study.read(spark, data_dir, out_dir)
 
 
 @pytest.fixture(scope="session")

@@ -53,7 +53,10 @@ def write_table(data_dir, name, rows, part=None):
         path = path / f"part-{part:04d}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    # A running stream must not see the file before it is complete.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
 def zip_bytes(members, compression=zipfile.ZIP_DEFLATED):
