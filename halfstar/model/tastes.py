@@ -15,6 +15,8 @@ from halfstar.operators.staging import stage
 # With more genre names than this, names share dimensions by hash and vectors stay this short.
 MAX_DIMENSIONS = 256
 
+_WORD_BITS = 64
+
 
 def taste_vectors(rows: DataFrame, genre_lists: DataFrame) -> DataFrame:
     """Per user, the number of rows ``n`` and ``taste``: the shrunk mean residual for each genre.
@@ -30,11 +32,18 @@ def taste_vectors(rows: DataFrame, genre_lists: DataFrame) -> DataFrame:
         places = F.transform("names", lambda name: F.array_position(known, name) - 1)
     else:
         places = F.transform("names", lambda name: F.pmod(F.xxhash64(name), F.lit(MAX_DIMENSIONS)))
-    dimensions = KeyedTable.compute(parsed.select("genres", places.alias("places")), ["genres"])
+    # A list's genres travel as bits, which are the cheapest thing to test for each rating.
+    bits = [divmod(place, _WORD_BITS) for place in range(min(len(names), MAX_DIMENSIONS) or 1)]
+    words = [
+        f"aggregate(filter(places, p -> p DIV {_WORD_BITS} = {word}), 0L,"
+        f" (bits, p) -> bits | shiftleft(1L, int(p % {_WORD_BITS}))) AS word_{word}"
+        for word in sorted({word for word, _ in bits})
+    ]
+    packed = parsed.withColumn("places", places).selectExpr("genres", *words)
+    dimensions = KeyedTable.compute(packed, ["genres"])
     entries = [
-        f"sum(IF(array_contains(places, {place}L), residual, 0D))"
-        f" / (count_if(array_contains(places, {place}L)) + {USER.lam}D)"
-        for place in range(min(len(names), MAX_DIMENSIONS) or 1)
+        f"coalesce(sum({has} * residual) / (sum({has}) + {USER.lam}D), 0D)"
+        for has in (f"getbit(word_{word}, {bit})" for word, bit in bits)
     ]
     return (
         lookup(rows, dimensions)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import shuffle_width
-
-# From this many identical rows on, their joint weight is one draw from the normal limit.
-_MANY_COPIES = 100
-# A Poisson(1) weight exceeds this less than once in ten billion draws.
-_MAX_WEIGHT = 12
+_DRAW_VALUES = 2**16
+_DRAWS_PER_WORD = 4
+# The increment of the SplitMix64 generator, and the shifts and multipliers that mix its state.
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 def resampled_means(
@@ -22,40 +23,38 @@ def resampled_means(
 ) -> DataFrame:
     """The ``mean`` of ``value`` in each ``resample``.
 
-    Every row enters a resample a Poisson(1) number of times. The weights are hashes of the
-    ``identity`` columns, which must determine the value, so they are the same in every run and
-    for any partitioning. Identical rows still get independent weights.
+    Every row enters a resample a Poisson(1) number of times, and so ``c`` identical rows together
+    Poisson(c) times. The weights are seeded by the ``identity`` columns, which must determine the
+    value, so they are the same in every run and for any partitioning. A task returns only its
+    sums per resample.
     """
-    many = f"copies >= {_MANY_COPIES}"
-    units = (
-        rows.groupBy(*identity)
-        .agg(F.count("*").alias("copies"), F.max(value).alias("value"))
-        .selectExpr("*", f"explode(sequence(1L, IF({many}, 1L, copies))) AS copy")
-        .selectExpr("value", "copies", f"xxhash64({', '.join(identity)}, copy) AS seed")
-        # Few bytes stand for much work here, so adaptive execution must not merge the tasks.
-        .repartition(shuffle_width(rows.sparkSession), "seed")
-    )
+    distinct = rows.groupBy(*identity).agg(F.count("*").alias("copies"), F.max(value).alias("value"))
     return (
-        units.selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample")
-        .selectExpr("*", "xxhash64(seed, resample) AS draw")
-        .selectExpr("resample", "value", f"IF({many}, {_normal()}, {_poisson()}) AS weight")
+        distinct.select(F.xxhash64(*identity).alias("seed"), "copies", "value")
+        .mapInArrow(partial(_weighted_sums, n_resamples), "resample long, total double, n double")
         .groupBy("resample")
-        .agg(F.expr("try_divide(sum(weight * value), sum(weight)) AS mean"))
+        .agg(F.expr("try_divide(sum(total), sum(n)) AS mean"))
     )
 
 
-def _poisson() -> str:
-    """SQL that turns the uniform 64-bit ``draw`` into a Poisson(1) count."""
-    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MAX_WEIGHT))
-    cases = [
-        f"WHEN draw < {int(chance * 2**64) - 2**63}L THEN {count}D"
-        for count, chance in enumerate(at_most)
-    ]
-    return f"CASE {' '.join(cases)} ELSE {_MAX_WEIGHT}D END"
-
-
-def _normal() -> str:
-    """SQL for a count with mean and variance ``copies``, by the Box-Muller transform."""
-    radius = f"sqrt(-2 * ln((shiftrightunsigned(draw, 32) + 1) / {2**32}D))"
-    angle = f"2 * pi() * (draw & {2**32 - 1}L) / {2**32}D"
-    return f"rint(copies + sqrt(copies) * {radius} * cos({angle}))"
+def _weighted_sums(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, n = np.zeros(n_resamples), np.zeros(n_resamples)
+    at_most = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    poisson = np.searchsorted(at_most, (np.arange(_DRAW_VALUES) + 0.5) / _DRAW_VALUES).astype(float)
+    for batch in batches:
+        seeds, copies = batch["seed"].to_numpy().view(np.uint64), batch["copies"].to_numpy()
+        weights = poisson[_uniform_draws(seeds, n_resamples)]
+        for row in np.flatnonzero(copies > 1):
+            weights[row] = np.random.default_rng(seeds[row]).poisson(copies[row], n_resamples)
+        total += batch["value"].to_numpy() @ weights
+        n += weights.sum(axis=0)
+    yield pa.record_batch({"resample": np.arange(n_resamples), "total": total, "n": n})
+
+
+def _uniform_draws(seeds: np.ndarray, count: int) -> np.ndarray:
+    """``count`` 16-bit numbers from each seed's own stream."""
+    steps = np.arange(1, math.ceil(count / _DRAWS_PER_WORD) + 1, dtype=np.uint64)
+    words = seeds[:, None] + steps * np.uint64(_SPLITMIX_STEP)
+    for shift, multiplier in _SPLITMIX_MIXING:
+        words = (words ^ (words >> np.uint64(shift))) * np.uint64(multiplier)
+    return words.view(np.uint16)[:, :count]

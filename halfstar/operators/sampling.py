@@ -9,11 +9,11 @@ never sorted or shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.expressions import sql_number
 from halfstar.functions.ratings import MAX_RATING, MIN_RATING
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.selection import Guess, Quantiles, exact_quantiles, order_statistics
+from halfstar.operators.ranking import global_rank
+from halfstar.operators.selection import (
+    Guess,
+    Quantiles,
+    Selected,
+    exact_quantiles,
+    order_statistics,
+)
 from halfstar.operators.staging import stage
 from halfstar.session import concurrently
 
@@ -30,8 +37,6 @@ _STRATUM_EDGES = (0.0, 0.25, 0.5, 0.75)
 _DRAW_DIGITS = 15
 _DRAW_BOUNDS = (0, 16**_DRAW_DIGITS)
 
-_SortKey = tuple[str, tuple[float, float]]
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -57,10 +62,14 @@ HOLDOUT_SAMPLE = Sample(seed=1, share=Fraction(1, 10))
 TUNING_SAMPLE = Sample(seed=2, share=Fraction(1, 5))
 
 
-def draw_digits(seed: int, length: int, start: int = 1) -> str:
-    """SQL for some hexadecimal digits of a row's draw, read as a number."""
-    draw = f"md5(concat_ws('|', '{seed}', string(user_id), string(movie_id), string(ts)))"
-    return f"bigint(conv(substring({draw}, {start}, {length}), 16, 10))"
+def draw_text(seed: int) -> str:
+    """SQL for a row's draw, as hexadecimal text."""
+    return f"md5(concat_ws('|', '{seed}', string(user_id), string(movie_id), string(ts)))"
+
+
+def draw_digits(seed: int, length: int) -> str:
+    """SQL for the first hexadecimal digits of a row's draw, read as a number."""
+    return f"bigint(conv(left({draw_text(seed)}, {length}), 16, 10))"
 
 
 def stage_draws(ratings: DataFrame, *samples: Sample) -> DataFrame:
@@ -80,15 +89,20 @@ def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
     scale = {0: (MIN_RATING, MAX_RATING)}
     edges = exact_quantiles(ratings, "0", "rating", scale, _STRATUM_EDGES).get(0, Quantiles(0, []))
     stratified = ratings.selectExpr("*", f"{_stratum(edges.values)} AS stratum")
-    order: list[_SortKey] = [
-        (f"`{sample.column}`", _DRAW_BOUNDS),
-        (draw_digits(sample.seed, _DRAW_DIGITS, start=_DRAW_DIGITS + 1), _DRAW_BOUNDS),
-        (draw_digits(sample.seed, _DRAW_DIGITS, start=2 * _DRAW_DIGITS + 1), _DRAW_BOUNDS),
-        ("rating", (MIN_RATING, MAX_RATING)),
-        ("_copy", (0, 2**63 - 1)),
-    ]
-    guess = _likely_cut_off(edges.n, float(sample.share))
-    marked = _hold_lowest(stratified, order, lambda _stratum, n: math.ceil(n * sample.share), guess)
+    found = order_statistics(
+        stratified,
+        group="stratum",
+        value=f"`{sample.column}`",
+        bounds=dict.fromkeys(range(len(_STRATUM_EDGES)), _DRAW_BOUNDS),
+        ranks=lambda _stratum, n: [math.ceil(n * sample.share) - 1],
+        guess=_likely_cut_off(edges.n, float(sample.share)),
+    )
+    cuts = {stratum: cut for stratum in sorted(found) for cut in found[stratum].at.values()}
+    marked = stratified.selectExpr("*", f"{_compare_draw(sample, '<=', cuts)} AS held")
+    if among_ties := {stratum: cut for stratum, cut in cuts.items() if cut.ties_after}:
+        is_tied = _compare_draw(sample, "=", among_ties)
+        settled = _settle_ties(stratified.where(is_tied), sample, among_ties)
+        marked = marked.where(f"NOT {is_tied}").unionByName(settled)
     return marked.drop(sample.column)
 
 
@@ -155,36 +169,27 @@ def _stratum(edges: Sequence[float]) -> str:
     return " + ".join(steps) or "0"
 
 
-def _hold_lowest(
-    rows: DataFrame,
-    order: Sequence[_SortKey],
-    quota: Callable[[int, int], int],
-    guess: Guess | None = None,
-) -> DataFrame:
-    """Hold the first ``quota(stratum, n)`` rows of each stratum in the given order.
+def _compare_draw(sample: Sample, operator: str, cuts: Mapping[int, Selected]) -> str:
+    """SQL that compares a row's draw with its stratum's cut-off. False in other strata."""
+    tests = [
+        f"stratum = {stratum} AND `{sample.column}` {operator} {sql_number(cut.value)}"
+        for stratum, cut in cuts.items()
+    ]
+    return f"({' OR '.join(tests) or 'false'})"
+
 
-    The first sort key nearly always decides. If the cut-off falls among rows that tie on it,
-    those rows alone are numbered and divided by the following keys.
+def _settle_ties(tied: DataFrame, sample: Sample, cuts: Mapping[int, Selected]) -> DataFrame:
+    """Add ``held`` to the rows at a cut-off that has room for only some of them.
+
+    These rows alone are sorted. Their input partition is the last sort key, so that any number of
+    identical copies still spreads over many tasks.
     """
-    (key, bounds), *later_keys = order
-    strata = dict.fromkeys(range(len(_STRATUM_EDGES)), bounds)
-    found = order_statistics(rows, "stratum", key, strata, lambda s, n: [quota(s, n) - 1], guess)
-    cuts = {stratum: cut for stratum, group in found.items() for cut in group.at.values()}
-
-    def compared(operator: str, chosen: Sequence[int]) -> str:
-        tests = [f"stratum = {s} AND {key} {operator} {sql_number(cuts[s].value)}" for s in chosen]
-        return f"({' OR '.join(tests) or 'false'})"
-
-    marked = rows.selectExpr("*", f"{compared('<=', list(cuts))} AS held")
-    divided = [stratum for stratum, cut in cuts.items() if cut.ties_after]
-    if not divided:
-        return marked
-    is_tied = compared("=", divided)
-    tied = rows.where(is_tied)
-    first_tie = "_copy" not in rows.columns
-    if first_tie:
-        tied = stage(tied.withColumn("_copy", F.monotonically_increasing_id()))
-    settled = _hold_lowest(tied, later_keys, lambda stratum, n: n - cuts[stratum].ties_after)
-    if first_tie:
-        settled = stage(settled.drop("_copy"))
-    return marked.where(f"NOT {is_tied}").unionByName(settled)
+    keyed = tied.selectExpr("*", f"{draw_text(sample.seed)} AS _text", "spark_partition_id() AS _part")
+    ranked = global_rank(keyed, ["stratum", "_text", "rating", "_part"])
+    sizes = dict(tied.groupBy("stratum").count().collect())
+    ends = accumulate(sizes[stratum] for stratum in cuts)
+    tests = [
+        f"stratum = {stratum} AND rank < {end - cut.ties_after}"
+        for (stratum, cut), end in zip(cuts.items(), ends, strict=True)
+    ]
+    return stage(ranked.withColumn("held", F.expr(" OR ".join(tests))).drop("_text", "_part", "rank"))
