@@ -88,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Movie-rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         manual = inspect.getdoc(job).replace("``", "")

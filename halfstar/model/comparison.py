@@ -29,8 +29,10 @@ def metric_log(models: ModelFamily, test: DataFrame) -> DataFrame:
         for chain, suffix in ((PLAIN, ""), (SHRUNK, " (regularised)")):
             variants.append((label + suffix, length, models.raw_prediction(chain, n_terms=length)))
     clamped = clamp(models.raw_prediction(SHRUNK))
-    variants.append(("All terms, regularised and clamped", n_terms, clamped))
-    variants.append(("All terms, regularised, clamped and rounded", n_terms, round_to_step(clamped)))
+    variants += [
+        ("All terms, regularised and clamped", n_terms, clamped),
+        ("All terms, regularised, clamped and rounded", n_terms, round_to_step(clamped)),
+    ]
     return aggregate_rows(
         models.attach(test),
         (

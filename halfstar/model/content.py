@@ -21,7 +21,7 @@ _PENALTY = 4.0
 
 
 def cross_predict_effects(movies: DataFrame) -> DataFrame:
-    """Add ``predicted_effect`` to movies with a ``title``, ``genres`` and a possibly null ``effect``.
+    """Add ``predicted_effect`` to movies with ``title``, ``genres`` and an ``effect`` or null.
 
     The model is a ridge regression on the genres, the release decade and the common title words.
     The movies fall into folds by a hash of their id, and each fold is predicted from the others.
@@ -55,7 +55,8 @@ def cross_predict_effects(movies: DataFrame) -> DataFrame:
             standardization=False,
             solver="normal",
         )
-        return ridge.fit(encoded.where(f"fold <> {fold} AND effect IS NOT NULL")).transform(left_out)
+        training = encoded.where(f"fold <> {fold} AND effect IS NOT NULL")
+        return ridge.fit(training).transform(left_out)
 
     folds = concurrently(movies.sparkSession, *(partial(predict, fold) for fold in n_rated))
     return reduce(DataFrame.union, folds).select(*movies.columns, "predicted_effect")

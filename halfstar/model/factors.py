@@ -38,7 +38,7 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``user_factors`` by user and ``movie_factors`` by movie, each an array of ``rank`` numbers."""
+    """``user_factors`` by user and ``movie_factors`` by movie, as arrays of length ``rank``."""
 
     rank: int
     users: KeyedTable
@@ -69,7 +69,7 @@ def learn_factors(
 
 
 def _starting_factors(pairs: DataFrame, catalogue: Catalogue, rank: int) -> KeyedTable:
-    """Hashed vectors that are alike for movies of like genres, which saves about half the sweeps."""
+    """Hashed vectors that are alike for movies of like genres. This saves several sweeps."""
 
     def noise(identity: Column, place: Column, spread: float) -> Column:
         return F.xxhash64(identity, place) * (spread / 2**63)

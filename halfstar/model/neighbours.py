@@ -47,7 +47,7 @@ def pair_residuals(rows: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(pairs: DataFrame, task_ratings: int = TASK_RATINGS) -> DataFrame:
-    """Each movie's most similar movies: ``position``, ``neighbour_id``, ``n_common``, ``similarity``.
+    """Each movie's most similar movies, in order, with the number of users they have in common.
 
     Similarity is the cosine of two movies' residuals over the users who rated both, shrunk by
     their number. ``task_ratings`` sizes the tasks and has no bearing on the result.
@@ -72,7 +72,7 @@ def nearest_neighbours(pairs: DataFrame, task_ratings: int = TASK_RATINGS) -> Da
 
 
 def with_corrections(rows: DataFrame, pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Add ``correction``, the user's weighted residual on the movie's ``n_neighbours`` they rated."""
+    """Add ``correction``, the user's weighted residual on the ``n_neighbours`` that they rated."""
     listed = F.collect_list(F.struct("neighbour_id", "similarity")).alias("neighbours")
     by_movie = KeyedTable.compute(neighbours.groupBy("movie_id").agg(listed), ["movie_id"])
     asked = stage(rows.select("user_id", "movie_id").distinct())
@@ -137,7 +137,8 @@ def _tiles(pairs: DataFrame, task_ratings: int) -> tuple[DataFrame, DataFrame, i
     lists = (
         lookup(chunks, reach.select("blocks"), like=placed)
         .withColumn("block", F.explode("blocks"))
-        .selectExpr(tile, "user_id AS rater", "rated.movie_id AS movies", "rated.residual AS values")
+        .selectExpr(tile, "user_id", "rated.movie_id", "rated.residual")
+        .toDF("tile", "rater", "movies", "values")
     )
     return targets, lists, n_blocks * n_slices
 
@@ -202,13 +203,14 @@ def _tile_sums(targets: pa.Table, chunks: pa.Table) -> pa.Table:
 def _movie_sums(targets: pa.Table, lists: _RatingLists) -> Iterator[Sequence[np.ndarray]]:
     """For each movie of a tile, its neighbours and their sums: the best, or all if it is divided.
 
-    A pair needs ``MIN_COMMON`` common raters, so it is still found if the ``MIN_COMMON - 1`` longest
-    lists are only probed and not walked. That keeps a user who rated everything cheap.
+    A pair needs ``MIN_COMMON`` common raters, so it is still found if the ``MIN_COMMON - 1``
+    longest lists are only probed and not walked. That keeps a user who rated everything cheap.
     """
     movies, starts = np.unique(targets["movie_id"].to_numpy(), return_index=True)
     all_raters = np.searchsorted(lists.raters, targets["user_id"].to_numpy())
     residuals, divided = targets["residual"].to_numpy(), targets["divided"].to_numpy()
-    longest = {rater: lists.by_column(rater) for rater in np.argsort(lists.lengths)[1 - MIN_COMMON :]}
+    by_length = np.argsort(-lists.lengths)
+    longest = {rater: lists.by_column(rater) for rater in by_length[: MIN_COMMON - 1]}
     is_probed = np.isin(all_raters, list(longest)) & ~divided
     slot_of = np.empty(len(lists.movies), np.intp)
 

@@ -29,11 +29,11 @@ class Residuals:
 
     @classmethod
     def of(cls, rows: DataFrame, terms: Sequence[Term], samples: Sequence[str]) -> Residuals:
-        """Start from the rows. Each sample is SQL for a row's value, and null outside the sample."""
+        """Start from the rows. A sample is SQL for a row's value, null outside the sample."""
         amounts = [
             amount
             for i, value in enumerate(samples)
-            for amount in (f"bigint(isnotnull({value})) AS n_{i}", f"coalesce({value}, 0D) AS s_{i}")
+            for amount in (f"bigint(isnotnull({value})) AS n_{i}", f"nvl({value}, 0D) AS s_{i}")
         ]
         return cls(rows.selectExpr(*key_columns(terms), *amounts), len(samples))
 

@@ -40,8 +40,8 @@ class Study:
     """The stages that most jobs share. Each is computed when first asked for, and only once.
 
     ``labelled`` holds the valid ratings with their features and their ``subset``. The final model
-    is fitted on ``dev`` alone, and ``holdout`` is used for nothing but scoring. With a ``store``, the
-    stages are kept there and later runs pick them up.
+    is fitted on ``dev`` alone, and ``holdout`` is used for nothing but scoring. With a ``store``,
+    the stages are kept there and later runs pick them up.
     """
 
     def __init__(
@@ -76,7 +76,8 @@ class Study:
             return cls.split(ratings, catalogue, for_tuning)
         files = fingerprint(spark, data_dir, "ratings", "movies")
         inputs = repr((files, HOLDOUT_SAMPLE, TUNING_SAMPLE, FINAL_TERMS, __version__))
-        store = Results(spark, f"{out_dir}/stages/{hashlib.sha256(inputs.encode()).hexdigest()[:16]}")
+        digest = hashlib.sha256(inputs.encode()).hexdigest()
+        store = Results(spark, f"{out_dir}/stages/{digest[:16]}")
         labelled = _kept(store, "labelled", lambda: cls.split(ratings, catalogue, True).labelled)
         return cls(labelled, catalogue, store)
 

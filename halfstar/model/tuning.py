@@ -55,7 +55,7 @@ class Trial:
     def start(cls, rows: DataFrame, terms: Sequence[Term]) -> Trial:
         """The mean alone, on rows labelled by ``subset``, ready to take any of ``terms``.
 
-        The mean and its error fall out of the first term's totals, and so cost no pass of their own.
+        The mean and its error fall out of the first term's totals, and so cost no extra pass.
         """
         train, test = (f"IF({member}, rating, NULL)" for member in (_IS_TRAIN, _IS_TEST))
         residuals = Residuals.of(rows, terms, [train, test, train, f"pow({test}, 2)"])

@@ -28,9 +28,10 @@ def resampled_means(
     value, so they are the same in every run and for any partitioning. A task returns only its
     sums per resample.
     """
-    distinct = rows.groupBy(*identity).agg(F.count("*").alias("copies"), F.max(value).alias("value"))
     return (
-        distinct.select(F.xxhash64(*identity).alias("seed"), "copies", "value")
+        rows.groupBy(*identity)
+        .agg(F.count("*").alias("copies"), F.max(value).alias("value"))
+        .select(F.xxhash64(*identity).alias("seed"), "copies", "value")
         .mapInArrow(partial(_weighted_sums, n_resamples), "resample long, total double, n double")
         .groupBy("resample")
         .agg(F.expr("try_divide(sum(total), sum(n)) AS mean"))

@@ -140,7 +140,7 @@ def tuning_split(ratings: DataFrame, sample: Sample = TUNING_SAMPLE) -> DataFram
 
     Held rows whose user or movie is not in ``train`` are the dropped ones and serve neither side.
     """
-    subset = "CASE WHEN cold_user OR cold_movie THEN 'dropped' WHEN held THEN 'test' ELSE 'train' END"
+    subset = "IF(cold_user OR cold_movie, 'dropped', IF(held, 'test', 'train'))"
     return _labelled(mark_cold(stratified_sample(ratings, sample)), subset)
 
 
@@ -184,12 +184,12 @@ def _settle_ties(tied: DataFrame, sample: Sample, cuts: Mapping[int, Selected])
     These rows alone are sorted. Their input partition is the last sort key, so that any number of
     identical copies still spreads over many tasks.
     """
-    keyed = tied.selectExpr("*", f"{draw_text(sample.seed)} AS _text", "spark_partition_id() AS _part")
-    ranked = global_rank(keyed, ["stratum", "_text", "rating", "_part"])
+    sort_keys = {"_text": F.expr(draw_text(sample.seed)), "_part": F.spark_partition_id()}
+    ranked = global_rank(tied.withColumns(sort_keys), ["stratum", "_text", "rating", "_part"])
     sizes = dict(tied.groupBy("stratum").count().collect())
     ends = accumulate(sizes[stratum] for stratum in cuts)
     tests = [
         f"stratum = {stratum} AND rank < {end - cut.ties_after}"
         for (stratum, cut), end in zip(cuts.items(), ends, strict=True)
     ]
-    return stage(ranked.withColumn("held", F.expr(" OR ".join(tests))).drop("_text", "_part", "rank"))
+    return stage(ranked.withColumn("held", F.expr(" OR ".join(tests))).drop(*sort_keys, "rank"))

@@ -81,7 +81,7 @@ def order_statistics(
     ``group`` and ``value`` are SQL expressions over ``rows``, which is read several times.
     ``bounds`` gives an interval that holds all of a group's values, and ``ranks(group, n)``
     names the wanted ranks once the group's size is known. Null values take no part, and groups
-    without values are left out of the result. A right ``guess`` saves passes; a wrong one costs one.
+    without values are left out of the result. A ``guess`` affects only the number of passes.
     """
     values = rows.selectExpr(f"{group} AS grp", f"{value} AS val")
     found: dict[int, GroupSelection] = {}
@@ -125,7 +125,7 @@ def exact_quantiles(
         return low + (high - low) * float(position % 1)
 
     return {
-        number: Quantiles(found.n, [interpolate(found, position) for position in positions(found.n)])
+        number: Quantiles(found.n, [interpolate(found, place) for place in positions(found.n)])
         for number, found in order_statistics(rows, group, value, bounds, ranks).items()
     }
 
@@ -144,7 +144,8 @@ def _subdivide(
         cut = guess or part
         buckets = _FINE_BUCKETS if cut.n <= _FEW_ROWS else _BUCKETS
         share = f"(val - {sql_number(cut.low)}) / {sql_number(float(cut.high - cut.low) or 1.0)}"
-        where.append(f"WHEN {number} THEN floor(least(greatest({share} * {buckets}, -1), {buckets}))")
+        bucket = f"floor(least(greatest({share} * {buckets}, -1), {buckets}))"
+        where.append(f"WHEN {number} THEN {bucket}")
     histogram = (
         values.selectExpr("val", f"CASE {' '.join(which)} END AS part")
         .where("part IS NOT NULL")

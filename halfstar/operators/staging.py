@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder:
             if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
             folder = tempfile.mkdtemp(prefix="halfstar-")
             _at_exit.callback(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
@@ -63,7 +63,8 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "staged")
     # Ids, times and hashes would overflow a dictionary, so none is attempted for them.
-    plain = {f"parquet.enable.dictionary#{c}": False for c, kind in frame.dtypes if kind == "bigint"}
+    wide = [name for name, kind in frame.dtypes if kind == "bigint"]
+    plain = {f"parquet.enable.dictionary#{name}": False for name in wide}
     frame.write.options(**plain).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

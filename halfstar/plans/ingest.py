@@ -90,7 +90,8 @@ def read_csv_exports(spark: SparkSession, file_dir: str, out_dir: str | None = N
         "export_id", "file_name", "malformed AS record", "'wrong_field_count' AS reason"
     )
     Results(spark, out_dir).quarantine("csv_records", malformed)
-    return records.where("malformed IS NULL").select("export_id", *RATING_COLUMNS, "title", "genres")
+    accepted = records.where("malformed IS NULL")
+    return accepted.select("export_id", *RATING_COLUMNS, "title", "genres")
 
 
 def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

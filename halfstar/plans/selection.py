@@ -49,7 +49,8 @@ _RANK_TOLERANCE = 1e-13
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune every term and log the test error of thirteen model variants as CSV."""
-    return publish_comparison(Study.read(spark, data_dir, out_dir, for_tuning=True), Results(spark, out_dir))
+    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
+    return publish_comparison(study, Results(spark, out_dir))
 
 
 def publish_comparison(study: Study, results: Results) -> DataFrame:
@@ -127,7 +128,8 @@ def search_lambda_off_grid(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Find each term's best lambda from 0 to 1000, with the earlier terms at their presets."""
-    trial = Trial.start(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows, FINAL_TERMS)
+    rows = Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows
+    trial = Trial.start(rows, FINAL_TERMS)
     presets: list[Curve] = []
     for term in FINAL_TERMS:
         presets.append(trial.consider(term).sweep([term.lam]))

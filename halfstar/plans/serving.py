@@ -31,7 +31,7 @@ def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def recommend_unrated_movies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give every user the ten listed movies they haven't rated that the final model scores highest."""
+    """Give every user the final model's ten best listed movies that they haven't rated."""
     rated = read_valid_ratings(spark, data_dir)
     users, candidates = _score_parts(Study.read(spark, data_dir, out_dir), rated)
     lists = best_unrated(users, candidates, rated, N_RECOMMENDATIONS)
@@ -50,7 +50,7 @@ def recommend_from_factors(
 
 
 def _score_parts(study: Study, rated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The additive score at the time of the latest rating, as user ``level`` plus movie ``merit``."""
+    """The score at the time of the latest rating, as user ``level`` plus movie ``merit``."""
     model, catalogue = study.model, study.catalogue
     now = F.lit(rated.agg(F.max("ts")).first()[0]).cast("bigint")
     users = model.effects_of(USER).frame.withColumn("dow", weekday_of(now))

@@ -11,7 +11,6 @@ from halfstar.model.study import read_catalogue
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.sampling import (
     HOLDOUT_SAMPLE,
-    TUNING_SAMPLE,
     holdout_split,
     mark_cold,
     nested_split,
@@ -47,8 +46,8 @@ def split_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def returned_cold_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ratings drawn for the hold-out set that went back to development, and why."""
-    marked = mark_cold(split_stratified(spark, data_dir))
-    return marked.where("cold_user OR cold_movie").select(*RATING_COLUMNS, "cold_user", "cold_movie")
+    cold = mark_cold(split_stratified(spark, data_dir)).where("cold_user OR cold_movie")
+    return cold.select(*RATING_COLUMNS, "cold_user", "cold_movie")
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def run_study_from_archives(
     final = outputs.read_csv(FINAL_METRIC, HOLDOUT_ERROR_SCHEMA).selectExpr(
         f"{log.count() + 1}", "'Final model'", "'holdout'", "n_holdout", "n_missing", "rmse_scored"
     )
-    return log.selectExpr("step", "method", "'test' AS subset", "n", "n_unseen", "rmse").union(final)
+    variants = log.selectExpr("step", "method", "'test' AS subset", "n", "n_unseen", "rmse")
+    return variants.union(final)
 
 
 def _publish_final_model(study: Study, outputs: Results) -> None:

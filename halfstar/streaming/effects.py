@@ -73,9 +73,9 @@ def current_movie_effects(results: Results) -> DataFrame:
         ["movie_id"],
         mu="sum(total) / sum(n)",
     )
-    return movies.frame.withColumn("mu", F.lit(movies.metrics["mu"]).cast("double")).select(
-        "movie_id", "n", "n_feed", "mu", shrunk_effect("total", "n", "mu", MOVIE.lam).alias("effect")
-    )
+    mu = F.lit(movies.metrics["mu"]).cast("double")
+    effect = shrunk_effect("total", "n", mu, MOVIE.lam)
+    return movies.frame.select("movie_id", "n", "n_feed", mu.alias("mu"), effect.alias("effect"))
 
 
 def stream_new_user_effects(

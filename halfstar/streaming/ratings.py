@@ -121,7 +121,8 @@ def _redraw_charts(results: Results, changed: DataFrame, batch_id: int) -> None:
     MOVIE_DAYS.commit(results, changed, batch_id)
     reach = CHART_DAYS - 1
     changed_days = changed.select("day").distinct()
-    nearby = MOVIE_DAYS.read(results, only=changed_days.select(days_from(-reach, reach).alias("day")))
+    nearby_days = changed_days.select(days_from(-reach, reach).alias("day"))
+    nearby = MOVIE_DAYS.read(results, only=nearby_days)
     window_start = days_from(-reach, 0).alias("window_start")
     day_totals = nearby.groupBy("day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     touched_windows = KeyedTable.compute(

@@ -122,7 +122,8 @@ _TEXT = st.none() | st.text() | st.text(alphabet=',"\\\r\n \t#NA')
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.none() | st.floats(), _TEXT, _TEXT), min_size=40, max_size=60))
-@example([(math.nan, "NA", ""), (-math.inf, '"', "\r"), (5e-324, " a\r\nb ", "\\"), (0.1, None, '\\"')])
+@example([(math.nan, "NA", ""), (-math.inf, '"', "\r")])
+@example([(5e-324, " a\r\nb ", "\\"), (0.1, None, '\\"')])
 def test_csv_round_trip_loses_nothing_but_the_text_na(spark, rows):
     rows = [(2**63 - 1 - number, *row) for number, row in enumerate(rows)]
     frame = small_table(spark, rows, "id long, number double, first string, last string")
@@ -140,9 +141,9 @@ def test_written_csv_is_plain_enough_for_other_readers(spark, results):
 
 
 def test_method_ranking_reads_a_saved_log_with_quoted_numbers(spark, results):
+    records = ['"1","a","9","0","10"', '2,b,9,0,"9.5"', "3,c,9,0,NA", "4,d,9,0,9.50000000000001"]
     with results.publishing(selection.METRIC_LOG) as folder:
         Path(folder).mkdir(parents=True)
-        records = ['"1","a","9","0","10"', '2,b,9,0,"9.5"', "3,c,9,0,NA", "4,d,9,0,9.50000000000001"]
         Path(folder, "log.csv").write_text("\n".join(["step,method,n,n_unseen,rmse", *records]))
     ranking = reports.report_method_ranking(spark, "unused", results.root)
     expected = [(1, 1, 1.0), (2, 2, 0.95), (4, 3, 0.95), (3, 4, None)]

@@ -45,16 +45,16 @@ def test_neighbours_agree_with_pairing_every_rating(spark, task_ratings):
 def best_by_scoring_all(users, merits, rated, k, affinity=lambda user, movie: 0.0):
     lists = []
     for user in users:
-        scores = {m: merit + affinity(user, m) for m, merit in merits.items() if (user, m) not in rated}
-        best = sorted(scores, key=lambda movie, scores=scores: (-scores[movie], movie))[:k]
-        lists += [(user, place + 1, movie, scores[movie]) for place, movie in enumerate(best)]
+        unrated = [movie for movie in merits if (user, movie) not in rated]
+        best = sorted((-merits[movie] - affinity(user, movie), movie) for movie in unrated)[:k]
+        lists += [(user, place + 1, movie, -cost) for place, (cost, movie) in enumerate(best)]
     return lists
 
 
 @pytest.mark.parametrize("n_movies", [4, 63, 200])
 def test_unrated_lists_are_exact_for_users_who_rated_nearly_everything(spark, n_movies):
     merits = {movie: float(-(movie // 3)) for movie in range(n_movies)}
-    histories = {1: [], 2: range(0, 40, 2), 3: range(53), 4: range(54), 5: range(195), 6: range(200)}
+    histories = {1: range(0, 40, 2), **{count: range(count) for count in (0, 53, 54, 195, 200)}}
     rated = [(user, movie) for user, movies in histories.items() for movie in movies] * 2
     found = best_unrated(
         small_table(spark, [(user,) for user in histories], "user_id long"),
@@ -85,7 +85,7 @@ def test_factor_lists_agree_with_scoring_every_movie(spark, page_movies):
         k=5,
         page_movies=page_movies,
     )
-    expected = best_by_scoring_all(users, merits, rated, 5, lambda u, m: float(users[u] @ movies[m]))
+    expected = best_by_scoring_all(users, merits, rated, 5, lambda u, m: users[u] @ movies[m])
     assert_same_rows(found.select("user_id", "position", "movie_id", "appeal"), expected)
 
 
@@ -127,12 +127,13 @@ def test_content_model_learns_genres_without_seeing_the_movie_itself(spark):
     rng = random.Random(3)
     levels = {"Saga": 0.5, "Farce": -0.5, "Saga|Farce": 0.0, None: 0.0}
     movies = [
-        (movie, f"Title ({1950 + movie % 60})" if movie % 9 else None, genres, level + rng.gauss(0, 0.1))
+        (movie, f"T ({1950 + movie % 60})" if movie % 9 else "", genres, level + rng.gauss(0, 0.1))
         for movie, (genres, level) in enumerate(list(levels.items()) * 100)
     ]
     movies += [(1_000, None, "Saga", None), (1_001, "Odd One", "Unique", 3.0)]
     schema = "movie_id long, title string, genres string, effect double"
-    found = cross_predict_effects(small_table(spark, movies, schema)).toPandas().set_index("movie_id")
+    predicted = cross_predict_effects(small_table(spark, movies, schema))
+    found = predicted.toPandas().set_index("movie_id")
     assert root_mean_square((found.effect - found.predicted_effect)[found.index < 1_000]) < 0.15
     assert found.predicted_effect[1_000] == pytest.approx(0.5, abs=0.15)
     assert found.predicted_effect[1_001] == pytest.approx(0.0, abs=0.15)

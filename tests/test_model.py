@@ -94,13 +94,15 @@ def test_grids_hold_clean_decimals():
 
 
 def test_continuous_search_is_as_good_as_a_fine_scan(spark, data_dir, out_dir, tuning_rows):
-    found = {row.term: row for row in selection.search_lambda_off_grid(spark, data_dir, out_dir).collect()}
+    searched = selection.search_lambda_off_grid(spark, data_dir, out_dir)
+    found = {row.term: row for row in searched.collect()}
     rows = tuning_rows
     for term in FINAL_TERMS:
         best = found[term.name]
-        scan = [error_of(with_term(rows, term.shrunk_by(lam - 1))) for lam in np.geomspace(1, 1001, 60)]
+        lambdas = [best.lam, *(np.geomspace(1, 1_001, 60) - 1)]
+        at_best, *scan = (error_of(with_term(rows, term.shrunk_by(lam))) for lam in lambdas)
         assert 0 <= best.lam <= 1_000 and best.rmse <= min(scan) + 1e-9
-        assert best.rmse == pytest.approx(error_of(with_term(rows, term.shrunk_by(best.lam))), rel=1e-9)
+        assert best.rmse == pytest.approx(at_best, rel=1e-9)
         rows = with_term(rows, term)
         assert best.preset_rmse == pytest.approx(error_of(rows), rel=1e-9)
 

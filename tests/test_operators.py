@@ -27,7 +27,8 @@ from tests.support import assert_same_rows, plan_of, setting
 
 def largest_task_share(spark, frame):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        sizes = Counter(task for task, _ in frame.select(F.spark_partition_id(), F.hash("*")).collect())
+        placed = frame.select(F.spark_partition_id(), F.hash("*")).collect()
+    sizes = Counter(task for task, _ in placed)
     return max(sizes.values()) / sizes.total()
 
 
@@ -37,7 +38,8 @@ def test_lookup_matches_null_and_hot_keys(spark, either_join, how):
         "id", "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id % 50 END AS key"
     )
     values = {1: "hot", None: "null", 3: "rare", 999: "unused"}
-    table = KeyedTable.compute(small_table(spark, values.items(), "key long, value string"), ["key"])
+    entries = small_table(spark, values.items(), "key long, value string")
+    table = KeyedTable.compute(entries, ["key"])
     everything = [(number, key, values.get(key)) for number, key in rows.collect()]
     expected = {
         "left": everything,
@@ -118,7 +120,7 @@ def test_totals_before_spread_a_hot_key_and_a_hot_second(spark):
 
 def test_group_medians(spark):
     rng = random.Random(2)
-    groups = {size: [rng.choice([1.0, 2.0, rng.random()]) for _ in range(size)] for size in range(1, 30)}
+    groups = {n: [rng.choice([1.0, 2.0, rng.random()]) for _ in range(n)] for n in range(1, 30)}
     rows = [(key, value) for key, values in groups.items() for value in values]
     found = group_medians(small_table(spark, rows, "key long, value double"), "key", "value")
     assert_same_rows(found, [(key, statistics.median(values)) for key, values in groups.items()])
@@ -154,10 +156,10 @@ def test_next_event_agrees_with_pairing(spark, either_join):
         within=10,
         fields=["number"],
     )
-    expected = [
-        (key, ts, *min((e[1:] for e in events if e[0] == key and 0 <= e[1] - ts <= 10), default=(None, None)))
-        for key, ts in probes
-    ]
+    expected = []
+    for key, ts in probes:
+        matching = [event[1:] for event in events if event[0] == key and 0 <= event[1] - ts <= 10]
+        expected.append((key, ts, *min(matching, default=(None, None))))
     assert_same_rows(found.select("key", "ts", "next_event.*"), expected)
 
 

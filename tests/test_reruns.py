@@ -31,7 +31,8 @@ def test_merging_the_same_catalogue_lines_again_changes_nothing(spark, awkward_d
 
 
 def test_a_refresh_publishes_a_version_and_a_second_one_moves_nothing(spark, awkward_dir, tmp_path):
-    first, second = (training.refresh_model_with_feed(spark, awkward_dir, tmp_path) for _ in range(2))
+    first = training.refresh_model_with_feed(spark, awkward_dir, tmp_path)
+    second = training.refresh_model_with_feed(spark, awkward_dir, tmp_path)
     refreshed = first.where("new_n > 0").select("term", "term_key", "new_n", "new_effect").collect()
     assert_same_rows(second, [(*key, n, n, effect, effect) for *key, n, effect in refreshed])
     results = Results(spark, tmp_path)
@@ -51,8 +52,9 @@ def test_a_stored_split_is_reused_until_the_input_changes(spark, tmp_path):
 
 
 def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path, monkeypatch):
-    ratings = [row for row in awkward.ratings(seed=4, count=600) if row not in awkward.INVALID_RATINGS]
-    movies = [(movie, f'"T{movie}", A ({1990 + movie % 9})', f"G{movie % 4}") for movie in range(70)]
+    history = awkward.ratings(seed=4, count=600)
+    ratings = [row for row in history if row not in awkward.INVALID_RATINGS]
+    movies = [(n, f'"T{n}", A ({1990 + n % 9})', f"G{n % 4}") for n in range(70)]
     write_table(tmp_path, "ratings", ratings)
     write_table(tmp_path, "movies", movies)
     archive_dir, results = tmp_path / "archives", Results(spark, tmp_path / "out")
@@ -60,7 +62,10 @@ def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path
     catalogues = {9: [(1, "Superseded (1900)", "G9"), *movies[40:]], 10: movies[:40]}
     for number, listed in catalogues.items():
         members = {"d/ratings.dat": [*ratings[number % 2 :: 2], ("junk",)], "movies.dat": listed}
-        texts = [(name, "\n".join("::".join(map(str, r)) for r in rows)) for name, rows in members.items()]
+        texts = [
+            (name, "\n".join("::".join(map(str, row)) for row in rows))
+            for name, rows in members.items()
+        ]
         (archive_dir / f"dump-{number}.zip").write_bytes(zip_bytes(texts))
     (archive_dir / "dump-11.zip").write_bytes(b"made-up damage")
 
@@ -73,9 +78,11 @@ def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path
     log = study.run_study_from_archives(spark, "the archives are not read again", results.root)
 
     connection = connect(tmp_path)
-    assert_matches_sql(log.where("subset = 'test'").drop("subset"), load_sql("compare_models"), connection)
-    _, n_dev, n_holdout, n_missing, error, _ = connection.sql(load_sql("evaluate_holdout")).fetchall()[0]
-    assert_same_rows(log.where("step = 14").drop("method"), [(14, "holdout", n_holdout, n_missing, error)])
+    variants, final = log.where("subset = 'test'"), log.where("step = 14")
+    assert_matches_sql(variants.drop("subset"), load_sql("compare_models"), connection)
+    (evaluated,) = connection.sql(load_sql("evaluate_holdout")).fetchall()
+    _, n_dev, n_holdout, n_missing, error, _ = evaluated
+    assert_same_rows(final.drop("method"), [(14, "holdout", n_holdout, n_missing, error)])
     for subset in ("dev", "holdout"):
         expected = f"""SELECT user_id, movie_id, rating, ts, title, genres
                        FROM ({load_sql("holdout_features")}) WHERE subset = '{subset}'"""

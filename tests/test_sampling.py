@@ -18,7 +18,7 @@ _rng = random.Random(1)
 POPULATIONS = {
     "continuous ratings": [(n % 17, n % 5, _rng.uniform(0.5, 5), n) for n in range(300)],
     "one row many times": [(1, 1, 3.0, 7)] * 70,
-    "one draw with several ratings": [(1, 1, 5.0, 7)] * 90 + [(1, 1, 1.0 + n % 3, 7) for n in range(12)],
+    "one draw, many ratings": [(1, 1, 5.0, 7)] * 90 + [(1, 1, 1.0 + n % 3, 7) for n in range(12)],
     "a single row": [(1, 1, 0.5, 0)],
     "no rows": [],
 }

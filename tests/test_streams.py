@@ -68,9 +68,10 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     deliver(live_dir, 0)
     deliver(live_dir, 1)
     with setting(spark, BATCH_BYTES_SETTING, "1"):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
-            patch.setattr(Changelog, "commit", commit_then_fail)
+        monkeypatch.setattr(Changelog, "commit", commit_then_fail)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
             job(spark, live_dir, out_dir)
+        monkeypatch.undo()
         deliver(live_dir, 2)
         assert_matches_sql(job(spark, live_dir, out_dir), sql_definition(job), connect(live_dir))
 
@@ -132,7 +133,8 @@ def test_readers_of_a_changelog_start_from_its_latest_snapshot(spark, tmp_path,
     monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 3)
     table = Changelog("t", "key int, total bigint, note string", ("key",), {"total": "sum"})
     results = Results(spark, tmp_path)
-    for batch_id, rows in enumerate([[(1, 1, "a"), (2, 5, "b")], [(1, 1, "c")], [], [(1, 1, None)]]):
+    batches = [[(1, 1, "a"), (2, 5, "b")], [(1, 1, "c")], [], [(1, 1, None)]]
+    for batch_id, rows in enumerate(batches):
         table.commit(results, small_table(spark, rows, table.schema), batch_id)
     assert_same_rows(table.read(results), [(1, 3, None), (2, 5, "b")])
     assert_same_rows(table.read(results, before=2), [(1, 2, "c"), (2, 5, "b")])
