@@ -117,26 +117,28 @@ def _tiles(pairs: DataFrame, task_ratings: int) -> tuple[DataFrame, DataFrame, i
             f"int(pmod(xxhash64(movie_id, {shard}), {n_blocks})) AS block",
             f"int(pmod(xxhash64(movie_id), {n_slices})) AS slice",
             f"pmod(hash(movie_id), ceil(length / {_CHUNK_RATINGS * n_slices})) AS chunk",
+            f"{n_slices} > 1 OR length > {_CHUNK_RATINGS} AS in_pieces",
         )
     )
+    # A list in one piece names its own blocks. Only the other users need looking up.
     reach = KeyedTable.compute(
-        placed.groupBy("user_id").agg(
-            F.collect_set("block").alias("blocks"), F.collect_set("slice").alias("slices")
-        ),
+        placed.where("in_pieces")
+        .groupBy("user_id")
+        .agg(F.collect_set("block").alias("blocks"), F.collect_set("slice").alias("slices")),
         ["user_id"],
     )
     tile = f"block * {n_slices} + slice AS tile"
     targets = (
         lookup(placed, reach.select("slices"))
-        .withColumn("slice", F.explode("slices"))
+        .withColumn("slice", F.explode(F.coalesce("slices", F.array("slice"))))
         .selectExpr(tile, "user_id", "movie_id", "residual", "divided")
     )
     chunks = placed.groupBy("user_id", "slice", "chunk").agg(
-        F.collect_list(F.struct("movie_id", "residual")).alias("rated")
+        F.collect_list(F.struct("movie_id", "residual", "block")).alias("rated")
     )
     lists = (
         lookup(chunks, reach.select("blocks"), like=placed)
-        .withColumn("block", F.explode("blocks"))
+        .withColumn("block", F.explode(F.coalesce("blocks", F.array_distinct("rated.block"))))
         .selectExpr(tile, "user_id", "rated.movie_id", "rated.residual")
         .toDF("tile", "rater", "movies", "values")
     )

@@ -150,7 +150,8 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
 
 def stored_model(results: Results, data_dir: str) -> AdditiveModel:
     """The current stored model. If there is none yet, the final model is fitted and stored."""
-    return _kept_model(results, lambda: Study.read(results.spark, data_dir).model)
+    spark = results.spark
+    return _kept_model(results, lambda: Study.read(spark, data_dir, results.chosen_root).model)
 
 
 def _kept(store: Results | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import KeyedTable, lookup
 
+# How many Arrow batches of links a task flattens at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 200
+
 
 def component_roots(edges: DataFrame) -> KeyedTable:
     """Map each ``node`` that is not the smallest of its component to that smallest, ``root``.
 
-    ``edges`` has two columns of node ids. This is the alternating large-star and small-star
+    ``edges`` has two columns of 64-bit ids. This is the alternating large-star and small-star
     method (Kiveris et al., Connected Components in MapReduce and Beyond, SoCC 2014), whose number
-    of passes grows only with the logarithm of a chain's length.
+    of passes grows only with the logarithm of a chain's length. Between passes each task also
+    flattens the links that it happens to hold, which saves most of them.
     """
     ends = ", ".join(edges.columns)
     pointing_down = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    links = _distinct_links(pointing_down.where("high <> low"))
+    links = _flattened(pointing_down.where("high <> low"))
     while True:
         lowest = _lowest_neighbours(links)
         hopped = lookup(links.frame, lowest.rekeyed("low"))
@@ -35,7 +43,7 @@ def component_roots(edges: DataFrame) -> KeyedTable:
         small_star = lookup(large_star.frame, _lowest_neighbours(large_star)).selectExpr(
             "IF(low = lowest, high, low) AS high", "lowest AS low"
         )
-        links = _distinct_links(small_star)
+        links = _flattened(small_star)
 
 
 def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
@@ -76,8 +84,23 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
         )
 
 
-def _distinct_links(links: DataFrame) -> KeyedTable:
-    return KeyedTable.compute(links.distinct(), ["high", "low"])
+def _flattened(links: DataFrame) -> KeyedTable:
+    stars = links.distinct().mapInArrow(_local_stars, "high long, low long")
+    return KeyedTable.compute(stars.distinct(), ["high", "low"])
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by fewer that join the same nodes, each straight to the lowest it reaches."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(some).columns])
+        nodes, places = np.unique(ends, return_inverse=True)
+        links, root = places.reshape(2, -1), np.arange(len(nodes))
+        while (links := root[links][:, root[links[0]] != root[links[1]]]).size:
+            np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        moved = nodes != nodes[root]
+        yield pa.record_batch({"high": nodes[moved], "low": nodes[root][moved]})
 
 
 def _lowest_neighbours(links: KeyedTable) -> KeyedTable:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import checkpoint
 from halfstar.session import shuffle_width
 
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 8
+_SAMPLED_PER_BLOCK = 20
 
 
 def totals_before(
@@ -33,9 +35,9 @@ def totals_before(
     """
     blocked = _with_blocks(rows, order)
     # All windows share this one shuffle, since each is partitioned by at least these columns.
-    summed = blocked.repartition("_block", "_hand")
+    summed = blocked.repartition(2 * shuffle_width(rows.sparkSession), "_block", "_hand")
     for by, amounts in totals.items():
-        place = Window.partitionBy("_block", "_hand", *by).orderBy(order)
+        place = Window.partitionBy(*by, "_block", "_hand").orderBy(order)
         so_far = place.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         ties = place.rangeBetween(Window.currentRow, Window.currentRow)
         sums = {name: F.expr(f"sum({sql})") for name, sql in amounts.items()}
@@ -59,18 +61,23 @@ def group_medians(rows: DataFrame, by: str, value: str) -> DataFrame:
 
 
 def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
+    """Number the blocks in order. An odd block is a single value, dealt out by ``_hand``.
+
+    The cuts come from a sample, which steers the balance of the blocks and never the totals.
+    """
     tasks = shuffle_width(rows.sparkSession)
-    n_blocks = _BLOCKS_PER_TASK * tasks
-    shares = [(number + 1) / n_blocks for number in range(n_blocks)]
-    cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / n_blocks))) or [0.0]
-    splits = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    blocked = Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)
-    on_cut = F.col(order).cast("double").isin(cuts)
-    return blocked.withColumns(
-        {
-            "_block": F.col("_block").cast("int"),
-            "_hand": F.when(on_cut, F.spark_partition_id() % tasks).otherwise(0),
-        }
+    wanted = _BLOCKS_PER_TASK * tasks * _SAMPLED_PER_BLOCK
+    sample = rows.select(order).sample(wanted / max(rows.count(), wanted), seed=0).toArrow()
+    cuts = np.sort(sample[order].to_numpy())[::_SAMPLED_PER_BLOCK].astype(float).tolist()
+    splits = [-math.inf]
+    for cut in cuts or [0.0]:
+        if cut > splits[-1]:
+            splits += [cut, math.nextafter(cut, math.inf)]
+    bucketizer = Bucketizer(splits=[*splits, math.inf], inputCol=order, outputCol="_bucket")
+    return bucketizer.transform(rows).selectExpr(
+        *rows.columns,
+        "int(_bucket) AS _block",
+        f"IF(_bucket % 2 = 1, spark_partition_id() % {tasks}, 0) AS _hand",
     )
 
 

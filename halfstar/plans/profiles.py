@@ -6,7 +6,7 @@ join is small and a much-rated movie weighs no more in it than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import date_of, year_of
@@ -259,6 +259,12 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ratings are sketched once, by month. Longer periods are unions of those sketches.
     """
+
+    def estimate(sketches: str) -> Column:
+        # A sketch that was never merged uses an estimator that depends on the order of the rows.
+        merged = F.hll_union_agg(sketches)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     periods = F.array(F.substring("month", 1, 7), F.substring("month", 1, 4), F.lit("all"))
     return (
         read_valid_ratings(spark, data_dir)
@@ -273,8 +279,8 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("n").alias("n"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("movies")).alias("approx_movies"),
+            estimate("users").alias("approx_users"),
+            estimate("movies").alias("approx_movies"),
         )
     )
 

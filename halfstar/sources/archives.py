@@ -72,27 +72,28 @@ class UnpackedArchives:
 def read_archives(spark: SparkSession, folder: str) -> UnpackedArchives:
     """Unpack every file in or below a folder. An archive's id is the number in its name."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    archive_id = delivery_number(F.col("file_name")).alias("archive_id")
     chunks = stage(
         files.select(file_name().alias("file_name"), "content")
         .mapInArrow(_unpack_batches, _CHUNK_SCHEMA)
-        .unionByName(_empty_files(files), allowMissingColumns=True)
         .repartition(shuffle_width(spark), "file_name", "member", "first_line")
-        .withColumn("archive_id", delivery_number(F.col("file_name")))
+        .select(archive_id, "*")
     )
     lines = chunks.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    unreadable = chunks.where("reason IS NOT NULL").select("file_name", "reason")
     return UnpackedArchives(
         lines=lines.selectExpr(
             "archive_id", "file_name", "member", "first_line + place AS line_no", "line"
         ),
-        damaged=chunks.where("reason IS NOT NULL").select("archive_id", "file_name", "reason"),
+        damaged=unreadable.union(_empty_files(files, chunks)).select(archive_id, "*"),
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
+def _empty_files(files: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spark lists a file of no bytes but never scans it, so it would vanish without a trace."""
     names = [(unquote(path.rpartition("/")[2]), "empty file") for path in files.inputFiles()]
     listed = small_table(files.sparkSession, names, "file_name string, reason string")
-    return listed.join(files.select(file_name().alias("file_name")), "file_name", "left_anti")
+    return listed.join(scanned.where("member IS NULL"), "file_name", "left_anti")
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +112,14 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _unpack(content: bytes) -> Iterator[dict[str, Any]]:
-    """Chunks of whole lines joined by LF, or a single record saying why there are none."""
+    """A record of what damage there is, if any, and then chunks of whole lines joined by LF."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = _verified_members(archive)
     except _DAMAGE as error:
         yield {"reason": f"{type(error).__name__}: {error}"}
         return
+    yield {"reason": None}
     for member in members:
         first_line = 1
         with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:

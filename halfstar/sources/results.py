@@ -29,6 +29,7 @@ class Results:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
+        self.chosen_root = root
         self.root = str(root).rstrip("/") if root else new_folder(spark, "results")
 
     def published(self, name: str) -> list[str]:

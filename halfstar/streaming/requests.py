@@ -21,12 +21,16 @@ from halfstar.streaming.changelog import Changelog
 OUTCOME_WITHIN_SECONDS = SECONDS_PER_DAY
 
 ANSWERS = Changelog("answers", "request_id bigint, status string, prediction double")
-# Requests and rating events in one table. Each row has one of the two ids.
-ACTIVITY = Changelog("request_activity", f"request_id bigint, {SCHEMAS['rating_feed']}")
+# Requests and rating events in one table. Each row has one of the two ids, and its span of time.
+ACTIVITY = Changelog(
+    "request_activity", f"request_id bigint, {SCHEMAS['rating_feed']}, span bigint"
+)
+# New arrivals can only bring a request an earlier match, so the earliest ever found is right.
 OUTCOMES = Changelog(
     "request_outcomes",
-    "request_id bigint, event_id bigint, rating double, delay_seconds bigint",
+    "request_id bigint, asked bigint, found struct<ts: bigint, event_id: bigint, rating: double>",
     keys=("request_id",),
+    combine={"found": "min"},
 )
 
 _PAIR = ("user_id", "movie_id")
@@ -63,26 +67,30 @@ def stream_request_outcomes(
     )
     sink = feeds.each_batch(activity, partial(_update_outcomes, results))
     feeds.run_streams(results, {OUTCOMES.name: sink}, every)
-    return OUTCOMES.read(results)
+    return request_outcomes(results)
+
+
+def request_outcomes(results: Results) -> DataFrame:
+    """The outcomes as of the latest batch. May be called while the stream runs."""
+    return OUTCOMES.read(results).selectExpr(
+        "request_id", "found.event_id", "found.rating", "found.ts - asked AS delay_seconds"
+    )
 
 
 def _update_outcomes(results: Results, arrived: DataFrame, batch_id: int) -> None:
+    """Match the arrivals with each other and with the same pair's activity around their time."""
     can_match = F.isnotnull("user_id") & F.isnotnull("movie_id") & has_valid_ts()
-    fresh = arrived.where(can_match)
+    span = F.floor(F.col("ts") / OUTCOME_WITHIN_SECONDS)
+    fresh = arrived.where(can_match).withColumn("span", span)
     ACTIVITY.commit(results, fresh, batch_id)
-    earlier = ACTIVITY.read(results, before=batch_id, only=fresh.select(*_PAIR))
-    related = stage(earlier.unionByName(fresh))
+    nearby = fresh.select(*_PAIR, F.explode(F.array(span - 1, span, span + 1)).alias("span"))
+    related = stage(ACTIVITY.read(results, before=batch_id, only=nearby).unionByName(fresh))
     matched = with_next_event(
         probes=related.where("request_id IS NOT NULL"),
         events=related.where("event_id IS NOT NULL"),
         by=_PAIR,
         within=OUTCOME_WITHIN_SECONDS,
         fields=("event_id", "rating"),
-    ).selectExpr(
-        "request_id",
-        "next_event.event_id",
-        "next_event.rating",
-        "next_event.ts - ts AS delay_seconds",
-    )
+    ).selectExpr("request_id", "ts AS asked", "next_event AS found")
     hopeless = arrived.where(~can_match).select("request_id")
     OUTCOMES.commit(results, matched.unionByName(hopeless, allowMissingColumns=True), batch_id)

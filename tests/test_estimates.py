@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from halfstar.plans import evaluation, graph, profiles
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, write_table
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -22,6 +22,19 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert found[estimate].to_dict() == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_distinct_counts_ignore_repeats_and_row_order(spark, tmp_path):
+    rows = [(user, user % 7_000, 3.0, 0) for user in range(30_000)]
+    write_table(tmp_path / "once", "ratings", rows)
+    for part in range(2):
+        write_table(tmp_path / "twice", "ratings", rows[::-1], part)
+    once, twice = (
+        profiles.approx_distinct_raters(spark, tmp_path / name).drop("n")
+        for name in ("once", "twice")
+    )
+    assert_same_rows(twice, once.collect())
+    assert once.first()[1:] == pytest.approx((30_000, 7_000), rel=0.05)
+
+
 def test_error_quantiles_are_within_their_rank_bounds(spark, data_dir, out_dir):
     scored = defined(data_dir, "predicted_holdout")
     years = pd.to_datetime(scored.ts, unit="s").dt.year

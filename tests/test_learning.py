@@ -29,7 +29,8 @@ def root_mean_square(values):
 
 
 @pytest.mark.parametrize("task_ratings", [10**6, 300], ids=["whole", "divided"])
-def test_neighbours_agree_with_pairing_every_rating(spark, task_ratings):
+def test_neighbours_agree_with_pairing_every_rating(spark, monkeypatch, task_ratings):
+    monkeypatch.setattr("halfstar.model.neighbours._CHUNK_RATINGS", 32)
     rng = random.Random(1)
     rated = {(user, rng.randrange(120)) for user in range(150) for _ in range(10)}
     rated |= {(user, movie) for user in range(150) for movie in (0, 2**62)}

@@ -87,7 +87,7 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 def test_effects_can_be_read_while_the_stream_runs(spark, tmp_path):
     def wait_for_events(count):
         deadline = time.monotonic() + 120
-        while not results.has(f"{effects.FEED_TOTALS.name}/batch-{count - 1:012d}"):
+        while not results.has(f"{effects.FEED_TOTALS.name}/*/batch-{count - 1:012d}"):
             assert time.monotonic() < deadline and running.is_alive()
             time.sleep(0.2)
         return effects.current_movie_effects(results)
@@ -129,8 +129,8 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
     assert ratings.stream_current_ratings(spark, tmp_path, tmp_path / "out").count() == 2
 
 
-def test_readers_of_a_changelog_start_from_its_latest_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 3)
+def test_readers_of_a_changelog_need_only_its_latest_era(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "BATCHES_PER_ERA", 2)
     table = Changelog("t", "key int, total bigint, note string", ("key",), {"total": "sum"})
     results = Results(spark, tmp_path)
     batches = [[(1, 1, "a"), (2, 5, "b")], [(1, 1, "c")], [], [(1, 1, None)]]
