@@ -24,7 +24,7 @@ from halfstar.operators.sampling import (
 )
 from halfstar.operators.staging import checkpoint
 from halfstar.sources.results import Results
-from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings
+from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings, spread
 
 MODEL = "model"
 
@@ -71,7 +71,8 @@ class Study:
         Jobs that are given the same ``out_dir`` share one split and one fit, for as long as the
         input files and the presets stay as they are.
         """
-        ratings, catalogue = read_valid_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+        ratings = spread(read_valid_ratings(spark, data_dir))
+        catalogue = read_catalogue(spark, data_dir)
         if not out_dir:
             return cls.split(ratings, catalogue, for_tuning)
         files = fingerprint(spark, data_dir, "ratings", "movies")

@@ -21,7 +21,7 @@ from halfstar.sources.deliveries import (
     rejected_lines,
 )
 from halfstar.sources.results import Results
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, spread
 
 
 def read_archive_members(
@@ -96,7 +96,7 @@ def read_csv_exports(spark: SparkSession, file_dir: str, out_dir: str | None = N
 
 def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all ratings, valid or not, with their titles and genres as CSV, and read them back."""
-    ratings = read_table(spark, data_dir, "ratings")
+    ratings = spread(read_table(spark, data_dir, "ratings"))
     joined = lookup(ratings, read_catalogue(spark, data_dir).entries)
     handed_over = joined.select(*RATING_COLUMNS, "title", "genres")
     return Results(spark, out_dir).write_csv("joined_ratings", handed_over)

@@ -21,7 +21,7 @@ from halfstar.operators.running import group_medians, totals_before
 from halfstar.operators.selection import exact_quantiles
 from halfstar.operators.staging import checkpoint, stage
 from halfstar.operators.tabulate import aggregate_rows, small_table
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import read_table, read_valid_ratings, spread
 
 SUMMARY_COLUMNS = (*RATING_COLUMNS, "release_year", "age", "dow")
 TIME_ZONES = ("UTC", "America/New_York", "Asia/Tokyo")
@@ -34,7 +34,7 @@ _SKETCH_BITS = 14
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact minimum, quartiles, mean and maximum of each numeric column of the features."""
-    ratings = read_valid_ratings(spark, data_dir)
+    ratings = spread(read_valid_ratings(spark, data_dir))
     described = read_catalogue(spark, data_dir).with_features(ratings)
     rows = stage(described.selectExpr(*(f"double({name})" for name in SUMMARY_COLUMNS)))
     moments = aggregate_rows(

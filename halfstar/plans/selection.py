@@ -26,7 +26,7 @@ from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows, small_table
 from halfstar.session import concurrently
 from halfstar.sources.results import Results
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import read_valid_ratings, spread
 
 METRIC_LOG = "metric_log"
 LAMBDA_CURVES = "lambda_curves"
@@ -111,7 +111,7 @@ def refit_with_tuned_lambdas(
 
 def tune_movie_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the movie and user terms at every pair of their candidate lambdas."""
-    rows = nested_split(read_valid_ratings(spark, data_dir)).where("subset <> 'holdout'")
+    rows = nested_split(spread(read_valid_ratings(spark, data_dir))).where("subset <> 'holdout'")
     errors = sweep_pairs(rows, MOVIE, GRIDS[MOVIE], USER, GRIDS[USER])
     return small_table(
         spark,

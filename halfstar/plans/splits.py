@@ -17,30 +17,30 @@ from halfstar.operators.sampling import (
     stratified_sample,
 )
 from halfstar.sources.results import Results
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import read_valid_ratings, spread
 
 
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid rating with its title, genres, release year, years since release and weekday."""
-    ratings = read_valid_ratings(spark, data_dir)
+    ratings = spread(read_valid_ratings(spark, data_dir))
     described = read_catalogue(spark, data_dir).with_features(ratings, titles=True)
     return described.select(*FEATURE_COLUMNS)
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a repeatable tenth of the valid ratings within each rating quartile as ``held``."""
-    return stratified_sample(read_valid_ratings(spark, data_dir), HOLDOUT_SAMPLE)
+    return stratified_sample(spread(read_valid_ratings(spark, data_dir)), HOLDOUT_SAMPLE)
 
 
 def split_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set a tenth of the ratings aside for the final score, and store ``dev`` and ``holdout``."""
-    labelled = holdout_split(read_valid_ratings(spark, data_dir))
+    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)))
     return Results(spark, out_dir).write_subsets("holdout_split", labelled, ("dev", "holdout"))
 
 
 def split_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the development ratings 80/20 for tuning, and store ``train`` and ``test``."""
-    labelled = nested_split(read_valid_ratings(spark, data_dir))
+    labelled = nested_split(spread(read_valid_ratings(spark, data_dir)))
     return Results(spark, out_dir).write_subsets("tuning_split", labelled, ("train", "test"))
 
 
@@ -53,7 +53,7 @@ def returned_cold_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rating distribution of each subset, and of the dropped rows, with the whole."""
     counts = KeyedTable.compute(
-        nested_split(read_valid_ratings(spark, data_dir))
+        nested_split(spread(read_valid_ratings(spark, data_dir)))
         .groupBy("subset", "rating")
         .agg(
             F.count("*").alias("n"),

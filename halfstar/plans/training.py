@@ -16,7 +16,7 @@ from halfstar.operators.staging import stage
 from halfstar.plans.merges import merge_rating_feed
 from halfstar.session import concurrently
 from halfstar.sources.results import Results
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import read_valid_ratings, spread
 
 TRAINING_TABLE = "training_table"
 
@@ -46,7 +46,7 @@ def fit_tuned_effects(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def fit_joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit movie and user effects together on the development rows, so that neither comes first."""
-    labelled = holdout_split(read_valid_ratings(spark, data_dir))
+    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)))
     model = fit_jointly(labelled.where("subset = 'dev'"))
     return model.effect_rows().select(
         "term",

@@ -17,7 +17,7 @@ from halfstar.model.terms import FINAL_TERMS, key_columns
 from halfstar.operators.sampling import draw_digits
 from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import read_valid_ratings, spread
 
 N_FOLDS = 5
 FOLD_SEED = 3
@@ -47,7 +47,7 @@ def cross_validate_model(
 
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the model as it would run in production: fit on the past, predict the next year."""
-    ratings = read_valid_ratings(spark, data_dir)
+    ratings = spread(read_valid_ratings(spark, data_dir))
     described = read_catalogue(spark, data_dir).with_features(ratings)
     rows = stage(described.select(*MODEL_COLUMNS, year_of("ts").alias("rating_year")))
     # Valid ratings span at most 130 years. The first has no past, so its model stays empty.

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_valid_rating
+from halfstar.session import cores
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, ts bigint",
@@ -15,6 +19,10 @@ SCHEMAS = {
     "score_requests": "request_id bigint, user_id bigint, movie_id bigint, ts bigint",
 }
 
+# About a quarter of a million ratings.
+_BUSY_TASK_BYTES = 1_250_000
+_RUN_BITS = 12
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies within the data folder."""
@@ -36,3 +44,18 @@ def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
 def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history without its invalid rows. Repeated rows stay."""
     return read_table(spark, data_dir, "ratings").where(is_valid_rating())
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a table that is too small to give every core a split, before costly work per row.
+
+    Rows move in runs of neighbours, so a user's ratings still combine before later shuffles. A
+    large table is returned as it is.
+    """
+    n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    wanted, available = math.ceil(n_bytes / _BUSY_TASK_BYTES), cores(scan.sparkSession)
+    if not 1 < wanted <= 2 * available:
+        return scan
+    tasks = min(wanted, available)
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS) + F.spark_partition_id()
+    return scan.repartitionById(tasks, (run % tasks).cast("int"))
