@@ -67,9 +67,9 @@ class AdditiveModel:
         tables = (self.tables[t.name].select(t.column, f"n AS n_{t.name}") for t in self.terms)
         return lookup(rows, *tables).selectExpr("*", f"{sql_number(self.mu)} AS mu")
 
-    def raw_prediction(self, unseen: Unseen = "null") -> Column:
-        """The unclamped sum of the attached columns."""
-        return add_up("mu", self.effect_columns, unseen)
+    def raw_prediction(self, unseen: Unseen = "null", n_terms: int | None = None) -> Column:
+        """The unclamped sum of the attached columns, for all terms or the first ``n_terms``."""
+        return add_up("mu", self.effect_columns[:n_terms], unseen)
 
     def n_unseen(self) -> Column:
         """How many of the attached effects are missing."""

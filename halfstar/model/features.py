@@ -11,6 +11,7 @@ from halfstar.functions.calendar import weekday_of, year_of
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.functions.text import release_year
 from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.staging import checkpoint
 
 FEATURE_COLUMNS = (*RATING_COLUMNS, "title", "genres", "release_year", "age", "dow")
 
@@ -51,6 +52,12 @@ class Catalogue:
         """Add ``title``, which is null for an unlisted movie. For ``like``, see ``lookup``."""
         return lookup(rows, self.entries.select("title"), like=like)
 
+    def with_few_titles(self, rows: DataFrame) -> DataFrame:
+        """Add ``title`` to a top-k list, reading only its own movies from the catalogue."""
+        few = checkpoint(rows)
+        wanted = F.col("movie_id").isin([row.movie_id for row in few.collect()])
+        return Catalogue(self.movies.where(wanted)).with_titles(few)
+
     def _with_year(self, *columns: str) -> KeyedTable:
         year = release_year("title").alias("release_year")
         return KeyedTable.compute(self.movies.select("movie_id", *columns, year), ["movie_id"])

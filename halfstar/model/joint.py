@@ -8,7 +8,7 @@ and every vector stays distributed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -44,19 +44,22 @@ def fit_jointly(
             return system.model(state)
         state = system.times_direction(state)
         stride = sql_number(alignment / state.metrics["curvature"])
-        moved = state.select(
-            "n", "diagonal", "row_sum", "direction",
-            f"b_movie + {stride} * direction AS b_movie",
-            f"residual - {stride} * product AS residual",
-        )
-        previous, (alignment, error_bound) = alignment, _progress(moved.frame)
-        state = moved.select(
-            "n", "diagonal", "row_sum", "b_movie", "residual",
-            f"residual / diagonal + {sql_number(alignment / previous)} * direction AS direction",
+        state = _updated(
+            state,
+            b_movie=f"b_movie + {stride} * direction",
+            residual=f"residual - {stride} * product",
         )
+        previous, (alignment, error_bound) = alignment, _progress(state.frame)
+        carried = f"{sql_number(alignment / previous)} * direction"
+        state = _updated(state, direction=f"residual / diagonal + {carried}")
     raise RuntimeError(f"The joint fit was still {error_bound:g} off after {_MAX_STEPS} steps.")
 
 
+def _updated(state: KeyedTable, **columns: str) -> KeyedTable:
+    changes = {name: F.expr(value) for name, value in columns.items()}
+    return replace(state, frame=state.frame.withColumns(changes))
+
+
 def _progress(state: DataFrame) -> Row:
     """The squared length of the preconditioned residual, and the bound on any effect's error."""
     return state.selectExpr(
@@ -121,7 +124,7 @@ class _MovieSystem:
         )
         product = F.expr(f"(n + {sql_number(self.movie_lam)}) * direction - returned")
         advanced = state.frame.join(returned, "movie_id").withColumn("product", product)
-        return KeyedTable.compute(advanced, ["movie_id"], curvature="sum(direction * product)")
+        return KeyedTable.stage(advanced, ["movie_id"], curvature="sum(direction * product)")
 
     def model(self, state: KeyedTable) -> AdditiveModel:
         """The movie effects of a state, with the user effects that are best for them."""

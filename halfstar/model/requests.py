@@ -1,13 +1,17 @@
-"""Answering requests for a predicted rating, in batches and in streams alike."""
+"""Answering requests for a predicted rating and following them up, in batches and streams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.calendar import SECONDS_PER_DAY
 from halfstar.functions.ratings import has_valid_ts
 from halfstar.model.additive import AdditiveModel
 from halfstar.model.features import Catalogue
+from halfstar.operators.temporal import with_next_event
+
+OUTCOME_WITHIN_SECONDS = SECONDS_PER_DAY
 
 _STATUS = """CASE
     WHEN NOT usable THEN 'unusable'
@@ -38,3 +42,15 @@ def answer_requests(requests: DataFrame, model: AdditiveModel, catalogue: Catalo
         F.when(F.col("usable"), model.n_unseen()).alias("n_unseen"),
         F.expr(_STATUS).alias("status"),
     )
+
+
+def can_have_outcome() -> Column:
+    """Whether a request names a user, a movie and a plausible time."""
+    return F.isnotnull("user_id") & F.isnotnull("movie_id") & has_valid_ts()
+
+
+def with_outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``next_event``: the first rating that the user gave the movie within a day, or null."""
+    return with_next_event(
+        requests, events, ("user_id", "movie_id"), OUTCOME_WITHIN_SECONDS, ("event_id", "rating")
+    )

@@ -63,7 +63,7 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
         F.count("*").alias("n_core"), F.count("*").alias("n_all")
     )
     while True:
-        nodes = KeyedTable.compute(counts, ["side", "id"], n_weak=f"count_if({weak})")
+        nodes = KeyedTable.stage(counts, ["side", "id"], n_weak=f"count_if({weak})")
         n_weak = nodes.metrics["n_weak"]
         if not n_weak:
             return nodes.frame
@@ -86,7 +86,7 @@ def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
 
 def _flattened(links: DataFrame) -> KeyedTable:
     stars = links.distinct().mapInArrow(_local_stars, "high long, low long")
-    return KeyedTable.compute(stars.distinct(), ["high", "low"])
+    return KeyedTable.stage(stars.distinct(), ["high", "low"])
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

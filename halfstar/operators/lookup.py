@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators.staging import checkpoint
+from halfstar.operators.staging import checkpoint, stage
 from halfstar.session import shuffle_width
 
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
@@ -44,6 +44,17 @@ class KeyedTable:
         stored = checkpoint(frame.observe(observation, *_measures(frame, keys, metrics)))
         return cls._from_measures(stored, keys, observation.get)
 
+    @classmethod
+    def stage(cls, frame: DataFrame, keys: Sequence[str], **metrics: str) -> KeyedTable:
+        """Like ``compute``, but as Parquet. A loop must do this once in each pass.
+
+        A checkpoint inherits the optimizer's size estimate, and joining it to its own descendant
+        squares that. After some twenty passes the number has so many digits that planning stalls.
+        """
+        observation = Observation()
+        stored = stage(frame.observe(observation, *_measures(frame, keys, metrics)))
+        return cls._from_measures(stored, keys, observation.get)
+
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str], **metrics: str) -> KeyedTable:
         """Measure a table that is already stored and so is cheap to read again."""

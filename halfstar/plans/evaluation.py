@@ -12,7 +12,7 @@ from halfstar.model.comparison import holdout_error
 from halfstar.model.study import Study
 from halfstar.operators.bootstrap import resampled_means
 from halfstar.operators.ranking import top_k, top_k_per_group
-from halfstar.operators.staging import checkpoint, stage
+from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows
 from halfstar.session import concurrently
 from halfstar.sources.results import Results
@@ -60,8 +60,8 @@ def holdout_error_by_term(
 ) -> DataFrame:
     """Show how the unclamped hold-out error falls as each term of the final model is added."""
     study = Study.read(spark, data_dir, out_dir)
-    parts = {"mu": "mu", **{term.name: term.column for term in study.model.terms}}
-    sums = [F.expr(" + ".join(list(parts.values())[: step + 1])) for step in range(len(parts))]
+    names = ["mu", *(term.name for term in study.model.terms)]
+    sums = [study.model.raw_prediction(n_terms=step) for step in range(len(names))]
     return aggregate_rows(
         study.scored,
         (
@@ -72,11 +72,49 @@ def holdout_error_by_term(
                 "n_missing": count_missing(sums[step]),
                 "rmse_scored": rmse(sums[step]),
             }
-            for step, name in enumerate(parts)
+            for step, name in enumerate(names)
         ),
     )
 
 
+def term_gain_significance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Test whether each term's gain on the hold-out set is more than chance.
+
+    ``gain`` is the mean fall in squared error when the term is added to those before it; an unseen
+    key adds nothing. One user's ratings are not independent, so the standard error is clustered by
+    user. A ``z`` below 2 means that the term has not shown its worth.
+    """
+    study = Study.read(spark, data_dir, out_dir)
+    model = study.model
+
+    def squared_error(n_terms: int) -> Column:
+        return F.pow(F.col("rating") - model.raw_prediction("zero", n_terms), 2)
+
+    gains = [
+        F.sum(squared_error(place) - squared_error(place + 1)).alias(term.name)
+        for place, term in enumerate(model.terms)
+    ]
+    return (
+        study.scored.groupBy("user_id")
+        .agg(F.count("*").alias("m"), *gains)
+        .unpivot(["user_id", "m"], None, "term", "total")
+        .groupBy("term")
+        .agg(
+            F.expr("sum(m) AS n"),
+            F.expr("count(*) AS n_users"),
+            F.expr("sum(total) / sum(m) AS gain"),
+            F.expr("sum(total * total) AS tt"),
+            F.expr("sum(total * m) AS tm"),
+            F.expr("sum(pow(m, 2)) AS mm"),
+        )
+        .withColumn("standard_error", F.expr("sqrt(abs(tt - gain * (2 * tm - gain * mm))) / n"))
+        .withColumn("z", F.try_divide("gain", "standard_error"))
+        .drop("tt", "tm", "mm")
+    )
+
+
 def compare_postprocessing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -164,8 +202,7 @@ def largest_errors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         *RATING_COLUMNS, "prediction", "rating - prediction AS residual"
     )
     order = [comparable(F.abs("residual")).desc(), "user_id", "movie_id", "ts", "rating"]
-    largest = checkpoint(top_k(misses, order, N_LARGEST_ERRORS))
-    return study.catalogue.with_titles(largest).select(
+    return study.catalogue.with_few_titles(top_k(misses, order, N_LARGEST_ERRORS)).select(
         "position", "user_id", "movie_id", "ts", "title", "rating", "prediction", "residual"
     )
 

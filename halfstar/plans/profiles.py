@@ -228,8 +228,8 @@ def best_and_worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = movies.frame.select("movie_id", "n", F.inline(charts))
     order = [comparable("effect") * F.col("direction"), F.desc("n"), "movie_id"]
-    placed = checkpoint(top_k_per_group(entries, ["variant", "side"], order, N_CHART_PLACES))
-    titled = read_catalogue(spark, data_dir).with_titles(placed)
+    placed = top_k_per_group(entries, ["variant", "side"], order, N_CHART_PLACES)
+    titled = read_catalogue(spark, data_dir).with_few_titles(placed)
     return titled.select("variant", "side", "position", "movie_id", "title", "n", "effect")
 
 

@@ -1,4 +1,4 @@
-"""Checks on the rating history and the catalogue, to be read before any model is fitted."""
+"""Checks on the ratings, the feed and the catalogue, to be read before a model is fitted."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import year_of
 from halfstar.functions.ratings import FAULTS, RATING_COLUMNS, RATING_STEP, is_valid_rating
 from halfstar.functions.text import count_year_marks, release_year
+from halfstar.model.study import read_catalogue
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.tabulate import aggregate_rows
 from halfstar.sources.tables import read_table, read_valid_ratings
 
+DRIFT_FEATURES = ("rating", "age", "genres", "dow")
+
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the rating history that meet each check. A row may meet several.
@@ -85,3 +88,32 @@ def validate_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("movie_id", F.explode(found).alias("problem"), "n_ratings")
         .fillna({"n_ratings": 0})
     )
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the live ratings have drifted from the history, as a cue to refit.
+
+    ``distance`` is the share of the feed that would have to change its value of a feature to be
+    distributed like the history. ``new_share`` is the share whose value the history lacks.
+    """
+    history = read_valid_ratings(spark, data_dir)
+    events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating()).distinct()
+    together = history.unionByName(events, allowMissingColumns=True)
+    counts = KeyedTable.compute(
+        read_catalogue(spark, data_dir)
+        .with_features(together)
+        .groupBy(*DRIFT_FEATURES)
+        .agg(F.expr("count_if(event_id IS NULL) AS old"), F.expr("count(event_id) AS new"))
+        .select("old", "new", *(F.col(name).cast("string") for name in DRIFT_FEATURES))
+        .unpivot(["old", "new"], None, "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new")),
+        ["feature", "value"],
+        **{side: f"sum({side}) / {len(DRIFT_FEATURES)}" for side in ("old", "new")},
+    )
+    old, new = (F.try_divide(side, F.lit(counts.metrics[side])) for side in ("old", "new"))
+    return counts.frame.groupBy("feature").agg(
+        F.count("*").alias("n_values"),
+        F.sum(new * (F.col("old") == 0).cast("int")).alias("new_share"),
+        (F.sum(F.abs(new - old)) / 2).alias("distance"),
+    )

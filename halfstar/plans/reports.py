@@ -73,7 +73,7 @@ def report_prediction_breakdown(
     study = Study.read(spark, data_dir, out_dir)
     order = ["user_id", "movie_id", "ts", "rating"]
     shown = checkpoint(top_k(study.holdout, order, N_BREAKDOWN_ROWS))
-    scored = study.catalogue.with_titles(study.model.predict(shown), like=shown)
+    scored = study.catalogue.with_few_titles(study.model.predict(shown))
     return scored.select(*BREAKDOWN_HEADINGS).toDF(*BREAKDOWN_HEADINGS.values())
 
 

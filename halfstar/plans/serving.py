@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import weekday_of
+from halfstar.functions.metrics import rmse
+from halfstar.functions.ratings import is_valid_rating
 from halfstar.model.factors import learn_factors
 from halfstar.model.neighbours import pair_residuals
 from halfstar.model.recommend import best_by_factors, best_unrated
-from halfstar.model.requests import answer_requests
+from halfstar.model.requests import answer_requests, can_have_outcome, with_outcomes
 from halfstar.model.study import Study, read_catalogue, stored_model
 from halfstar.model.terms import AGE, DOW, GENRES, MOVIE, USER
 from halfstar.operators.lookup import lookup
-from halfstar.operators.staging import checkpoint
+from halfstar.operators.staging import checkpoint, stage
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -28,6 +30,29 @@ def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return results.write("predictions", answer_requests(requests, model, catalogue).drop("status"))
 
 
+def online_error_by_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Measure the stored model's answers against the ratings that followed them within a day.
+
+    Unlike the hold-out set, requests include new users and movies, which are shown apart.
+    """
+    model = stored_model(Results(spark, out_dir), data_dir)
+    asked = read_table(spark, data_dir, "score_requests").where(can_have_outcome()).distinct()
+    answers = stage(answer_requests(asked, model, read_catalogue(spark, data_dir)))
+    events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating())
+    return (
+        with_outcomes(answers, events)
+        .groupBy("status")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count("next_event").alias("n_rated"),
+            F.expr("avg(prediction - next_event.rating) AS bias"),
+            rmse("prediction", "next_event.rating").alias("rmse"),
+        )
+    )
+
+
 def recommend_unrated_movies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,19 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import SECONDS_PER_DAY
-from halfstar.functions.ratings import has_valid_ts, is_valid_rating
-from halfstar.model.requests import answer_requests
+from halfstar.functions.ratings import is_valid_rating
+from halfstar.model.requests import (
+    OUTCOME_WITHIN_SECONDS,
+    answer_requests,
+    can_have_outcome,
+    with_outcomes,
+)
 from halfstar.model.study import read_catalogue, stored_model
 from halfstar.operators.staging import stage
-from halfstar.operators.temporal import with_next_event
 from halfstar.sources.results import Results
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import feeds
 from halfstar.streaming.changelog import Changelog
 
-OUTCOME_WITHIN_SECONDS = SECONDS_PER_DAY
-
 ANSWERS = Changelog("answers", "request_id bigint, status string, prediction double")
 # Requests and rating events in one table. Each row has one of the two ids, and its span of time.
 ACTIVITY = Changelog(
@@ -79,18 +80,13 @@ def request_outcomes(results: Results) -> DataFrame:
 
 def _update_outcomes(results: Results, arrived: DataFrame, batch_id: int) -> None:
     """Match the arrivals with each other and with the same pair's activity around their time."""
-    can_match = F.isnotnull("user_id") & F.isnotnull("movie_id") & has_valid_ts()
     span = F.floor(F.col("ts") / OUTCOME_WITHIN_SECONDS)
-    fresh = arrived.where(can_match).withColumn("span", span)
+    fresh = arrived.where(can_have_outcome()).withColumn("span", span)
     ACTIVITY.commit(results, fresh, batch_id)
     nearby = fresh.select(*_PAIR, F.explode(F.array(span - 1, span, span + 1)).alias("span"))
     related = stage(ACTIVITY.read(results, before=batch_id, only=nearby).unionByName(fresh))
-    matched = with_next_event(
-        probes=related.where("request_id IS NOT NULL"),
-        events=related.where("event_id IS NOT NULL"),
-        by=_PAIR,
-        within=OUTCOME_WITHIN_SECONDS,
-        fields=("event_id", "rating"),
+    matched = with_outcomes(
+        related.where("request_id IS NOT NULL"), related.where("event_id IS NOT NULL")
     ).selectExpr("request_id", "ts AS asked", "next_event AS found")
-    hopeless = arrived.where(~can_match).select("request_id")
+    hopeless = arrived.where(~can_have_outcome()).select("request_id")
     OUTCOMES.commit(results, matched.unionByName(hopeless, allowMissingColumns=True), batch_id)

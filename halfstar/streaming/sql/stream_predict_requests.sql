@@ -1,8 +1 @@
-SELECT request_id,
-       CASE
-           WHEN n_unseen IS NULL THEN 'unusable'
-           WHEN b_user IS NOT NULL THEN if(b_movie IS NOT NULL, 'known', 'new_movie')
-           ELSE if(b_movie IS NOT NULL, 'new_user', 'new_both')
-       END AS status,
-       prediction
-FROM ({{answered_requests}})
+SELECT request_id, status, prediction FROM ({{answered_requests}})

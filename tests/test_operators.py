@@ -60,6 +60,14 @@ def test_lookup_broadcasts_by_measured_bytes_and_not_rows(spark):
         assert "Broadcast" not in plan_of(lookup(spark.range(100), long))
 
 
+def test_staging_in_a_loop_keeps_size_estimates_from_exploding(spark):
+    table = KeyedTable.stage(spark.range(100), ["id"])
+    for _ in range(3):
+        table = KeyedTable.stage(lookup(table.frame, table, how="inner"), ["id"])
+    estimate = table.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert table.n_rows == 100 and int(str(estimate)) < 100_000
+
+
 def test_shuffled_lookup_spreads_a_hot_key(spark, no_broadcasts):
     rows = spark.range(0, 24_000, numPartitions=96).selectExpr("IF(id % 2 = 0, 7L, id) AS id")
     table = KeyedTable.compute(spark.range(24_000).withColumn("value", -F.col("id")), ["id"])
@@ -168,7 +176,9 @@ def test_components_follow_long_shuffled_chains(spark):
     chains = [nodes[:200], nodes[200:297], nodes[297:299]]
     edges = [edge for chain in chains for edge in zip(chain, chain[1:], strict=False)]
     edges += [(nodes[299], nodes[299]), edges[0][::-1]]
-    roots = component_roots(small_table(spark, edges, "a long, b long"))
+    # Without adaptive execution the links stay scattered, so no task can finish the job alone.
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        roots = component_roots(small_table(spark, edges, "a long, b long"))
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert_same_rows(roots.frame, expected)
 
