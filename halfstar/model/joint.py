@@ -117,13 +117,13 @@ class _MovieSystem:
     def times_direction(self, state: KeyedTable) -> KeyedTable:
         """The state with ``product``, the system times the search direction."""
         absorbed = self._per_user(state.select("direction"), "n * direction", "absorbed")
-        returned = (
+        through_users = (
             lookup(self.pairs, absorbed.select("absorbed"))
             .groupBy("movie_id")
-            .agg(F.expr("sum(n * absorbed) AS returned"))
+            .agg(F.expr("-sum(n * absorbed) AS product"))
         )
-        product = F.expr(f"(n + {sql_number(self.movie_lam)}) * direction - returned")
-        advanced = state.frame.join(returned, "movie_id").withColumn("product", product)
+        product = F.expr(f"(n + {sql_number(self.movie_lam)}) * direction + product")
+        advanced = state.frame.join(through_users, "movie_id").withColumn("product", product)
         return KeyedTable.stage(advanced, ["movie_id"], curvature="sum(direction * product)")
 
     def model(self, state: KeyedTable) -> AdditiveModel:
