@@ -123,7 +123,8 @@ class _MovieSystem:
             .agg(F.expr("-sum(n * absorbed) AS product"))
         )
         product = F.expr(f"(n + {sql_number(self.movie_lam)}) * direction + product")
-        advanced = state.frame.join(through_users, "movie_id").withColumn("product", product)
+        joined = state.frame.drop("product").join(through_users, "movie_id")
+        advanced = joined.withColumn("product", product)
         return KeyedTable.stage(advanced, ["movie_id"], curvature="sum(direction * product)")
 
     def model(self, state: KeyedTable) -> AdditiveModel:
