@@ -41,16 +41,12 @@ _SUMS = ("n_common", "xy", "xx", "yy")
 _SUMS_SCHEMA = "movie_id long, neighbour_id long, n_common long, xy double, xx double, yy double"
 
 
-def pair_residuals(rows: DataFrame) -> DataFrame:
-    """The mean ``residual`` of each user and movie, staged for repeated reading."""
-    return stage(rows.groupBy("user_id", "movie_id").agg(F.avg("residual").alias("residual")))
-
-
 def nearest_neighbours(pairs: DataFrame, task_ratings: int = TASK_RATINGS) -> DataFrame:
     """Each movie's most similar movies, in order, with the number of users they have in common.
 
-    Similarity is the cosine of two movies' residuals over the users who rated both, shrunk by
-    their number. ``task_ratings`` sizes the tasks and has no bearing on the result.
+    ``pairs`` is a stored table with one ``residual`` per user and movie. Similarity is the cosine
+    of two movies' residuals over the users who rated both, shrunk by their number.
+    ``task_ratings`` sizes the tasks and has no bearing on the result.
     """
     targets, lists, n_tiles = _tiles(pairs, task_ratings)
     targets, lists = (side.repartitionById(n_tiles, "tile") for side in (targets, lists))

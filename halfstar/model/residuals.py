@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -74,8 +75,10 @@ class Residuals:
 
 def sample_mean(totals: KeyedTable, sample: int) -> float | None:
     """The mean over all of a sample's rows, or None without rows."""
-    n = totals.metrics[f"n_{sample}"]
-    return totals.metrics[f"s_{sample}"] / n if n else None
+    n, total = totals.metrics[f"n_{sample}"], totals.metrics[f"s_{sample}"]
+    if not math.isfinite(total):
+        raise ValueError("Some ratings are NaN or infinite. Keep only the valid ones for a fit.")
+    return total / n if n else None
 
 
 def excess(sample: int, mu: float | None) -> str:

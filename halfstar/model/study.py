@@ -22,7 +22,7 @@ from halfstar.operators.sampling import (
     stage_draws,
     tuning_split,
 )
-from halfstar.operators.staging import checkpoint
+from halfstar.operators.staging import checkpoint, stage
 from halfstar.sources.results import Results
 from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings, spread
 
@@ -133,6 +133,16 @@ class Study:
         """The scored rows that have a prediction."""
         return self.scored.where("prediction IS NOT NULL")
 
+    @cached_property
+    def pair_residuals(self) -> DataFrame:
+        """What the model misses in ``dev``: the mean ``residual`` of each user and movie."""
+
+        def averaged() -> DataFrame:
+            pairs = self.model.with_residuals(self.dev).groupBy("user_id", "movie_id")
+            return pairs.agg(F.avg("residual").alias("residual"))
+
+        return _kept(self.store, "pair_residuals", averaged) if self.store else stage(averaged())
+
     def training_table(self) -> DataFrame:
         """``dev`` as it is handed over: with titles, features, the mean and the effects."""
         rows = self.catalogue.with_titles(self.model.attach(self.dev), like=self.dev)

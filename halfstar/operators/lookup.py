@@ -112,7 +112,7 @@ def lookup(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The keys that would fill over half a shuffle task, by hash, with how many tasks each fills.
 
-    There are fewer than two per task. They are judged from a sample, which steers the balance of a
+    There are fewer than two per task. They come from a sample, which steers the balance of a
     join and never its result.
     """
     tasks = shuffle_width(rows.sparkSession)

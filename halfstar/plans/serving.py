@@ -9,7 +9,6 @@ from halfstar.functions.calendar import weekday_of
 from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import is_valid_rating
 from halfstar.model.factors import learn_factors
-from halfstar.model.neighbours import pair_residuals
 from halfstar.model.recommend import best_by_factors, best_unrated
 from halfstar.model.requests import answer_requests, can_have_outcome, with_outcomes
 from halfstar.model.study import Study, read_catalogue, stored_model
@@ -69,7 +68,7 @@ def recommend_from_factors(
     """Give every user a personal top ten of unrated movies, from the model and learned factors."""
     study, rated = Study.read(spark, data_dir, out_dir), read_valid_ratings(spark, data_dir)
     users, candidates = _score_parts(study, rated)
-    factors = learn_factors(pair_residuals(study.model.with_residuals(study.dev)), study.catalogue)
+    factors = learn_factors(study.pair_residuals, study.catalogue)
     lists = best_by_factors(factors, candidates, rated, N_RECOMMENDATIONS).join(users, "user_id")
     return lists.selectExpr("user_id", "position", "movie_id", "level + appeal AS score")
 

@@ -17,7 +17,8 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # A file with line breaks inside quotes cannot be split, so each must suit one task.
 _RECORDS_PER_FILE = 1_000_000
 
-_EXPORT_FIELDS = ("label", "user_id", "movie_id", "rating", "ts", "title", "genres")
+# The header of an analyst's export, in order. The first field is a row label.
+_EXPORT_HEADER = ("", "userId", "movieId", "rating", "timestamp", "title", "genres")
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -50,9 +51,9 @@ def read_rating_exports(spark: SparkSession, folder: str) -> DataFrame:
     null. Spark counts fields only when all of them are read, so store the result before
     filtering it. Numbers that cannot be read become null.
     """
-    schema = ", ".join(f"{name} string" for name in (*_EXPORT_FIELDS, "malformed"))
+    fields = [T.StructField(name, T.StringType()) for name in (*_EXPORT_HEADER, "malformed")]
     records = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType(fields))
         .options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
         .option("columnNameOfCorruptRecord", "malformed")
         .csv(folder)
@@ -60,11 +61,11 @@ def read_rating_exports(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         delivery_number(file_name()).alias("export_id"),
         file_name().alias("file_name"),
-        "label",
-        parse_scientific_integer("user_id").alias("user_id"),
-        parse_scientific_integer("movie_id").alias("movie_id"),
+        records[0].alias("label"),
+        parse_scientific_integer("userId").alias("user_id"),
+        parse_scientific_integer("movieId").alias("movie_id"),
         parse_scientific("rating").alias("rating"),
-        parse_scientific_integer("ts").alias("ts"),
+        parse_scientific_integer("timestamp").alias("ts"),
         _text(F.col("title")).alias("title"),
         # An unquoted last field still carries the first half of a CRLF.
         _text(F.regexp_replace("genres", r"\r\z", "")).alias("genres"),

@@ -66,12 +66,12 @@ def test_unrated_lists_are_exact_for_users_who_rated_nearly_everything(spark, n_
     assert_same_rows(found, best_by_scoring_all(histories, merits, set(rated), 10))
 
 
-@pytest.mark.parametrize("page_movies", [1_000, 8], ids=["one page", "many pages"])
-def test_factor_lists_agree_with_scoring_every_movie(spark, page_movies):
+@pytest.mark.parametrize(("n_candidates", "page_movies"), [(140, 1_000), (140, 8), (0, 8)])
+def test_factor_lists_agree_with_scoring_every_movie(spark, n_candidates, page_movies):
     rng = np.random.default_rng(2)
     users = {user: rng.normal(0, user % 4 / 3, 3) for user in range(40)}
     movies = {movie: rng.normal(0, 0.5, 3) for movie in range(150)}
-    merits = {movie: float(rng.normal()) for movie in range(140)}
+    merits = {movie: float(rng.normal()) for movie in range(n_candidates)}
     rated = {(user, movie) for user in users for movie in movies if rng.random() < user / 39}
 
     def table(side, vectors):

@@ -11,9 +11,10 @@ from halfstar.model.joint import fit_jointly
 from halfstar.model.terms import FINAL_TERMS, GENRES, GRIDS, MOVIE, USER
 from halfstar.model.tuning import first_lowest
 from halfstar.operators.tabulate import small_table
-from halfstar.plans import selection, training
+from halfstar.plans import evaluation, selection, training
 from halfstar.sources.results import Results
-from tests.support import assert_same_rows, defined, plan_of
+from tests import awkward
+from tests.support import assert_same_rows, defined, plan_of, write_table
 
 PAIRS = "user_id long, movie_id long, rating double"
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 1.0), (3, 20, 2.0)]
@@ -54,6 +55,21 @@ def test_a_model_without_terms_predicts_the_mean(spark):
     assert [row.prediction for row in scored.collect()] == [3.0, 3.0]
 
 
+def test_a_fit_refuses_ratings_that_are_not_numbers(spark):
+    with pytest.raises(ValueError, match="NaN"):
+        fit(small_table(spark, [*TRAIN, (1, 1, float("nan"))], PAIRS), [MOVIE])
+
+
+def test_without_valid_ratings_errors_are_null_and_first_candidates_win(spark, tmp_path):
+    write_table(tmp_path, "ratings", awkward.INVALID_RATINGS)
+    write_table(tmp_path, "movies", [])
+    evaluated = evaluation.evaluate_holdout(spark, tmp_path, tmp_path / "out")
+    assert evaluated.collect() == [(len(awkward.INVALID_RATINGS), 0, 0, 0, None, None)]
+    chosen = selection.choose_lambdas(spark, tmp_path, tmp_path / "out")
+    expected = [(term.name, lambdas[0], None, None, True) for term, lambdas in GRIDS.items()]
+    assert_same_rows(chosen.drop("term_order"), expected)
+
+
 def test_null_is_a_key_but_an_unseen_key_leaves_no_prediction(spark):
     schema = "genres string, rating double"
     rows = [(None, 5.0), ("", 1.0), ("a|b", 2.0), ("b|a", 4.0)]
