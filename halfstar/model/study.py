@@ -101,7 +101,7 @@ class Study:
     @property
     def holdout(self) -> DataFrame:
         """The remaining ratings. All of their users and movies occur in ``dev``."""
-        return self.labelled.where("subset = 'holdout'").drop("subset")
+        return self.labelled.where("subset = 'holdout'").drop("subset", TUNING_SAMPLE.column)
 
     @cached_property
     def tuning_rows(self) -> DataFrame:
