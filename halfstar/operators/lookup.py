@@ -90,14 +90,19 @@ class KeyedTable:
 
 
 def lookup(
-    rows: DataFrame, *tables: KeyedTable, how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    *tables: KeyedTable,
+    how: str = "left",
+    like: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Join each table to ``rows`` on the table's keys. A null key matches a null key.
 
     A table is broadcast only if its measured size allows it. Otherwise both sides are shuffled,
     and the rows of any key too frequent for one task are dealt out over many. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``. Frequent keys are sought in ``rows``,
-    or in ``like`` if that holds the same keys and is cheaper to read.
+    or in ``like`` if that holds the same keys and is cheaper to read. ``strategy`` is the join
+    hint for shuffled sides.
     """
     joined = rows
     like = rows if like is None else like
@@ -105,7 +110,7 @@ def lookup(
         if table.fits_broadcast:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.has_null_key, how)
         else:
-            joined = _salted_join(joined, table, hot_keys(like, table.keys), how)
+            joined = _salted_join(joined, table, hot_keys(like, table.keys), how, strategy)
     return joined
 
 
@@ -124,11 +129,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 
 def _salted_join(
-    rows: DataFrame, table: KeyedTable, hot: Mapping[int, float], how: str
+    rows: DataFrame, table: KeyedTable, hot: Mapping[int, float], how: str, strategy: str
 ) -> DataFrame:
     """Each hot key is cut into pieces that are small beside a task, and copied once for each."""
     if not hot:
-        return _join(rows, table.frame.hint("merge"), table.keys, table.has_null_key, how)
+        return _join(rows, table.frame.hint(strategy), table.keys, table.has_null_key, how)
     by_pieces = defaultdict(list)
     for key, tasks in hot.items():
         by_pieces[2 ** math.ceil(math.log2(tasks * _PIECES_PER_TASK))].append(f"{key}L")
@@ -142,7 +147,7 @@ def _salted_join(
     dealt = rows.selectExpr("*", f"spark_partition_id() % {pieces} AS _salt")
     copied = table.frame.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
     keys = (*table.keys, "_salt")
-    return _join(dealt, copied.hint("merge"), keys, table.has_null_key, how).drop("_salt")
+    return _join(dealt, copied.hint(strategy), keys, table.has_null_key, how).drop("_salt")
 
 
 def _join(
