@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 _DRAW_VALUES = 2**16
 _DRAWS_PER_WORD = 4
+# Counts further than so many standard deviations from their mean are rarer than any draw.
+_POISSON_REACH = 11
 # The increment of the SplitMix64 generator, and the shifts and multipliers that mix its state.
 _SPLITMIX_STEP = 0x9E3779B97F4A7C15
 _SPLITMIX_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -40,18 +42,26 @@ def resampled_means(
 
 def _weighted_sums(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, n = np.zeros(n_resamples), np.zeros(n_resamples)
-    at_most = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    poisson = np.searchsorted(at_most, (np.arange(_DRAW_VALUES) + 0.5) / _DRAW_VALUES).astype(float)
     for batch in batches:
         seeds, copies = batch["seed"].to_numpy().view(np.uint64), batch["copies"].to_numpy()
-        weights = poisson[_uniform_draws(seeds, n_resamples)]
-        for row in np.flatnonzero(copies > 1):
-            weights[row] = np.random.default_rng(seeds[row]).poisson(copies[row], n_resamples)
+        draws = _uniform_draws(seeds, n_resamples)
+        weights = np.empty(draws.shape)
+        for count in np.unique(copies):
+            weights[copies == count] = _poisson_table(count)[draws[copies == count]]
         total += batch["value"].to_numpy() @ weights
         n += weights.sum(axis=0)
     yield pa.record_batch({"resample": np.arange(n_resamples), "total": total, "n": n})
 
 
+def _poisson_table(mean: int) -> np.ndarray:
+    """The Poisson quantile that each value of a uniform draw stands for."""
+    reach = _POISSON_REACH * math.ceil(math.sqrt(mean))
+    counts = np.arange(max(mean - reach, 0), mean + reach)
+    at_most = np.cumsum(np.exp(np.cumsum(np.log(mean / np.maximum(counts, 1)))))
+    n_values = np.diff(np.rint(at_most / at_most[-1] * _DRAW_VALUES), prepend=0)
+    return np.repeat(counts.astype(float), n_values.astype(int))
+
+
 def _uniform_draws(seeds: np.ndarray, count: int) -> np.ndarray:
     """``count`` 16-bit numbers from each seed's own stream."""
     steps = np.arange(1, math.ceil(count / _DRAWS_PER_WORD) + 1, dtype=np.uint64)

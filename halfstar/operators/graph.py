@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import replace
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -11,9 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.runs import bounds_of, ranges
 from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.staging import Passes, stage
 
-# How many Arrow batches of links a task flattens at a time, which bounds its memory.
+TASK_LINKS = 1_000_000
+
+# How many Arrow batches of links a task works on at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
 
 
@@ -27,61 +32,83 @@ def component_roots(edges: DataFrame) -> KeyedTable:
     """
     ends = ", ".join(edges.columns)
     pointing_down = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    links = _flattened(pointing_down.where("high <> low"))
+    links, passes = _flattened(pointing_down.where("high <> low")), Passes()
     while True:
-        lowest = _lowest_neighbours(links)
-        hopped = lookup(links.frame, lowest.rekeyed("low"))
-        large_star = KeyedTable.compute(
-            hopped.groupBy("high", F.coalesce("lowest", "low").alias("low")).agg(
-                F.count("lowest").alias("moves")
-            ),
-            ["high", "low"],
-            moves="coalesce(sum(moves), 0)",
-        )
-        if links.n_rows == lowest.n_rows and not large_star.metrics["moves"]:
-            return lowest.select("lowest AS root").rekeyed("node")
-        small_star = lookup(large_star.frame, _lowest_neighbours(large_star)).selectExpr(
-            "IF(low = lowest, high, low) AS high", "lowest AS low"
-        )
-        links = _flattened(small_star)
-
-
-def bipartite_core(links: DataFrame, min_links: int) -> DataFrame:
+        with passes.next():
+            lowest = _lowest_neighbours(links)
+            hopped = lookup(links.frame, lowest.rekeyed("low"))
+            large_star = KeyedTable.compute(
+                hopped.groupBy("high", F.coalesce("lowest", "low").alias("low")).agg(
+                    F.count("lowest").alias("moves")
+                ),
+                ["high", "low"],
+                moves="coalesce(sum(moves), 0)",
+            )
+            if links.n_rows == lowest.n_rows and not large_star.metrics["moves"]:
+                return lowest.select("lowest AS root").rekeyed("node")
+            small_star = lookup(large_star.frame, _lowest_neighbours(large_star)).selectExpr(
+                "IF(low = lowest, high, low) AS high", "lowest AS low"
+            )
+            links = _flattened(small_star)
+
+
+def bipartite_core(links: DataFrame, min_links: int, task_links: int = TASK_LINKS) -> DataFrame:
     """The largest set of nodes that all have ``min_links`` links or more within the set.
 
     ``links`` is a stored table of distinct pairs in two columns. The result has one row per
     member: its ``side`` (0 for the first column), ``id``, and links inside the set and in all,
-    ``n_core`` and ``n_all``. The links are only ever scanned. Each pass removes the nodes that
-    have just fallen short and subtracts their links from their neighbours' counts.
+    ``n_core`` and ``n_all``.
+
+    A pass tells each live link how many links its two ends have. Each task then peels its own
+    ``task_links`` links to a fixed point, however many layers that takes. It can only overrate a
+    node's links, so it never removes too much, and the next pass reads just what survived.
     """
-    first, second = links.columns
-    ends = links.selectExpr(
-        f"stack(2, 0, {first}, {second}, 1, {second}, {first}) AS (side, id, other)"
+    sides, passes = links.columns, Passes()
+    at_first = nodes = _link_counts(links, min_links)
+    while nodes.metrics["n_weak"]:
+        with passes.next():
+            counts = [
+                nodes.where(f"side = {side}").keyed_on("id").select(f"n AS n_{side}").rekeyed(name)
+                for side, name in enumerate(sides)
+            ]
+            # Ranges of ids keep together what arrived together, as chains tend to.
+            n_tasks = math.ceil(nodes.metrics["n_links"] / task_links)
+            dealt = stage(lookup(links, *counts)).repartitionByRange(n_tasks, *sides)
+            links = stage(dealt.mapInArrow(partial(_peeled, min_links), links.schema))
+            nodes = _link_counts(links, min_links)
+    members = nodes.frame.withColumnRenamed("n", "n_core")
+    return members.join(at_first.frame.withColumnRenamed("n", "n_all"), ["side", "id"])
+
+
+def _link_counts(links: DataFrame, min_links: int) -> KeyedTable:
+    ends = links.select(F.posexplode(F.array(*links.columns)).alias("side", "id"))
+    return KeyedTable.compute(
+        ends.groupBy("side", "id").agg(F.count("*").alias("n")),
+        ["side", "id"],
+        n_weak=f"count_if(n < {min_links})",
+        n_links="sum(n) / 2",
     )
-    weak = f"n_core < {min_links}"
-    counts = ends.groupBy("side", "id").agg(
-        F.count("*").alias("n_core"), F.count("*").alias("n_all")
-    )
-    while True:
-        nodes = KeyedTable.stage(counts, ["side", "id"], n_weak=f"count_if({weak})")
-        n_weak = nodes.metrics["n_weak"]
-        if not n_weak:
-            return nodes.frame
-        removed = replace(
-            nodes,
-            frame=nodes.frame.where(weak),
-            n_rows=n_weak,
-            n_bytes=nodes.n_bytes * n_weak // nodes.n_rows,
-        )
-        lost = (
-            lookup(ends, removed, how="left_semi")
-            .groupBy((1 - F.col("side")).alias("side"), F.col("other").alias("id"))
-            .agg(F.count("*").alias("n_lost"))
-        )
-        remaining = lookup(nodes.frame.where(f"NOT {weak}"), KeyedTable.compute(lost, nodes.keys))
-        counts = remaining.selectExpr(
-            "side", "id", "n_core - coalesce(n_lost, 0) AS n_core", "n_all"
-        )
+
+
+def _peeled(min_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links that stay when nodes are removed as long as they fall short."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        links = pa.Table.from_batches(some)
+        first, second = (np.unique_inverse(ids.to_numpy())[1] for ids in links.columns[:2])
+        ends = np.array([first, second + len(links)])
+        n_left = np.full(2 * len(links), min_links)
+        n_left[ends] = [counts.to_numpy() for counts in links.columns[2:]]
+        n_here = np.bincount(ends.ravel(), minlength=len(n_left))
+        starts, by_node = bounds_of(n_here), np.argsort(ends.ravel()) % len(links)
+        alive, weak = np.ones(len(links), bool), np.flatnonzero(n_left < min_links)
+        while len(weak):
+            theirs = by_node[ranges(starts[weak], n_here[weak])]
+            dying = np.unique(theirs[alive[theirs]])
+            alive[dying], n_here[weak] = False, 0
+            touched, n_lost = np.unique(ends[:, dying], return_counts=True)
+            n_left[touched] -= n_lost
+            weak = touched[n_left[touched] < min_links]
+        yield from links.select([0, 1]).filter(alive).to_batches()
 
 
 def _flattened(links: DataFrame) -> KeyedTable:

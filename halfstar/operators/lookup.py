@@ -28,6 +28,7 @@ class KeyedTable:
     """A table with one row per key and a measured size.
 
     ``metrics`` holds any further aggregates that were asked for while measuring it.
+    ``frequent`` is, if known, what ``hot_keys`` would find in the rows that look the table up.
     """
 
     frame: DataFrame
@@ -36,6 +37,7 @@ class KeyedTable:
     n_bytes: int
     has_null_key: bool = False
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    frequent: Mapping[int, float] | None = None
 
     @classmethod
     def compute(cls, frame: DataFrame, keys: Sequence[str], **metrics: str) -> KeyedTable:
@@ -79,15 +81,51 @@ class KeyedTable:
         """Keep the keys and these SQL expressions, which must not make the rows wider."""
         return replace(self, frame=self.frame.selectExpr(*self.keys, *expressions))
 
+    def where(self, condition: str) -> KeyedTable:
+        """Some of the rows. The measured size stays, as an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
     def keyed_on(self, *keys: str) -> KeyedTable:
         """The same table, looked up by other columns that are also unique and never null."""
-        return replace(self, keys=keys, has_null_key=False)
+        return replace(self, keys=keys, has_null_key=False, frequent=None)
 
     def rekeyed(self, *keys: str) -> KeyedTable:
         """The same table with its key columns renamed."""
         renamed = self.frame.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
         return replace(self, frame=renamed, keys=keys)
 
+    def counted_by(self, count: str, total: int) -> KeyedTable:
+        """Take the hot keys from SQL for each key's count of rows, so that no lookup seeks them."""
+        if self.fits_broadcast:
+            return self
+        per_task = total / shuffle_width(self.frame.sparkSession)
+        counts = self.frame.select(F.xxhash64(*self.keys), F.expr(count).alias("count"))
+        hot = counts.where(2 * F.col("count") > per_task).collect()
+        return replace(self, frequent={key: n / per_task for key, n in hot})
+
+    def narrowed_to(self, rows: DataFrame) -> KeyedTable:
+        """What a few ``rows`` need of a table too large to broadcast, without shuffling it."""
+        if self.fits_broadcast or not set(self.keys) <= set(rows.columns):
+            return self
+        wanted = KeyedTable.compute(rows.select(*self.keys).distinct(), self.keys)
+        if not wanted.fits_broadcast:
+            return self
+        return KeyedTable.compute(lookup(self.frame, wanted, how="left_semi"), self.keys)
+
+    def beside(self, other: KeyedTable) -> KeyedTable:
+        """One table for two with the same keys, so that rows are shuffled once for both."""
+        frames = self.frame.unionByName(other.frame, allowMissingColumns=True)
+        names = (name for name in frames.columns if name not in self.keys)
+        values = (F.first(name, ignorenulls=True).alias(name) for name in names)
+        return KeyedTable(
+            frames.groupBy(*self.keys).agg(*values),
+            self.keys,
+            self.n_rows + other.n_rows,
+            self.n_bytes + other.n_bytes,
+            self.has_null_key or other.has_null_key,
+            frequent=other.frequent if self.frequent is None else self.frequent,
+        )
+
 
 def lookup(
     rows: DataFrame,
@@ -100,9 +138,9 @@ def lookup(
 
     A table is broadcast only if its measured size allows it. Otherwise both sides are shuffled,
     and the rows of any key too frequent for one task are dealt out over many. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``. Frequent keys are sought in ``rows``,
-    or in ``like`` if that holds the same keys and is cheaper to read. ``strategy`` is the join
-    hint for shuffled sides.
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``. Unless the table knows them, frequent keys
+    are sought in ``rows``, or in ``like`` if that holds the same keys and is cheaper to read.
+    ``strategy`` is the join hint for shuffled sides.
     """
     joined = rows
     like = rows if like is None else like
@@ -110,7 +148,8 @@ def lookup(
         if table.fits_broadcast:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.has_null_key, how)
         else:
-            joined = _salted_join(joined, table, hot_keys(like, table.keys), how, strategy)
+            hot = hot_keys(like, table.keys) if table.frequent is None else table.frequent
+            joined = _salted_join(joined, table, hot, how, strategy)
     return joined
 
 

@@ -12,7 +12,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
@@ -30,7 +29,6 @@ from halfstar.operators.selection import (
     order_statistics,
 )
 from halfstar.operators.staging import stage
-from halfstar.session import concurrently
 
 _STRATUM_EDGES = (0.0, 0.25, 0.5, 0.75)
 # Fifteen hexadecimal digits are the most that fit a signed 64-bit integer.
@@ -75,7 +73,7 @@ def draw_digits(seed: int, length: int) -> str:
 def stage_draws(ratings: DataFrame, *samples: Sample) -> DataFrame:
     """Stage ratings with the draws of several samples, so that one hashing pass serves them all."""
     draws = [f"{draw_digits(sample.seed, _DRAW_DIGITS)} AS `{sample.column}`" for sample in samples]
-    return stage(ratings.selectExpr("*", *draws))
+    return stage(ratings.selectExpr("*", *dict.fromkeys(draws)))
 
 
 def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
@@ -107,23 +105,22 @@ def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
 
 
 def mark_cold(sampled: DataFrame) -> DataFrame:
-    """Add ``cold_user`` and ``cold_movie``: true where all of a user's or movie's rows are held."""
+    """Add ``cold_user`` and ``cold_movie``: true where all of a user's or movie's rows are held.
 
-    def only_held(key: str, flag: str) -> KeyedTable:
-        all_held = sampled.groupBy(key).agg(F.bool_and("held").alias(flag))
-        return KeyedTable.compute(all_held.where(flag), [key])
-
-    flags = {"user_id": "cold_user", "movie_id": "cold_movie"}
-    cold = concurrently(
-        sampled.sparkSession, *(partial(only_held, key, flag) for key, flag in flags.items())
+    Only held rows can be cold. They are joined once and stored, so later passes join nothing, and
+    a pass over the held rows does not read the others.
+    """
+    ends = sampled.selectExpr("held", "stack(2, true, user_id, false, movie_id) AS (is_user, id)")
+    only_held = ends.groupBy("is_user", "id").agg(F.bool_and("held").alias("cold")).where("cold")
+    cold = KeyedTable.compute(only_held, ["id"])
+    users, movies = (
+        cold.where(test).select(f"cold AS cold_{side}").rekeyed(f"{side}_id")
+        for side, test in (("user", "is_user"), ("movie", "NOT is_user"))
     )
-    if all(table.fits_broadcast for table in cold):
-        marked = lookup(sampled, *cold)
-    else:
-        # Only held rows can be cold, so the rest stay out of the shuffle.
-        held = stage(lookup(sampled.where("held"), *cold))
-        marked = sampled.where("NOT held").unionByName(held, allowMissingColumns=True)
-    return marked.fillna(False, list(flags.values()))
+    flags = ["cold_user", "cold_movie"]
+    held = stage(lookup(sampled.where("held"), users, movies).fillna(False, flags))
+    others = sampled.where("NOT held").withColumns(dict.fromkeys(["held", *flags], F.lit(False)))
+    return others.unionByName(held)
 
 
 def holdout_split(ratings: DataFrame, sample: Sample = HOLDOUT_SAMPLE) -> DataFrame:
@@ -144,11 +141,13 @@ def tuning_split(ratings: DataFrame, sample: Sample = TUNING_SAMPLE) -> DataFram
     return _labelled(mark_cold(stratified_sample(ratings, sample)), subset)
 
 
-def nested_split(ratings: DataFrame) -> DataFrame:
+def nested_split(
+    ratings: DataFrame, first: Sample = HOLDOUT_SAMPLE, second: Sample = TUNING_SAMPLE
+) -> DataFrame:
     """Both splits at once: ``subset`` is ``holdout``, or the tuning label of a ``dev`` row."""
-    labelled = holdout_split(stage_draws(ratings, HOLDOUT_SAMPLE, TUNING_SAMPLE))
-    holdout = labelled.where("subset = 'holdout'").drop(TUNING_SAMPLE.column)
-    return tuning_split(labelled.where("subset = 'dev'")).unionByName(holdout)
+    labelled = holdout_split(stage_draws(ratings, first, second), first)
+    holdout = labelled.where("subset = 'holdout'").drop(second.column)
+    return tuning_split(labelled.where("subset = 'dev'"), second).unionByName(holdout)
 
 
 def _labelled(marked: DataFrame, subset: str) -> DataFrame:

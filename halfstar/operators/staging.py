@@ -11,6 +11,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from halfstar.sources import filesystem
 
@@ -58,15 +59,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet, so that later passes read only their columns."""
+def stage(frame: DataFrame, read_as: T.StructType | None = None) -> DataFrame:
+    """Compute a large table once, as Parquet, so that later passes read only their columns.
+
+    ``read_as`` may give a column another type that is stored in the same way.
+    """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "staged")
     # Ids, times and hashes would overflow a dictionary, so none is attempted for them.
     wide = [name for name, kind in frame.dtypes if kind == "bigint"]
     plain = {f"parquet.enable.dictionary#{name}": False for name in wide}
     frame.write.options(**plain).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(read_as or frame.schema).parquet(folder)
 
 
 @contextmanager
@@ -76,3 +80,22 @@ def staging_scope() -> Iterator[None]:
         token = _cleanup.set(cleanup)
         cleanup.callback(_cleanup.reset, token)
         yield
+
+
+class Passes:
+    """The passes of a loop, each of which reads only what it or the pass before it staged."""
+
+    def __init__(self) -> None:
+        self._scopes: list[ExitStack] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass, after removing the tables that no pass needs any more."""
+        if len(self._scopes) == 2:
+            self._scopes.pop(0).close()
+        self._scopes.append(_cleanup.get().enter_context(ExitStack()))
+        token = _cleanup.set(self._scopes[-1])
+        try:
+            yield
+        finally:
+            _cleanup.reset(token)

@@ -8,28 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import KeyedTable, lookup
 
 
-def with_session_start(events: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
-    """Add ``start_ts``, the time of the first event in each event's session.
+def session_slot(gap: int) -> Column:
+    """The ``slot`` of ``gap`` seconds that an event lies in. Events of one slot share a session."""
+    return F.floor(F.col("ts") / gap).alias("slot")
 
-    A session goes on while a key's events are at most ``gap`` seconds apart. Events within one
-    slot of that length always share a session, so only the slots need to be put in order.
+
+def with_session_start(slots: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
+    """Add ``start_ts``, the first time of its session, to each ``slot`` of each key.
+
+    A slot has its ``first_ts`` and ``last_ts``. A session goes on while a key's events are at most
+    ``gap`` seconds apart.
     """
-    slotted = events.withColumn("_slot", F.floor(F.col("ts") / gap))
-    in_order = Window.partitionBy(*by).orderBy("_slot")
+    in_order = Window.partitionBy(*by).orderBy("slot")
     continues = F.col("first_ts") - F.lag("last_ts").over(in_order) <= gap
-    starts = (
-        slotted.groupBy(*by, "_slot")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
-        .select(*by, "_slot", F.max("opening").over(in_order).alias("start_ts"))
-    )
-    return lookup(slotted, KeyedTable.compute(starts, [*by, "_slot"])).drop("_slot")
+    opened = slots.withColumn("start_ts", F.when(continues, None).otherwise(F.col("first_ts")))
+    return opened.withColumn("start_ts", F.max("start_ts").over(in_order))
 
 
 def with_next_event(

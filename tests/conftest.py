@@ -22,6 +22,12 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    """The sample data set on which the learners have enough to go by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def out_dir(tmp_path_factory):
     """An output folder through which the tests on the sample data share their splits and fit."""

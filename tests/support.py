@@ -3,6 +3,7 @@
 import io
 import math
 import zipfile
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from halfstar.definitions import load_sql
-from halfstar.session import build_session
+from halfstar.session import build_session, temporary_settings
 from halfstar.sources.tables import SCHEMAS
 
 RATINGS = SCHEMAS["ratings"]
@@ -34,14 +35,25 @@ def start_session():
     return spark
 
 
-@contextmanager
 def setting(spark, name, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+    return temporary_settings(spark, {name: value})
+
+
+@contextmanager
+def work_done(spark):
+    """Count the ``jobs`` of a block, and the records that they ``read`` and ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
+        figures = context.statusStore().lastStageAttempt(stage)
+        work.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+    work["jobs"] = len(jobs)
 
 
 def write_table(data_dir, name, rows, part=None):

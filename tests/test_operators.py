@@ -19,10 +19,16 @@ from halfstar.operators.lookup import BROADCAST_SETTING, KeyedTable, lookup
 from halfstar.operators.ranking import global_rank, top_k_per_group
 from halfstar.operators.running import group_medians, totals_before
 from halfstar.operators.selection import Guess, exact_quantiles, order_statistics
-from halfstar.operators.staging import CHECKPOINT_SETTING, shared_folder, stage, staging_scope
+from halfstar.operators.staging import (
+    CHECKPOINT_SETTING,
+    Passes,
+    shared_folder,
+    stage,
+    staging_scope,
+)
 from halfstar.operators.tabulate import small_table
-from halfstar.operators.temporal import with_next_event, with_session_start
-from tests.support import assert_same_rows, plan_of, setting
+from halfstar.operators.temporal import session_slot, with_next_event, with_session_start
+from tests.support import assert_same_rows, plan_of, setting, work_done
 
 
 def largest_task_share(spark, frame):
@@ -146,10 +152,13 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark):
     assert_same_rows(top, [(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])
 
 
-def test_a_session_survives_a_gap_of_exactly_the_limit(spark, either_join):
+def test_a_session_survives_a_gap_of_exactly_the_limit(spark):
     starts = {0: 0, 9: 0, 19: 0, 29: 0, 40: 40, 49: 40, 60: 60}
     events = [(1, ts) for ts in starts] * 2 + [(2, 5)]
-    found = with_session_start(small_table(spark, events, "user long, ts long"), ["user"], gap=10)
+    slotted = small_table(spark, events, "user long, ts long").select("*", session_slot(gap=10))
+    spans = (F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    slots = with_session_start(slotted.groupBy("user", "slot").agg(*spans), ["user"], gap=10)
+    found = slotted.join(slots, ["user", "slot"]).select("user", "ts", "start_ts")
     assert_same_rows(found, [(1, ts, start) for ts, start in starts.items()] * 2 + [(2, 5, 5)])
 
 
@@ -190,6 +199,32 @@ def test_core_unravels_a_tail_link_by_link(spark):
     assert_same_rows(core, [(0, 0, 2, 2), (0, 1, 2, 2), (1, 0, 2, 2), (1, 1, 2, 3)])
 
 
+def core_by_removal(links, min_links):
+    def counts(pairs):
+        return Counter(node for pair in pairs for node in enumerate(pair))
+
+    live = links
+    while min((left := counts(live)).values(), default=min_links) < min_links:
+        live = [(a, b) for a, b in live if min(left[0, a], left[1, b]) >= min_links]
+    return [(*node, n, counts(links)[node]) for node, n in left.items()]
+
+
+def test_a_chain_of_thousands_of_layers_takes_few_passes_over_ever_fewer_links(spark):
+    links = [(0, 0), (0, 1), (1, 0), (1, 1)] + [(n, n - k) for n in range(2, 2_000) for k in (0, 1)]
+    stored = stage(small_table(spark, links, "a long, b long"))
+    with work_done(spark) as work:
+        core = bipartite_core(stored, min_links=2, task_links=1_000)
+    assert_same_rows(core, core_by_removal(links, 2))
+    assert work["jobs"] < 80 and work["read"] < 25 * len(links)
+
+
+def test_core_of_a_random_graph_in_many_small_tasks(spark):
+    rng = random.Random(5)
+    links = sorted({(rng.randrange(150), rng.randrange(100)) for _ in range(450)})
+    core = bipartite_core(small_table(spark, links, "a long, b long"), min_links=3, task_links=150)
+    assert_same_rows(core, core_by_removal(links, 3))
+
+
 def test_core_may_be_empty(spark):
     assert bipartite_core(small_table(spark, [(1, 1)], "a long, b long"), min_links=2).isEmpty()
 
@@ -218,6 +253,14 @@ def test_a_staging_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside[0].is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_a_loop_keeps_only_the_tables_of_its_last_two_passes(spark):
+    passes, folders = Passes(), []
+    for _ in range(4):
+        with passes.next():
+            folders.append(Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path))
+    assert [folder.exists() for folder in folders] == [False, False, True, True]
+
+
 def fake_session(master, settings):
     """A stand-in, because a running session cannot change its master or checkpoint setting."""
     folders = [None]
