@@ -2,76 +2,74 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year, single_genres
-from halfstar.operators.staging import stage
-from halfstar.session import concurrently
+from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.staging import Passes, stage
 
 N_FOLDS = 5
 
-_MAX_TRAITS = 512
-_MIN_TRAIT_SHARE = 0.005
-_PENALTY = 4.0
+# The kind of trait that each step fits, and its shrinkage. Genres overlap, so they take turns.
+_STEPS = (
+    ("anything", 0.0),
+    ("names", 8.0),
+    ("decade", 4.0),
+    ("names", 8.0),
+    ("names", 8.0),
+    ("words", 8.0),
+)
 
 
 def cross_predict_effects(movies: DataFrame) -> DataFrame:
     """Add ``predicted_effect`` to movies with ``title``, ``genres`` and an ``effect`` or null.
 
-    The model is a ridge regression on the genres, the release decade and the common title words.
-    The movies fall into folds by a hash of their id, and each fold is predicted from the others.
+    The model adds up shrunk effects of every genre, release decade and title word, however rare.
+    Each step fits one kind of trait to what the earlier steps left. The movies fall into folds by
+    a hash of their id, and each fold is predicted from the others; all folds share each pass.
     """
-    described = stage(
-        movies.withColumns(
-            {"traits": _traits(), "fold": F.pmod(F.xxhash64("movie_id"), F.lit(N_FOLDS))}
-        )
-    )
-    n_rated = dict(described.groupBy("fold").agg(F.count("effect")).collect())
-    if not n_rated:
-        return movies.withColumn("predicted_effect", F.lit(0.0))
-    vectorizer = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        vocabSize=_MAX_TRAITS,
-        minDF=_MIN_TRAIT_SHARE,
-        binary=True,
+    movies, passes = stage(movies), Passes()
+    state = movies.select(
+        "movie_id",
+        "effect",
+        F.pmod(F.xxhash64("movie_id"), F.lit(N_FOLDS)).cast("int").alias("fold"),
+        F.array_repeat(F.lit(0.0), N_FOLDS).alias("predicted"),
+        *(traits.alias(kind) for kind, traits in _traits().items()),
     )
-    encoded = vectorizer.fit(described).transform(described)
+    for step, (kind, lam) in enumerate(_STEPS, start=1):
+        with passes.next():
+            state = stage(_refined(state, kind, lam, {later for later, _ in _STEPS[step:]}))
+    own = state.selectExpr("movie_id", "predicted[fold] AS predicted_effect")
+    return movies.join(own, "movie_id")
 
-    def predict(fold: int) -> DataFrame:
-        left_out = encoded.where(F.col("fold") == fold)
-        n_train = sum(n_rated.values()) - n_rated[fold]
-        if not n_train:
-            return left_out.withColumn("predicted_effect", F.lit(0.0))
-        ridge = LinearRegression(
-            labelCol="effect",
-            predictionCol="predicted_effect",
-            regParam=_PENALTY / n_train,
-            standardization=False,
-            solver="normal",
-        )
-        training = encoded.where(f"fold <> {fold} AND effect IS NOT NULL")
-        return ridge.fit(training).transform(left_out)
 
-    folds = concurrently(movies.sparkSession, *(partial(predict, fold) for fold in n_rated))
-    return reduce(DataFrame.union, folds).select(*movies.columns, "predicted_effect")
+def _refined(state: DataFrame, kind: str, lam: float, still_needed: set[str]) -> DataFrame:
+    """Add the mean effect of a movie's traits to what each fold's model has ``predicted``."""
 
+    def per_fold(template: str) -> Column:
+        return F.array(*(F.expr(template.format(fold=fold)) for fold in range(N_FOLDS)))
 
-def _traits() -> Column:
-    """A movie's genres, title words and decade as tagged tokens. An unknown decade is one too."""
+    shares = state.selectExpr(
+        "*", f"explode_outer({kind}) AS trait", f"try_divide(1, size({kind})) AS share"
+    )
+    weight = "IF(fold = {fold}, 0D, share)"
+    effect = f"try_divide(sum({weight} * (effect - predicted[{{fold}}])), sum({weight}) + {lam}D)"
+    effects = shares.where("effect IS NOT NULL").groupBy("trait").agg(per_fold(effect).alias("b"))
+    predicted = per_fold("max(predicted[{fold}]) + coalesce(sum(share * b[{fold}]), 0D)")
+    return (
+        lookup(shares, KeyedTable.compute(effects, ["trait"]))
+        .groupBy("movie_id", "effect", "fold", *sorted(still_needed))
+        .agg(predicted.alias("predicted"))
+    )
 
-    def tagged(tag: str, tokens: Column) -> Column:
-        return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))
 
+def _traits() -> dict[str, Column]:
+    """A movie's distinct traits of each kind. An unknown decade is one too."""
     title, genres = (F.coalesce(name, F.lit("")) for name in ("title", "genres"))
-    decade = F.concat_ws(":", F.lit("decade"), F.floor(release_year(title) / 10))
-    return F.concat(
-        tagged("genre", single_genres(genres)),
-        tagged("word", F.regexp_extract_all(F.lower(title), F.lit(r"(\p{L}+)"))),
-        F.array(decade),
-    )
+    return {
+        "anything": F.array(F.lit(0)),
+        "names": single_genres(genres),
+        "decade": F.array(F.floor(release_year(title) / 10)),
+        "words": F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"(\p{L}+)"))),
+    }

@@ -3,59 +3,56 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.text import single_genres
 from halfstar.model.terms import USER
 from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.ranking import global_rank
 from halfstar.operators.staging import stage
 
-# With more genre names than this, names share dimensions by hash and vectors stay this short.
-MAX_DIMENSIONS = 256
-
-_WORD_BITS = 64
+# Every row also enters under this place, which counts it once whatever its genres.
+_ANY_GENRE = -1
 
 
 def taste_vectors(rows: DataFrame, genre_lists: DataFrame) -> DataFrame:
     """Per user, the number of rows ``n`` and ``taste``: the shrunk mean residual for each genre.
 
     ``rows`` has ``user_id``, ``genres`` and ``residual``. ``genre_lists`` has each distinct value
-    of ``genres``, so that the lists are parsed once each and not once per rating.
+    of ``genres``, so that the lists are parsed once each and not once per rating. A taste is a
+    sparse vector with one dimension for every genre name, in alphabetical order.
     """
-    parsed = genre_lists.select("genres", single_genres("genres").alias("names"))
-    distinct = parsed.select(F.explode("names").alias("name")).distinct()
-    names = sorted(name for (name,) in distinct.limit(MAX_DIMENSIONS + 1).collect())
-    if len(names) <= MAX_DIMENSIONS:
-        known = F.lit(names).cast("array<string>")
-        places = F.transform("names", lambda name: F.array_position(known, name) - 1)
-    else:
-        places = F.transform("names", lambda name: F.pmod(F.xxhash64(name), F.lit(MAX_DIMENSIONS)))
-    # A list's genres travel as bits, which are the cheapest thing to test for each rating.
-    bits = [divmod(place, _WORD_BITS) for place in range(min(len(names), MAX_DIMENSIONS) or 1)]
-    words = [
-        f"aggregate(filter(places, p -> p DIV {_WORD_BITS} = {word}), 0L,"
-        f" (bits, p) -> bits | shiftleft(1L, int(p % {_WORD_BITS}))) AS word_{word}"
-        for word in sorted({word for word, _ in bits})
-    ]
-    packed = parsed.withColumn("places", places).selectExpr("genres", *words)
-    dimensions = KeyedTable.compute(packed, ["genres"])
-    entries = [
-        f"coalesce(sum({has} * residual) / (sum({has}) + {USER.lam}D), 0D)"
-        for has in (f"getbit(word_{word}, {bit})" for word, bit in bits)
-    ]
-    return (
-        lookup(rows, dimensions)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(entries)}) AS taste"))
+    named = genre_lists.select("genres", F.explode(single_genres("genres")).alias("name"))
+    names = KeyedTable.compute(global_rank(named.select("name").distinct(), ["name"]), ["name"])
+    places = lookup(named, names).groupBy("genres").agg(F.expr("collect_set(int(rank)) AS places"))
+    entries = (
+        lookup(rows, KeyedTable.compute(places, ["genres"]))
+        .withColumn("place", F.expr(f"explode(array_append(nvl(places, array()), {_ANY_GENRE}))"))
+        .groupBy("user_id", "place")
+        .agg(F.expr("count(*) AS n"), F.expr(f"sum(residual) / (count(*) + {USER.lam}D) AS value"))
+    )
+    listed = f"collect_list(struct(place, value)) FILTER (WHERE place <> {_ANY_GENRE})"
+    users = entries.groupBy("user_id").agg(
+        F.max("n").alias("n"), F.sort_array(F.expr(listed)).alias("entries")
     )
+    # This struct is how Spark stores a sparse vector, so it can be read back as one.
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(max(names.n_rows, 1)).alias("size"),
+        F.col("entries.place").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    schema = users.select("user_id", "n").schema.add("taste", VectorUDT())
+    return stage(users.select("user_id", "n", sparse.alias("taste")), read_as=schema)
 
 
 def with_clusters(tastes: DataFrame, n_clusters: int) -> DataFrame:
-    """Add ``cluster``, from 0 to ``n_clusters - 1``, by k-means on ``taste``."""
-    points = stage(tastes).withColumn("features", array_to_vector(F.col("taste")))
-    if points.isEmpty():
+    """Add ``cluster``, from 0 to ``n_clusters - 1``, by k-means on the stored ``taste`` vectors."""
+    if tastes.isEmpty():
         return tastes.withColumn("cluster", F.lit(0))
-    k_means = KMeans(k=n_clusters, predictionCol="cluster", seed=1, maxIter=60, tol=1e-3)
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(
+        k=n_clusters, featuresCol="taste", predictionCol="cluster", seed=1, maxIter=60, tol=1e-3
+    )
+    return k_means.fit(tastes).transform(tastes)
