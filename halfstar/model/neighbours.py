@@ -1,19 +1,21 @@
 """Movie-to-movie similarity of residuals, and predictions corrected with it.
 
-Similarity is a sparse matrix product, and joining the ratings to themselves by user would
-shuffle every pair of movies that anyone rated. Here the movies are divided into blocks. A task
-gets one block and a single copy of the rating list of each user who touches it, adds up the
-products in memory, and returns only each movie's best neighbours. No user or pair is skipped.
+Similarity is a symmetric sparse matrix product. One triangle of it is computed and then mirrored:
+a pair belongs to its less rated movie. The movies are divided into blocks, whose number follows
+the ratings. A task gets one block and, from each user who touches it, one copy of the movies that
+are more rated than theirs in the block. It adds up the products in memory, and returns only the
+pairs that are among the best of either movie. No user or pair is skipped.
 
 A movie with too many raters for one task is divided by user, and its partial sums are added up
-afterwards. A user with too long a list makes the neighbours be divided into slices.
+afterwards; being much rated, it has few pairs of its own. A user with too long a list makes the
+neighbours be divided into slices.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import RANKING_DECIMALS, comparable
+from halfstar.functions.runs import bounds_of, owners_of, ranges
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.ranking import top_k_per_group
+from halfstar.operators.ranking import global_rank, top_k_per_group
 from halfstar.operators.staging import stage
-from halfstar.session import shuffle_width
 
 N_NEIGHBOURS = 20
 MIN_COMMON = 5
@@ -37,8 +39,12 @@ TASK_RATINGS = 8_000_000
 _MIN_SQUARES = 1e-12
 _MIN_SIMILARITY = 1e-9
 _CHUNK_RATINGS = 4_096
+# A block's own ratings are at most this share of the list entries that its task may hold.
+_OWN_SHARE = 1 / 64
+_PRODUCTS_AT_ONCE = 500_000
+_ENDS = ("own", "other")
 _SUMS = ("n_common", "xy", "xx", "yy")
-_SUMS_SCHEMA = "movie_id long, neighbour_id long, n_common long, xy double, xx double, yy double"
+_SUMS_SCHEMA = "own long, other long, n_common double, xy double, xx double, yy double"
 
 
 def nearest_neighbours(pairs: DataFrame, task_ratings: int = TASK_RATINGS) -> DataFrame:
@@ -48,18 +54,26 @@ def nearest_neighbours(pairs: DataFrame, task_ratings: int = TASK_RATINGS) -> Da
     of two movies' residuals over the users who rated both, shrunk by their number.
     ``task_ratings`` sizes the tasks and has no bearing on the result.
     """
-    targets, lists, n_tiles = _tiles(pairs, task_ratings)
+    supported = pairs.groupBy("movie_id").count().where(F.col("count") >= MIN_COMMON)
+    by_raters = global_rank(supported, [F.desc("count"), "movie_id"])
+    ranks = KeyedTable.compute(by_raters.drop("count"), ["movie_id"])
+    targets, lists, n_tiles = deal_tiles(stage(lookup(pairs, ranks, how="inner")), task_ratings)
     targets, lists = (side.repartitionById(n_tiles, "tile") for side in (targets, lists))
     cosine = F.expr("try_divide(xy, sqrt(xx * yy))")
-    similar = (
+    triangle = stage(
         targets.groupBy("tile")
         .cogroup(lists.groupBy("tile"))
         .applyInArrow(_tile_sums, _SUMS_SCHEMA)
-        .groupBy("movie_id", "neighbour_id")
+        .groupBy("own", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumn("similarity", cosine * F.expr(f"n_common / (n_common + {SUPPORT_SHRINKAGE})"))
         .where(f"n_common >= {MIN_COMMON} AND least(xx, yy) > {_MIN_SQUARES}")
         .where(F.col("similarity") > _MIN_SIMILARITY)
+        .selectExpr("own", "other", "bigint(n_common) AS n_common", "similarity")
+    )
+    ids = (ranks.keyed_on("rank").select(f"movie_id AS {end}_id").rekeyed(end) for end in _ENDS)
+    similar = lookup(triangle, *ids).selectExpr(
+        "*", "stack(2, own_id, other_id, other_id, own_id) AS (movie_id, neighbour_id)"
     )
     order = [comparable("similarity").desc(), "neighbour_id"]
     return top_k_per_group(similar, ["movie_id"], order, N_NEIGHBOURS).select(
@@ -69,10 +83,7 @@ def nearest_neighbours(pairs: DataFrame, task_ratings: int = TASK_RATINGS) -> Da
 
 def with_corrections(rows: DataFrame, pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Add ``correction``, the user's weighted residual on the ``n_neighbours`` that they rated."""
-    listed = F.collect_list(F.struct("neighbour_id", "similarity")).alias("neighbours")
-    by_movie = KeyedTable.compute(neighbours.groupBy("movie_id").agg(listed), ["movie_id"])
-    asked = stage(rows.select("user_id", "movie_id").distinct())
-    wanted = lookup(asked, by_movie, how="inner").select(*asked.columns, F.inline("neighbours"))
+    wanted = _with_neighbours(stage(rows.select("user_id", "movie_id").distinct()), neighbours)
     rated = KeyedTable.measure(pairs, ["user_id", "movie_id"]).rekeyed("user_id", "neighbour_id")
     weighted = f"sum(similarity * residual) / ({CORRECTION_DAMPING}D + sum(similarity))"
     corrections = (
@@ -84,35 +95,62 @@ def with_corrections(rows: DataFrame, pairs: DataFrame, neighbours: DataFrame) -
     return corrected.fillna({"n_neighbours": 0, "correction": 0.0})
 
 
-def _tiles(pairs: DataFrame, task_ratings: int) -> tuple[DataFrame, DataFrame, int]:
+def best_supported(liked: DataFrame, rated: DataFrame, neighbours: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` unrated movies that are most similar, in sum, to those they ``liked``.
+
+    ``n_support`` counts the liked movies that list one, and ``because_movie_id`` is the closest.
+    """
+    closest = F.min(F.struct(-comparable("similarity"), "movie_id"))["movie_id"]
+    supported = (
+        _with_neighbours(stage(liked.select("user_id", "movie_id").distinct()), neighbours)
+        .groupBy("user_id", "neighbour_id")
+        .agg(
+            F.sum("similarity").alias("score"),
+            F.count("*").alias("n_support"),
+            closest.alias("because_movie_id"),
+        )
+        .withColumnRenamed("neighbour_id", "movie_id")
+    )
+    seen = rated.select("user_id", "movie_id").distinct()
+    unrated = supported.join(seen, ["user_id", "movie_id"], "left_anti")
+    return top_k_per_group(unrated, ["user_id"], [comparable("score").desc(), "movie_id"], k)
+
+
+def _with_neighbours(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """A row for each ``neighbour_id`` and ``similarity`` on the list of each row's movie."""
+    listed = F.collect_list(F.struct("neighbour_id", "similarity")).alias("neighbours")
+    by_movie = KeyedTable.compute(neighbours.groupBy("movie_id").agg(listed), ["movie_id"])
+    return lookup(pairs, by_movie, how="inner").select(*pairs.columns, F.inline("neighbours"))
+
+
+def deal_tiles(ranked: DataFrame, task_ratings: int) -> tuple[DataFrame, DataFrame, int]:
     """Assign the work to tiles, each a block of movies against a slice of their neighbours.
 
-    Returns the ratings of each tile's own movies, the rating lists it needs, and the tile count.
+    ``ranked`` is stored and names each movie by its ``rank``, 0 for the most rated. Returns the
+    ratings of each tile's own movies, the rating lists it needs, and the tile count.
     """
-    supported = pairs.groupBy("movie_id").count().where(F.col("count") >= MIN_COMMON)
-    entries = lookup(pairs, KeyedTable.compute(supported, ["movie_id"]), how="left_semi")
     lengths = KeyedTable.compute(
-        entries.groupBy("user_id").agg(F.count("*").alias("length")).where("length > 1"),
+        ranked.groupBy("user_id").agg(F.count("*").alias("length")).where("length > 1"),
         ["user_id"],
         longest="coalesce(max(length), 1)",
     )
-    entries = lookup(entries, lengths, how="inner", like=pairs)
+    entries = lookup(ranked, lengths, how="inner")
     n_slices = math.ceil(4 * lengths.metrics["longest"] / task_ratings)
     block_ratings = task_ratings * n_slices
     n_blocks = _count_blocks(lengths.frame, block_ratings)
 
-    shards = F.ceil(2 * F.sum("length") / block_ratings).alias("shards")
-    crowded = entries.groupBy("movie_id").agg(shards).where("shards > 1")
+    shards = F.ceil(2 * F.expr("sum(least(length, rank + 1))") / block_ratings).alias("shards")
+    crowded = entries.groupBy("rank").agg(shards).where("shards > 1")
     shard = "pmod(xxhash64(user_id), coalesce(shards, 1))"
     placed = stage(
-        lookup(entries, KeyedTable.compute(crowded, ["movie_id"]), like=pairs).selectExpr(
+        lookup(entries, KeyedTable.compute(crowded, ["rank"]), like=ranked).selectExpr(
             "user_id",
-            "movie_id",
+            "rank",
             "residual",
             "shards IS NOT NULL AS divided",
-            f"int(pmod(xxhash64(movie_id, {shard}), {n_blocks})) AS block",
-            f"int(pmod(xxhash64(movie_id), {n_slices})) AS slice",
-            f"pmod(hash(movie_id), ceil(length / {_CHUNK_RATINGS * n_slices})) AS chunk",
+            f"int(pmod(xxhash64(rank, {shard}), {n_blocks})) AS block",
+            f"int(rank % {n_slices}) AS slice",
+            f"pmod(hash(rank), ceil(length / {_CHUNK_RATINGS * n_slices})) AS chunk",
             f"{n_slices} > 1 OR length > {_CHUNK_RATINGS} AS in_pieces",
         )
     )
@@ -127,16 +165,23 @@ def _tiles(pairs: DataFrame, task_ratings: int) -> tuple[DataFrame, DataFrame, i
     targets = (
         lookup(placed, reach.select("slices"))
         .withColumn("slice", F.explode(F.coalesce("slices", F.array("slice"))))
-        .selectExpr(tile, "user_id", "movie_id", "residual", "divided")
+        .selectExpr(tile, "user_id", "rank", "residual", "divided")
     )
     chunks = placed.groupBy("user_id", "slice", "chunk").agg(
-        F.collect_list(F.struct("movie_id", "residual", "block")).alias("rated")
+        F.expr("sort_array(collect_list(struct(rank, residual, block)), false) AS rated")
     )
+    # The list runs from the least rated movie up, and a block needs what follows its first one.
+    first = "IF(blocks IS NULL, int(array_position(own_blocks, block)) + 1, 1)"
     lists = (
         lookup(chunks, reach.select("blocks"), like=placed)
-        .withColumn("block", F.explode(F.coalesce("blocks", F.array_distinct("rated.block"))))
-        .selectExpr(tile, "user_id", "rated.movie_id", "rated.residual")
-        .toDF("tile", "rater", "movies", "values")
+        .selectExpr("*", "rated.rank", "rated.residual", "rated.block AS own_blocks")
+        .withColumn("block", F.explode(F.coalesce("blocks", F.array_distinct("own_blocks"))))
+        .selectExpr(
+            tile,
+            "user_id AS rater",
+            f"slice(rank, {first}, size(rank)) AS ranks",
+            f"slice(residual, {first}, size(rank)) AS values",
+        )
     )
     return targets, lists, n_blocks * n_slices
 
@@ -145,7 +190,7 @@ def _count_blocks(lengths: DataFrame, block_ratings: int) -> int:
     """Enough blocks for the lists that each receives to hold about ``block_ratings`` ratings."""
     by_size = lengths.groupBy(F.floor(F.log2("length"))).agg(F.max("length"), F.sum("length"))
     classes = by_size.collect()
-    n_blocks = shuffle_width(lengths.sparkSession)
+    n_blocks = max(math.ceil(sum(total for *_, total in classes) / (_OWN_SHARE * block_ratings)), 1)
     while sum(total * min(longest / n_blocks, 1) for _, longest, total in classes) > block_ratings:
         n_blocks *= 2
     return n_blocks
@@ -153,93 +198,96 @@ def _count_blocks(lengths: DataFrame, block_ratings: int) -> int:
 
 @dataclass(frozen=True)
 class _RatingLists:
-    """A tile's rating lists, laid end to end. ``columns`` are places in ``movies``."""
+    """A tile's rating lists, in the order of their ``cells``: rater * number of movies + column."""
 
     raters: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
     movies: np.ndarray
-    columns: np.ndarray
+    cells: np.ndarray
     values: np.ndarray
 
     @classmethod
     def of(cls, chunks: pa.Table) -> _RatingLists:
-        chunks = chunks.sort_by("rater")
-        movies, values = (chunks[name].combine_chunks() for name in ("movies", "values"))
-        raters, first_chunk = np.unique(chunks["rater"].to_numpy(), return_index=True)
-        lengths = np.add.reduceat(movies.value_lengths().to_numpy().astype(np.int64), first_chunk)
-        encoded = movies.flatten().dictionary_encode()
-        return cls(
-            raters=raters,
-            starts=np.cumsum(lengths) - lengths,
-            lengths=lengths,
-            movies=encoded.dictionary.to_numpy(),
-            columns=encoded.indices.to_numpy().astype(np.intp),
-            values=values.flatten().to_numpy(),
-        )
-
-    def places(self, raters: np.ndarray) -> np.ndarray:
-        """Where the ratings of these raters lie."""
-        lengths = self.lengths[raters]
-        shifts = self.starts[raters] - (np.cumsum(lengths) - lengths)
-        return np.repeat(shifts, lengths) + np.arange(lengths.sum())
-
-    def by_column(self, rater: int) -> np.ndarray:
-        """One rater's residual for every movie, NaN where unrated."""
-        places = self.places(np.array([rater]))
-        residuals = np.full(len(self.movies), np.nan)
-        residuals[self.columns[places]] = self.values[places]
-        return residuals
+        ranks, values = (chunks[name].combine_chunks() for name in ("ranks", "values"))
+        raters, rows = np.unique(chunks["rater"].to_numpy(), return_inverse=True)
+        movies, columns = np.unique(ranks.flatten().to_numpy(), return_inverse=True)
+        cells = np.repeat(rows, ranks.value_lengths().to_numpy()) * len(movies) + columns
+        order = np.argsort(cells)
+        return cls(raters, movies, cells[order], values.flatten().to_numpy()[order])
+
+    def place(self, raters: np.ndarray, columns: np.ndarray | int = 0) -> np.ndarray:
+        """Where in each rater's list the ratings from a column on begin."""
+        return np.searchsorted(self.cells, raters * len(self.movies) + columns)
+
+    def longest(self, count: int) -> dict[int, np.ndarray]:
+        """The raters of the longest lists, each with a residual per column, NaN where unrated."""
+        bounds, found = self.place(np.arange(len(self.raters) + 1)), {}
+        for rater in np.argsort(-np.diff(bounds))[:count]:
+            own = slice(bounds[rater], bounds[rater + 1])
+            found[rater] = np.full(len(self.movies), np.nan)
+            found[rater][self.cells[own] % len(self.movies)] = self.values[own]
+        return found
 
 
 def _tile_sums(targets: pa.Table, chunks: pa.Table) -> pa.Table:
-    found = list(_movie_sums(targets.sort_by("movie_id"), _RatingLists.of(chunks)))
-    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-    return pa.table(columns, names=["movie_id", "neighbour_id", *_SUMS])
-
-
-def _movie_sums(targets: pa.Table, lists: _RatingLists) -> Iterator[Sequence[np.ndarray]]:
-    """For each movie of a tile, its neighbours and their sums: the best, or all if it is divided.
+    """A tile's pairs with their sums: the best ones, and all partial ones of divided movies.
 
     A pair needs ``MIN_COMMON`` common raters, so it is still found if the ``MIN_COMMON - 1``
     longest lists are only probed and not walked. That keeps a user who rated everything cheap.
     """
-    movies, starts = np.unique(targets["movie_id"].to_numpy(), return_index=True)
-    all_raters = np.searchsorted(lists.raters, targets["user_id"].to_numpy())
-    residuals, divided = targets["residual"].to_numpy(), targets["divided"].to_numpy()
-    by_length = np.argsort(-lists.lengths)
-    longest = {rater: lists.by_column(rater) for rater in by_length[: MIN_COMMON - 1]}
-    is_probed = np.isin(all_raters, list(longest)) & ~divided
-    slot_of = np.empty(len(lists.movies), np.intp)
-
-    for movie, start, end in zip(movies, starts, [*starts[1:], len(targets)], strict=True):
-        raters, own, probed = all_raters[start:end], residuals[start:end], is_probed[start:end]
-        places = lists.places(raters[~probed])
-        columns, y = lists.columns[places], lists.values[places]
-        x = np.repeat(own[~probed], lists.lengths[raters[~probed]])
-        # Equal columns end up sharing the slot of one of them, which groups them without a sort.
-        slot_of[columns] = np.arange(len(columns))
-        slots = slot_of[columns]
-        counts = np.bincount(slots)
-        used = np.flatnonzero(counts >= (1 if divided[start] else MIN_COMMON - probed.sum()))
-        n_common, columns = counts[used], columns[used]
-        sums = np.array([np.bincount(slots, w)[used] for w in (x * y, x * x, y * y)], dtype=float)
-        for rater, residual in zip(raters[probed], own[probed], strict=True):
-            y = longest[rater][columns]
-            x, y, n_common = residual * np.isfinite(y), np.nan_to_num(y), n_common + np.isfinite(y)
-            sums += (x * y, x * x, y * y)
-        neighbours = lists.movies[columns]
-        keep = np.flatnonzero(neighbours != movie)
-        if not divided[start]:
-            keep = keep[_best(neighbours[keep], n_common[keep], *sums[:, keep])]
-        yield np.full(len(keep), movie), neighbours[keep], n_common[keep], *sums[:, keep]
-
-
-def _best(
-    neighbours: np.ndarray, n: np.ndarray, xy: np.ndarray, xx: np.ndarray, yy: np.ndarray
-) -> np.ndarray:
-    """The places of the neighbours that can be among a movie's most similar."""
+    lists, targets = _RatingLists.of(chunks), targets.sort_by("rank")
+    ranks, residuals, divided = (targets[c].to_numpy() for c in ("rank", "residual", "divided"))
+    raters = np.searchsorted(lists.raters, targets["user_id"].to_numpy())
+    movies, rows, n_ratings = np.unique(ranks, return_inverse=True, return_counts=True)
+    starts = lists.place(raters)
+    n_walked = lists.place(raters, np.searchsorted(lists.movies, ranks)) - starts
+    probes = []
+    for rater, by_column in lists.longest(MIN_COMMON - 1).items():
+        own, by_row = (raters == rater) & ~divided, np.full(len(movies), np.nan)
+        by_row[rows[own]], n_walked[own] = residuals[own], 0
+        probes.append((by_row, by_column))
+
+    movie_bounds = bounds_of(n_ratings)
+    is_divided = divided[movie_bounds[:-1]]
+    least_walked = np.where(is_divided, 1, MIN_COMMON - sum(np.isfinite(x) for x, _ in probes))
+    batches = bounds_of(n_walked)[movie_bounds[:-1]] // _PRODUCTS_AT_ONCE
+    ends, sums = [], []
+    for first, last in pairwise([*movie_bounds[np.unique(batches, return_index=True)[1]], None]):
+        places = ranges(starts[first:last], n_walked[first:last])
+        owners = first + owners_of(n_walked[first:last])
+        cells = lists.cells[places] + (rows[owners] - raters[owners]) * len(lists.movies)
+        cells, slots, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        hopeful = counts >= least_walked[cells // len(lists.movies)]
+        row, column = np.divmod(cells[hopeful], len(lists.movies))
+        products = _products(residuals[owners], lists.values[places])
+        walked = np.array([np.bincount(slots, each)[hopeful] for each in products], float)
+        sums.append(walked + sum(_products(x[row], y[column]) for x, y in probes))
+        ends.append([row, column])
+
+    (row, column), sums = np.concatenate(ends, axis=1), np.concatenate(sums, axis=1)
+    keep = is_divided[row]
+    whole = np.flatnonzero(~keep)
+    keep[whole[_best(row[whole], column[whole], *sums[:, whole])]] = True
+    columns = [movies[row[keep]], lists.movies[column[keep]], *sums[:, keep]]
+    return pa.table(columns, names=[*_ENDS, *_SUMS])
+
+
+def _products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """What each pair of residuals adds to the ``_SUMS``: nothing if one of them is NaN."""
+    both = np.isfinite(x + y)
+    return np.where(both, [both, x * y, x * x, y * y], 0.0)
+
+
+def _best(rows: np.ndarray, columns: np.ndarray, *sums: np.ndarray) -> np.ndarray:
+    """The places of the pairs that can be among the most similar of either of their movies."""
+    n, xy, xx, yy = sums
     eligible = np.flatnonzero((n >= MIN_COMMON) & (np.minimum(xx, yy) > _MIN_SQUARES) & (xy > 0))
-    n, xy, xx, yy = n[eligible], xy[eligible], xx[eligible], yy[eligible]
-    similarity = np.round(xy / np.sqrt(xx * yy) * (n / (n + SUPPORT_SHRINKAGE)), RANKING_DECIMALS)
-    return eligible[np.lexsort((neighbours[eligible], -similarity))[:N_NEIGHBOURS]]
+    n, xy, xx, yy = (values[eligible] for values in sums)
+    similarity = xy / np.sqrt(xx * yy) * (n / (n + SUPPORT_SHRINKAGE))
+    keep = np.zeros(len(eligible), bool)
+    for ends in (rows[eligible], columns[eligible]):
+        bounds = bounds_of(np.bincount(ends))
+        last_place = np.minimum(bounds[ends] + N_NEIGHBOURS, bounds[ends + 1]) - 1
+        # Whatever could tie with the last place after rounding stays, for the ids to decide.
+        bar = similarity[np.lexsort((-similarity, ends))[last_place]] - 10.0**-RANKING_DECIMALS
+        keep |= similarity >= bar
+    return eligible[keep]
