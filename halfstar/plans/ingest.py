@@ -11,7 +11,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.staging import stage
 from halfstar.session import concurrently
 from halfstar.sources.archives import read_archives
-from halfstar.sources.csv_files import read_rating_exports
+from halfstar.sources.csv_files import parse_rating_exports, read_csv_chunks
 from halfstar.sources.deliveries import (
     REJECTIONS,
     accepted_ratings,
@@ -19,9 +19,11 @@ from halfstar.sources.deliveries import (
     parse_rating_lines,
     read_lines,
     rejected_lines,
+    without_accepted_text,
 )
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_table, spread
+from halfstar.sources.whole_files import unclear_ids
 
 
 def read_archive_members(
@@ -29,16 +31,18 @@ def read_archive_members(
 ) -> DataFrame:
     """Unpack the rating and movie members of a folder of zip archives into a table of lines.
 
-    A damaged archive gives no lines and is quarantined with the reason.
+    A damaged archive gives no lines and is quarantined with the reason. One whose name gives it no
+    id of its own is read, and is listed in ``quarantine/archive_ids``.
     """
     results = Results(spark, out_dir)
     archives = read_archives(spark, archive_dir)
-    lines, _ = concurrently(
+    lines, *_ = concurrently(
         spark,
         lambda: results.write("archive_lines", archives.lines),
         lambda: results.quarantine("archives", archives.damaged),
+        lambda: results.quarantine("archive_ids", archives.unclear),
     )
-    return lines.drop("file_name")
+    return lines
 
 
 def ingest_rating_files(
@@ -46,16 +50,16 @@ def ingest_rating_files(
 ) -> DataFrame:
     """Load a folder of ``user::movie::rating::ts`` files, quarantining the lines that don't fit.
 
-    The table is replaced as a whole, so running the job again adds no rows.
+    Each line is parsed and written once, to the subset ``accepted`` or ``rejected``. The table is
+    replaced as a whole, so running the job again adds no rows.
     """
     results = Results(spark, out_dir)
-    parsed = parse_rating_lines(read_lines(spark, file_dir))
-    accepted, _ = concurrently(
-        spark,
-        lambda: results.write("delivered_ratings", accepted_ratings(parsed)),
-        lambda: results.quarantine("rating_lines", rejected_lines(parsed)),
-    )
-    return accepted
+    parsed = without_accepted_text(parse_rating_lines(read_lines(spark, file_dir)))
+    labelled = parsed.selectExpr("*", "IF(reason IS NULL, 'accepted', 'rejected') AS subset")
+    stored = results.write_subsets("delivered_ratings", labelled, ("accepted", "rejected"))
+    rejected = stored.where("subset = 'rejected'").drop("subset")
+    results.quarantine("rating_lines", rejected_lines(rejected))
+    return accepted_ratings(stored.where("subset = 'accepted'"))
 
 
 def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +87,17 @@ def ingest_movie_files(spark: SparkSession, file_dir: str, out_dir: str | None =
 def read_csv_exports(spark: SparkSession, file_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read a folder of analysts' CSV files of ratings and titles into one typed table.
 
-    Records with the wrong number of fields are quarantined. Values are not checked for range.
+    Records with the wrong number of fields are quarantined. Values are not checked for range. A
+    file whose name gives it no id of its own is read, and is listed in ``quarantine/export_ids``.
     """
-    records = stage(read_rating_exports(spark, file_dir))
+    results, chunks = Results(spark, out_dir), read_csv_chunks(spark, file_dir)
+    records = stage(parse_rating_exports(chunks))
     malformed = records.where("malformed IS NOT NULL").selectExpr(
         "export_id", "file_name", "malformed AS record", "'wrong_field_count' AS reason"
     )
-    Results(spark, out_dir).quarantine("csv_records", malformed)
-    accepted = records.where("malformed IS NULL")
-    return accepted.select("export_id", *RATING_COLUMNS, "title", "genres")
+    results.quarantine("csv_records", malformed)
+    results.quarantine("export_ids", unclear_ids(chunks).withColumnRenamed("file_id", "export_id"))
+    return records.where("malformed IS NULL").drop("malformed")
 
 
 def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Reading the rating and movie members of a folder of zip archives.
-
-A zip member cannot be split, so one task inflates it. That task does nothing else: it passes on
-chunks of text, which are spread over the cluster before Spark cuts them into lines.
-"""
+"""Reading the rating and movie members of a folder of zip archives, each inflated once."""
 
 from __future__ import annotations
 
@@ -13,32 +9,17 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Any
-from urllib.parse import unquote
+from typing import Any, BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.staging import stage
-from halfstar.operators.tabulate import small_table
-from halfstar.session import shuffle_width
-from halfstar.sources.deliveries import delivery_number, file_name
+from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.sources.whole_files import CHUNK_SIZE, read_chunks, unclear_ids
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-_CHUNK_CHARACTERS = 256 * 1024
-_CHUNK_SCHEMA = "file_name string, member string, first_line bigint, text string, reason string"
-_ARROW_CHUNK_SCHEMA = pa.schema(
-    [
-        ("file_name", pa.string()),
-        ("member", pa.string()),
-        ("first_line", pa.int64()),
-        ("text", pa.string()),
-        ("reason", pa.string()),
-    ]
-)
 # What the zip module and its codecs raise for cut, corrupt, encrypted or exotic archives.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -59,10 +40,12 @@ class UnpackedArchives:
 
     ``lines`` has ``archive_id``, ``file_name``, ``member``, ``line_no`` and ``line``. ``damaged``
     has ``archive_id``, ``file_name`` and ``reason``; such an archive gives no lines at all.
+    ``unclear`` has the same columns for archives that only their ``file_name`` tells apart.
     """
 
     lines: DataFrame
     damaged: DataFrame
+    unclear: DataFrame
 
     def lines_of(self, member: str) -> DataFrame:
         """The lines of the members with this name, in whichever folder of an archive."""
@@ -71,73 +54,28 @@ class UnpackedArchives:
 
 def read_archives(spark: SparkSession, folder: str) -> UnpackedArchives:
     """Unpack every file in or below a folder. An archive's id is the number in its name."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    archive_id = delivery_number(F.col("file_name")).alias("archive_id")
-    chunks = stage(
-        files.select(file_name().alias("file_name"), "content")
-        .mapInArrow(_unpack_batches, _CHUNK_SCHEMA)
-        .repartition(shuffle_width(spark), "file_name", "member", "first_line")
-        .select(archive_id, "*")
-    )
-    lines = chunks.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    unreadable = chunks.where("reason IS NOT NULL").select("file_name", "reason")
-    return UnpackedArchives(
-        lines=lines.selectExpr(
-            "archive_id", "file_name", "member", "first_line + place AS line_no", "line"
-        ),
-        damaged=unreadable.union(_empty_files(files, chunks)).select(archive_id, "*"),
-    )
-
-
-def _empty_files(files: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Spark lists a file of no bytes but never scans it, so it would vanish without a trace."""
-    names = [(unquote(path.rpartition("/")[2]), "empty file") for path in files.inputFiles()]
-    listed = small_table(files.sparkSession, names, "file_name string, reason string")
-    return listed.join(scanned.where("member IS NULL"), "file_name", "left_anti")
-
-
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[dict[str, Any]] = []
-    size = 0
-    for batch in batches:
-        for name, content in zip(batch["file_name"], batch["content"], strict=True):
-            for chunk in _unpack(content.as_py()):
-                pending.append({"file_name": name.as_py(), **chunk})
-                size += len(chunk.get("text", ""))
-                if size >= _CHUNK_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(pending, _ARROW_CHUNK_SCHEMA)
-                    pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _ARROW_CHUNK_SCHEMA)
-
-
-def _unpack(content: bytes) -> Iterator[dict[str, Any]]:
-    """A record of what damage there is, if any, and then chunks of whole lines joined by LF."""
+    chunks = read_chunks(spark, folder, ".zip", _unpack)
+    damaged = chunks.where("reason IS NOT NULL").select("file_id", "file_name", "reason")
+    # Damage may show only at a member's end, when its first chunks have been passed on.
+    sound = lookup(chunks, KeyedTable.compute(damaged, ["file_name"]).select(), how="left_anti")
+    split = sound.select("*", F.posexplode(F.split("text", "\n")).alias("step", "line"))
+    lines = split.selectExpr("file_id", "file_name", "member", "place + step AS line_no", "line")
+    tables = (lines, damaged, unclear_ids(chunks))
+    return UnpackedArchives(*(table.withColumnRenamed("file_id", "archive_id") for table in tables))
+
+
+def _unpack(stream: BinaryIO) -> Iterator[dict[str, Any]]:
+    """Chunks of whole lines joined by LF, with the number of the first, up to any damage."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = _verified_members(archive)
+        archive = zipfile.ZipFile(stream)
+        for name in dict.fromkeys(archive.namelist()):
+            if name.rpartition("/")[2] not in (RATINGS_MEMBER, MOVIES_MEMBER):
+                continue
+            with io.TextIOWrapper(archive.open(name), encoding="utf-8", errors="replace") as text:
+                place = 1
+                while lines := text.readlines(CHUNK_SIZE):
+                    joined = "".join(lines).removesuffix("\n")
+                    yield {"member": name, "place": place, "text": joined}
+                    place += len(lines)
     except _DAMAGE as error:
         yield {"reason": f"{type(error).__name__}: {error}"}
-        return
-    yield {"reason": None}
-    for member in members:
-        first_line = 1
-        with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
-            while lines := text.readlines(_CHUNK_CHARACTERS):
-                joined = "".join(lines).removesuffix("\n")
-                yield {"member": member.filename, "first_line": first_line, "text": joined}
-                first_line += len(lines)
-
-
-def _verified_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    """The wanted members, each read to its end once so that its checksum is tested."""
-    wanted = {
-        member.filename: member
-        for member in archive.infolist()
-        if member.filename.rpartition("/")[2] in (RATINGS_MEMBER, MOVIES_MEMBER)
-    }
-    for member in wanted.values():
-        with archive.open(member) as stream:
-            while stream.read(_CHUNK_CHARACTERS):
-                pass
-    return list(wanted.values())

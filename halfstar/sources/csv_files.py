@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import Any, BinaryIO
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.text import parse_scientific, parse_scientific_integer
-from halfstar.sources.deliveries import delivery_number, file_name
+from halfstar.sources.whole_files import CHUNK_SIZE, read_chunks
 
 MISSING = "NA"
 
@@ -17,8 +21,13 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # A file with line breaks inside quotes cannot be split, so each must suit one task.
 _RECORDS_PER_FILE = 1_000_000
 
-# The header of an analyst's export, in order. The first field is a row label.
-_EXPORT_HEADER = ("", "userId", "movieId", "rating", "timestamp", "title", "genres")
+# A row label, a user, a movie, a rating, a time, a title and genres.
+_EXPORT_FIELDS = 7
+# A field may open with a quoted part. Its rest runs to a comma, LF or CRLF. No repeat ever steps
+# back, so a record of any width or length takes linear time and no stack.
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -44,35 +53,50 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**options, inferSchema=True).csv(path).drop("_c0")
 
 
-def read_rating_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of a folder of CSV files that hold a row label, a rating, a title and genres.
+def read_csv_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files in or below a folder, as ``read_chunks`` gives them: cut between records."""
+    return read_chunks(spark, folder, ".csv", _whole_records)
+
+
+def parse_rating_exports(chunks: DataFrame) -> DataFrame:
+    """Every record after the header, of files that hold a row label, a rating, a title and genres.
 
     A record with another number of fields keeps its text in ``malformed``, which is otherwise
-    null. Spark counts fields only when all of them are read, so store the result before
-    filtering it. Numbers that cannot be read become null.
+    null. Blank lines are no records. Numbers that cannot be read become null.
     """
-    fields = [T.StructField(name, T.StringType()) for name in (*_EXPORT_HEADER, "malformed")]
+    texts = F.regexp_extract_all("text", F.lit(rf"(?!\z)({_RECORD})(?:\r?\n|\z)"))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
     records = (
-        spark.read.schema(T.StructType(fields))
-        .options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
-        .option("columnNameOfCorruptRecord", "malformed")
-        .csv(folder)
+        chunks.select("*", F.posexplode(texts).alias("step", "record"))
+        .where("place + step > 0 AND record <> ''")
+        .withColumn("fields", F.transform(fields, _unquoted))
     )
+    _, user, movie, rating, ts, title, genres = (F.get("fields", n) for n in range(_EXPORT_FIELDS))
     return records.select(
-        delivery_number(file_name()).alias("export_id"),
-        file_name().alias("file_name"),
-        records[0].alias("label"),
-        parse_scientific_integer("userId").alias("user_id"),
-        parse_scientific_integer("movieId").alias("movie_id"),
-        parse_scientific("rating").alias("rating"),
-        parse_scientific_integer("timestamp").alias("ts"),
-        _text(F.col("title")).alias("title"),
-        # An unquoted last field still carries the first half of a CRLF.
-        _text(F.regexp_replace("genres", r"\r\z", "")).alias("genres"),
-        "malformed",
+        F.col("file_id").alias("export_id"),
+        "file_name",
+        parse_scientific_integer(user).alias("user_id"),
+        parse_scientific_integer(movie).alias("movie_id"),
+        parse_scientific(rating).alias("rating"),
+        parse_scientific_integer(ts).alias("ts"),
+        F.nullif(title, F.lit(MISSING)).alias("title"),
+        F.nullif(genres, F.lit(MISSING)).alias("genres"),
+        F.when(F.size("fields") != _EXPORT_FIELDS, F.col("record")).alias("malformed"),
     )
 
 
-def _text(field: Column) -> Column:
-    """Spark reads an empty field as null. Here it is empty text, and only ``NA`` is null."""
-    return F.nullif(F.coalesce(field, F.lit("")), F.lit(MISSING))
+def _unquoted(field: Column) -> Column:
+    """A field that is not quoted from its start to its end stays as it is."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def _whole_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
+    """Chunks that end where a record ends, each with the ``place`` of its first byte."""
+    ended, place, rest = re.compile(rf"(?:{_RECORD}\r?\n)*+".encode()), 0, b""
+    while (more := stream.read(CHUNK_SIZE + len(rest))) or rest:
+        rest += more
+        if end := ended.match(rest).end() if more else len(rest):
+            text = rest[:end].decode("utf-8" if place else "utf-8-sig", errors="replace")
+            yield {"place": place, "text": text}
+            place, rest = place + end, rest[end:]

@@ -7,7 +7,7 @@ from contextlib import suppress
 from typing import Any
 
 from py4j.protocol import Py4JError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -16,6 +16,31 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def glob_below(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths at any depth below a folder whose last part matches the pattern ``name``."""
+    found, level = [], str(folder)
+    while True:
+        system, entries = _resolve(spark, f"{level}/*")
+        if not system.globStatus(entries):
+            return found
+        found += glob(spark, f"{level}/{name}")
+        level += "/*"
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    system, location = _resolve(spark, str(path))
+    return system.makeQualified(location).toUri().getPath()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The percent-encoded ``uri`` of each file of a scan, straight from Spark's own listing."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the path is taken."""
     system, location = _resolve(spark, path)

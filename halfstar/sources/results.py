@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.ratings import first_fault, is_valid_rating
 from halfstar.operators.staging import new_folder
-from halfstar.session import concurrently
+from halfstar.session import concurrently, default_settings
 from halfstar.sources import csv_files, filesystem
 
 _MARKER = "_PUBLISHED"
@@ -77,10 +76,19 @@ class Results:
             return dict(zip(frames, concurrently(self.spark, *writes), strict=True))
 
     def write_subsets(self, name: str, labelled: DataFrame, subsets: Sequence[str]) -> DataFrame:
-        """Publish one table for each given value of ``subset`` and return their labelled rows."""
-        parts = {s: labelled.where(F.col("subset") == s).drop("subset") for s in subsets}
-        stored = self.write_together(name, parts)
-        return reduce(DataFrame.union, (stored[s].withColumn("subset", F.lit(s)) for s in subsets))
+        """Publish a table for each value of ``subset``, in one pass, and return the stored rows."""
+        # With a file open for each subset, the rows need no sorting.
+        settings = {"spark.sql.maxConcurrentOutputFileWriters": str(len(subsets) + 1)}
+        with self.publishing(name) as folder, default_settings(self.spark, settings):
+            labelled.write.partitionBy("subset").parquet(folder)
+            for subset in subsets:
+                if not filesystem.glob(self.spark, own := f"{folder}/subset={subset}"):
+                    labelled.drop("subset").limit(0).write.parquet(own)
+        return self.spark.read.schema(labelled.schema).parquet(folder)
+
+    def read_subset(self, name: str, subset: str) -> DataFrame:
+        """One of the tables that ``write_subsets`` published."""
+        return self.read(name, f"subset={subset}")
 
     def read(self, name: str, member: str = "") -> DataFrame:
         """The current version of a Parquet table, or of one member of a group of them."""

@@ -29,8 +29,8 @@ def results(spark, tmp_path):
 def deliver(tmp_path):
     def write(files):
         folder = tmp_path / "in"
-        folder.mkdir(exist_ok=True)
         for name, content in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
             (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
         return str(folder)
 
@@ -54,7 +54,25 @@ def test_archive_members_become_numbered_lines(spark, deliver, results):
     expected = [(7, "a/ratings.dat", place + 1, line) for place, line in enumerate(lines)]
     expected += [(7, "movies.dat", 1, "")]
     expected += [(8, "ratings.dat", number + 1, f"{number:020d}") for number in range(30_000)]
-    assert_same_rows(ingest.read_archive_members(spark, folder, results.root), expected)
+    found = ingest.read_archive_members(spark, folder, results.root)
+    assert_same_rows(found.drop("file_name"), expected)
+
+
+@pytest.mark.parametrize("loaded_bytes", [10**6, 10], ids=["loaded", "streamed"])
+def test_every_archive_is_read_or_listed_whatever_its_name(
+    spark, deliver, results, monkeypatch, loaded_bytes
+):
+    monkeypatch.setattr("halfstar.sources.whole_files.LOADED_BYTES", loaded_bytes)
+    ids = {"jan/dump-1.zip": 1, "feb/dump-1.zip": 1, "d-1-23.zip": None, "latest.zip": None}
+    ids |= {"_7.zip": 7, "a b/c+%/_é8.zip": 8, "a b/+9%.zip": 9}
+    files = {name: zip_bytes([("ratings.dat", name)]) for name in ids}
+    folder = deliver({**files, "mar +%/dump-1.zip": b"", "_SUCCESS": b""})
+    lines = ingest.read_archive_members(spark, folder, results.root)
+    assert_same_rows(lines, [(n, name, "ratings.dat", 1, name) for name, n in ids.items()])
+    assert_same_rows(results.read("quarantine/archives").drop("reason"), [(1, "mar +%/dump-1.zip")])
+    unclear = [(1, f"{month}/dump-1.zip", "repeated_id") for month in ("jan", "feb", "mar +%")]
+    unclear += [(None, name, "no_id") for name in ("d-1-23.zip", "latest.zip")]
+    assert_same_rows(results.read("quarantine/archive_ids"), unclear)
 
 
 def test_a_damaged_archive_gives_no_lines_and_is_listed(spark, deliver, results):
@@ -80,7 +98,8 @@ def test_rating_lines_are_accepted_or_quarantined_and_a_rerun_adds_none(spark, d
     folder = deliver({name: "1::2::3.5::4\r\n 01\t2::3.5 ::4\n\n1::x::3::4\n1::2::9::4"})
     for _ in range(2):
         ingest.ingest_rating_files(spark, folder, results.root)
-        assert_same_rows(results.read("delivered_ratings"), [(name, 1, 2, 3.5, 4)] * 2)
+        accepted = results.read_subset("delivered_ratings", "accepted").drop("line", "reason")
+        assert_same_rows(accepted, [(name, 1, 2, 3.5, 4)] * 2)
     rejected = [("", "bad_shape"), ("1::x::3::4", "bad_number"), ("1::2::9::4", "out_of_range")]
     assert_same_rows(results.read("quarantine/rating_lines"), [(name, *row) for row in rejected])
 
@@ -93,21 +112,27 @@ def test_movie_files_keep_awkward_titles(spark, deliver):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_csv_exports(spark, deliver, results, ending):
+@pytest.mark.parametrize("chunk_size", [10**6, 7])
+def test_csv_exports(spark, deliver, results, monkeypatch, ending, chunk_size):
+    monkeypatch.setattr("halfstar.sources.csv_files.CHUNK_SIZE", chunk_size)
     accepted = {
         '"1",1,"2",3.5,1.2e+09," A, ""B""\\","x|y"': (1, 2, 3.5, 1_200_000_000, ' A, "B"\\', "x|y"),
         '"2",NA,1.5,word,,"two\r\nlines\n",NA': (None, None, None, None, "two\r\nlines\n", None),
         '"3",9007199254740993,-1,45,0,"NA",""': (2**53 + 1, -1, 45.0, 0, None, ""),
+        '"4",1,1,1,1,12" é,"g\r"': (1, 1, 1.0, 1, '12" é', "g\r"),
+        '"4",1,1,1,1,"' + 'x""' * 50_000 + '",a\rb': (1, 1, 1.0, 1, 'x"' * 50_000, "a\rb"),
         "#4,1,1,1,1,,": (1, 1, 1.0, 1, "", ""),
         ",,,,, a , b ": (None, None, None, None, " a ", " b "),
     }
     malformed = ['"5",1,2,3', '"6",1,2,3,4,"t","g","extra"', '"7",1,2,3,4,"t","g",']
+    malformed.append('"8"' + ',"x"' * 21_000)
     content = ending.join([EXPORT_HEADER, *accepted, *malformed, next(iter(accepted))])
     folder = deliver({"export-12.csv": content, "export-13.csv": EXPORT_HEADER + ending})
     expected = [(12, *row) for row in (*accepted.values(), next(iter(accepted.values())))]
-    assert_same_rows(ingest.read_csv_exports(spark, folder, results.root), expected)
+    found = ingest.read_csv_exports(spark, folder, results.root)
+    assert_same_rows(found.drop("file_name"), expected)
     quarantined = results.read("quarantine/csv_records").collect()
-    assert sorted(row.record.strip() for row in quarantined) == malformed
+    assert sorted(row.record for row in quarantined) == malformed
 
 
 def test_labelled_csv_of_any_layout(spark, deliver):
@@ -140,11 +165,13 @@ def test_written_csv_is_plain_enough_for_other_readers(spark, results):
         assert list(csv.reader(stream)) == [["id", "title"], ["1", 'a "b",\nc'], ["NA", ""]]
 
 
-def test_method_ranking_reads_a_saved_log_with_quoted_numbers(spark, results):
+@pytest.mark.parametrize("label", ["", '"",'], ids=["plain", "labelled"])
+def test_method_ranking_reads_a_saved_log_with_quoted_numbers(spark, results, label):
     records = ['"1","a","9","0","10"', '2,b,9,0,"9.5"', "3,c,9,0,NA", "4,d,9,0,9.50000000000001"]
     with results.publishing(selection.METRIC_LOG) as folder:
         Path(folder).mkdir(parents=True)
-        Path(folder, "log.csv").write_text("\n".join(["step,method,n,n_unseen,rmse", *records]))
+        lines = [label + line for line in ("step,method,n,n_unseen,rmse", *records)]
+        Path(folder, "log.csv").write_text("\n".join(lines))
     ranking = reports.report_method_ranking(spark, "unused", results.root)
     expected = [(1, 1, 1.0), (2, 2, 0.95), (4, 3, 0.95), (3, 4, None)]
     assert_same_rows(ranking.select("step", "position", "relative_rmse"), expected)
