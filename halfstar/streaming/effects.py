@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import date_of
 from halfstar.functions.metrics import shrunk_effect
 from halfstar.model.additive import AdditiveModel
-from halfstar.model.study import MODEL, read_catalogue, stored_model
+from halfstar.model.study import MODEL, stored_model
 from halfstar.model.terms import MOVIE, USER
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.sources.results import Results
@@ -20,20 +20,23 @@ from halfstar.streaming.changelog import Changelog
 
 HISTORY_TOTALS = "movie_history_totals"
 FEED_TOTALS = Changelog(
-    "movie_feed_totals", "movie_id bigint, n bigint, total double", keys=("movie_id",)
+    "movie_feed_totals",
+    "movie_id bigint, n bigint, total double",
+    keys=("movie_id",),
+    combine=dict.fromkeys(("n", "total"), "sum({})"),
 )
 NEW_USERS = Changelog(
     "new_user_effects",
     "user_id bigint, n bigint, n_new_movie bigint, excess double, last_ts bigint",
     keys=("user_id",),
-    combine={"n": "sum", "n_new_movie": "sum", "excess": "sum", "last_ts": "max"},
+    combine={"n": "sum({})", "n_new_movie": "sum({})", "excess": "sum({})", "last_ts": "max({})"},
 )
 DAILY_ERRORS = Changelog(
     "daily_errors",
     "rating_date date, n bigint, n_unseen bigint, ratings double, predictions double,"
     " squares double",
     keys=("rating_date",),
-    combine=dict.fromkeys(("n", "n_unseen", "ratings", "predictions", "squares"), "sum"),
+    combine=dict.fromkeys(("n", "n_unseen", "ratings", "predictions", "squares"), "sum({})"),
 )
 
 
@@ -53,7 +56,7 @@ def stream_movie_effects(
     if not results.has(HISTORY_TOTALS):
         results.write(HISTORY_TOTALS, totals(read_valid_ratings(spark, data_dir)))
     events = feeds.rating_events(spark, data_dir)
-    sink = feeds.each_batch(totals(events), partial(FEED_TOTALS.commit, results))
+    sink = feeds.each_batch(events, lambda batch, n: FEED_TOTALS.commit(results, totals(batch), n))
     feeds.run_streams(results, {FEED_TOTALS.name: sink}, every)
     return current_movie_effects(results)
 
@@ -107,9 +110,9 @@ def _model_supplement(results: Results) -> Results:
 def _add_new_users(
     results: Results, model: AdditiveModel, events: DataFrame, batch_id: int
 ) -> None:
-    newcomers = lookup(events, model.effects_of(USER), how="left_anti")
+    newcomers = lookup(events, model.effects_of(USER).narrowed_to(events), how="left_anti")
     totals = (
-        lookup(newcomers, model.effects_of(MOVIE), like=events)
+        lookup(newcomers, model.effects_of(MOVIE).narrowed_to(events), like=events)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n"),
@@ -128,7 +131,8 @@ def stream_daily_rmse(
 
     def add_errors(events: DataFrame, batch_id: int) -> None:
         totals = (
-            model.predict(catalogue.with_features(events), unseen="zero")
+            model.narrowed_to(events)
+            .predict(events, unseen="zero")
             .groupBy(date_of("ts").alias("rating_date"))
             .agg(
                 F.count("*").alias("n"),
@@ -141,7 +145,7 @@ def stream_daily_rmse(
         DAILY_ERRORS.commit(results, totals, batch_id)
 
     results = Results(spark, out_dir)
-    model, catalogue = stored_model(results, data_dir), read_catalogue(spark, data_dir)
+    model = stored_model(results, data_dir)
     sink = feeds.each_batch(feeds.rating_events(spark, data_dir), add_errors)
     feeds.run_streams(results, {DAILY_ERRORS.name: sink}, every)
     return daily_errors(results)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from halfstar.functions.ratings import is_valid_rating
 from halfstar.operators.staging import staging_scope
-from halfstar.session import cores, default_settings
+from halfstar.session import cores, default_settings, temporary_settings
 from halfstar.sources.results import Results
 from halfstar.sources.tables import SCHEMAS, table_path
 
 BATCH_BYTES_SETTING = "spark.halfstar.streamBatchBytes"
+STATE_PARTITIONS_SETTING = "spark.halfstar.statePartitions"
 
 _BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,16 +47,26 @@ def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def once_each(stream: DataFrame, *ids: str) -> DataFrame:
     """Drop redelivered rows.
 
-    They may come however late, so there is no watermark and the state keeps every id. Spark sends
-    all copies of an id to one task, so tasks first thin out the copies that they hold themselves.
+    They may come however late, so there is no watermark and the state keeps every id. Unlike
+    ``dropDuplicates``, an aggregation merges a much repeated id before the shuffle. A row is new if
+    the first and the last batch that brought it are the same.
     """
-    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates(list(ids))
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    values = (F.max(name).alias(name) for name in stream.columns if name not in ids)
+    seen = stamped.groupBy(*ids).agg(*values, F.expr("min(_batch) = max(_batch) AS _new"))
+    return seen.where("_new").select(*stream.columns)
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+def state_partitions(spark: SparkSession) -> str:
+    """How many partitions a new stream's state gets, which can never change afterwards.
+
+    Only a single machine goes by its cores, since a cluster may have few of them at the start.
+    """
+    session_width = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if chosen := spark.conf.get(STATE_PARTITIONS_SETTING, session_width):
+        return chosen
+    is_single_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    return str(cores(spark)) if is_single_machine else spark.conf.get(_SHUFFLE_PARTITIONS)
 
 
 def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
@@ -83,16 +95,16 @@ def run_streams(results: Results, sinks: Mapping[str, DataStreamWriter], every:
     """
     spark = results.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # State that grows with the input belongs on disk. Its partitions are fixed at the first start.
+    # State that grows with the input belongs on disk.
     settings = {
         f"{_STATE_STORE}.providerClass": _ROCKS_DB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(cores(spark)),
     }
+    width = {_SHUFFLE_PARTITIONS: state_partitions(spark)}
     queries = []
     try:
-        with default_settings(spark, settings):
+        with default_settings(spark, settings), temporary_settings(spark, width):
             for name, sink in sinks.items():
                 progress = f"{results.root}/stream_progress/{name}"
                 queries.append(sink.trigger(**trigger).start(checkpointLocation=progress))

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import date_of
+from halfstar.functions.calendar import SECONDS_PER_DAY, date_of
 from halfstar.functions.metrics import comparable, shrunk_mean
-from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.model.terms import MOVIE
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.ranking import top_k_per_group
-from halfstar.operators.staging import stage
-from halfstar.operators.temporal import with_session_start
+from halfstar.operators.temporal import session_slot, with_session_start
 from halfstar.sources import deliveries
 from halfstar.sources.results import Results, invalid_ratings
-from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import feeds
-from halfstar.streaming.changelog import Changelog
+from halfstar.streaming.changelog import Changelog, DailyTotals
 
 CHART_DAYS = 7
 CHART_PLACES = 10
@@ -28,23 +25,31 @@ SESSION_GAP_SECONDS = 1_800
 STREAMED_RATINGS = "streamed_ratings"
 LIVE_RATINGS = Changelog(
     "live_ratings",
-    "user_id bigint, movie_id bigint, event_id bigint, rating double, ts bigint, n_events bigint",
+    "user_id bigint, movie_id bigint,"
+    " latest struct<ts: bigint, event_id: bigint, rating: double>, n_events bigint",
     keys=("user_id", "movie_id"),
+    combine={"latest": "max({})", "n_events": "sum({})"},
 )
-MOVIE_DAYS = Changelog(
-    "movie_days", "day date, movie_id bigint, n bigint, total double", keys=("day", "movie_id")
+MOVIE_DAYS = DailyTotals(
+    "movie_days", "day int, movie_id bigint, n bigint, total double", key="movie_id"
 )
 CHARTS = Changelog(
     "movie_charts",
     "window_start date, position int, movie_id bigint, n bigint, score double",
     keys=("window_start", "position"),
 )
-SESSION_EVENTS = Changelog("session_events", SCHEMAS["ratings"])
-# A session that was merged into an earlier one is replaced by a row of nulls.
-SESSIONS = Changelog(
-    "sessions",
-    "user_id bigint, start_ts bigint, end_ts bigint, n bigint, n_movies bigint, mean_rating double",
-    keys=("user_id", "start_ts"),
+SESSION_SLOTS = Changelog(
+    "session_slots",
+    "user_id bigint, slot bigint, first_ts bigint, last_ts bigint, n bigint, total double,"
+    " movies array<bigint>",
+    keys=("user_id", "slot"),
+    combine={
+        "first_ts": "min({})",
+        "last_ts": "max({})",
+        "n": "sum({})",
+        "total": "sum({})",
+        "movies": "array_distinct(flatten(collect_list({})))",
+    },
 )
 
 
@@ -77,23 +82,24 @@ def stream_current_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each user's current rating of each movie up to date, quarantining invalid events."""
-    results = Results(spark, out_dir)
-    current = (
-        feeds.rating_events(spark, data_dir)
-        .groupBy("user_id", "movie_id")
-        .agg(
+
+    def upsert(events: DataFrame, batch_id: int) -> None:
+        pairs = events.groupBy("user_id", "movie_id").agg(
             F.max(F.struct("ts", "event_id", "rating")).alias("latest"),
             F.count("*").alias("n_events"),
         )
-        .select("user_id", "movie_id", "latest.*", "n_events")
-    )
+        LIVE_RATINGS.commit(results, pairs, batch_id)
+
+    results = Results(spark, out_dir)
     invalid = invalid_ratings(feeds.read_stream(spark, data_dir, "rating_feed"))
     sinks = {
-        LIVE_RATINGS.name: feeds.each_batch(current, partial(LIVE_RATINGS.commit, results)),
+        LIVE_RATINGS.name: feeds.each_batch(feeds.rating_events(spark, data_dir), upsert),
         "invalid_events": feeds.append_to(invalid, results, "quarantine/streamed_events"),
     }
     feeds.run_streams(results, sinks, every)
-    return LIVE_RATINGS.read(results)
+    return LIVE_RATINGS.read(results).select(
+        "user_id", "movie_id", "latest.event_id", "latest.rating", "latest.ts", "n_events"
+    )
 
 
 def stream_top_movies(
@@ -101,40 +107,34 @@ def stream_top_movies(
 ) -> DataFrame:
     """Keep a rolling seven-day chart of the best movies, shrunk so that a few votes can't win.
 
-    The state holds totals per day, not per window, and a batch redraws only the charts it touches.
+    Totals are kept per day, not per window, and a batch redraws only the charts that it touches.
     """
     results = Results(spark, out_dir)
-    day_totals = (
-        feeds.rating_events(spark, data_dir)
-        .groupBy(date_of("ts").alias("day"), "movie_id")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
-    sink = feeds.each_batch(day_totals, partial(_redraw_charts, results))
+    sink = feeds.each_batch(feeds.rating_events(spark, data_dir), partial(_redraw_charts, results))
     feeds.run_streams(results, {CHARTS.name: sink}, every)
     return CHARTS.read(results)
 
 
-def _redraw_charts(results: Results, changed: DataFrame, batch_id: int) -> None:
-    def days_from(first: int, last: int) -> Column:
-        return F.explode(F.array(*(F.date_add("day", shift) for shift in range(first, last + 1))))
-
-    MOVIE_DAYS.commit(results, changed, batch_id)
-    reach = CHART_DAYS - 1
-    changed_days = changed.select("day").distinct()
-    nearby_days = changed_days.select(days_from(-reach, reach).alias("day"))
-    nearby = MOVIE_DAYS.read(results, only=nearby_days)
-    window_start = days_from(-reach, 0).alias("window_start")
+def _redraw_charts(results: Results, events: DataFrame, batch_id: int) -> None:
+    amounts = events.selectExpr(
+        f"int(ts div {SECONDS_PER_DAY}) AS day", "movie_id", "1L AS n", "rating AS total"
+    )
+    days = MOVIE_DAYS.commit(results, amounts, batch_id)
+    first_days = {day - back for day in days for back in range(CHART_DAYS)}
+    covered = {first + ahead for first in first_days for ahead in range(CHART_DAYS)}
+    nearby = MOVIE_DAYS.read(results, covered, batch_id)
+    first_day = F.expr(f"explode(sequence(day - {CHART_DAYS - 1}, day)) AS first_day")
     day_totals = nearby.groupBy("day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     touched_windows = KeyedTable.compute(
-        day_totals.select("*", window_start)
-        .groupBy("window_start")
-        .agg(F.expr("sum(total) / sum(n) AS mu"))
-        .join(changed_days.select(window_start), "window_start", "left_semi"),
-        ["window_start"],
+        day_totals.select("*", first_day)
+        .where(F.col("first_day").isin(first_days))
+        .groupBy("first_day")
+        .agg(F.expr("sum(total) / sum(n) AS mu")),
+        ["first_day"],
     )
     scores = (
-        lookup(nearby.select("*", window_start), touched_windows, how="inner")
-        .groupBy("window_start", "movie_id")
+        lookup(nearby.select("*", first_day), touched_windows, how="inner")
+        .groupBy(F.date_from_unix_date("first_day").alias("window_start"), "movie_id")
         .agg(
             F.sum("n").alias("n"),
             shrunk_mean(F.sum("total"), F.sum("n"), F.max("mu"), MOVIE.lam).alias("score"),
@@ -150,48 +150,36 @@ def stream_rating_sessions(
     """Group each user's live ratings into sittings, to spot bulk rating.
 
     A sitting ends after half an hour without a rating. None is ever final, since an event that
-    comes years late may still join two of them.
+    comes years late may still join two of them. A batch therefore updates only the half hours of
+    its own events, and reads nothing of the past.
     """
+
+    def add_slots(events: DataFrame, batch_id: int) -> None:
+        slots = events.groupBy("user_id", session_slot(SESSION_GAP_SECONDS)).agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n"),
+            F.sum("rating").alias("total"),
+            F.collect_set("movie_id").alias("movies"),
+        )
+        SESSION_SLOTS.commit(results, slots, batch_id)
+
     results = Results(spark, out_dir)
-    events = feeds.rating_events(spark, data_dir).select(*RATING_COLUMNS)
-    sink = feeds.each_batch(events, partial(_update_sessions, results))
-    feeds.run_streams(results, {SESSIONS.name: sink}, every)
-    return SESSIONS.read(results).where("n IS NOT NULL")
-
-
-def _update_sessions(results: Results, events: DataFrame, batch_id: int) -> None:
-    """Take apart the sessions that the new events can reach, and build them again."""
-    SESSION_EVENTS.commit(results, events, batch_id)
-    if batch_id == 0:
-        SESSIONS.commit(results, _sessions(events), batch_id)
-        return
-    earliest = events.groupBy("user_id").agg(F.min("ts").alias("earliest"))
-    stored = SESSIONS.read(results, before=batch_id, only=events.select("user_id"))
-    reopened = stage(
-        lookup(stored, KeyedTable.compute(earliest, ["user_id"]))
-        .where(F.col("end_ts") >= F.col("earliest") - SESSION_GAP_SECONDS)
-        .select(*SESSIONS.keys)
-    )
-    since = KeyedTable.compute(
-        reopened.groupBy("user_id").agg(F.min("start_ts").alias("since")),
-        ["user_id"],
-        oldest="min(since)",
-    )
-    logged = SESSION_EVENTS.read(results, before=batch_id)
-    recent = logged.where(F.col("ts") >= F.lit(since.metrics["oldest"]))
-    recalled = lookup(recent, since, how="inner").where("ts >= since").drop("since")
-    rebuilt = _sessions(stage(recalled.unionByName(events)))
-    SESSIONS.commit(results, rebuilt.join(reopened, list(SESSIONS.keys), "full"), batch_id)
+    sink = feeds.each_batch(feeds.rating_events(spark, data_dir), add_slots)
+    feeds.run_streams(results, {SESSION_SLOTS.name: sink}, every)
+    return rating_sessions(results)
 
 
-def _sessions(events: DataFrame) -> DataFrame:
+def rating_sessions(results: Results) -> DataFrame:
+    """The sittings as of the latest batch, joined up from their half hours. Safe while it runs."""
+    slots = with_session_start(SESSION_SLOTS.read(results), ["user_id"], SESSION_GAP_SECONDS)
     return (
-        with_session_start(events, ["user_id"], SESSION_GAP_SECONDS)
+        slots.select("*", F.posexplode("movies").alias("place", "movie_id"))
         .groupBy("user_id", "start_ts")
         .agg(
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("n"),
+            F.max("last_ts").alias("end_ts"),
+            F.expr("sum(IF(place = 0, n, 0)) AS n"),
             F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("mean_rating"),
+            F.expr("sum(IF(place = 0, total, 0D)) / sum(IF(place = 0, n, 0)) AS mean_rating"),
         )
     )

@@ -14,24 +14,18 @@ from halfstar.model.requests import (
     can_have_outcome,
     with_outcomes,
 )
-from halfstar.model.study import read_catalogue, stored_model
-from halfstar.operators.staging import stage
+from halfstar.model.study import stored_model
 from halfstar.sources.results import Results
-from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import feeds
 from halfstar.streaming.changelog import Changelog
 
 ANSWERS = Changelog("answers", "request_id bigint, status string, prediction double")
-# Requests and rating events in one table. Each row has one of the two ids, and its span of time.
-ACTIVITY = Changelog(
-    "request_activity", f"request_id bigint, {SCHEMAS['rating_feed']}, span bigint"
-)
 # New arrivals can only bring a request an earlier match, so the earliest ever found is right.
 OUTCOMES = Changelog(
     "request_outcomes",
     "request_id bigint, asked bigint, found struct<ts: bigint, event_id: bigint, rating: double>",
     keys=("request_id",),
-    combine={"found": "min"},
+    combine={"found": "min({})"},
 )
 
 _PAIR = ("user_id", "movie_id")
@@ -43,10 +37,10 @@ def stream_predict_requests(
     """Answer prediction requests from the stored model as they arrive, once each."""
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        ANSWERS.commit(results, answer_requests(requests, model, catalogue), batch_id)
+        ANSWERS.commit(results, answer_requests(requests, model.narrowed_to(requests)), batch_id)
 
     results = Results(spark, out_dir)
-    model, catalogue = stored_model(results, data_dir), read_catalogue(spark, data_dir)
+    model = stored_model(results, data_dir)
     requests = feeds.once_each(feeds.read_stream(spark, data_dir, "score_requests"), "request_id")
     feeds.run_streams(results, {ANSWERS.name: feeds.each_batch(requests, answer)}, every)
     return ANSWERS.read(results)
@@ -59,12 +53,22 @@ def stream_request_outcomes(
 
     Either side may arrive first and however late, so an outcome is revised whenever something new
     arrives for its user and movie. Both streams share one query and so one resume point.
+
+    The state store holds the distinct requests of one user for one movie on one day, with the
+    events that could answer them, and hands a batch just the entries that it touched.
     """
     results = Results(spark, out_dir)
     requests = feeds.read_stream(spark, data_dir, "score_requests")
     events = feeds.read_stream(spark, data_dir, "rating_feed").where(is_valid_rating())
-    activity = feeds.once_each(
-        requests.unionByName(events, allowMissingColumns=True), "request_id", "event_id"
+    day = F.floor(F.col("ts") / OUTCOME_WITHIN_SECONDS)
+    # A request that nothing can answer gets an entry of its own, or anonymous ones would pile up.
+    entry = F.when(can_have_outcome(), day).otherwise(F.col("request_id"))
+    own_and_previous = F.explode(F.array(day, day - 1))
+    activity = (
+        requests.withColumn("entry", entry)
+        .unionByName(events.withColumn("entry", own_and_previous), allowMissingColumns=True)
+        .groupBy(*_PAIR, "entry")
+        .agg(F.collect_set(F.struct("ts", "request_id", "event_id", "rating")).alias("rows"))
     )
     sink = feeds.each_batch(activity, partial(_update_outcomes, results))
     feeds.run_streams(results, {OUTCOMES.name: sink}, every)
@@ -78,15 +82,10 @@ def request_outcomes(results: Results) -> DataFrame:
     )
 
 
-def _update_outcomes(results: Results, arrived: DataFrame, batch_id: int) -> None:
-    """Match the arrivals with each other and with the same pair's activity around their time."""
-    span = F.floor(F.col("ts") / OUTCOME_WITHIN_SECONDS)
-    fresh = arrived.where(can_have_outcome()).withColumn("span", span)
-    ACTIVITY.commit(results, fresh, batch_id)
-    nearby = fresh.select(*_PAIR, F.explode(F.array(span - 1, span, span + 1)).alias("span"))
-    related = stage(ACTIVITY.read(results, before=batch_id, only=nearby).unionByName(fresh))
-    matched = with_outcomes(
-        related.where("request_id IS NOT NULL"), related.where("event_id IS NOT NULL")
-    ).selectExpr("request_id", "ts AS asked", "next_event AS found")
-    hopeless = arrived.where(~can_have_outcome()).select("request_id")
-    OUTCOMES.commit(results, matched.unionByName(hopeless, allowMissingColumns=True), batch_id)
+def _update_outcomes(results: Results, touched: DataFrame, batch_id: int) -> None:
+    rows = touched.select(*_PAIR, F.inline("rows"))
+    requests, events = rows.where("request_id IS NOT NULL"), rows.where("event_id IS NOT NULL")
+    matched = with_outcomes(requests.where(can_have_outcome()), events)
+    found = matched.selectExpr("request_id", "ts AS asked", "next_event AS found")
+    hopeless = requests.where(~can_have_outcome()).select("request_id")
+    OUTCOMES.commit(results, found.unionByName(hopeless, allowMissingColumns=True), batch_id)

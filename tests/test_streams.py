@@ -10,20 +10,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar.definitions import sql_definition
+from halfstar.model.features import Catalogue
+from halfstar.model.fitting import fit
 from halfstar.model.study import MODEL, Study
+from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.operators.tabulate import small_table
 from halfstar.sources.results import Results
-from halfstar.streaming import changelog, effects, ratings, requests
+from halfstar.sources.tables import SCHEMAS
+from halfstar.streaming import changelog, effects, feeds, ratings, requests
 from halfstar.streaming.changelog import Changelog
-from halfstar.streaming.feeds import BATCH_BYTES_SETTING
+from halfstar.streaming.feeds import BATCH_BYTES_SETTING, STATE_PARTITIONS_SETTING
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, connect, setting, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    setting,
+    work_done,
+    write_table,
+)
 
 # Each stream, and the table that it writes last in a batch.
 STREAMS = {
     ratings.stream_current_ratings: ratings.LIVE_RATINGS,
     ratings.stream_top_movies: ratings.CHARTS,
-    ratings.stream_rating_sessions: ratings.SESSIONS,
+    ratings.stream_rating_sessions: ratings.SESSION_SLOTS,
     effects.stream_movie_effects: effects.FEED_TOTALS,
     effects.stream_new_user_effects: effects.NEW_USERS,
     effects.stream_daily_rmse: effects.DAILY_ERRORS,
@@ -129,13 +140,64 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
     assert ratings.stream_current_ratings(spark, tmp_path, tmp_path / "out").count() == 2
 
 
-def test_readers_of_a_changelog_need_only_its_latest_era(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(changelog, "BATCHES_PER_ERA", 2)
-    table = Changelog("t", "key int, total bigint, note string", ("key",), {"total": "sum"})
-    results = Results(spark, tmp_path)
-    batches = [[(1, 1, "a"), (2, 5, "b")], [(1, 1, "c")], [], [(1, 1, None)]]
-    for batch_id, rows in enumerate(batches):
-        table.commit(results, small_table(spark, rows, table.schema), batch_id)
-    assert_same_rows(table.read(results), [(1, 3, None), (2, 5, "b")])
-    assert_same_rows(table.read(results, before=2), [(1, 2, "c"), (2, 5, "b")])
-    assert len({Path(name).parent for name in table.read(results).inputFiles()}) == 2
+def test_a_changelog_merges_its_batches_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "TIER_FOLDERS", 2)
+    monkeypatch.setattr(changelog, "_ERA_BATCHES", 3)
+    table = Changelog("t", "key int, total bigint, note string", ("key",), {"total": "sum({})"})
+    log, results = Changelog("log", table.schema), Results(spark, tmp_path)
+    batches = [[(1, 1, "a"), (2, 5, "b")], [(1, 1, "c")], [], [(1, 1, None)], [(3, 1, "d")]]
+    merged = [(1, 3, None), (2, 5, "b"), (3, 1, "d")]
+    for kept, expected in ((table, merged), (log, sum(batches, []))):
+        for batch_id, rows in enumerate(batches):
+            kept.commit(results, small_table(spark, rows, table.schema), batch_id)
+        assert_same_rows(kept.read(results), expected)
+        assert len({Path(name).parent for name in kept.read(results).inputFiles()}) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ratings.stream_current_ratings,
+        ratings.stream_top_movies,
+        ratings.stream_rating_sessions,
+        requests.stream_request_outcomes,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_what_a_batch_reads_does_not_follow_the_history(spark, tmp_path, monkeypatch, job):
+    each_batch, n_read = feeds.each_batch, []
+
+    def measuring(stream, process):
+        def measured(batch, batch_id):
+            with work_done(spark) as work:
+                process(batch, batch_id)
+            n_read.append(work["read"])
+
+        return each_batch(stream, measured)
+
+    for day in range(40):
+        events = [(50 * day + n, n % 10, n % 25, 3.0, day * awkward.DAY + n) for n in range(50)]
+        write_table(tmp_path, "rating_feed", events, part=day)
+        write_table(tmp_path, "score_requests", [(*e[:3], e[4]) for e in events], part=day)
+        for path in tmp_path.glob(f"*/part-{day:04d}.parquet"):
+            os.utime(path, (awkward.START + day, awkward.START + day))
+    monkeypatch.setattr(feeds, "each_batch", measuring)
+    with setting(spark, BATCH_BYTES_SETTING, "1"), setting(spark, STATE_PARTITIONS_SETTING, "1"):
+        result = job(spark, tmp_path, tmp_path / "out")
+    assert_matches_sql(result, sql_definition(job), connect(tmp_path))
+    # Each stretch of 16 batches has one that merges.
+    assert len(n_read) == 40 and 0 < sum(n_read[24:]) <= 1.05 * sum(n_read[8:24])
+    assert [p.name for p in tmp_path.glob("out/stream_progress/*/state/0/[0-9]*")] == ["0"]
+
+
+def test_a_small_batch_is_scored_without_shuffling_a_large_model(spark):
+    history = spark.range(30_000).selectExpr(
+        "id AS user_id", "id DIV 2 AS movie_id", "1D + id % 5 AS rating", "id AS ts"
+    )
+    movies = spark.range(15_000).selectExpr("id AS movie_id", "'' AS title", "hex(id) AS genres")
+    fitted = fit(history, catalogue=Catalogue(movies))
+    batch = small_table(spark, history.take(6) + [(-1, -1, 1.0, 0)], SCHEMAS["ratings"])
+    expected = fitted.predict(batch, "zero").collect()
+    with setting(spark, BROADCAST_SETTING, "20000"), work_done(spark) as work:
+        assert_same_rows(fitted.narrowed_to(batch).predict(batch, "zero"), expected)
+    assert work["shuffled"] < 50
