@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from fractions import Fraction
 from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.model.settings import USUAL, Settings
+from halfstar.model.terms import grid
+from halfstar.operators.sampling import Sample
 from halfstar.operators.staging import staging_scope
 from halfstar.plans import (
     evaluation,
@@ -18,6 +25,7 @@ from halfstar.plans import (
     merges,
     profiles,
     quality,
+    recommending,
     reports,
     selection,
     serving,
@@ -45,6 +53,7 @@ JOB_MODULES = (
     reports,
     profiles,
     serving,
+    recommending,
     learning,
     graph,
     ratings,
@@ -66,25 +75,57 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 
 JOBS = {name: job for module in JOB_MODULES for name, job in jobs_of(module).items()}
+# These publish the very rows that they return, so a second copy would add nothing.
+_SELF_PUBLISHING = {
+    study.prepare_datasets,
+    ingest.read_archive_members,
+    ingest.ingest_rating_files,
+    ingest.ingest_movie_files,
+    ingest.export_joined_csv,
+    merges.merge_catalogue_lines,
+    merges.merge_rating_feed,
+    splits.split_holdout,
+    splits.split_tuning,
+    training.fit_final_model,
+    training.export_training_table,
+    evaluation.score_holdout,
+    serving.predict_requests,
+    requests.stream_predict_requests,
+}
+
+
+def run_job(spark: SparkSession, name: str, input_dir: str, out_dir: str, **options) -> DataFrame:
+    """Run a job, and publish what it returns as ``returned/<name>`` unless it has done so."""
+    job = JOBS[name]
+    if "out_dir" in inspect.signature(job).parameters:
+        options["out_dir"] = out_dir
+    result = job(spark, input_dir, **options)
+    if job in _SELF_PUBLISHING:
+        return result
+    return Results(spark, out_dir).write(f"returned/{name}", result)
 
 
-def run_job(
-    spark: SparkSession, name: str, input_dir: str, out_dir: str, every: str | None = None
-) -> DataFrame:
-    """Run a job, publish what it returns as ``returned/<name>`` and clear what it staged."""
-    job = JOBS[name]
-    offered = {"out_dir": out_dir, "every": every}
-    options = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line, run the job, show the start of its result and clear its scratch."""
+    given = vars(_parser().parse_args(arguments))
+    parameters = inspect.signature(JOBS[given["job"]]).parameters
+    options = {name: given[name] for name in _JOB_OPTIONS if given.get(name)}
+    if "settings" in parameters and any(given[name] is not None for name in _STUDY_OPTIONS):
+        options["settings"] = _study_settings(given)
+    spark = build_session(given["master"], dict(given["conf"]))
     with staging_scope():
-        return Results(spark, out_dir).write(f"returned/{name}", job(spark, input_dir, **options))
+        result = run_job(spark, given["job"], given["input_dir"], given["out_dir"], **options)
+        result.show(given["show"], truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line, run the job and show the start of its result."""
-    options = _parser().parse_args(arguments)
-    spark = build_session(options.master, dict(options.conf))
-    result = run_job(spark, options.job, options.input_dir, options.out_dir, options.every)
-    result.show(options.show, truncate=60)
+def _study_settings(given: Mapping[str, Any]) -> Settings:
+    def sample(name: str) -> Sample:
+        chosen = {part: given[f"{name}_{part}"] for part in ("seed", "share")}
+        return replace(getattr(USUAL, name), **{k: v for k, v in chosen.items() if v is not None})
+
+    lambdas = {term: float(text) for term, text in given["lam"] or ()}
+    grids = {term: grid(*map(float, text.split(":"))) for term, text in given["grid"] or ()}
+    return Settings(sample("holdout"), sample("tuning"), lambdas, grids)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,12 +135,14 @@ def _parser() -> argparse.ArgumentParser:
         manual = inspect.getdoc(job).replace("``", "")
         summary = manual.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=manual)
-        command.set_defaults(every=None)
         parameters = list(inspect.signature(job).parameters)
         command.add_argument("input_dir", metavar=parameters[1], help="the folder to read")
         command.add_argument("out_dir", help="the folder in which results are published")
-        if "every" in parameters:
-            command.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
+        offered = {name: spec for name, spec in _JOB_OPTIONS.items() if name in parameters}
+        if "settings" in parameters:
+            offered |= _STUDY_OPTIONS
+        for option, spec in offered.items():
+            command.add_argument(f"--{option.replace('_', '-')}", **spec)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument(
             "--conf",
@@ -118,3 +161,18 @@ def _setting(text: str) -> tuple[str, str]:
     if not equals:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
     return name, value
+
+
+_JOB_OPTIONS = {
+    "every": {"help": "keep running at this interval, e.g. '1 minute'"},
+    "cut_off": {"type": date.fromisoformat, "help": "the first day to predict, e.g. 2024-01-01"},
+}
+_PER_TERM = {"type": _setting, "action": "append"}
+_STUDY_OPTIONS = {
+    "holdout_seed": {"type": int, "help": "the seed of the hold-out draw"},
+    "holdout_share": {"type": Fraction, "help": "the share that is held out, e.g. 1/10"},
+    "tuning_seed": {"type": int, "help": "the seed of the tuning draw"},
+    "tuning_share": {"type": Fraction, "help": "the share of the rest that tuning tests on"},
+    "lam": {**_PER_TERM, "metavar": "TERM=LAMBDA", "help": "fix a lambda; may be repeated"},
+    "grid": {**_PER_TERM, "metavar": "TERM=FIRST:LAST:STEP", "help": "the lambdas to try"},
+}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import Literal
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_number
 from halfstar.functions.ratings import clamp
+from halfstar.model.features import Catalogue
 from halfstar.model.terms import Term
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.session import concurrently
@@ -43,12 +44,14 @@ class AdditiveModel:
     """The mean ``mu`` of ``n`` training ratings, and a distributed effect table per term.
 
     A term's table has its keys, the number of training rows ``n`` and the effect ``b_<name>``.
+    A model with a ``catalogue`` takes plain ratings and derives their features itself.
     """
 
     terms: tuple[Term, ...]
     n: int
     mu: float | None
     tables: Mapping[str, KeyedTable]
+    catalogue: Catalogue | None = None
 
     @property
     def effect_columns(self) -> list[str]:
@@ -59,13 +62,21 @@ class AdditiveModel:
         """One term's effects by key."""
         return self.tables[term.name].select(term.column)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def narrowed_to(self, rows: DataFrame) -> AdditiveModel:
+        """The part of the model that a few ``rows`` need, so that no table is shuffled for them."""
+        catalogue = self.catalogue and self.catalogue.narrowed_to(rows)
+        keys = lookup(rows, catalogue.attributes) if catalogue else rows
+        tables = {name: table.narrowed_to(keys) for name, table in self.tables.items()}
+        return replace(self, tables=tables, catalogue=catalogue)
+
+    def attach(self, rows: DataFrame, titles: bool = False) -> DataFrame:
         """Add ``mu``, and each term's effect ``b_<name>`` and training count ``n_<name>``.
 
-        Both are null for a key that training never saw.
+        Both are null for a key that training never saw. ``titles`` takes a catalogue.
         """
         tables = (self.tables[t.name].select(t.column, f"n AS n_{t.name}") for t in self.terms)
-        return lookup(rows, *tables).selectExpr("*", f"{sql_number(self.mu)} AS mu")
+        join = partial(self.catalogue.with_tables, titles=titles) if self.catalogue else lookup
+        return join(rows, *tables).selectExpr("*", f"{sql_number(self.mu)} AS mu")
 
     def raw_prediction(self, unseen: Unseen = "null", n_terms: int | None = None) -> Column:
         """The unclamped sum of the attached columns, for all terms or the first ``n_terms``."""
@@ -75,9 +86,10 @@ class AdditiveModel:
         """How many of the attached effects are missing."""
         return count_unseen(self.effect_columns)
 
-    def predict(self, rows: DataFrame, unseen: Unseen = "null") -> DataFrame:
+    def predict(self, rows: DataFrame, unseen: Unseen = "null", titles: bool = False) -> DataFrame:
         """Attach the effects and add ``prediction``, their sum clamped to the rating scale."""
-        return self.attach(rows).withColumn("prediction", clamp(self.raw_prediction(unseen)))
+        prediction = clamp(self.raw_prediction(unseen))
+        return self.attach(rows, titles).withColumn("prediction", prediction)
 
     def with_residuals(self, rows: DataFrame) -> DataFrame:
         """Attach the effects and add ``residual``, the part of the rating that they miss."""
@@ -101,8 +113,8 @@ class AdditiveModel:
             frames.append(frames[0].sparkSession.sql(mean))
         return reduce(DataFrame.union, frames)
 
-    def save(self, results: Results, name: str) -> None:
-        """Publish the effect tables, the term order and the lambdas as one new version."""
+    def save(self, results: Results, name: str, **notes: object) -> None:
+        """Publish the effect tables, the terms and lambdas, and any notes as a new version."""
         with results.publishing(name) as folder:
             writes = [
                 partial(table.frame.write.parquet, f"{folder}/{term}")
@@ -114,12 +126,13 @@ class AdditiveModel:
                 "mu": self.mu,
                 "terms": [asdict(term) for term in self.terms],
                 "tables": {term: _describe(table) for term, table in self.tables.items()},
+                **notes,
             }
-            text = json.dumps(manifest, indent=2)
+            text = json.dumps(manifest, indent=2, default=str)
             filesystem.create_text(results.spark, f"{folder}/{_MANIFEST}", text)
 
     @classmethod
-    def load(cls, results: Results, name: str) -> AdditiveModel:
+    def load(cls, results: Results, name: str, catalogue: Catalogue | None = None) -> AdditiveModel:
         """The current version of a stored model."""
         spark, folder = results.spark, results.current(name)
         manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
@@ -129,7 +142,7 @@ class AdditiveModel:
             sizes = manifest["tables"][term.name]
             frame = spark.read.schema(sizes.pop("schema")).parquet(f"{folder}/{term.name}")
             tables[term.name] = KeyedTable(frame, term.keys, **sizes)
-        return cls(terms, manifest["n"], manifest["mu"], tables)
+        return cls(terms, manifest["n"], manifest["mu"], tables, catalogue)
 
 
 def _describe(table: KeyedTable) -> dict[str, object]:

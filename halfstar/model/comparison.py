@@ -56,7 +56,7 @@ def curve_table(spark: SparkSession, curves: Sequence[Curve]) -> DataFrame:
         for place, (lam, error) in enumerate(zip(curve.lambdas, curve.errors, strict=True))
     ]
     schema = "term string, position int, lam double, rmse double, chosen boolean"
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, schema).coalesce(1)
 
 
 def winner_table(spark: SparkSession, curves: Sequence[Curve]) -> DataFrame:
@@ -76,7 +76,7 @@ def winner_table(spark: SparkSession, curves: Sequence[Curve]) -> DataFrame:
         "term string, term_order int, lam double, rmse double, worst_rmse double,"
         " at_grid_edge boolean"
     )
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, schema).coalesce(1)
 
 
 def holdout_error(scored: DataFrame) -> DataFrame:

@@ -44,16 +44,33 @@ class FactorModel:
     users: KeyedTable
     movies: KeyedTable
 
-    def with_affinity(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """Add ``affinity``, the product of the two vectors, or 0 where one is missing."""
+    def affinity(self) -> Column:
+        """The product of a row's two vectors, or 0 where one is missing."""
         product = " + ".join(f"user_factors[{i}] * movie_factors[{i}]" for i in range(self.rank))
+        return F.expr(f"coalesce({product}, 0D)")
+
+    def with_affinity(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Look both vectors up and add their ``affinity``."""
         joined = lookup(rows, self.users, self.movies, like=like)
-        return joined.selectExpr(*rows.columns, f"coalesce({product}, 0D) AS affinity")
+        return joined.select(*rows.columns, self.affinity().alias("affinity"))
 
     def save(self, results: Results, name: str) -> None:
         """Publish both tables as one version."""
         results.write_together(name, {"users": self.users.frame, "movies": self.movies.frame})
 
+    @classmethod
+    def load(cls, results: Results, name: str) -> FactorModel:
+        """The current version of stored factors."""
+        users = KeyedTable.measure(results.read(name, "users"), ["user_id"])
+        movies = KeyedTable.measure(
+            results.read(name, "movies"), ["movie_id"], rank="max(size(movie_factors))"
+        )
+        return cls(movies.metrics["rank"] or FactorSettings.rank, users, movies)
+
+    def fold_in(self, pairs: DataFrame) -> KeyedTable:
+        """The best ``user_factors`` for the users of ``pairs``. The movies' stay as they are."""
+        return _best_factors(pairs, self.movies, "user", FactorSettings(rank=self.rank))
+
 
 def learn_factors(
     pairs: DataFrame, catalogue: Catalogue, settings: FactorSettings | None = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,14 @@ from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import checkpoint
 
 FEATURE_COLUMNS = (*RATING_COLUMNS, "title", "genres", "release_year", "age", "dow")
+BY_MOVIE = ("movie_id",)
 
 
 class Catalogue:
     """Lookups into a table with one row per ``movie_id``, its ``title`` and its ``genres``.
 
     Titles are long and only their year matters to a model. The year is therefore taken once per
-    movie, and titles are attached separately, last, and only where they are shown.
+    movie, and titles are attached only where they are shown.
     """
 
     def __init__(self, movies: DataFrame) -> None:
@@ -36,27 +38,46 @@ class Catalogue:
         """``title`` and ``genres`` by movie."""
         return KeyedTable.measure(self.movies.select("movie_id", "title", "genres"), ["movie_id"])
 
-    def with_features(self, rows: DataFrame, zone: str = "UTC", titles: bool = False) -> DataFrame:
+    def with_features(
+        self,
+        rows: DataFrame,
+        zone: str = "UTC",
+        titles: bool = False,
+        along: KeyedTable | None = None,
+    ) -> DataFrame:
         """Add ``genres``, ``release_year``, ``age`` and ``dow`` from ``movie_id`` and ``ts``.
 
         ``age`` is the year of ``ts`` in ``zone`` minus the release year, and is never corrected.
         It is null where the title gives no year or the movie is not listed. With ``titles`` the
-        same join also adds ``title``.
+        same join also adds ``title``. ``along`` is another table by movie to look up, at the cost
+        of no further shuffle.
         """
-        table = self._with_year("title", "genres") if titles else self.attributes
-        return lookup(rows, table).withColumns(
+        tables = [self._with_year("title", "genres") if titles else self.attributes]
+        if along and (along.fits_broadcast or tables[0].fits_broadcast):
+            tables = [replace(tables[0], frequent=along.frequent), along]
+        elif along:
+            tables = [tables[0].beside(along)]
+        return lookup(rows, *tables).withColumns(
             {"age": year_of("ts", zone) - F.col("release_year"), "dow": weekday_of("ts", zone)}
         )
 
-    def with_titles(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """Add ``title``, which is null for an unlisted movie. For ``like``, see ``lookup``."""
-        return lookup(rows, self.entries.select("title"), like=like)
+    def with_tables(self, rows: DataFrame, *tables: KeyedTable, titles: bool = False) -> DataFrame:
+        """Add the features, and look up tables that may be keyed on them."""
+        by_movie = next((table for table in tables if table.keys == BY_MOVIE), None)
+        described = self.with_features(rows, titles=titles, along=by_movie)
+        return lookup(described, *(table for table in tables if table is not by_movie))
+
+    def narrowed_to(self, rows: DataFrame) -> Catalogue:
+        """A catalogue that gives a few ``rows`` their features without being shuffled."""
+        narrowed = Catalogue(self.movies)
+        narrowed.attributes = self.attributes.narrowed_to(rows)
+        return narrowed
 
     def with_few_titles(self, rows: DataFrame) -> DataFrame:
         """Add ``title`` to a top-k list, reading only its own movies from the catalogue."""
         few = checkpoint(rows)
         wanted = F.col("movie_id").isin([row.movie_id for row in few.collect()])
-        return Catalogue(self.movies.where(wanted)).with_titles(few)
+        return lookup(few, Catalogue(self.movies.where(wanted)).entries.select("title"))
 
     def _with_year(self, *columns: str) -> KeyedTable:
         year = release_year("title").alias("release_year")

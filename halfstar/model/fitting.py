@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_array
 from halfstar.model.additive import AdditiveModel, Unseen, add_up, count_unseen
+from halfstar.model.features import Catalogue
 from halfstar.model.residuals import Residuals, effect, sample_mean
 from halfstar.model.terms import FINAL_TERMS, Term
 from halfstar.operators.lookup import KeyedTable, lookup
@@ -45,10 +46,12 @@ class ModelFamily:
     sizes: tuple[int, ...]
     means: tuple[float | None, ...]
     tables: Mapping[str, KeyedTable]
+    catalogue: Catalogue | None = None
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the effects of all variants, with one join per term."""
-        return lookup(rows, *(self.tables[term.name].select(term.column) for term in self.terms))
+        join = self.catalogue.with_tables if self.catalogue else lookup
+        return join(rows, *(self.tables[term.name].select(term.column) for term in self.terms))
 
     def size(self, variant: int | str) -> Column:
         """The number of training rows."""
@@ -77,29 +80,36 @@ class ModelFamily:
             )
             for term in self.terms
         }
-        return AdditiveModel(self.terms, self.sizes[0], self.means[0], tables)
+        return AdditiveModel(self.terms, self.sizes[0], self.means[0], tables, self.catalogue)
 
     def _effects(self, variant: int | str, n_terms: int | None) -> list[str]:
         return [f"{term.column}[{variant}]" for term in self.terms[:n_terms]]
 
 
-def fit(rows: DataFrame, terms: Sequence[Term] = FINAL_TERMS) -> AdditiveModel:
+def fit(
+    rows: DataFrame, terms: Sequence[Term] = FINAL_TERMS, catalogue: Catalogue | None = None
+) -> AdditiveModel:
     """Fit the terms in order to ``rating``. Without terms the model is the mean alone.
 
-    ``rows`` is read several times, so it should be stored and not the result of a shuffle.
+    ``rows`` is read several times, so it should be stored and not the result of a shuffle. It
+    has the terms' keys, or else they are features that the ``catalogue`` gives it.
     """
     if terms:
-        return fit_variants(rows, [Variant()], terms).first()
+        return fit_variants(rows, [Variant()], terms, catalogue).first()
     n, mu = rows.agg(F.count("*"), F.avg("rating")).first()
-    return AdditiveModel((), n, mu, {})
+    return AdditiveModel((), n, mu, {}, catalogue)
 
 
 def fit_variants(
-    rows: DataFrame, variants: Sequence[Variant], terms: Sequence[Term] = FINAL_TERMS
+    rows: DataFrame,
+    variants: Sequence[Variant],
+    terms: Sequence[Term] = FINAL_TERMS,
+    catalogue: Catalogue | None = None,
 ) -> ModelFamily:
     """Fit several variants for the price of one: each adds two columns, but no pass or join."""
     numbers = range(len(variants))
-    residuals = Residuals.of(rows, terms, [f"IF({v.rows}, rating, NULL)" for v in variants])
+    samples = [f"IF({variant.rows}, rating, NULL)" for variant in variants]
+    residuals = Residuals.of(rows, terms, samples, catalogue)
     totals = residuals.totals(terms[0])
     sizes = tuple(totals.metrics[f"n_{i}"] for i in numbers)
     means = tuple(sample_mean(totals, i) for i in numbers)
@@ -112,7 +122,7 @@ def fit_variants(
         ]
         tables[term.name] = family_table(totals, term, numbers, effects)
         residuals = residuals.minus(totals, effects, terms[place + 1 :])
-    return ModelFamily(tuple(terms), sizes, means, tables)
+    return ModelFamily(tuple(terms), sizes, means, tables, catalogue)
 
 
 def family_table(

@@ -17,7 +17,7 @@ from halfstar.functions.expressions import sql_number
 from halfstar.model.additive import AdditiveModel
 from halfstar.model.terms import MOVIE, USER
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.staging import stage
+from halfstar.operators.staging import Passes, stage
 
 _MAX_STEPS = 2_000
 
@@ -37,12 +37,13 @@ def fit_jointly(
     if min(movie_lam, user_lam) <= 0:
         raise ValueError("A joint fit needs positive lambdas to have a unique solution.")
     system = _MovieSystem.of(ratings, movie_lam, user_lam)
-    state = system.initial_state()
+    state, passes = system.initial_state(), Passes()
     alignment, error_bound = _progress(state.frame)
     for _ in range(_MAX_STEPS):
         if error_bound <= tolerance:
             return system.model(state)
-        state = system.times_direction(state)
+        with passes.next():
+            state = system.times_direction(state)
         stride = sql_number(alignment / state.metrics["curvature"])
         state = _updated(
             state,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import SECONDS_PER_DAY
 from halfstar.functions.ratings import has_valid_ts
 from halfstar.model.additive import AdditiveModel
-from halfstar.model.features import Catalogue
 from halfstar.operators.temporal import with_next_event
 
 OUTCOME_WITHIN_SECONDS = SECONDS_PER_DAY
@@ -22,8 +21,8 @@ _STATUS = """CASE
 END"""
 
 
-def answer_requests(requests: DataFrame, model: AdditiveModel, catalogue: Catalogue) -> DataFrame:
-    """Add ``prediction``, ``n_unseen`` and ``status`` to each request.
+def answer_requests(requests: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add ``prediction``, ``n_unseen`` and ``status`` to each request, by a model with a catalogue.
 
     Unknown and anonymous users, and unknown movies, simply add nothing to the prediction. A
     request without a movie or a plausible time is unusable and gets none.
@@ -35,7 +34,7 @@ def answer_requests(requests: DataFrame, model: AdditiveModel, catalogue: Catalo
             "ts": F.when(has_valid_ts(), F.col("ts")),
         }
     )
-    scored = model.predict(catalogue.with_features(checked), unseen="zero")
+    scored = model.predict(checked, unseen="zero")
     return scored.withColumn("ts", F.col("asked_ts")).select(
         *requests.columns,
         F.when(F.col("usable"), F.col("prediction")).alias("prediction"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_number
+from halfstar.model.features import BY_MOVIE, Catalogue
 from halfstar.model.terms import Term, key_columns
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import checkpoint, stage
@@ -22,26 +23,43 @@ class Residuals:
     For sample ``i``, a cell holds ``n_i`` rows whose ratings, less the effects taken off so far,
     add up to ``s_i``. A cell starts as a single row. When only coarse terms remain, rows with equal
     keys merge into one cell, so a five-term fit reads the ratings three times and not six.
+
+    With a ``catalogue`` the cells still lack their features. They get them in the shuffle by movie
+    if there is one, and otherwise when a term first needs them.
     """
 
     cells: DataFrame
     n_samples: int
     merged: bool = False
+    catalogue: Catalogue | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, terms: Sequence[Term], samples: Sequence[str]) -> Residuals:
+    def of(
+        cls,
+        rows: DataFrame,
+        terms: Sequence[Term],
+        samples: Sequence[str],
+        catalogue: Catalogue | None = None,
+    ) -> Residuals:
         """Start from the rows. A sample is SQL for a row's value, null outside the sample."""
         amounts = [
             amount
             for i, value in enumerate(samples)
             for amount in (f"bigint(isnotnull({value})) AS n_{i}", f"nvl({value}, 0D) AS s_{i}")
         ]
-        return cls(rows.selectExpr(*key_columns(terms), *amounts), len(samples))
-
-    def totals(self, term: Term) -> KeyedTable:
-        """The counts and sums per key of a term. Their grand totals are the table's metrics."""
+        columns = ["*"] if catalogue else key_columns(terms)
+        return cls(rows.selectExpr(*columns, *amounts), len(samples), catalogue=catalogue)
+
+    def totals(self, term: Term, **metrics: str) -> KeyedTable:
+        """The counts and sums per key of a term. Their grand totals are among its metrics."""
+        cells = self.cells
+        if self.catalogue and not set(term.keys) <= set(cells.columns):
+            cells = self.catalogue.with_features(cells)
+        count = " + ".join(f"n_{i}" for i in range(self.n_samples))
         overall = {name: f"coalesce(sum({name}), 0)" for name in self._amounts}
-        return KeyedTable.compute(self._summed_by(self.cells, term.keys), term.keys, **overall)
+        summed = self._summed_by(cells, term.keys)
+        table = KeyedTable.compute(summed, term.keys, **overall, **metrics)
+        return table.counted_by(count, sum(table.metrics[f"n_{i}"] for i in range(self.n_samples)))
 
     def minus(
         self, totals: KeyedTable, effects: Sequence[str], remaining: Sequence[Term]
@@ -49,21 +67,26 @@ class Residuals:
         """Take a term off. ``effects`` has a SQL expression over ``totals`` for each sample."""
         if not remaining:
             return self
-        keys = key_columns(remaining)
         offsets = totals.select(*(f"{effect} AS b_{i}" for i, effect in enumerate(effects)))
+        merging = len(remaining) > 1 and not self.merged and all(t.coarse for t in remaining)
+        catalogue = self.catalogue
+        if catalogue and (merging or totals.keys == BY_MOVIE and not totals.fits_broadcast):
+            joined, catalogue = catalogue.with_tables(self.cells, offsets), None
+        else:
+            joined = lookup(self.cells, offsets)
+        keys = self.cells.drop(*self._amounts).columns if catalogue else key_columns(remaining)
         amounts = [
-            amount
+            F.expr(amount)
             for i in range(self.n_samples)
             for amount in (f"n_{i}", f"s_{i} - n_{i} * coalesce(b_{i}, 0D) AS s_{i}")
         ]
-        cells = lookup(self.cells, offsets).selectExpr(*keys, *amounts)
-        if len(remaining) == 1:
-            return Residuals(cells, self.n_samples, self.merged)
-        if not self.merged and all(term.coarse for term in remaining):
-            return Residuals(checkpoint(self._summed_by(cells, keys)), self.n_samples, merged=True)
-        # A broadcast join is cheaper to repeat for each later term than to store. A shuffle isn't.
-        kept = cells if totals.fits_broadcast else stage(cells)
-        return Residuals(kept, self.n_samples, self.merged)
+        cells = joined.select(*keys, *amounts)
+        if merging:
+            cells = checkpoint(self._summed_by(cells, keys))
+        elif len(remaining) > 1 and not totals.fits_broadcast:
+            # A broadcast join is cheaper to repeat for later terms than to store, a shuffle not.
+            cells = stage(cells)
+        return replace(self, cells=cells, merged=self.merged or merging, catalogue=catalogue)
 
     @property
     def _amounts(self) -> list[str]:

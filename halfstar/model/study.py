@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from halfstar import __version__
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.model.additive import AdditiveModel
+from halfstar.model.comparison import winner_table
+from halfstar.model.factors import FactorModel, learn_factors
 from halfstar.model.features import FEATURE_COLUMNS, Catalogue
 from halfstar.model.fitting import fit
-from halfstar.model.terms import FINAL_TERMS
-from halfstar.operators.sampling import (
-    HOLDOUT_SAMPLE,
-    TUNING_SAMPLE,
-    holdout_split,
-    stage_draws,
-    tuning_split,
-)
+from halfstar.model.neighbours import nearest_neighbours
+from halfstar.model.settings import USUAL, Settings
+from halfstar.model.tuning import Curve, Trial, tune
+from halfstar.operators.sampling import holdout_split, stage_draws, tuning_split
 from halfstar.operators.staging import checkpoint, stage
 from halfstar.sources.results import Results
 from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings, spread
 
 MODEL = "model"
+FACTORS = "factors"
+CHOSEN_LAMBDAS = "chosen_lambdas"
 
 TRAINING_TABLE_SCHEMA = (
     "user_id bigint, movie_id bigint, rating double, ts bigint, title string, genres string,"
@@ -39,24 +39,25 @@ SCORED_TABLE_SCHEMA = f"{TRAINING_TABLE_SCHEMA}, prediction double"
 class Study:
     """The stages that most jobs share. Each is computed when first asked for, and only once.
 
-    ``labelled`` holds the valid ratings with their features and their ``subset``. The final model
-    is fitted on ``dev`` alone, and ``holdout`` is used for nothing but scoring. With a ``store``,
-    the stages are kept there and later runs pick them up.
+    ``labelled`` holds the valid ratings with their ``subset``. They get their features from the
+    ``catalogue`` only when a model is applied. The final model is fitted on ``dev`` alone, and
+    ``holdout`` is used for nothing but scoring. With a ``store``, the stages are kept there, each
+    under the settings that it depends on, and later runs pick them up.
     """
 
     def __init__(
-        self, labelled: DataFrame, catalogue: Catalogue, store: Results | None = None
+        self,
+        labelled: DataFrame,
+        catalogue: Catalogue,
+        settings: Settings = USUAL,
+        store: Results | None = None,
     ) -> None:
         self.labelled = labelled
         self.catalogue = catalogue
+        self.settings = settings
         self.store = store
-
-    @classmethod
-    def split(cls, ratings: DataFrame, catalogue: Catalogue, for_tuning: bool = False) -> Study:
-        """Split valid ratings. ``for_tuning`` saves a pass if ``tuning_rows`` will be needed."""
-        samples = [HOLDOUT_SAMPLE, TUNING_SAMPLE] if for_tuning else [HOLDOUT_SAMPLE]
-        drawn = stage_draws(catalogue.with_features(ratings), *samples)
-        return cls(holdout_split(drawn), catalogue)
+        self._fitted = store and _store_for(store, "fitted", settings.terms)
+        self._tuned = store and _store_for(store, "tuned", settings.candidates)
 
     @classmethod
     def read(
@@ -64,34 +65,37 @@ class Study:
         spark: SparkSession,
         data_dir: str,
         out_dir: str | None = None,
+        settings: Settings = USUAL,
         for_tuning: bool = False,
     ) -> Study:
         """The study of the ``ratings`` and ``movies`` tables in a data folder.
 
-        Jobs that are given the same ``out_dir`` share one split and one fit, for as long as the
-        input files and the presets stay as they are.
+        Jobs that are given the same ``out_dir`` share their stages, for as long as the input files
+        and the settings stay as they are. ``for_tuning`` saves a pass if ``tuning_rows`` is needed.
         """
-        ratings = spread(read_valid_ratings(spark, data_dir))
-        catalogue = read_catalogue(spark, data_dir)
-        if not out_dir:
-            return cls.split(ratings, catalogue, for_tuning)
-        files = fingerprint(spark, data_dir, "ratings", "movies")
-        inputs = repr((files, HOLDOUT_SAMPLE, TUNING_SAMPLE, FINAL_TERMS, __version__))
-        digest = hashlib.sha256(inputs.encode()).hexdigest()
-        store = Results(spark, f"{out_dir}/stages/{digest[:16]}")
-        labelled = _kept(store, "labelled", lambda: cls.split(ratings, catalogue, True).labelled)
-        return cls(labelled, catalogue, store)
+
+        def split() -> DataFrame:
+            samples = [settings.tuning] if for_tuning or out_dir else []
+            ratings = spread(read_valid_ratings(spark, data_dir))
+            return holdout_split(stage_draws(ratings, settings.holdout, *samples), settings.holdout)
+
+        store = None
+        if out_dir:
+            files = fingerprint(spark, data_dir, "ratings", "movies")
+            inputs = (files, settings.holdout, settings.tuning, __version__)
+            store = _store_for(Results(spark, out_dir), "stages", inputs)
+        labelled = _kept(store, "labelled", split)
+        return cls(labelled, read_catalogue(spark, data_dir), settings, store)
 
     @classmethod
-    def resume(cls, dev: DataFrame, holdout: DataFrame) -> Study:
+    def resume(cls, dev: DataFrame, holdout: DataFrame, settings: Settings = USUAL) -> Study:
         """The study of ratings that were split earlier and stored with their titles and genres."""
         catalogue = Catalogue(checkpoint(dev.select("movie_id", "title", "genres").distinct()))
         dev, holdout = (
             rows.select(*RATING_COLUMNS, F.lit(subset).alias("subset"))
             for subset, rows in (("dev", dev), ("holdout", holdout))
         )
-        labelled = catalogue.with_features(dev.union(holdout))
-        return cls(stage_draws(labelled, TUNING_SAMPLE), catalogue)
+        return cls(stage_draws(dev.union(holdout), settings.tuning), catalogue, settings)
 
     @property
     def dev(self) -> DataFrame:
@@ -101,12 +105,13 @@ class Study:
     @property
     def holdout(self) -> DataFrame:
         """The remaining ratings. All of their users and movies occur in ``dev``."""
-        return self.labelled.where("subset = 'holdout'").drop("subset", TUNING_SAMPLE.column)
+        return self.labelled.where("subset = 'holdout'").select(*RATING_COLUMNS)
 
     @cached_property
     def tuning_rows(self) -> DataFrame:
         """``dev`` split again, with ``subset`` saying ``train``, ``test`` or ``dropped``."""
-        return _kept(self.store, "tuning_rows", lambda: tuning_split(self.dev))
+        split = partial(tuning_split, self.dev, self.settings.tuning)
+        return _kept(self.store, "tuning_rows", split)
 
     @property
     def train(self) -> DataFrame:
@@ -118,10 +123,26 @@ class Study:
         """The rest of ``dev``, less the rows whose user or movie is not in ``train``."""
         return self.tuning_rows.where("subset = 'test'")
 
+    @cached_property
+    def tuning(self) -> tuple[Trial, list[Curve]]:
+        """The winning lambdas' model on ``train``, and each term's error curve on ``test``."""
+        return tune(self.tuning_rows, self.settings.candidates, self.catalogue)
+
+    @cached_property
+    def winners(self) -> DataFrame:
+        """Each term's winning lambda, with its error and whether it ends the grid."""
+        spark = self.labelled.sparkSession
+        return _kept(self._tuned, CHOSEN_LAMBDAS, lambda: winner_table(spark, self.tuning[1]))
+
     @cached_property
     def model(self) -> AdditiveModel:
-        """The five-term model with its preset lambdas, fitted on ``dev``."""
-        return _kept_model(self.store, lambda: fit(self.dev)) if self.store else fit(self.dev)
+        """The five-term model with the lambdas of the settings, fitted on ``dev``."""
+        fit_dev = partial(self.fit, self.dev)
+        return _kept_model(self._fitted, self.catalogue, fit_dev) if self._fitted else fit_dev()
+
+    def fit(self, rows: DataFrame) -> AdditiveModel:
+        """The five-term model, fitted on some of the study's rows."""
+        return fit(rows, self.settings.terms, self.catalogue)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -141,18 +162,36 @@ class Study:
             pairs = self.model.with_residuals(self.dev).groupBy("user_id", "movie_id")
             return pairs.agg(F.avg("residual").alias("residual"))
 
-        return _kept(self.store, "pair_residuals", averaged) if self.store else stage(averaged())
+        return self._stored("pair_residuals", averaged)
+
+    @cached_property
+    def neighbours(self) -> DataFrame:
+        """Each movie's nearest neighbours by ``pair_residuals``."""
+        return self._stored("neighbours", lambda: nearest_neighbours(self.pair_residuals))
+
+    @cached_property
+    def factors(self) -> FactorModel:
+        """The user and movie factors of ``pair_residuals``."""
+        if self._fitted and self._fitted.has(FACTORS):
+            return FactorModel.load(self._fitted, FACTORS)
+        factors = learn_factors(self.pair_residuals, self.catalogue)
+        if self._fitted:
+            factors.save(self._fitted, FACTORS)
+        return factors
 
     def training_table(self) -> DataFrame:
         """``dev`` as it is handed over: with titles, features, the mean and the effects."""
-        rows = self.catalogue.with_titles(self.model.attach(self.dev), like=self.dev)
+        rows = self.model.attach(self.dev, titles=True)
         return rows.select(*FEATURE_COLUMNS, "mu", *self.model.effect_columns)
 
     def scored_table(self) -> DataFrame:
         """``holdout`` as it is handed over: like the training table, with the prediction."""
-        rows = self.catalogue.with_titles(self.scored, like=self.holdout)
+        rows = self.model.predict(self.holdout, titles=True)
         return rows.select(*FEATURE_COLUMNS, "mu", *self.model.effect_columns, "prediction")
 
+    def _stored(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return _kept(self._fitted, name, compute) if self._fitted else stage(compute())
+
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
     """The catalogue in the ``movies`` table of a data folder."""
@@ -161,8 +200,13 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
 
 def stored_model(results: Results, data_dir: str) -> AdditiveModel:
     """The current stored model. If there is none yet, the final model is fitted and stored."""
-    spark = results.spark
-    return _kept_model(results, lambda: Study.read(spark, data_dir, results.chosen_root).model)
+    study = partial(Study.read, results.spark, data_dir, results.chosen_root)
+    return _kept_model(results, read_catalogue(results.spark, data_dir), lambda: study().model)
+
+
+def _store_for(parent: Results, folder: str, inputs: object) -> Results:
+    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    return Results(parent.spark, f"{parent.root}/{folder}/{digest[:16]}")
 
 
 def _kept(store: Results | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -171,7 +215,9 @@ def _kept(store: Results | None, name: str, compute: Callable[[], DataFrame]) ->
     return store.read(name) if store.has(name) else store.write(name, compute())
 
 
-def _kept_model(store: Results, compute: Callable[[], AdditiveModel]) -> AdditiveModel:
+def _kept_model(
+    store: Results, catalogue: Catalogue, compute: Callable[[], AdditiveModel]
+) -> AdditiveModel:
     if not store.has(MODEL):
         compute().save(store, MODEL)
-    return AdditiveModel.load(store, MODEL)
+    return AdditiveModel.load(store, MODEL, catalogue)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_array, sql_number
+from halfstar.model.features import Catalogue
 from halfstar.model.fitting import ModelFamily, family_table
 from halfstar.model.residuals import Residuals, effect, excess, sample_mean
 from halfstar.model.terms import GRIDS, Term
@@ -32,6 +33,7 @@ SHRUNK, PLAIN = 0, 1
 
 _TRAIN, _TEST, _PLAIN_TRAIN, _TEST_SQUARES = range(4)
 _IS_TRAIN, _IS_TEST = "subset = 'train'", "subset = 'test'"
+_SHORT_GRID = 64
 _SEARCH_POINTS = 256
 _SEARCH_ZOOMS = 3
 
@@ -52,13 +54,15 @@ class Trial:
     known_totals: Mapping[Term, KeyedTable]
 
     @classmethod
-    def start(cls, rows: DataFrame, terms: Sequence[Term]) -> Trial:
+    def start(
+        cls, rows: DataFrame, terms: Sequence[Term], catalogue: Catalogue | None = None
+    ) -> Trial:
         """The mean alone, on rows labelled by ``subset``, ready to take any of ``terms``.
 
         The mean and its error fall out of the first term's totals, and so cost no extra pass.
         """
         train, test = (f"IF({member}, rating, NULL)" for member in (_IS_TRAIN, _IS_TEST))
-        residuals = Residuals.of(rows, terms, [train, test, train, f"pow({test}, 2)"])
+        residuals = Residuals.of(rows, terms, [train, test, train, f"pow({test}, 2)"], catalogue)
         totals = residuals.totals(terms[0])
         n_train, mu = totals.metrics[f"n_{_TRAIN}"], sample_mean(totals, _TRAIN)
         n_test, squared_error = totals.metrics[f"n_{_TEST}"] if n_train else 0, 0.0
@@ -68,7 +72,7 @@ class Trial:
         return cls(
             residuals=replace(residuals, n_samples=_TEST_SQUARES),
             unused=tuple(terms),
-            models=ModelFamily((), (n_train, n_train), (mu, mu), {}),
+            models=ModelFamily((), (n_train, n_train), (mu, mu), {}, catalogue),
             n_test=n_test,
             squared_error=squared_error,
             known_totals={terms[0]: totals},
@@ -89,6 +93,20 @@ class Trial:
         """Aggregate the residuals by an unused term's keys. This is the pass over the data."""
         return Candidate(self, term, self.known_totals.get(term) or self.residuals.totals(term))
 
+    def sweep(self, term: Term, lambdas: Sequence[float]) -> Curve:
+        """Consider a term and sweep it. A short grid is measured while the totals are stored."""
+        if term in self.known_totals or len(lambdas) > _SHORT_GRID:
+            return self.consider(term).sweep(lambdas)
+        cost, gain = _cost_and_gain(self.mu)
+        divisors = (f"(nullif(n_{_TRAIN}, 0) + {sql_number(float(lam))})" for lam in lambdas)
+        measures = {
+            f"change_{place}": f"coalesce(sum(({cost} / {divisor} - {gain}) / {divisor}), 0D)"
+            for place, divisor in enumerate(divisors)
+        }
+        totals = self.residuals.totals(term, **measures)
+        changes = tuple(totals.metrics[name] for name in measures)
+        return Curve(Candidate(self, term, totals), tuple(map(float, lambdas)), changes)
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -100,15 +118,12 @@ class Candidate:
 
     def sweep(self, lambdas: Sequence[float]) -> Curve:
         """The test error with this term added at each lambda. An unseen key adds nothing."""
-        train, test = (excess(sample, self.trial.mu) for sample in (_TRAIN, _TEST))
+        cost, gain = _cost_and_gain(self.trial.mu)
         # Keys with the same count shrink alike, so they are added up before meeting the grid.
         by_count = (
             self.totals.frame.where(f"n_{_TRAIN} > 0 AND n_{_TEST} > 0")
             .groupBy(F.expr(f"n_{_TRAIN} AS n"))
-            .agg(
-                F.expr(f"sum(n_{_TEST} * {train} * {train}) AS cost"),
-                F.expr(f"sum(2 * {train} * {test}) AS gain"),
-            )
+            .agg(F.expr(f"sum({cost}) AS cost"), F.expr(f"sum({gain}) AS gain"))
         )
         changes = dict(
             by_count.selectExpr("*", f"posexplode({sql_array(lambdas)}) AS (place, lam)")
@@ -185,6 +200,12 @@ class Curve:
         )
 
 
+def _cost_and_gain(mu: float | None) -> tuple[str, str]:
+    """SQL for a key's ``m * S**2`` and ``2 * S * T``."""
+    train, test = excess(_TRAIN, mu), excess(_TEST, mu)
+    return f"(n_{_TEST} * {train} * {train})", f"(2 * {train} * {test})"
+
+
 def first_lowest(errors: Sequence[float | None]) -> int:
     """The place of the first error that ties with the lowest. Missing errors never win."""
     known = {place: error for place, error in enumerate(errors) if error is not None}
@@ -193,32 +214,30 @@ def first_lowest(errors: Sequence[float | None]) -> int:
 
 
 def tune(
-    rows: DataFrame, grids: Mapping[Term, Sequence[float]] = GRIDS
+    rows: DataFrame,
+    grids: Mapping[Term, Sequence[float]] = GRIDS,
+    catalogue: Catalogue | None = None,
 ) -> tuple[Trial, list[Curve]]:
     """Sweep each term in turn over its grid, keeping the winner and never revisiting it."""
-    trial = Trial.start(rows, list(grids))
+    trial = Trial.start(rows, list(grids), catalogue)
     curves = []
     for term, lambdas in grids.items():
-        curves.append(trial.consider(term).sweep(lambdas))
+        curves.append(trial.sweep(term, lambdas))
         trial = curves[-1].accept()
     return trial, curves
 
 
 def select_forward(
-    rows: DataFrame, terms: Sequence[Term], min_gain: float
+    rows: DataFrame, terms: Sequence[Term], min_gain: float, catalogue: Catalogue | None = None
 ) -> list[tuple[Term | None, float | None]]:
     """Keep adding the term that lowers the test error most, while it does by over ``min_gain``.
 
     Returns each added term with the error it reached, after None for the mean alone.
     """
-
-    def try_next(trial: Trial, term: Term) -> Curve:
-        return trial.consider(term).sweep([term.lam])
-
-    trial = Trial.start(rows, terms)
+    trial = Trial.start(rows, terms, catalogue)
     path: list[tuple[Term | None, float | None]] = [(None, trial.rmse())]
     while trial.unused and trial.n_test:
-        attempts = (partial(try_next, trial, term) for term in trial.unused)
+        attempts = (partial(trial.sweep, term, [term.lam]) for term in trial.unused)
         curves = concurrently(rows.sparkSession, *attempts)
         best = curves[first_lowest([curve.rmse for curve in curves])]
         if trial.rmse() - best.rmse <= min_gain:

@@ -9,6 +9,7 @@ from halfstar.functions.calendar import year_of
 from halfstar.functions.metrics import comparable, count_missing, mae, rmse
 from halfstar.functions.ratings import MAX_RATING, MIN_RATING, RATING_COLUMNS, round_to_step
 from halfstar.model.comparison import holdout_error
+from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import Study
 from halfstar.operators.bootstrap import resampled_means
 from halfstar.operators.ranking import top_k, top_k_per_group
@@ -30,7 +31,9 @@ N_RESAMPLES = 400
 _QUANTILE_ACCURACY = 5_000
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Split the ratings, fit the five-term model, score the hold-out set and record its error.
 
     Invalid ratings are quarantined, and the one-row result is also written as CSV.
@@ -39,7 +42,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ratings = read_table(spark, data_dir, "ratings")
     study, n_invalid = concurrently(
         spark,
-        lambda: Study.read(spark, data_dir, out_dir),
+        lambda: Study.read(spark, data_dir, out_dir, settings),
         lambda: results.quarantine_invalid("ratings", ratings).count(),
     )
     metric = holdout_error(study.scored).selectExpr(
@@ -48,18 +51,20 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return results.write_csv(FINAL_METRIC, metric)
 
 
-def score_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Predict every held-out rating, showing each term's share, and write the table as CSV."""
-    scored = stage(Study.read(spark, data_dir, out_dir).scored_table())
+    scored = stage(Study.read(spark, data_dir, out_dir, settings).scored_table())
     Results(spark, out_dir).write_csv(SCORED_HOLDOUT, scored)
     return scored
 
 
 def holdout_error_by_term(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Show how the unclamped hold-out error falls as each term of the final model is added."""
-    study = Study.read(spark, data_dir, out_dir)
+    study = Study.read(spark, data_dir, out_dir, settings)
     names = ["mu", *(term.name for term in study.model.terms)]
     sums = [study.model.raw_prediction(n_terms=step) for step in range(len(names))]
     return aggregate_rows(
@@ -78,7 +83,7 @@ def holdout_error_by_term(
 
 
 def term_gain_significance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Test whether each term's gain on the hold-out set is more than chance.
 
@@ -86,7 +91,7 @@ def term_gain_significance(
     key adds nothing. One user's ratings are not independent, so the standard error is clustered by
     user. A ``z`` below 2 means that the term has not shown its worth.
     """
-    study = Study.read(spark, data_dir, out_dir)
+    study = Study.read(spark, data_dir, out_dir, settings)
     model = study.model
 
     def squared_error(n_terms: int) -> Column:
@@ -116,10 +121,10 @@ def term_gain_significance(
 
 
 def compare_postprocessing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Compare the errors of raw, clamped and rounded predictions."""
-    study = Study.read(spark, data_dir, out_dir)
+    study = Study.read(spark, data_dir, out_dir, settings)
     variants = {
         "raw": study.model.raw_prediction(),
         "clamped": F.col("prediction"),
@@ -142,11 +147,11 @@ def compare_postprocessing(
 
 
 def prediction_calibration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Check whether the ratings predicted at each half star really average that level."""
     return (
-        Study.read(spark, data_dir, out_dir)
+        Study.read(spark, data_dir, out_dir, settings)
         .predicted.withColumn("band", round_to_step("prediction"))
         .groupBy("band")
         .agg(
@@ -160,9 +165,12 @@ def prediction_calibration(
     )
 
 
-def error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def error_by_segment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Break the hold-out error down by age, genres, weekday and rating year."""
-    scored = Study.read(spark, data_dir, out_dir).scored.withColumn("rating_year", year_of("ts"))
+    study = Study.read(spark, data_dir, out_dir, settings)
+    scored = study.scored.withColumn("rating_year", year_of("ts"))
     segments = [F.col(name).cast("string") for name in ("age", "genres", "dow", "rating_year")]
     return (
         scored.select("rating", "prediction", *segments)
@@ -178,14 +186,16 @@ def error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def error_by_support(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def error_by_support(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Show how the error depends on the number of training ratings of the user and the movie."""
 
     def band(count: str) -> Column:
         return F.rpad(F.lit("1"), F.length(F.col(count).cast("string")), "0").cast("bigint")
 
     return (
-        Study.read(spark, data_dir, out_dir)
+        Study.read(spark, data_dir, out_dir, settings)
         .predicted.groupBy(band("n_user").alias("user_band"), band("n_movie").alias("movie_band"))
         .agg(
             F.count("*").alias("n"),
@@ -195,9 +205,11 @@ def error_by_support(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def largest_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def largest_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """List the hundred held-out ratings that the final model misses by most."""
-    study = Study.read(spark, data_dir, out_dir)
+    study = Study.read(spark, data_dir, out_dir, settings)
     misses = study.predicted.selectExpr(
         *RATING_COLUMNS, "prediction", "rating - prediction AS residual"
     )
@@ -207,9 +219,11 @@ def largest_errors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def ranking_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ranking_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Measure by NDCG@10 how well the predictions order each user's held-out ratings."""
-    predicted = Study.read(spark, data_dir, out_dir).predicted
+    predicted = Study.read(spark, data_dir, out_dir, settings).predicted
     rows = stage(predicted.select(*RATING_COLUMNS, comparable("prediction").alias("score")))
     gain = F.expr("sum(rating / log2(position + 1))")
     order = [F.desc("score"), "movie_id", "ts", "rating"]
@@ -240,13 +254,13 @@ def ranking_quality(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def approx_error_quantiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Estimate the median and the tail of the absolute hold-out error for each rating year."""
     error = F.abs(F.col("rating") - F.col("prediction"))
     shares = [percent / 100 for percent in ERROR_PERCENTS]
     return (
-        Study.read(spark, data_dir, out_dir)
+        Study.read(spark, data_dir, out_dir, settings)
         .predicted.groupBy(year_of("ts").alias("rating_year"))
         .agg(
             F.count("*").alias("n"),
@@ -259,10 +273,10 @@ def approx_error_quantiles(
 
 
 def bootstrap_rmse_interval(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Put a repeatable 95% bootstrap confidence interval around the hold-out error."""
-    predicted = Study.read(spark, data_dir, out_dir).predicted
+    predicted = Study.read(spark, data_dir, out_dir, settings).predicted
     rows = stage(predicted.selectExpr(*RATING_COLUMNS, "pow(rating - prediction, 2) AS square"))
     n, error = rows.selectExpr("count(*)", "sqrt(avg(square))").first()
     resampled = resampled_means(rows, "square", RATING_COLUMNS, N_RESAMPLES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import year_of
 from halfstar.functions.metrics import rmse
 from halfstar.functions.text import release_year
-from halfstar.model.comparison import METRIC_LOG_SCHEMA
+from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import SCORED_TABLE_SCHEMA, TRAINING_TABLE_SCHEMA, Study
 from halfstar.operators.ranking import top_k
 from halfstar.operators.staging import checkpoint
@@ -16,6 +16,7 @@ from halfstar.plans.evaluation import SCORED_HOLDOUT
 from halfstar.plans.selection import METRIC_LOG, publish_comparison
 from halfstar.plans.training import TRAINING_TABLE
 from halfstar.session import concurrently
+from halfstar.sources.csv_files import read_labelled_csv
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -41,14 +42,16 @@ BREAKDOWN_HEADINGS = {
 _RMSE_DECIMALS = 10
 
 
-def report_headline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_headline(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """The report's opening figures, read from the saved CSV files: size, mean rating and error.
 
     The files are produced first if ``out_dir`` lacks either.
     """
     results = Results(spark, out_dir)
     if not (results.has(TRAINING_TABLE) and results.has(SCORED_HOLDOUT)):
-        study = Study.read(spark, data_dir, out_dir)
+        study = Study.read(spark, data_dir, out_dir, settings)
         training_table, scored_table = study.training_table(), study.scored_table()
         concurrently(
             spark,
@@ -67,10 +70,10 @@ def report_headline(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def report_prediction_breakdown(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """The first six held-out ratings, showing what each term adds to their estimate."""
-    study = Study.read(spark, data_dir, out_dir)
+    study = Study.read(spark, data_dir, out_dir, settings)
     order = ["user_id", "movie_id", "ts", "rating"]
     shown = checkpoint(top_k(study.holdout, order, N_BREAKDOWN_ROWS))
     scored = study.catalogue.with_few_titles(study.model.predict(shown))
@@ -96,19 +99,21 @@ def report_rating_by_age(
 
 
 def report_method_ranking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Order the variants of the saved metric log from worst to best error.
 
-    The log is produced first if ``out_dir`` lacks it.
+    The log is produced first if ``out_dir`` lacks it. It may have quoted numbers and row labels.
     """
     results = Results(spark, out_dir)
     if not results.has(METRIC_LOG):
-        publish_comparison(Study.read(spark, data_dir, out_dir, for_tuning=True), results)
+        publish_comparison(Study.read(spark, data_dir, out_dir, settings, for_tuning=True), results)
+    saved = read_labelled_csv(spark, results.current(METRIC_LOG))
+    log = saved.selectExpr("int(step) AS step", "string(method) AS method", "double(rmse) AS rmse")
     # The log has one row per model variant, so these windows are tiny.
     worst_first = Window.orderBy(F.round("rmse", _RMSE_DECIMALS).desc_nulls_last(), "step")
     mean_only = F.expr("max(IF(step = 1, rmse, NULL)) OVER ()")
-    return results.read_csv(METRIC_LOG, METRIC_LOG_SCHEMA).select(
+    return log.select(
         "step",
         F.row_number().over(worst_first).alias("position"),
         "method",

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import date_of, hour_of, year_of
 from halfstar.functions.metrics import count_missing, rmse
 from halfstar.functions.ratings import clamp
-from halfstar.model.comparison import curve_table, metric_log, winner_table
-from halfstar.model.fitting import Variant, fit, fit_variants
-from halfstar.model.study import Study
-from halfstar.model.terms import FINAL_TERMS, GENRES, GRIDS, MOVIE, USER, Term
-from halfstar.model.tuning import Curve, Trial, select_forward, sweep_pairs, tune
+from halfstar.model.comparison import curve_table, metric_log
+from halfstar.model.fitting import Variant, fit_variants
+from halfstar.model.settings import USUAL, Settings
+from halfstar.model.study import CHOSEN_LAMBDAS, Study
+from halfstar.model.terms import GENRES, MOVIE, USER, Term
+from halfstar.model.tuning import Curve, Trial, select_forward, sweep_pairs
 from halfstar.operators.sampling import nested_split
 from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows, small_table
@@ -30,7 +31,6 @@ from halfstar.sources.tables import read_valid_ratings, spread
 
 METRIC_LOG = "metric_log"
 LAMBDA_CURVES = "lambda_curves"
-CHOSEN_LAMBDAS = "chosen_lambdas"
 
 MAX_SEARCHED_LAMBDA = 1_000.0
 MIN_TERM_GAIN = 1e-6
@@ -47,53 +47,60 @@ SCREENED_TERMS = (
 _RANK_TOLERANCE = 1e-13
 
 
-def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Tune every term and log the test error of thirteen model variants as CSV."""
-    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
     return publish_comparison(study, Results(spark, out_dir))
 
 
 def publish_comparison(study: Study, results: Results) -> DataFrame:
     """Tune on a study, publish the curves, the winners and the metric log, and return the log."""
-    spark = results.spark
-    trial, curves = tune(study.tuning_rows)
-    results.write(LAMBDA_CURVES, curve_table(spark, curves).coalesce(1))
-    results.write(CHOSEN_LAMBDAS, winner_table(spark, curves).coalesce(1))
-    return results.write_csv(METRIC_LOG, metric_log(trial.models, study.test))
+    log = metric_log(study.tuning[0].models, study.test)
+    publish_curves(study, results)
+    return results.write_csv(METRIC_LOG, log)
+
 
+def publish_curves(study: Study, results: Results) -> None:
+    """Publish each term's error curve, and the winners with those at a grid's edge flagged."""
+    curves = curve_table(results.spark, study.tuning[1])
+    tables = {LAMBDA_CURVES: curves, CHOSEN_LAMBDAS: study.winners}
+    concurrently(results.spark, *(partial(results.write, *table) for table in tables.items()))
 
-def lambda_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def lambda_curves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """The test error of every term at every lambda of its grid."""
-    _, curves = tune(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows)
+    _, curves = Study.read(spark, data_dir, out_dir, settings, for_tuning=True).tuning
     return curve_table(spark, curves)
 
 
-def choose_lambdas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def choose_lambdas(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Store each term's best lambda, flagging those that lie at the edge of their grid."""
-    _, curves = tune(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows)
-    return Results(spark, out_dir).write(CHOSEN_LAMBDAS, winner_table(spark, curves).coalesce(1))
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    return Results(spark, out_dir).write(CHOSEN_LAMBDAS, study.winners)
 
 
 def refit_with_tuned_lambdas(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Compare the hold-out error of the final model at its preset and at its tuned lambdas.
 
-    Lambdas that ``choose_lambdas`` stored in ``out_dir`` are used; otherwise they are tuned now.
+    Lambdas that were tuned in ``out_dir`` for the same input and settings are used again.
     """
-    results = Results(spark, out_dir)
-    stored = results.has(CHOSEN_LAMBDAS)
-    study = Study.read(spark, data_dir, out_dir, for_tuning=not stored)
-    if stored:
-        chosen = dict(results.read(CHOSEN_LAMBDAS).select("term", "lam").collect())
-    else:
-        chosen = {term.name: term.lam for term in tune(study.tuning_rows)[0].models.terms}
-    shrunk = (MOVIE, USER, GENRES)
-    settings = {
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    chosen = dict(study.winners.select("term", "lam").collect())
+    shrunk = [term for term in settings.terms if term.name in (MOVIE.name, USER.name, GENRES.name)]
+    choices = {
         "preset": {term.name: term.lam for term in shrunk},
         "tuned": {term.name: chosen[term.name] for term in shrunk},
     }
-    models = fit_variants(study.dev, [Variant(lambdas=lambdas) for lambdas in settings.values()])
+    variants = [Variant(lambdas=lambdas) for lambdas in choices.values()]
+    models = fit_variants(study.dev, variants, settings.terms, study.catalogue)
     return aggregate_rows(
         models.attach(study.holdout),
         (
@@ -104,35 +111,38 @@ def refit_with_tuned_lambdas(
                 "n_missing": count_missing(models.raw_prediction(variant, unseen="null")),
                 "rmse_scored": rmse(clamp(models.raw_prediction(variant, unseen="null"))),
             }
-            for variant, (setting, lambdas) in enumerate(settings.items())
+            for variant, (setting, lambdas) in enumerate(choices.items())
         ),
     )
 
 
-def tune_movie_user_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_movie_user_grid(
+    spark: SparkSession, data_dir: str, settings: Settings = USUAL
+) -> DataFrame:
     """The test error of the movie and user terms at every pair of their candidate lambdas."""
-    rows = nested_split(spread(read_valid_ratings(spark, data_dir))).where("subset <> 'holdout'")
-    errors = sweep_pairs(rows, MOVIE, GRIDS[MOVIE], USER, GRIDS[USER])
+    ratings, grids = spread(read_valid_ratings(spark, data_dir)), settings.candidates
+    rows = nested_split(ratings, settings.holdout, settings.tuning).where("subset <> 'holdout'")
+    errors = sweep_pairs(rows, MOVIE, grids[MOVIE], USER, grids[USER])
     return small_table(
         spark,
         (
             (i + 1, j + 1, lam_movie, lam_user, errors[i][j])
-            for i, lam_movie in enumerate(GRIDS[MOVIE])
-            for j, lam_user in enumerate(GRIDS[USER])
+            for i, lam_movie in enumerate(grids[MOVIE])
+            for j, lam_user in enumerate(grids[USER])
         ),
         "movie_position int, user_position int, lam_movie double, lam_user double, rmse double",
     )
 
 
 def search_lambda_off_grid(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Find each term's best lambda from 0 to 1000, with the earlier terms at their presets."""
-    rows = Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows
-    trial = Trial.start(rows, FINAL_TERMS)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    trial = Trial.start(study.tuning_rows, settings.terms, study.catalogue)
     presets: list[Curve] = []
-    for term in FINAL_TERMS:
-        presets.append(trial.consider(term).sweep([term.lam]))
+    for term in settings.terms:
+        presets.append(trial.sweep(term, [term.lam]))
         trial = presets[-1].accept()
     searches = (partial(preset.candidate.search, MAX_SEARCHED_LAMBDA) for preset in presets)
     rows = [
@@ -143,21 +153,23 @@ def search_lambda_off_grid(
 
 
 def select_terms_forward(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Choose the order of the terms greedily, stopping when another no longer helps."""
-    rows = Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows
-    path = select_forward(rows, FINAL_TERMS, MIN_TERM_GAIN)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    path = select_forward(study.tuning_rows, settings.terms, MIN_TERM_GAIN, study.catalogue)
     steps = [(step, term.name if term else "mu", error) for step, (term, error) in enumerate(path)]
     return small_table(spark, steps, "step int, term string, rmse double")
 
 
-def screen_new_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def screen_new_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Try further predictors as a sixth term, and show whether any lowers the test error."""
-    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
     rows = study.tuning_rows.where("subset <> 'dropped'")
     residuals = stage(
-        fit(study.train)
+        study.fit(study.train)
         .with_residuals(rows)
         .select(
             "user_id",
@@ -196,14 +208,16 @@ def _screen(residuals: DataFrame, term: Term) -> DataFrame:
     )
 
 
-def learn_term_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_term_weights(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Learn the weight that each term deserves on unseen ratings, where the model assumes 1.
 
     One pass sums the products of the regression's columns. Of equally good solutions the
     shortest is taken.
     """
-    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
-    model = fit(study.train)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    model = study.fit(study.train)
     columns = ["1D", *(f"coalesce({name}, 0D)" for name in model.effect_columns), "rating"]
     cells = list(combinations_with_replacement(range(len(columns)), 2))
     products = [f"avg({columns[i]} * {columns[j]})" for i, j in cells]

@@ -1,32 +1,44 @@
-"""Putting the model to use: predictions on request and recommendations for every user."""
+"""Putting the model to use: tuning it, publishing it and answering requests from it."""
 
 from __future__ import annotations
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import weekday_of
 from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import is_valid_rating
-from halfstar.model.factors import learn_factors
-from halfstar.model.recommend import best_by_factors, best_unrated
 from halfstar.model.requests import answer_requests, can_have_outcome, with_outcomes
-from halfstar.model.study import Study, read_catalogue, stored_model
-from halfstar.model.terms import AGE, DOW, GENRES, MOVIE, USER
-from halfstar.operators.lookup import lookup
-from halfstar.operators.staging import checkpoint, stage
+from halfstar.model.settings import Settings
+from halfstar.model.study import MODEL, Study, stored_model
+from halfstar.model.terms import AGE, DOW, GENRES, MOVIE, USER, grid
+from halfstar.operators.sampling import Sample
+from halfstar.operators.staging import stage
+from halfstar.plans.selection import publish_curves
 from halfstar.sources.results import Results
-from halfstar.sources.tables import read_table, read_valid_ratings
+from halfstar.sources.tables import read_table
 
-N_RECOMMENDATIONS = 10
+PREDICTIONS = "predictions"
+# Larger test shares and far wider grids than usual, so that winners seldom lie at an edge.
+WIDE_SEARCH = Settings(
+    holdout=Sample(seed=11, share=0.2),
+    tuning=Sample(seed=12, share=0.25),
+    lambdas={AGE.name: 0, DOW.name: 0},
+    grids={
+        MOVIE.name: grid(0, 10, 0.25),
+        USER.name: grid(0, 10, 0.25),
+        GENRES.name: grid(0, 200, 5),
+    },
+)
 
 
 def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer each of the ``score_requests`` once, from the stored model, and store the answers."""
     results = Results(spark, out_dir)
     requests = read_table(spark, data_dir, "score_requests").distinct()
-    model, catalogue = stored_model(results, data_dir), read_catalogue(spark, data_dir)
-    return results.write("predictions", answer_requests(requests, model, catalogue).drop("status"))
+    answers = answer_requests(requests, stored_model(results, data_dir))
+    return results.write(PREDICTIONS, answers.drop("status"))
 
 
 def online_error_by_status(
@@ -38,7 +50,7 @@ def online_error_by_status(
     """
     model = stored_model(Results(spark, out_dir), data_dir)
     asked = read_table(spark, data_dir, "score_requests").where(can_have_outcome()).distinct()
-    answers = stage(answer_requests(asked, model, read_catalogue(spark, data_dir)))
+    answers = stage(answer_requests(asked, model))
     events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating())
     return (
         with_outcomes(answers, events)
@@ -52,38 +64,25 @@ def online_error_by_status(
     )
 
 
-def recommend_unrated_movies(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Give every user the final model's ten best listed movies that they haven't rated."""
-    rated = read_valid_ratings(spark, data_dir)
-    users, candidates = _score_parts(Study.read(spark, data_dir, out_dir), rated)
-    lists = best_unrated(users, candidates, rated, N_RECOMMENDATIONS)
-    return lists.selectExpr("user_id", "position", "movie_id", "level + merit AS score")
-
-
-def recommend_from_factors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+def tune_and_serve_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = WIDE_SEARCH
 ) -> DataFrame:
-    """Give every user a personal top ten of unrated movies, from the model and learned factors."""
-    study, rated = Study.read(spark, data_dir, out_dir), read_valid_ratings(spark, data_dir)
-    users, candidates = _score_parts(study, rated)
-    factors = learn_factors(study.pair_residuals, study.catalogue)
-    lists = best_by_factors(factors, candidates, rated, N_RECOMMENDATIONS).join(users, "user_id")
-    return lists.selectExpr("user_id", "position", "movie_id", "level + appeal AS score")
-
+    """Tune, refit at the winning lambdas, publish that model and answer the requests from it.
 
-def _score_parts(study: Study, rated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The score at the time of the latest rating, as user ``level`` plus movie ``merit``."""
-    model, catalogue = study.model, study.catalogue
-    now = F.lit(rated.agg(F.max("ts")).first()[0]).cast("bigint")
-    users = model.effects_of(USER).frame.withColumn("dow", weekday_of(now))
-    levels = lookup(users, model.effects_of(DOW)).select(
-        "user_id", (F.expr("b_user + coalesce(b_dow, 0D)") + F.lit(model.mu)).alias("level")
-    )
-    listed = lookup(model.effects_of(MOVIE).frame, catalogue.attributes, how="left_semi")
-    described = catalogue.with_features(listed.withColumn("ts", now))
-    merits = lookup(described, model.effects_of(AGE), model.effects_of(GENRES)).selectExpr(
-        "movie_id", "b_movie + coalesce(b_age, 0D) + coalesce(b_genres, 0D) AS merit"
+    Without settings a wide search is made. The curves are published too. Every answer shows the
+    winners and the model's error on all hold-out rows.
+    """
+    results = Results(spark, out_dir)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    publish_curves(study, results)
+    winners = {curve.winner.name: curve.winner.lam for curve in study.tuning[1]}
+    tuned = Study(study.labelled, study.catalogue, replace(settings, lambdas=winners), study.store)
+    (error,) = tuned.model.predict(tuned.holdout, "zero").agg(rmse("prediction")).first()
+    tuned.model.save(results, MODEL, settings=asdict(settings), holdout_rmse=error)
+    return predict_requests(spark, data_dir, results.root).select(
+        "request_id",
+        "prediction",
+        "n_unseen",
+        *(F.lit(winners[term.name]).alias(f"lam_{term.name}") for term in (MOVIE, USER, GENRES)),
+        F.lit(error).cast("double").alias("holdout_rmse"),
     )
-    return levels, checkpoint(merits)

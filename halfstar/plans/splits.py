@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.model.features import FEATURE_COLUMNS
+from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import read_catalogue
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.sampling import (
-    HOLDOUT_SAMPLE,
-    holdout_split,
-    mark_cold,
-    nested_split,
-    stratified_sample,
-)
+from halfstar.operators.sampling import holdout_split, mark_cold, nested_split, stratified_sample
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_valid_ratings, spread
 
@@ -27,33 +22,39 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*FEATURE_COLUMNS)
 
 
-def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_stratified(spark: SparkSession, data_dir: str, settings: Settings = USUAL) -> DataFrame:
     """Mark a repeatable tenth of the valid ratings within each rating quartile as ``held``."""
-    return stratified_sample(spread(read_valid_ratings(spark, data_dir)), HOLDOUT_SAMPLE)
+    return stratified_sample(spread(read_valid_ratings(spark, data_dir)), settings.holdout)
 
 
-def split_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Set a tenth of the ratings aside for the final score, and store ``dev`` and ``holdout``."""
-    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)))
+    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)), settings.holdout)
     return Results(spark, out_dir).write_subsets("holdout_split", labelled, ("dev", "holdout"))
 
 
-def split_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_tuning(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Split the development ratings 80/20 for tuning, and store ``train`` and ``test``."""
-    labelled = nested_split(spread(read_valid_ratings(spark, data_dir)))
+    labelled = _split_twice(spark, data_dir, settings).where("subset IN ('train', 'test')")
     return Results(spark, out_dir).write_subsets("tuning_split", labelled, ("train", "test"))
 
 
-def returned_cold_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def returned_cold_ratings(
+    spark: SparkSession, data_dir: str, settings: Settings = USUAL
+) -> DataFrame:
     """List the ratings drawn for the hold-out set that went back to development, and why."""
-    cold = mark_cold(split_stratified(spark, data_dir)).where("cold_user OR cold_movie")
+    cold = mark_cold(split_stratified(spark, data_dir, settings)).where("cold_user OR cold_movie")
     return cold.select(*RATING_COLUMNS, "cold_user", "cold_movie")
 
 
-def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance(spark: SparkSession, data_dir: str, settings: Settings = USUAL) -> DataFrame:
     """Compare the rating distribution of each subset, and of the dropped rows, with the whole."""
     counts = KeyedTable.compute(
-        nested_split(spread(read_valid_ratings(spark, data_dir)))
+        _split_twice(spark, data_dir, settings)
         .groupBy("subset", "rating")
         .agg(
             F.count("*").alias("n"),
@@ -72,3 +73,8 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("n / n_subset AS share"),
         (F.col("n_rating") / F.lit(counts.metrics["n"])).alias("overall_share"),
     )
+
+
+def _split_twice(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    ratings = spread(read_valid_ratings(spark, data_dir))
+    return nested_split(ratings, settings.holdout, settings.tuning)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.model.comparison import HOLDOUT_ERROR_SCHEMA, METRIC_LOG_SCHEMA, holdout_error
+from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import MODEL, Study
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.sampling import holdout_split
+from halfstar.operators.sampling import holdout_split, stage_draws
 from halfstar.plans.evaluation import FINAL_METRIC, SCORED_HOLDOUT
 from halfstar.plans.selection import METRIC_LOG, publish_comparison
 from halfstar.plans.training import TRAINING_TABLE
@@ -24,7 +25,7 @@ STUDIES = "studies"
 
 
 def prepare_datasets(
-    spark: SparkSession, archive_dir: str, out_dir: str | None = None
+    spark: SparkSession, archive_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Turn a folder of zipped rating dumps into stored development and hold-out tables.
 
@@ -33,18 +34,20 @@ def prepare_datasets(
     """
     results = Results(spark, out_dir)
     archives = read_archives(spark, archive_dir)
-    rating_lines = deliveries.parse_rating_lines(archives.lines_of(RATINGS_MEMBER))
+    parsed = deliveries.parse_rating_lines(archives.lines_of(RATINGS_MEMBER))
+    rating_lines = stage_draws(deliveries.without_accepted_text(parsed), settings.holdout)
     movie_lines = deliveries.parse_movie_lines(archives.lines_of(MOVIES_MEMBER))
     movies = deliveries.latest_entries(movie_lines, "archive_id", "file_name", "member", "line_no")
-    ratings = deliveries.accepted_ratings(rating_lines).select(*RATING_COLUMNS)
+    ratings = rating_lines.where("reason IS NULL").select(*RATING_COLUMNS, settings.holdout.column)
     rejected = {
         "archives": archives.damaged,
-        "archive_rating_lines": deliveries.rejected_lines(rating_lines),
+        "archive_ids": archives.unclear,
+        "archive_rating_lines": deliveries.rejected_lines(rating_lines.select(parsed.columns)),
         "archive_movie_lines": deliveries.lines_without_id(movie_lines),
     }
     labelled, catalogue, *_ = concurrently(
         spark,
-        partial(holdout_split, ratings),
+        partial(holdout_split, ratings, settings.holdout),
         partial(KeyedTable.compute, movies, ["movie_id"]),
         *(partial(results.quarantine, name, rows) for name, rows in rejected.items()),
     )
@@ -52,22 +55,23 @@ def prepare_datasets(
 
 
 def run_study_from_archives(
-    spark: SparkSession, archive_dir: str, out_dir: str | None = None
+    spark: SparkSession, archive_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Run the whole study: archives, both splits, tuning, the final fit and all result files.
 
     Returns the metric log followed by the final model's hold-out error. The result files go to
     ``studies/<version of the data sets>``. Whatever is already published is kept, so a stopped
-    run resumes where it was; after new archives arrive, run ``prepare_datasets`` first.
+    run resumes where it was; for new archives or settings, run ``prepare_datasets`` first.
     """
     results = Results(spark, out_dir)
     if not results.has(DATASETS):
-        prepare_datasets(spark, archive_dir, results.root)
+        prepare_datasets(spark, archive_dir, results.root, settings)
     outputs = results.tied_to(DATASETS, STUDIES)
     steps = {METRIC_LOG: publish_comparison, FINAL_METRIC: _publish_final_model}
     unfinished = [step for last_output, step in steps.items() if not outputs.has(last_output)]
     if unfinished:
-        study = Study.resume(results.read(DATASETS, "dev"), results.read(DATASETS, "holdout"))
+        dev, holdout = (results.read_subset(DATASETS, subset) for subset in ("dev", "holdout"))
+        study = Study.resume(dev, holdout, settings)
         concurrently(spark, *(partial(step, study, outputs) for step in unfinished))
 
     log = outputs.read_csv(METRIC_LOG, METRIC_LOG_SCHEMA)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from halfstar.model.additive import AdditiveModel
 from halfstar.model.fitting import fit
 from halfstar.model.joint import fit_jointly
-from halfstar.model.study import MODEL, Study, read_catalogue, stored_model
+from halfstar.model.settings import USUAL, Settings
+from halfstar.model.study import MODEL, Study, stored_model
 from halfstar.model.terms import PLAIN_TERMS
-from halfstar.model.tuning import tune
 from halfstar.operators.sampling import holdout_split
 from halfstar.operators.staging import stage
 from halfstar.plans.merges import merge_rating_feed
-from halfstar.session import concurrently
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_valid_ratings, spread
 
@@ -24,30 +23,38 @@ TRAINING_TABLE = "training_table"
 _NEGLIGIBLE = 1e-9
 
 
-def fit_final_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_final_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Fit the five-term model on the development rows, store it, and list the stored effects."""
     results = Results(spark, out_dir)
-    Study.read(spark, data_dir, out_dir).model.save(results, MODEL)
+    Study.read(spark, data_dir, out_dir, settings).model.save(results, MODEL)
     return AdditiveModel.load(results, MODEL).effect_rows(with_mean=True).drop("lam")
 
 
-def fit_plain_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_plain_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Fit the five terms on the training rows as plain means, without any shrinkage."""
-    model = fit(Study.read(spark, data_dir, out_dir, for_tuning=True).train, PLAIN_TERMS)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    model = fit(study.train, PLAIN_TERMS, study.catalogue)
     shown = F.when(F.abs("effect") <= _NEGLIGIBLE, 0.0).otherwise(F.col("effect"))
     return model.effect_rows().drop("lam").withColumn("effect", shown)
 
 
-def fit_tuned_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_tuned_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Fit the five terms on the training rows, each at the lambda that tests best."""
-    trial, _ = tune(Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows)
+    trial, _ = Study.read(spark, data_dir, out_dir, settings, for_tuning=True).tuning
     return trial.models.first().effect_rows().where("n > 0")
 
 
-def fit_joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_joint_effects(spark: SparkSession, data_dir: str, settings: Settings = USUAL) -> DataFrame:
     """Fit movie and user effects together on the development rows, so that neither comes first."""
-    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)))
-    model = fit_jointly(labelled.where("subset = 'dev'"))
+    labelled = holdout_split(spread(read_valid_ratings(spark, data_dir)), settings.holdout)
+    movie, user, *_ = settings.terms
+    model = fit_jointly(labelled.where("subset = 'dev'"), movie.lam, user.lam)
     return model.effect_rows().select(
         "term",
         F.col("term_key").cast("bigint").alias("id"),
@@ -57,10 +64,10 @@ def fit_joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_training_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Write the development ratings with their features and fitted effects as CSV."""
-    table = Study.read(spark, data_dir, out_dir).training_table()
+    table = stage(Study.read(spark, data_dir, out_dir, settings).training_table())
     Results(spark, out_dir).write_csv(TRAINING_TABLE, table)
     return table
 
@@ -70,15 +77,13 @@ def refresh_model_with_feed(
 ) -> DataFrame:
     """Merge the feed, refit on all current ratings, and show how each effect moved.
 
-    The new model is published beside the old one, which stays in use until the new is complete.
+    The new model has the lambdas of the one in use and is published beside it. The old one stays
+    in use until the new is complete.
     """
-
-    def refit() -> AdditiveModel:
-        current = merge_rating_feed(spark, data_dir, results.root).drop("origin")
-        return fit(stage(read_catalogue(spark, data_dir).with_features(current)))
-
     results = Results(spark, out_dir)
-    old, new = concurrently(spark, lambda: stored_model(results, data_dir), refit)
+    old = stored_model(results, data_dir)
+    current = merge_rating_feed(spark, data_dir, results.root).drop("origin")
+    new = fit(current, old.terms, old.catalogue)
     new.save(results, MODEL)
     before, after = (
         model.effect_rows(with_mean=True).selectExpr(

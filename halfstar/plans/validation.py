@@ -12,6 +12,7 @@ from halfstar.functions.calendar import year_of
 from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import clamp
 from halfstar.model.fitting import Variant, fit_variants
+from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import Study, read_catalogue
 from halfstar.model.terms import FINAL_TERMS, key_columns
 from halfstar.operators.sampling import draw_digits
@@ -28,12 +29,13 @@ MODEL_COLUMNS = ("rating", *key_columns(FINAL_TERMS))
 
 
 def cross_validate_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Five-fold cross-validation on the development rows. Identical rows share a fold."""
     fold = f"int({draw_digits(FOLD_SEED, 8)} % {N_FOLDS}) AS fold"
-    rows = stage(Study.read(spark, data_dir, out_dir).dev.selectExpr(*MODEL_COLUMNS, fold))
-    models = fit_variants(rows, [Variant(f"fold <> {fold}") for fold in range(N_FOLDS)])
+    study = Study.read(spark, data_dir, out_dir, settings)
+    rows = stage(study.catalogue.with_features(study.dev).selectExpr(*MODEL_COLUMNS, fold))
+    models = fit_variants(rows, [Variant(f"fold <> {n}") for n in range(N_FOLDS)], settings.terms)
     return (
         models.attach(rows)
         .groupBy("fold", models.size("fold").alias("n_train"))
@@ -67,11 +69,13 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def term_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def term_ablation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Show what each term is worth by refitting the model without it."""
-    study = Study.read(spark, data_dir, out_dir, for_tuning=True)
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
     variants = {"none": Variant(), **{term.name: Variant.without(term) for term in FINAL_TERMS}}
-    models = fit_variants(study.train, list(variants.values()))
+    models = fit_variants(study.train, list(variants.values()), settings.terms, study.catalogue)
     errors = [rmse(clamp(models.raw_prediction(variant))) for variant in range(len(variants))]
     return aggregate_rows(
         models.attach(study.test),
@@ -87,14 +91,18 @@ def term_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
+) -> DataFrame:
     """Show how training and test error change as the model gets more of the training rows."""
-    tuning_rows = Study.read(spark, data_dir, out_dir, for_tuning=True).tuning_rows
+    study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
+    tuning_rows = study.catalogue.with_features(study.tuning_rows)
     # Test rows have no slot, which keeps them out of every training set.
     slot = f"IF(subset = 'train', {draw_digits(SIXTEENTH_SEED, 1)}, NULL) AS slot"
     rows = stage(tuning_rows.where("subset <> 'dropped'").selectExpr(*MODEL_COLUMNS, slot))
     is_test = F.isnull("slot")
-    models = fit_variants(rows.where(~is_test), [Variant(f"slot < {n}") for n in SIXTEENTHS])
+    variants = [Variant(f"slot < {n}") for n in SIXTEENTHS]
+    models = fit_variants(rows.where(~is_test), variants, settings.terms)
     predictions = [clamp(models.raw_prediction(variant)) for variant in range(len(SIXTEENTHS))]
     return aggregate_rows(
         models.attach(rows),

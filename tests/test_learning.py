@@ -1,6 +1,8 @@
 """Neighbours, factors, recommendations and the other learners."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -11,14 +13,15 @@ from pyspark.sql import functions as F
 from halfstar.definitions import load_sql
 from halfstar.model.content import cross_predict_effects
 from halfstar.model.factors import FactorModel
-from halfstar.model.neighbours import nearest_neighbours
-from halfstar.model.recommend import best_by_factors, best_unrated
-from halfstar.model.tastes import MAX_DIMENSIONS, taste_vectors
+from halfstar.model.neighbours import deal_tiles, nearest_neighbours
+from halfstar.model.recommend import best_by_factors, best_unrated, page_copies
+from halfstar.model.tastes import taste_vectors
 from halfstar.operators.lookup import KeyedTable
 from halfstar.operators.tabulate import small_table
-from halfstar.plans import learning, serving
+from halfstar.plans import learning, recommending
 from halfstar.sources.results import Results
-from tests.support import assert_matches_sql, assert_same_rows, connect, defined
+from tests.support import assert_matches_sql, assert_same_rows, connect, defined, setting
+from tests.test_model import ridge_solution
 
 RATED = "user_id long, movie_id long"
 CANDIDATES = "movie_id long, merit double"
@@ -43,6 +46,26 @@ def test_neighbours_agree_with_pairing_every_rating(spark, monkeypatch, task_rat
     assert_matches_sql(found, load_sql("nearest_neighbours"), connection)
 
 
+def test_the_rating_lists_that_are_shipped_do_not_depend_on_the_shuffle_width(spark):
+    columns = ("id DIV 30 AS user_id", "id % 97 AS rank", "1D AS residual")
+    ranked = spark.range(6_000).selectExpr(*columns)
+    shipped = []
+    for width in ("3", "300"):
+        with setting(spark, "spark.sql.shuffle.partitions", width):
+            _, lists, _ = deal_tiles(ranked, task_ratings=100_000)
+            shipped += lists.agg(F.sum(F.size("ranks"))).first()
+    assert shipped[0] == shipped[1] < 4 * 6_000
+
+
+def test_the_copies_of_one_page_come_from_many_tasks(spark):
+    pages = spark.range(20).selectExpr(
+        "0L AS page", "id AS movie_id", "0D AS merit", "array(1D) AS movie_factors"
+    )
+    copies = page_copies(pages, small_table(spark, [(0, 200)], "page long, n_tiles long"), 10)
+    per_task = [n for _, n in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20 * 200 and max(per_task) < 20 * 200 / 5
+
+
 def best_by_scoring_all(users, merits, rated, k, affinity=lambda user, movie: 0.0):
     lists = []
     for user in users:
@@ -67,7 +90,7 @@ def test_unrated_lists_are_exact_for_users_who_rated_nearly_everything(spark, n_
 
 
 @pytest.mark.parametrize(("n_candidates", "page_movies"), [(140, 1_000), (140, 8), (0, 8)])
-def test_factor_lists_agree_with_scoring_every_movie(spark, n_candidates, page_movies):
+def test_factor_lists_agree_with_scoring_every_movie(spark, either_join, n_candidates, page_movies):
     rng = np.random.default_rng(2)
     users = {user: rng.normal(0, user % 4 / 3, 3) for user in range(40)}
     movies = {movie: rng.normal(0, 0.5, 3) for movie in range(150)}
@@ -101,7 +124,7 @@ def test_factors_beat_the_additive_model_on_held_out_ratings(spark, data_dir, ou
 
 
 def test_personal_lists_hold_ten_unrated_movies_and_differ(spark, data_dir, out_dir):
-    lists = serving.recommend_from_factors(spark, data_dir, out_dir).toPandas()
+    lists = recommending.recommend_from_factors(spark, data_dir, out_dir).toPandas()
     rated = defined(data_dir, "valid_ratings")
     by_user = lists.sort_values("position").groupby("user_id")
     assert set(lists.user_id) == set(rated.user_id)
@@ -140,6 +163,24 @@ def test_content_model_learns_genres_without_seeing_the_movie_itself(spark):
     assert found.predicted_effect[1_001] == pytest.approx(0.0, abs=0.15)
 
 
+def test_a_rare_word_and_a_rare_genre_move_the_prediction(spark):
+    movies = [(n, "Plain", "Saga", 0.0) for n in range(2_000)]
+    movies += [(2_000 + n, "Zanodra", "Saga", 1.0) for n in range(4)]
+    movies += [(2_010 + n, "Plain", "Rare", -1.0) for n in range(4)]
+    unrated = [(-1, "Zanodra", "Saga"), (-2, "Plain", "Rare"), (-3, "Plain", "Saga")]
+    movies += [(*movie, None) for movie in unrated]
+    schema = "movie_id long, title string, genres string, effect double"
+    predicted = cross_predict_effects(small_table(spark, movies, schema)).where("movie_id < 0")
+    found = dict(predicted.select("movie_id", "predicted_effect").collect())
+    assert found[-1] > 0.1 and found[-2] < -0.1 and abs(found[-3]) < 0.01
+
+
+def test_predicted_effects_beat_the_spread_of_the_effects(spark, larger_dir):
+    rated = learning.learn_cold_movie_effects(spark, larger_dir).toPandas().dropna()
+    assert len(rated) >= 1_000
+    assert root_mean_square(rated.effect - rated.predicted_effect) <= 0.97 * np.std(rated.effect)
+
+
 def test_every_listed_movie_gets_a_predicted_effect(spark, awkward_dir):
     found = learning.learn_cold_movie_effects(spark, awkward_dir)
     expected = f"""
@@ -171,7 +212,82 @@ def test_clusters_are_tight_around_their_means(spark, data_dir, out_dir):
     assert within <= 0.85 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
-def test_taste_vectors_stay_short_with_very_many_genres(spark):
-    rows = spark.range(400).selectExpr("id % 2 AS user_id", "'g' || id AS genres", "1D AS residual")
-    vectors = taste_vectors(rows, rows).select("n", F.size("taste"), F.array_max("taste") > 0)
-    assert vectors.collect() == [(200, MAX_DIMENSIONS, True)] * 2
+def test_a_thousand_genres_get_a_thousand_dimensions(spark):
+    rows = spark.range(1_000).selectExpr("id AS user_id", "'g' || id AS genres", "5.9D AS residual")
+    tastes = [row.taste for row in taste_vectors(rows, rows).collect()]
+    assert sorted(place for taste in tastes for place in taste.indices) == list(range(1_000))
+    assert {(taste.size, *taste.values) for taste in tastes} == {(1_000, 1.0)}
+
+
+def test_the_comparison_agrees_with_each_model_and_trains_nothing_twice(
+    spark, data_dir, out_dir, monkeypatch
+):
+    by_factors = learning.learn_residual_factors(spark, data_dir, out_dir).toPandas()
+    by_neighbours = learning.predict_with_neighbours(spark, data_dir, out_dir).toPandas()
+    for learner in ("fit", "learn_factors", "nearest_neighbours"):
+        monkeypatch.delattr(f"halfstar.model.study.{learner}")
+    learning.compare_holdout_models(spark, data_dir, out_dir)
+    (path,) = Path(out_dir).glob(f"{learning.MODEL_COMPARISON}/v000001/*.csv")
+    found = pd.read_csv(path, index_col="model")
+    base = root_mean_square(by_factors.rating - by_factors.baseline)
+    assert set(found.n) == {len(by_factors)}
+    assert [found.rmse["additive"], *found.base_rmse] == pytest.approx([base] * 5)
+    for name, scored in (("factors", by_factors), ("neighbours", by_neighbours)):
+        error = root_mean_square(scored.rating - scored.prediction)
+        assert found.rmse[name] == pytest.approx(error)
+
+    split = defined(data_dir, "split_holdout")
+    dev, held = (split[split.subset == name] for name in ("dev", "holdout"))
+    mu, effects = ridge_solution(list(zip(dev.user_id, dev.movie_id, dev.rating, strict=True)))
+    pairs = zip(held.user_id, held.movie_id, strict=True)
+    joint = [mu + effects["user", user] + effects["movie", movie] for user, movie in pairs]
+    exact = root_mean_square(held.rating - np.clip(joint, 0.5, 5))
+    assert found.rmse["joint"] == pytest.approx(exact, rel=1e-3)
+
+
+def test_recommenders_are_scored_as_their_whole_lists_would_be(spark, data_dir, out_dir):
+    found = recommending.evaluate_recommendations(spark, data_dir, out_dir)
+    connection, split = connect(data_dir), defined(data_dir, "split_holdout")
+    dev, held = (split[split.subset == name] for name in ("dev", "holdout"))
+    merits = connection.sql(f"""
+        WITH bare AS (
+            SELECT NULL::BIGINT AS user_id, movie_id, {dev.ts.max()}::BIGINT AS ts FROM movies),
+        targets AS (SELECT *, 0 AS variant FROM ({load_sql("with_features")})),
+        effects AS ({load_sql("final_effects")})
+        SELECT movie_id, movie_support, round(list_sum([b_movie, b_age, b_genres]), 9)
+        FROM ({load_sql("with_effects")}) WHERE b_movie IS NOT NULL""").fetchall()
+    popular, additive = ({row[0]: row[place] for row in merits} for place in (1, 2))
+    likes = held[held.rating >= 4]
+    rated, liked = (set(zip(rows.user_id, rows.movie_id, strict=True)) for rows in (dev, likes))
+    targets = {(user, movie) for user, movie in liked - rated if movie in popular}
+    wanted = Counter(user for user, _ in targets)
+    lists = {
+        "popular": best_by_scoring_all(wanted, popular, rated, 10),
+        "additive": best_by_scoring_all(wanted, additive, rated, 10),
+        "neighbours": connection.sql(load_sql("recommend_from_neighbours")).fetchall(),
+    }
+    gains, expected = 1 / np.log2(np.arange(2, 12)), []
+    for name, rows in lists.items():
+        hits = [(user, place) for user, place, movie, *_ in rows if (user, movie) in targets]
+        recall = sum(1 / wanted[user] for user, _ in hits) / len(wanted)
+        ndcg = sum(gains[place - 1] / gains[: wanted[user]].sum() for user, place in hits)
+        n_movies = len({row[2] for row in rows if row[0] in wanted})
+        expected.append((name, len(wanted), n_movies, len(hits), recall, ndcg / len(wanted)))
+    assert_same_rows(found.where("recommender <> 'factors'"), expected)
+    assert found.where("recommender = 'factors'").first().n_hits > 0
+
+
+def test_early_feed_ratings_improve_the_later_predictions(spark, larger_dir, tmp_path):
+    found = learning.personalise_with_feed(spark, larger_dir, tmp_path)
+    expected = f"""
+        SELECT event_id, user_id, movie_id, rating,
+               count(*) FILTER (ts < 1704067200) OVER (PARTITION BY user_id) AS n_early
+        FROM ({load_sql("valid_events")}) QUALIFY ts >= 1704067200"""
+    assert_matches_sql(found.drop("baseline", "prediction"), expected, connect(larger_dir))
+    updated = found.where("n_early > 0").toPandas()
+    error = root_mean_square(updated.rating - updated.prediction)
+    base = root_mean_square(updated.rating - updated.baseline)
+    assert len(updated) >= 300 and error <= 0.95 * base
+    assert_same_rows(learning.personalise_with_feed(spark, larger_dir, tmp_path), found.collect())
+    stored = Results(spark, tmp_path).read(learning.USER_UPDATES).toPandas()
+    assert set(updated.user_id) <= set(stored.dropna(subset="fresh_effect").user_id)

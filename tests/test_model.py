@@ -87,13 +87,13 @@ def test_residuals_cancel_within_each_key_of_a_last_plain_term(study):
 
 def test_scoring_stays_in_the_jvm_and_shuffles_nothing(study):
     plan = plan_of(study.scored)
-    assert plan.count("BroadcastHashJoin") == len(FINAL_TERMS)
+    assert plan.count("BroadcastHashJoin") == len(["catalogue", *FINAL_TERMS])
     assert "Exchange hashpartitioning" not in plan and "Python" not in plan
 
 
 def test_a_stored_model_comes_back_unchanged(spark, study, tmp_path):
     study.model.save(Results(spark, tmp_path), "model")
-    loaded = AdditiveModel.load(Results(spark, tmp_path), "model")
+    loaded = AdditiveModel.load(Results(spark, tmp_path), "model", study.catalogue)
     assert (loaded.terms, loaded.n, loaded.mu) == (FINAL_TERMS, study.model.n, study.model.mu)
     assert_same_rows(loaded.predict(study.holdout), study.scored.collect())
 

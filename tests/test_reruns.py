@@ -1,17 +1,25 @@
 """Jobs that build on what earlier runs left in the output folder."""
 
+import json
+
 import pytest
 
 from halfstar import cli
 from halfstar.definitions import load_sql
 from halfstar.model.additive import AdditiveModel
+from halfstar.model.settings import Settings
 from halfstar.model.study import MODEL, TRAINING_TABLE_SCHEMA, Study
-from halfstar.plans import merges, study, training
+from halfstar.plans import merges, selection, serving, study, training
 from halfstar.sources.results import Results
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, connect, write_table, zip_bytes
 
 
+def keep_zone(spark):
+    """Options that leave the shared test session its time zone."""
+    return ["--conf", f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"]
+
+
 def test_merging_the_feed_in_parts_equals_merging_it_at_once(spark, tmp_path):
     write_table(tmp_path, "ratings", awkward.ratings(seed=1, count=300))
     events = awkward.feed()
@@ -51,6 +59,39 @@ def test_a_stored_split_is_reused_until_the_input_changes(spark, tmp_path):
     assert labelled().count() == 21
 
 
+def test_stored_lambdas_are_reused_only_for_their_own_input(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, "movies", awkward.movies())
+    steady = [(n % 37, n % 20, 1.0 + n % 20 % 3 + n % 37 % 2, n) for n in range(500)]
+    write_table(tmp_path, "ratings", steady, part=0)
+    stale = selection.choose_lambdas(spark, tmp_path, tmp_path / "out").collect()
+    write_table(tmp_path, "ratings", awkward.ratings(seed=3, count=1_500), part=1)
+    refit = selection.refit_with_tuned_lambdas(spark, tmp_path, tmp_path / "out")
+    assert_matches_sql(refit, load_sql("refit_with_tuned_lambdas"), connect(tmp_path))
+    monkeypatch.delattr("halfstar.model.study.tune")
+    fresh = selection.choose_lambdas(spark, tmp_path, tmp_path / "out").collect()
+    assert [row.lam for row in fresh] != [row.lam for row in stale]
+
+
+def test_settings_reach_the_published_model_from_the_command_line(spark, awkward_dir, tmp_path):
+    options = "--holdout-share 1/2 --tuning-seed 1 --lam user=7 --grid movie=50:60:5".split()
+    cli.main(["tune_and_serve_model", awkward_dir, str(tmp_path), *options, *keep_zone(spark)])
+    results = Results(spark, tmp_path)
+    manifest = json.loads((tmp_path / MODEL / "v000001" / "model.json").read_text())
+    lambdas = {term["name"]: term["lam"] for term in manifest["terms"]}
+    assert manifest["settings"]["holdout"] == {"seed": 1, "share": "1/2"} and manifest["n"] < 1_200
+    assert lambdas["user"] == 7 and lambdas["movie"] in (50, 55, 60) and 20 <= lambdas["age"] <= 30
+    assert dict(results.read("chosen_lambdas").select("term", "lam").collect()) == lambdas
+    assert results.read(selection.LAMBDA_CURVES).count() == 3 + 1 + 21 + 11 + 20
+    answers = results.read(serving.PREDICTIONS).collect()
+    assert_same_rows(serving.predict_requests(spark, awkward_dir, tmp_path), answers)
+
+
+@pytest.mark.parametrize("wrong", [{"lambdas": {"film": 1}}, {"grids": {"age": []}}])
+def test_impossible_settings_are_refused(wrong):
+    with pytest.raises(ValueError):
+        Settings(**wrong)
+
+
 def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path, monkeypatch):
     history = awkward.ratings(seed=4, count=600)
     ratings = [row for row in history if row not in awkward.INVALID_RATINGS]
@@ -86,7 +127,7 @@ def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path
     for subset in ("dev", "holdout"):
         expected = f"""SELECT user_id, movie_id, rating, ts, title, genres
                        FROM ({load_sql("holdout_features")}) WHERE subset = '{subset}'"""
-        assert_matches_sql(results.read(study.DATASETS, subset), expected, connection)
+        assert_matches_sql(results.read_subset(study.DATASETS, subset), expected, connection)
     outputs = results.tied_to(study.DATASETS, study.STUDIES)
     assert outputs.read_csv(study.TRAINING_TABLE, TRAINING_TABLE_SCHEMA).count() == n_dev
     assert len(outputs.published(study.METRIC_LOG)) == 1
@@ -95,13 +136,17 @@ def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path
 
 
 def test_the_command_line_publishes_what_a_job_returns(spark, awkward_dir, tmp_path, capsys):
-    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
-    cli.main(["split_stratified", awkward_dir, str(tmp_path), "--show", "1", "--conf", zone])
+    cli.main(["split_stratified", awkward_dir, str(tmp_path), "--show", "1", *keep_zone(spark)])
     assert "stratum" in capsys.readouterr().out
     stored = Results(spark, tmp_path).read("returned/split_stratified")
     assert_matches_sql(stored, load_sql("split_stratified"), connect(awkward_dir))
 
 
+def test_the_command_line_does_not_copy_what_a_job_has_published(spark, awkward_dir, tmp_path):
+    cli.main(["split_holdout", awkward_dir, str(tmp_path), *keep_zone(spark)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["holdout_split"]
+
+
 def test_the_help_text_names_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
