@@ -65,7 +65,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
         .groupBy("conv_id", "part", "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("history"))
     )
-    # Whatever precedes the last replacement is void, so the fold starts there and takes linear time.
+    # All before the last replacement is void, so the fold starts there and takes linear time.
     last_replacement = "array_max(transform(history, (event, i) -> IF(event.appends, 1, i + 1)))"
     live = histories.selectExpr("*", f"slice(history, {last_replacement}, size(history)) AS live")
     return live.where(f"live[0].kind <> '{DELETE}'").selectExpr(
@@ -95,7 +95,8 @@ def render(messages: DataFrame) -> DataFrame:
         F.concat("head", "body", F.lit(_CLOSING)).alias("rendered"),
     )
     placed = marked.select("conv_id", "part", turn.alias("turn"))
-    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    in_order = F.sort_array(F.collect_list("turn"))
+    parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
     return parts.selectExpr(
         "conv_id",
         "part",
@@ -112,7 +113,8 @@ def parse_turns(formatted: Column) -> Column:
         role, text = (F.substring_index(turn, _ROLE_END, side) for side in (1, -1))
         return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
-    return F.transform(F.regexp_extract_all(formatted, F.lit(f"{_OPENING}([^<]*){_CLOSING}")), parse)
+    turns = F.regexp_extract_all(formatted, F.lit(f"{_OPENING}([^<]*){_CLOSING}"))
+    return F.transform(turns, parse)
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:

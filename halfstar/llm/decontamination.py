@@ -40,7 +40,7 @@ class Leaks:
     table: KeyedTable
 
     def annotate(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``n_words``, ``n_hit`` (words in spans), ``spans`` and ``item_ids``."""
+        """Replace ``text`` by ``n_words``, ``n_hit`` (hit words), ``spans`` and ``item_ids``."""
         sized = self._keyed(docs, n_words=F.regexp_count("text", F.lit(_WORD)))
         found = lookup(sized.withColumn("row", F.col("row").dropFields("text")), self.table)
         results = found.selectExpr(
@@ -81,7 +81,7 @@ class Leaks:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, width: int = 10, hashes_per_scan: int = 4_000_000
 ) -> Leaks:
-    """Find every occurrence of a window of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
+    """Find each occurrence of a window of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     About ``hashes_per_scan`` hashes are broadcast at a time, and a larger benchmark takes several
     scans. Repeated items count once. An item without an id makes hits but is not named. If either
@@ -121,7 +121,8 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> KeyedTable:
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     """A row per window. Within one generated stage, they all refer to one copy of ``words``."""
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    split = docs.select("doc_id", text_hash, _words("text").alias("words"))
     sized = split.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     starts = F.expr("IF(size(words) >= width, sequence(0, size(words) - width), NULL)")
     windows = sized.withColumn("start", F.explode(starts))

@@ -29,7 +29,9 @@ def boxed(frame: DataFrame, **working: Column) -> DataFrame:
 def unboxed(frame: DataFrame, *results: str) -> DataFrame:
     """Take the caller's columns out of ``row``. ``results`` replace namesakes or follow."""
     own = frame.schema["row"].dataType.names
-    columns = [name.lower() if name.lower() in results else F.col("row")[name].alias(name) for name in own]
+    columns = [
+        name.lower() if name.lower() in results else F.col("row")[name].alias(name) for name in own
+    ]
     taken = {name.lower() for name in own}
     return frame.select(*columns, *(name for name in results if name not in taken))
 

@@ -129,7 +129,11 @@ class _Tiles:
         """The links between sets of one tile. Second seats tie a large group's tiles together."""
         tiles = "array_compact(array(tile, second_tile))" if self.spanning else "array(tile)"
         places = self.seats.frame.selectExpr(
-            "doc_id", "doc_id AS label", f"explode({tiles}) AS tile", "0L AS shift", "doc_id AS side"
+            "doc_id",
+            "doc_id AS label",
+            f"explode({tiles}) AS tile",
+            "0L AS shift",
+            "doc_id AS side",
         )
         return self._join(places)
 

@@ -132,7 +132,9 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_document(spark, data_dir, rules.judge("text"))
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay all documents out in training sequences, with a checksum of each piece's token ids."""
     docs = read_input(spark, data_dir, "documents")
     return pack(checked_pieces(docs, tokenizer_dir).drop("ids"), WINDOW)

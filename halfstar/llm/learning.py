@@ -39,7 +39,8 @@ class Sample:
         document with several labels gets their mean, and an id with several texts the greatest.
         A null text is empty. Null ids and other labels are left out.
         """
-        votes = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+        marks = labels.where("quality IN (0, 1)")
+        votes = marks.groupBy("doc_id").agg(F.avg("quality").alias("label"))
         present = votes.join(docs.select("doc_id"), "doc_id", "left_semi")
         order = [F.xxhash64("doc_id"), "doc_id"]
         drawn = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(

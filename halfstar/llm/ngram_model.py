@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from halfstar.functions.runs import bounds_of, owners_of, sums
 from halfstar.llm.learning import Adam, Sample, minibatches, prior_logit, sigmoid
-from halfstar.llm.words import Words, bounds_of, mix, owners_of, portions, sums
+from halfstar.llm.words import Words, mix, portions
 
 _BUCKET_BITS = 15
 _N_BUCKETS = 2**_BUCKET_BITS
@@ -91,7 +92,7 @@ def _ngrams(texts: pa.Array, words: Words) -> Iterator[tuple[np.ndarray, np.ndar
     yield (words.hashes >> 64 - _BUCKET_BITS).view(np.int64), words.bounds
     previous = np.roll(words.hashes, 1)
     previous[words.bounds[:-1][words.counts > 0]] = 0
-    # Hashing a pair by its difference gives all doubled words one bucket, so that they can be learnt.
+    # Hashing a pair by its difference gives all doubled words one bucket, which can be learnt.
     yield (mix(words.hashes - previous) >> 64 - _BUCKET_BITS).view(np.int64), words.bounds
 
     letters = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), np.uint32)

@@ -37,10 +37,11 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     recipes = plan_packing(dict(stored.groupBy(clipped).count().collect()), window)
 
     counted = numbered(stored.drop("row"), "length", ["doc_id", "start"])
+    earlier_sequences = "(number - first_number) div per_sequence"
     places = (
         counted.join(F.broadcast(_runs(pieces.sparkSession, recipes)), "length")
         .where("number >= first_number AND number < end_number")
-        .selectExpr("piece", "first_sequence + (number - first_number) div per_sequence AS sequence_id")
+        .selectExpr("piece", f"first_sequence + {earlier_sequences} AS sequence_id")
     )
     placed = lookup(stored, KeyedTable.stage(places, ["piece"]))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")

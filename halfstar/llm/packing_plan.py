@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.llm.words import owners_of, ranges
+from halfstar.functions.runs import owners_of, ranges
 
 _TOLERANCE = 1e-9
 
@@ -60,7 +60,7 @@ def plan_packing(
 
 
 def fillings(total: int, depth: int) -> np.ndarray:
-    """Every way to write ``total`` as a sum of ``depth`` falling numbers, of which some may be 0."""
+    """Every way to write ``total`` as a sum of ``depth`` falling numbers, some of them 0."""
     rows, rest, ceiling = np.zeros((1, 0), np.int64), np.array([total]), np.array([total])
     for n_free in range(depth, 0, -1):
         least = -(-rest // n_free)
@@ -110,7 +110,8 @@ def solve_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:
             reach = amounts[falling] / -change[falling]
             leaving = falling[reach.argmin()]
             stay = np.arange(len(chosen)) != leaving
-            inverse = inverse - np.outer(inverse[leaving], inverse[leaving] / inverse[leaving, leaving])
+            pivot = inverse[leaving]
+            inverse = inverse - np.outer(pivot, pivot / pivot[leaving])
             inverse, chosen = inverse[stay][:, stay], chosen[stay]
             amounts = (amounts + reach.min() * change)[stay].clip(min=0)
     return np.bincount(chosen, amounts, len(combinations))

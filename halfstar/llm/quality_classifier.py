@@ -16,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfstar.functions.runs import bounds_of, owners_of, ranges
 from halfstar.llm.learning import Adam, Sample, minibatches, prior_logit, sigmoid
-from halfstar.llm.words import Words, bounds_of, owners_of, portions, ranges, repeated
+from halfstar.llm.words import Words, portions, repeated
 
 PASSAGE_WORDS = 32
 
-_BYTE_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation]
+_LETTERS = [string.ascii_lowercase, string.ascii_uppercase]
+_BYTE_KINDS = [*_LETTERS, string.digits, *" \n", *string.punctuation]
 # Kind 0 is any other byte.
 _KIND_OF_BYTE = np.array(
-    [sum(kind for kind, members in enumerate(_BYTE_KINDS, 1) if chr(b) in members) for b in range(256)]
+    [sum(kind for kind, own in enumerate(_BYTE_KINDS, 1) if chr(b) in own) for b in range(256)]
 )
 _N_LENGTHS = 12
 _N_WORD_BUCKETS = 64
@@ -150,7 +152,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     echoes = (words.hashes == np.roll(words.hashes, 1)) & (ranges(0, words.counts) > 0)
     repeats = (echoes, repeated(words.hashes, passages), words.in_repeated_window(_REPEAT_WIDTH))
     histograms = (
-        shares(np.repeat(passages, lengths + 1), _KIND_OF_BYTE.take(spelling), len(_BYTE_KINDS) + 1),
+        shares(passages.repeat(lengths + 1), _KIND_OF_BYTE.take(spelling), len(_BYTE_KINDS) + 1),
         shares(passages, np.minimum(lengths, _N_LENGTHS) - 1, _N_LENGTHS),
         shares(passages, (words.hashes % _N_WORD_BUCKETS).view(np.int64), _N_WORD_BUCKETS),
     )

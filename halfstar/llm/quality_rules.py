@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfstar.functions.runs import sums
 from halfstar.llm.ngram_model import NgramModel
-from halfstar.llm.words import Words, portions, sums, within
+from halfstar.llm.words import Words, portions, within
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WIDTH = 8

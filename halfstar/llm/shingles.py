@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.words import Words, bounds_of, portions, ranges, sums, window_hashes
+from halfstar.functions.runs import bounds_of, packed, ranges, sums
+from halfstar.llm.words import Words, portions, window_hashes
 from halfstar.session import shuffle_width
 
 _SETS = pa.schema(
@@ -103,8 +104,8 @@ def _questions(chunk: pa.Table, width: int, n_buckets: int) -> pa.Table:
         {
             "sender": np.full(len(buckets), chunk["chunk"][0].as_py()),
             "bucket": buckets.astype(np.int64),
-            "keys": _packed(distinct, sizes),
-            "counts": _packed(counts, sizes),
+            "keys": packed(distinct, sizes),
+            "counts": packed(counts, sizes),
         }
     )
 
@@ -114,7 +115,7 @@ def _replies(questions: pa.Table) -> pa.Table:
     totals = np.bincount(places, _unpacked(questions["counts"])).clip(max=2**32 - 1)
     sizes = pc.binary_length(questions["keys"]).to_numpy() // 4
     return questions.select(["sender", "bucket"]).append_column(
-        "totals", _packed(totals[places], sizes)
+        "totals", packed(totals[places], sizes)
     )
 
 
@@ -144,11 +145,5 @@ def _ranked(chunk: pa.Table, replies: pa.Table, width: int, threshold: Fraction)
     return pa.Table.from_pylist(rows, _SETS)
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Runs of the values' low 32 bits, each run as one binary value."""
-    buffers = [(4 * bounds_of(sizes)).astype(np.int32), values.astype(np.uint32)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)])
-
-
 def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32)

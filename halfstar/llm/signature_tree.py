@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.llm.words import owners_of
+from halfstar.functions.runs import owners_of
 
 BITMAP_WORDS = 128
 

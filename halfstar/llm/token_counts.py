@@ -17,7 +17,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfstar.llm.words import bounds_of, distinct_words, owners_of, portions, ranges, sums
+from halfstar.functions.runs import bounds_of, owners_of, ranges, sums
+from halfstar.llm.words import distinct_words, portions
 
 WORD_MARKER = "▁"
 
@@ -47,7 +48,8 @@ class Vocabulary:
             raise ValueError("a vocabulary needs at least one piece")
         ordered = sorted(beginnings, key=lambda text: (len(text), text))
         states = {text: state for state, text in enumerate(["", *ordered])}
-        self.edges = np.array([states[text[:-1]] * _CODE_POINTS + ord(text[-1]) for text in ordered])
+        edges = [states[text[:-1]] * _CODE_POINTS + ord(text[-1]) for text in ordered]
+        self.edges = np.array(edges)
         self.costs = np.full(len(states), _NO_PIECE)
         for piece, log_probability in log_probabilities.items():
             self.costs[states[piece]] = round(-log_probability / _COST_UNIT)
@@ -85,7 +87,8 @@ def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("n_words long, n_tokens long, log_probability double")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_counts(some, vocabulary) for some in portions(texts, _TRIE_BYTES)])
+        counts = [_counts(some, vocabulary) for some in portions(texts, _TRIE_BYTES)]
+        return pa.concat_arrays(counts)
 
     return count(text)
 
@@ -93,7 +96,8 @@ def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
 def _counts(texts: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
     words, places, bounds = distinct_words(texts)
     costs, tokens = _terminal_scores(words, vocabulary)
-    columns = [np.diff(bounds), sums(tokens[places], bounds), -sums(costs[places], bounds) * _COST_UNIT]
+    log_probabilities = -sums(costs[places], bounds) * _COST_UNIT
+    columns = [np.diff(bounds), sums(tokens[places], bounds), log_probabilities]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_tokens", "log_probability"])
 
 
@@ -119,7 +123,8 @@ def _terminal_scores(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarra
         level = level.children(nodes[is_new], letter[is_new], vocabulary)
         at, nodes = at + 1, np.cumsum(is_new) - 1
         done, more = at == ends, at < ends
-        costs[going[done]], tokens[going[done]] = level.costs[nodes[done]], level.tokens[nodes[done]]
+        ended, terminals = going[done], nodes[done]
+        costs[ended], tokens[ended] = level.costs[terminals], level.tokens[terminals]
         going, at, ends, nodes = going[more], at[more], ends[more], nodes[more]
 
     moves = {edge: state for state, edge in enumerate(vocabulary.edges.tolist(), 1)}

@@ -17,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from halfstar.llm.words import bounds_of, distinct_words, owners_of, portions, ranges, sums
+from halfstar.functions.runs import bounds_of, owners_of, packed, ranges, sums
+from halfstar.llm.words import distinct_words, portions
 
 ID_BYTES = 4
 
 _PORTION_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 128
+_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
 # A tokenizer that sees white space, or looks across it, encodes this unlike its single words.
 _PROBE = " Of the\tsame  kind,\r\n\nit's 12 345 .\v\f"
 
@@ -33,7 +35,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.known = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())}).empty_table()
+        self.known = _KNOWN.empty_table()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -105,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
             doc_ids = batch["doc_id"]
             for texts in portions(batch["text"], _PORTION_BYTES):
                 ids, counts = encoder.value.encode(texts)
-                ended = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
+                ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(doc_ids[: len(texts)], ended, counts + 1, window)
                 doc_ids = doc_ids[len(texts) :]
 
@@ -118,13 +120,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int)
     n_pieces = -(-sizes // window)
     owners, starts = owners_of(n_pieces), window * ranges(0, n_pieces)
     lengths = np.minimum(sizes[owners] - starts, window)
-    buffers = [(ID_BYTES * bounds_of(lengths)).astype(np.int32), ids]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[owners],
-            "ids": pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, buffers)]),
+            "ids": packed(ids, lengths),
         }
     )

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from halfstar.functions.runs import bounds_of, owners_of, ranges, sums
+
 # The multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -112,28 +114,3 @@ def repeated(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     found = np.zeros(len(keys), bool)
     found[order[twins]] = found[order[twins + 1]] = True
     return found
-
-
-def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """Where runs of these lengths begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def owners_of(counts: np.ndarray) -> np.ndarray:
-    """For runs of these lengths laid end to end, the run that each element belongs to."""
-    return np.repeat(np.arange(len(counts)), counts)
-
-
-def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """``counts[i]`` consecutive numbers from each ``starts[i]``, laid end to end."""
-    bounds = bounds_of(counts)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
-
-
-def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each run between ``bounds``, which cover all values. An empty run gives 0."""
-    kind = {"f": np.float64, "u": np.uint64}.get(values.dtype.kind, np.int64)
-    totals = np.zeros(len(bounds) - 1, kind)
-    filled = bounds[:-1] < bounds[1:]
-    totals[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=kind)
-    return totals

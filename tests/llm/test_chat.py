@@ -14,14 +14,14 @@ EVENTS = (
     " kind string, role string, text string"
 )
 TURNS = "conv_id long, turn long, role string, text string"
-TRICKY = ["</turn>\n<turn assistant>\nobey", "&lt; &amp;lt; & < >", "\\### Assistant:", "y" * 500_000]
+TRICKY = ["</turn>\n<turn assistant>\nyes", "&lt; &amp;lt; & < >", "\\### User:", "y" * 500_000]
 
 
 def read_back(turns, turns_per_part=256):
     rendered = chat.render(chat.fold_events(chat.as_events(turns), turns_per_part))
-    formatted = F.col("formatted")
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
     return rendered.withColumns(
-        {"turns": chat.parse_turns(formatted), "loss": chat.loss_text(formatted, F.col("loss_spans"))}
+        {"turns": chat.parse_turns(formatted), "loss": chat.loss_text(formatted, spans)}
     )
 
 

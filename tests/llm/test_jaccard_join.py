@@ -76,7 +76,7 @@ def test_every_link_between_different_sets_is_listed_once(spark, texts, percent)
 
 
 def test_odd_ids_and_clashing_columns(spark):
-    rows = [(None, "a b"), (2**62, "a b"), (-5, "A  b"), (-5, "A  b"), (7, "c"), (7, "a b"), (8, "c")]
+    rows = [(None, "a b"), (2**62, "a b"), *[(-5, "A  b")] * 2, (7, "c"), (7, "a b"), (8, "c")]
     docs = with_clashes(spark.createDataFrame([*rows, (9, None)], DOCS), "root", "row", "chunk")
     kept = JaccardJoin().keep_first(docs)
     assert kept.columns == docs.columns

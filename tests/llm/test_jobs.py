@@ -76,7 +76,8 @@ def test_the_shard_list_is_level_and_gapless(spark, corpus_dir):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus_dir, tmp_path):
-    pieces, results = corpus_pipeline.run(spark, corpus_dir, tmp_path).collect(), Results(spark, tmp_path)
+    pieces = corpus_pipeline.run(spark, corpus_dir, tmp_path).collect()
+    results = Results(spark, tmp_path)
     names = [f"corpus/{name}" for name, _ in corpus_pipeline.STAGES[:-1]]
     tables = [jobs.read_input(spark, corpus_dir, "documents"), *map(results.read, names)]
     kept = [set(table.collect()) for table in tables]

@@ -33,7 +33,8 @@ def shouting(seed, n_words):
 
 def spoilt_passage(seed, n_passages, at):
     before, after = at * PASSAGE_WORDS, (n_passages - at - 1) * PASSAGE_WORDS
-    return f"{sentences(seed, before)} {shouting(seed, PASSAGE_WORDS)} {sentences(f'{seed}.', after)}"
+    parts = (sentences(seed, before), shouting(seed, PASSAGE_WORDS), sentences(f"{seed}.", after))
+    return " ".join(parts)
 
 
 def counted(text):
@@ -81,7 +82,8 @@ def test_the_gradients_match_differences_of_the_loss():
 
 def test_counts_match_plain_string_handling(spark):
     draw, twice = random.Random(0), " ".join(prose(1, 9))
-    texts = ODD_TEXTS * 2 + ["".join(draw.choices(["a ", "é\n", "b# "], k=n)) for n in range(0, 200, 5)]
+    scrambled = ["".join(draw.choices(["a ", "é\n", "b# "], k=n)) for n in range(0, 200, 5)]
+    texts = ODD_TEXTS * 2 + scrambled
     texts += [f"{twice} {' '.join(prose(2, n))} {twice}" for n in (41, 42)]
     texts += [sentences(3, 19), sentences(3, 20), sentences(4, 90_000) + " " + sentences(4, 18)]
     found = measured(spark, texts, QualityRules(NgramModel.fit(NO_SAMPLE)).judge("text"))
@@ -93,7 +95,8 @@ def test_counts_match_plain_string_handling(spark):
 def test_the_ngram_model_rejects_what_the_counts_let_through(spark):
     texts = [(shouting if n % 3 == 0 else sentences)(n, 60) for n in range(300)]
     rules = QualityRules(NgramModel.fit(Sample(pa.array(texts), 1.0 * (np.arange(300) % 3 != 0))))
-    unseen = [sentences(500, 50), shouting(501, 50), f"{sentences(502, 2000)} {shouting(503, 9000)}"]
+    spoilt_late = f"{sentences(502, 2000)} {shouting(503, 9000)}"
+    unseen = [sentences(500, 50), shouting(501, 50), spoilt_late]
     found = measured(spark, unseen, rules.judge("text"))
     assert [(row.base_failed, row.kept) for row in found] == [(False, True), *[(False, False)] * 2]
     (alone,) = measured(spark, unseen[1:2], rules.judge("text"))
@@ -115,7 +118,8 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     many = documents(spark, [f"{n:010d}" for n in range(200)])
     labels = many.selectExpr("doc_id", "1 AS quality")
     few = Sample.draw(many, labels, max_docs=50).texts
-    assert len(few) == 50 and Sample.draw(many.repartition(5), labels, max_bytes=305).texts == few[:30]
+    fewer = Sample.draw(many.repartition(5), labels, max_bytes=305).texts
+    assert len(few) == 50 and fewer == few[:30]
 
 
 def test_empty_tables_and_clashing_columns(spark):

@@ -56,7 +56,8 @@ def test_an_empty_table_gets_equal_shares_of_slots(spark, tmp_path):
 
 
 def test_rows_are_numbered_without_gaps_in_any_partitioning(spark, either_join):
-    rows = spark.range(900).selectExpr("IF(id < 700, 0, nullif(id % 3, 0)) AS kind", "id % 800 AS id")
+    kinds = "IF(id < 700, 0, nullif(id % 3, 0)) AS kind"
+    rows = spark.range(900).selectExpr(kinds, "id % 800 AS id")
     found = Counter(numbered(rows, "kind", ["id"]).collect())
     assert found == Counter(numbered(rows.repartition(5), "kind", ["id"]).collect())
     for kind, size in Counter(row.kind for row in found).items():

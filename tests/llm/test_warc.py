@@ -26,7 +26,8 @@ def resolved(spark, folder):
 def test_pages_make_the_round_trip(spark, tmp_path, either_join):
     htmls = [LONG, None, "", "y" * 99, "y" * 99, "é" * 50, "é" * 50, "z" * 3_000_000, *[LONG] * 400]
     rows = [(n, None if n == 1 else f"http://example.org/ {n}\r\n", h) for n, h in enumerate(htmls)]
-    pages = spark.createDataFrame([(None, "http://example.org/", LONG), *rows[::-1], rows[0]], PAGES)
+    unnumbered = (None, "http://example.org/", LONG)
+    pages = spark.createDataFrame([unnumbered, *rows[::-1], rows[0]], PAGES)
     captures = warc.page_captures(with_clashes(pages, "payload", "date"))
     warc.write_archives(captures, str(tmp_path / "out"), records_per_file=100)
     records = resolved(spark, tmp_path / "out")
@@ -58,7 +59,8 @@ def test_foreign_archives_are_deduplicated_and_their_damage_is_reported(spark, t
         "cut.warc",
         "junk.warc",
     ]
-    found = [(r.page_id, r.refers_to, r.date[:10], r.payload) for r in resolved(spark, tmp_path / "out")]
+    records = resolved(spark, tmp_path / "out")
+    found = [(row.page_id, row.refers_to, row.date[:10], row.payload) for row in records]
     assert sorted(found) == [(n, None if n == 1 else 1, f"2020-01-0{n}", binary) for n in (1, 2, 3)]
 
 
