@@ -94,27 +94,27 @@ _SELF_PUBLISHING = {
 }
 
 
-def run_job(spark: SparkSession, name: str, input_dir: str, out_dir: str, **options) -> DataFrame:
-    """Run a job, and publish what it returns as ``returned/<name>`` unless it has done so."""
-    job = JOBS[name]
+def run_job(spark: SparkSession, job: Job, input_dir: str, out_dir: str, **options) -> DataFrame:
+    """Run a job, and publish what it returns as ``returned/<job>`` unless it has done so."""
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
     result = job(spark, input_dir, **options)
     if job in _SELF_PUBLISHING:
         return result
-    return Results(spark, out_dir).write(f"returned/{name}", result)
+    return Results(spark, out_dir).write(f"returned/{job.__name__}", result)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the command line, run the job, show the start of its result and clear its scratch."""
-    given = vars(_parser().parse_args(arguments))
-    parameters = inspect.signature(JOBS[given["job"]]).parameters
+    given = vars(_parser(jobs).parse_args(arguments))
+    job = jobs[given["job"]]
+    parameters = inspect.signature(job).parameters
     options = {name: given[name] for name in _JOB_OPTIONS if given.get(name)}
     if "settings" in parameters and any(given[name] is not None for name in _STUDY_OPTIONS):
         options["settings"] = _study_settings(given)
     spark = build_session(given["master"], dict(given["conf"]))
     with staging_scope():
-        result = run_job(spark, given["job"], given["input_dir"], given["out_dir"], **options)
+        result = run_job(spark, job, given["input_dir"], given["out_dir"], **options)
         result.show(given["show"], truncate=60)
 
 
@@ -128,10 +128,10 @@ def _study_settings(given: Mapping[str, Any]) -> Settings:
     return Settings(sample("holdout"), sample("tuning"), lambdas, grids)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="halfstar", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         manual = inspect.getdoc(job).replace("``", "")
         summary = manual.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=manual)

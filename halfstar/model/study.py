@@ -59,6 +59,19 @@ class Study:
         self._fitted = store and _store_for(store, "fitted", settings.terms)
         self._tuned = store and _store_for(store, "tuned", settings.candidates)
 
+    @classmethod
+    def split(
+        cls,
+        ratings: DataFrame,
+        catalogue: Catalogue,
+        settings: Settings = USUAL,
+        for_tuning: bool = False,
+    ) -> Study:
+        """Split valid ratings. ``for_tuning`` saves a pass if ``tuning_rows`` will be needed."""
+        samples = [settings.holdout, settings.tuning] if for_tuning else [settings.holdout]
+        labelled = holdout_split(stage_draws(ratings, *samples), settings.holdout)
+        return cls(labelled, catalogue, settings)
+
     @classmethod
     def read(
         cls,
@@ -71,21 +84,17 @@ class Study:
         """The study of the ``ratings`` and ``movies`` tables in a data folder.
 
         Jobs that are given the same ``out_dir`` share their stages, for as long as the input files
-        and the settings stay as they are. ``for_tuning`` saves a pass if ``tuning_rows`` is needed.
+        and the settings stay as they are.
         """
-
-        def split() -> DataFrame:
-            samples = [settings.tuning] if for_tuning or out_dir else []
-            ratings = spread(read_valid_ratings(spark, data_dir))
-            return holdout_split(stage_draws(ratings, settings.holdout, *samples), settings.holdout)
-
-        store = None
-        if out_dir:
-            files = fingerprint(spark, data_dir, "ratings", "movies")
-            inputs = (files, settings.holdout, settings.tuning, __version__)
-            store = _store_for(Results(spark, out_dir), "stages", inputs)
-        labelled = _kept(store, "labelled", split)
-        return cls(labelled, read_catalogue(spark, data_dir), settings, store)
+        ratings = spread(read_valid_ratings(spark, data_dir))
+        catalogue = read_catalogue(spark, data_dir)
+        if not out_dir:
+            return cls.split(ratings, catalogue, settings, for_tuning)
+        files = fingerprint(spark, data_dir, "ratings", "movies")
+        inputs = (files, settings.holdout, settings.tuning, __version__)
+        store = _store_for(Results(spark, out_dir), "stages", inputs)
+        split = partial(cls.split, ratings, catalogue, settings, for_tuning=True)
+        return cls(_kept(store, "labelled", lambda: split().labelled), catalogue, settings, store)
 
     @classmethod
     def resume(cls, dev: DataFrame, holdout: DataFrame, settings: Settings = USUAL) -> Study:
