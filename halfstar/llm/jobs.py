@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from halfstar.llm.quality_rules import QualityRules
 from halfstar.llm.sharding import record_bytes, write_shards
 from halfstar.llm.token_counts import Vocabulary, count_tokens, piece_scores
 from halfstar.llm.tokenizing import token_pieces
+from halfstar.llm.url_filter import Rule, UrlList, judge_urls
 from halfstar.sources.results import Results
 from halfstar.sources.tables import table_path
 
@@ -55,6 +57,12 @@ def count_document_tokens(
     return _per_document(spark, data_dir, count_tokens("text", vocabulary))
 
 
+def filter_page_urls(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Judge every page's URL by site rules and by the table ``blocked_urls``."""
+    blocked = UrlList.build(read_input(spark, data_dir, "blocked_urls"))
+    return judge_urls(read_input(spark, data_dir, "pages").select("page_id", "url"), blocked, rules)
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in benchmark passages, and the items they come from."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
@@ -148,6 +156,13 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
+def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn ``conversations``, a log of events or finished turns, into text with a loss mask."""
+    rows = read_input(spark, data_dir, "conversations")
+    is_log = {"message_id", "seq", "revision", "kind"} <= set(rows.columns)
+    return chat.render(chat.fold_events(rows if is_log else chat.as_events(rows)))
+
+
 def audit_conversations(rendered: DataFrame) -> DataFrame:
     """Read rendered conversations back, and give the sizes and digests of their turns and masks.
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from halfstar import cli
 from halfstar.definitions import sql_definition
 from halfstar.llm import jobs
+from halfstar.llm.__main__ import JOBS
 from halfstar.llm.learning import is_held_out
 from halfstar.sources.results import Results
+from tests.llm.support import ODD_TEXTS, sentences, with_clashes
 from tests.support import assert_matches_sql
 
 
@@ -99,3 +102,49 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus_dir, tmp_path):
         sizes[piece.doc_id] += piece.length
     assert sizes == {row.doc_id: len(tokenizer.encode(row.text)) + 1 for row in kept[4]}
     assert sizes.total() > 0.99 * jobs.WINDOW * len({piece.sequence_id for piece in pieces})
+
+
+def write_odd_tables(spark, folder, empty):
+    """Made-up tables with nulls in every column, repeated rows and columns that could clash."""
+    texts = ODD_TEXTS + [sentences(seed % 7, 40) for seed in range(10)] + [sentences(10, 30_000)]
+    rows = [*enumerate(texts), (None, None), (None, sentences(11, 40)), (9, texts[9])]
+    base = spark.createDataFrame([] if empty else rows, "id long, text string")
+    tables = {
+        "documents": base.selectExpr("id AS doc_id", "text", "string(NULL) AS lang"),
+        "labels": base.selectExpr("id AS doc_id", "int(nullif(id, 3) > 8) AS quality"),
+        "benchmark": base.selectExpr("id AS item_id", "text").where("nvl(id, 0) < 2 OR id = 12"),
+        "pages": base.selectExpr("id AS page_id", "'http://' || text AS url", "text AS html"),
+        "blocked_urls": base.selectExpr("'https://' || text AS url"),
+        "conversations": base.selectExpr("id % 2 AS conv_id", "id AS turn", "text AS role", "text"),
+    }
+    for name, table in tables.items():
+        clashing = with_clashes(table, "score", "kept", "row", "shard", "size", "label", "_salt")
+        clashing.write.parquet(str(folder / f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("empty", [False, True], ids=["odd", "empty"])
+def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, empty):
+    write_odd_tables(spark, tmp_path, empty)
+    pieces = corpus_pipeline.run(spark, tmp_path, tmp_path / "out").where("start = 0").collect()
+    # 12 and the row without an id are benchmark items, and 16 to 18 are copies of 9 to 11.
+    expected = [] if empty else [9, 9, 10, 11, 13, 14, 15, 19]
+    assert sorted(piece.doc_id for piece in pieces) == expected
+    last_documents = Results(spark, tmp_path / "out").read("corpus/decontamination")
+    assert last_documents.dtypes == jobs.read_input(spark, tmp_path, "documents").dtypes
+
+
+@pytest.mark.parametrize("empty", [False, True], ids=["odd", "empty"])
+def test_every_job_takes_odd_and_empty_tables(spark, tmp_path, empty):
+    write_odd_tables(spark, tmp_path, empty)
+    n_rows = jobs.read_input(spark, tmp_path, "documents").count()
+    for job in JOBS.values():
+        result = cli.run_job(spark, job, str(tmp_path), str(tmp_path / "out"))
+        if job is jobs.pack_documents:
+            result = result.where("start = 0")
+        assert result.count() == (min(n_rows, 3) if job is jobs.render_conversations else n_rows)
+
+
+def test_the_help_text_names_every_job(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--help"], JOBS)
+    assert set(JOBS) <= set(capsys.readouterr().out.split())
