@@ -6,9 +6,10 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,8 @@ from halfstar.session import shuffle_width
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 
+# A hash table takes several times the bytes of its rows, and one query may build several.
+_HEAP_SHARES = 32
 _HOT_KEY_SAMPLE = 0.01
 _PIECES_PER_TASK = 16
 _WORD_BYTES = 8
@@ -74,8 +77,7 @@ class KeyedTable:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within ``spark.halfstar.broadcastBytes``."""
-        conf = self.frame.sparkSession.conf
-        return self.n_bytes <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.n_bytes <= broadcast_limit(self.frame.sparkSession)
 
     def select(self, *expressions: str) -> KeyedTable:
         """Keep the keys and these SQL expressions, which must not make the rows wider."""
@@ -127,6 +129,17 @@ class KeyedTable:
         )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest table to broadcast. Unless it is set, a small heap lowers it."""
+    chosen = spark.conf.get(BROADCAST_SETTING, None)
+    return int(chosen or min(DEFAULT_BROADCAST_BYTES, _heap_bytes(spark) // _HEAP_SHARES))
+
+
+@lru_cache(maxsize=1)
+def _heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.Runtime.getRuntime().maxMemory()
+
+
 def lookup(
     rows: DataFrame,
     *tables: KeyedTable,
