@@ -15,6 +15,8 @@ from halfstar.operators.staging import stage
 _N_FOLDS = 5
 # No single text may take more than this share of a sample.
 _LARGEST_SHARE = 1 / 16
+# Weights whose gradients stay below this move slowly, so that rare features are not memorised.
+_DAMPING = 3e-4
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -70,7 +72,7 @@ class Adam:
             mean, square = self.moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - 0.999**self.n_steps)) + 1e-8
+            scale = np.sqrt(square / (1 - 0.999**self.n_steps)) + _DAMPING
             direction = mean / (1 - 0.9**self.n_steps) / scale
             self.weights[name][...] -= rate * (direction + self.decay * self.weights[name])
 

@@ -36,7 +36,7 @@ class NgramModel:
     bias: float
 
     @classmethod
-    def fit(cls, sample: Sample, n_steps: int = 400, rate: float = 1.0) -> NgramModel:
+    def fit(cls, sample: Sample, n_steps: int = 300, rate: float = 5.0) -> NgramModel:
         """Fit on three quarters of the sample and calibrate on the rest. No labels give 0.5."""
         vectors = [vector for some in portions(sample.texts) for vector in _sparse_vectors(some)]
         is_kept_back = np.arange(len(vectors)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
