@@ -28,11 +28,12 @@ def component_roots(edges: DataFrame) -> KeyedTable:
     ``edges`` has two columns of 64-bit ids. This is the alternating large-star and small-star
     method (Kiveris et al., Connected Components in MapReduce and Beyond, SoCC 2014), whose number
     of passes grows only with the logarithm of a chain's length. Between passes each task also
-    flattens the links that it happens to hold, which saves most of them.
+    flattens about ``TASK_LINKS`` links in memory, which saves most of them.
     """
     ends = ", ".join(edges.columns)
     pointing_down = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    links, passes = _flattened(pointing_down.where("high <> low")), Passes()
+    distinct = KeyedTable.stage(pointing_down.where("high <> low").distinct(), ["high", "low"])
+    links, passes = _flattened(distinct.frame, distinct.n_rows), Passes()
     while True:
         with passes.next():
             lowest = _lowest_neighbours(links)
@@ -49,7 +50,7 @@ def component_roots(edges: DataFrame) -> KeyedTable:
             small_star = lookup(large_star.frame, _lowest_neighbours(large_star)).selectExpr(
                 "IF(low = lowest, high, low) AS high", "lowest AS low"
             )
-            links = _flattened(small_star)
+            links = _flattened(small_star, large_star.n_rows)
 
 
 def bipartite_core(links: DataFrame, min_links: int, task_links: int = TASK_LINKS) -> DataFrame:
@@ -111,8 +112,9 @@ def _peeled(min_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield from links.select([0, 1]).filter(alive).to_batches()
 
 
-def _flattened(links: DataFrame) -> KeyedTable:
-    stars = links.distinct().mapInArrow(_local_stars, "high long, low long")
+def _flattened(links: DataFrame, n_links: int) -> KeyedTable:
+    n_tasks = max(math.ceil(n_links / TASK_LINKS), 1)
+    stars = links.coalesce(n_tasks).mapInArrow(_local_stars, "high long, low long")
     return KeyedTable.stage(stars.distinct(), ["high", "low"])
 
 

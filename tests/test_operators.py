@@ -180,7 +180,8 @@ def test_next_event_agrees_with_pairing(spark, either_join):
     assert_same_rows(found.select("key", "ts", "next_event.*"), expected)
 
 
-def test_components_follow_long_shuffled_chains(spark):
+def test_components_follow_long_shuffled_chains(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.graph.TASK_LINKS", 50)
     nodes = random.Random(4).sample(range(-500, 500), 300)
     chains = [nodes[:200], nodes[200:297], nodes[297:299]]
     edges = [edge for chain in chains for edge in zip(chain, chain[1:], strict=False)]
