@@ -31,16 +31,12 @@ from halfstar.llm.frames import boxed, unboxed
 from halfstar.llm.shingles import prefixed_sets
 from halfstar.llm.signature_tree import BITMAP_WORDS, SignatureTree
 from halfstar.operators.graph import component_roots
-from halfstar.operators.lookup import BROADCAST_SETTING, KeyedTable, lookup
+from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import stage
 from halfstar.session import default_settings
 
-_SETTINGS = {
-    # Every step ends in a stored table, after which its shuffle files are of no use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Many lookups follow one another, so each gets a smaller share of memory.
-    BROADCAST_SETTING: str(16 * 2**20),
-}
+# Every step ends in a stored table, after which its shuffle files are of no use.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LINKS = "doc_id long, other_id long, similarity double"
 
 
@@ -48,13 +44,14 @@ _LINKS = "doc_id long, other_id long, similarity double"
 class JaccardJoin:
     """Two documents link if their sets of ``width``-word shingles reach ``threshold``.
 
-    ``chunk_bytes`` (of text) and ``tile_shingles`` say how much a task holds at a time. No result
-    depends on them. A task needs about fifteen times the chunk, and larger chunks shuffle less.
+    ``max_chunk_bytes`` (of text) and ``tile_shingles`` bound what a task holds at a time, and no
+    result depends on them. A task needs about fifteen times its chunk. Chunks have 6 MiB up to a
+    third of a terabyte of text, and reach 100 MiB at 100 TB.
     """
 
     width: int = 5
     threshold: float = 0.8
-    chunk_bytes: int = 6 * 2**20
+    max_chunk_bytes: int = 128 * 2**20
     tile_shingles: int = 2**18
 
     def __post_init__(self) -> None:
@@ -91,14 +88,16 @@ class JaccardJoin:
             known = tiles.copies.union(tiles.links_within()).drop("similarity")
             roots = component_roots(known).rekeyed("doc_id")
             further = tiles.links_across(_ranked_by_component(tiles.seats, roots))
-            if not further.isEmpty():
-                merged = roots.frame.union(further.drop("similarity"))
-                roots = component_roots(merged).rekeyed("doc_id")
-            return tiles.sets, roots
+            if further.isEmpty():
+                return tiles.sets, roots
+            merges = component_roots(further.drop("similarity"))
+            moved = lookup(roots.frame, merges.select("root AS lower").rekeyed("root"))
+            merged = moved.selectExpr("doc_id", "coalesce(lower, root) AS root").union(merges.frame)
+            return tiles.sets, KeyedTable.stage(merged, ["doc_id"])
 
     def _tiles(self, docs: DataFrame, spanning: bool) -> _Tiles:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
-        sets = stage(prefixed_sets(docs, self.width, threshold, self.chunk_bytes))
+        sets = stage(prefixed_sets(docs, self.width, threshold, self.max_chunk_bytes))
         hopeful = sets.where("fingerprint IS NOT NULL")
         copies = _copies(hopeful)
         claims = _shared_prefixes(lookup(hopeful, copies, how="left_anti"))

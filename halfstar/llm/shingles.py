@@ -20,13 +20,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.runs import bounds_of, packed, ranges, sums
 from halfstar.llm.words import Words, portions, window_hashes
-from halfstar.session import shuffle_width
+from halfstar.session import cores
 
 _SETS = pa.schema(
     {
@@ -39,6 +39,9 @@ _SETS = pa.schema(
     }
 )
 _FINGERPRINT_BYTES = 16
+_USUAL_CHUNK_BYTES = 6 * 2**20
+# The bytes of text whose shingles should travel in one message, at least.
+_MESSAGE_TEXT = 110
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +68,9 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes: int) -> DataFrame:
+def prefixed_sets(
+    docs: DataFrame, width: int, threshold: Fraction, max_chunk_bytes: int
+) -> DataFrame:
     """A row per document with ``n_shingles``. One that could have a partner also has:
 
     - ``shingles``, its packed set, and that set's ``fingerprint``;
@@ -74,8 +79,10 @@ def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     n_bytes = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 64L)").first()[0] or 0
-    n_chunks = max(math.ceil(n_bytes / chunk_bytes), shuffle_width(docs.sparkSession))
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
+    # Each chunk writes to every bucket. Growing with the root of the text keeps the messages long.
+    chunk_bytes = min(max(_USUAL_CHUNK_BYTES, math.sqrt(_MESSAGE_TEXT * n_bytes)), max_chunk_bytes)
+    n_chunks = max(math.ceil(n_bytes / chunk_bytes), cores(docs.sparkSession))
+    dealt = texts.withColumn("chunk", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_chunks}))"))
 
     def ask(chunk: pa.Table) -> pa.Table:
         return _questions(chunk, width, n_chunks)
@@ -83,12 +90,15 @@ def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes:
     def rank(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         return _ranked(chunk, replies, width, threshold)
 
-    chunks = dealt.groupBy("chunk")
-    questions = chunks.applyInArrow(ask, "sender long, bucket long, keys binary, counts binary")
-    replies = questions.groupBy("bucket").applyInArrow(
-        _replies, "sender long, bucket long, totals binary"
-    )
-    return chunks.cogroup(replies.groupBy("sender")).applyInArrow(rank, from_arrow_schema(_SETS))
+    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_chunks, number).groupBy(number)
+
+    chunks = one_task_each(dealt, "chunk")
+    questions = chunks.applyInArrow(ask, "sender int, bucket int, keys binary, counts binary")
+    buckets = one_task_each(questions, "bucket")
+    replies = buckets.applyInArrow(_replies, "sender int, bucket int, totals binary")
+    answered = chunks.cogroup(one_task_each(replies, "sender"))
+    return answered.applyInArrow(rank, from_arrow_schema(_SETS))
 
 
 def _questions(chunk: pa.Table, width: int, n_buckets: int) -> pa.Table:
@@ -102,8 +112,8 @@ def _questions(chunk: pa.Table, width: int, n_buckets: int) -> pa.Table:
     buckets, sizes = np.unique(((distinct >> 32) * n_buckets) >> 32, return_counts=True)
     return pa.table(
         {
-            "sender": np.full(len(buckets), chunk["chunk"][0].as_py()),
-            "bucket": buckets.astype(np.int64),
+            "sender": np.full(len(buckets), chunk["chunk"][0].as_py(), np.int32),
+            "bucket": buckets.astype(np.int32),
             "keys": packed(distinct, sizes),
             "counts": packed(counts, sizes),
         }

@@ -14,7 +14,7 @@ from halfstar.llm.signature_tree import SignatureTree
 from tests.llm.support import DOCS, ODD_TEXTS, documents, lower, plain_words, prose, with_clashes
 
 # Tiles so small that groups fill many of them and visitors come in shifts.
-CRAMPED = {"chunk_bytes": 20_000, "tile_shingles": 900}
+CRAMPED = {"max_chunk_bytes": 20_000, "tile_shingles": 900}
 
 
 def shingles_of(text):
