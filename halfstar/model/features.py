@@ -65,7 +65,10 @@ class Catalogue:
         """Add the features, and look up tables that may be keyed on them."""
         by_movie = next((table for table in tables if table.keys == BY_MOVIE), None)
         described = self.with_features(rows, titles=titles, along=by_movie)
-        return lookup(described, *(table for table in tables if table is not by_movie))
+        for table in (table for table in tables if table is not by_movie):
+            needs_features = not set(table.keys) <= set(rows.columns)
+            described = lookup(described, table, like=None if needs_features else rows)
+        return described
 
     def narrowed_to(self, rows: DataFrame) -> Catalogue:
         """A catalogue that gives a few ``rows`` their features without being shuffled."""

@@ -18,6 +18,10 @@ from halfstar.sources.tables import SCHEMAS
 RATINGS = SCHEMAS["ratings"]
 MOVIES = SCHEMAS["movies"]
 
+_QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -Djdk.lang.Process.launchMechanism=vfork"
+)
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -28,7 +32,9 @@ def start_session():
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _QUICK_START,
+        # Checksum files would double the cost of the many tiny writes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     spark = build_session("local[3]", settings)
     spark.sparkContext.setLogLevel("ERROR")

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.operators.tabulate import small_table
-from halfstar.plans import ingest, reports, selection
+from halfstar.plans import ingest, reports, selection, study
 from halfstar.sources.csv_files import read_labelled_csv
 from halfstar.sources.results import Results
 from tests.support import assert_same_rows, zip_bytes
@@ -56,6 +56,7 @@ def test_archive_members_become_numbered_lines(spark, deliver, results):
     expected += [(8, "ratings.dat", number + 1, f"{number:020d}") for number in range(30_000)]
     found = ingest.read_archive_members(spark, folder, results.root)
     assert_same_rows(found.drop("file_name"), expected)
+    assert results.read("archive_lines").count() == len(expected)
 
 
 @pytest.mark.parametrize("loaded_bytes", [10**6, 10], ids=["loaded", "streamed"])
@@ -104,11 +105,20 @@ def test_rating_lines_are_accepted_or_quarantined_and_a_rerun_adds_none(spark, d
     assert_same_rows(results.read("quarantine/rating_lines"), [(name, *row) for row in rejected])
 
 
-def test_movie_files_keep_awkward_titles(spark, deliver):
+def test_movie_files_keep_awkward_titles(spark, deliver, results):
     title = ' "Quoted" Thing, The: Part\\2 (1999) '
     folder = deliver({"m.dat": f"1::{title}::NA\n\nx::a::b::c\n"})
     expected = [("m.dat", 1, title, "NA"), ("m.dat", None, "", ""), ("m.dat", None, "a", "b::c")]
-    assert_same_rows(ingest.ingest_movie_files(spark, folder), expected)
+    assert_same_rows(ingest.ingest_movie_files(spark, folder, results.root), expected)
+    assert_same_rows(results.read("delivered_movies"), expected)
+
+
+def test_preparing_the_data_sets_again_replaces_both(spark, deliver, results):
+    for n_ratings in (20, 10):
+        lines = "".join(f"1::1::3::{ts}\n" for ts in range(n_ratings))
+        folder = deliver({"1.zip": zip_bytes([("ratings.dat", lines)])})
+        study.prepare_datasets(spark, folder, results.root)
+    assert [results.read_subset(study.DATASETS, s).count() for s in ("dev", "holdout")] == [9, 1]
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])

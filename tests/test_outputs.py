@@ -3,8 +3,8 @@
 import pytest
 
 from halfstar.definitions import load_sql
-from halfstar.model.study import SCORED_TABLE_SCHEMA, TRAINING_TABLE_SCHEMA
-from halfstar.plans import evaluation, reports, selection, serving, splits, training
+from halfstar.model.study import SCORED_TABLE_SCHEMA, TRAINING_TABLE_SCHEMA, Study
+from halfstar.plans import evaluation, ingest, reports, selection, serving, splits, training
 from halfstar.sources.results import Results
 from halfstar.streaming import ratings
 from tests import awkward
@@ -23,16 +23,25 @@ def results(spark, tmp_path_factory):
         (training.export_training_table, training.TRAINING_TABLE, TRAINING_TABLE_SCHEMA),
         (evaluation.evaluate_holdout, evaluation.FINAL_METRIC, None),
         (reports.report_rating_by_age, "rating_by_age", None),
+        (ingest.export_joined_csv, "joined_ratings", None),
     ],
-    ids=["scored", "training", "metric", "ages"],
+    ids=["scored", "training", "metric", "ages", "joined"],
 )
-def test_the_csv_files_hold_the_returned_rows(spark, awkward_dir, results, job, name, schema):
+def test_csv_files_hold_the_rows_of_the_last_run(spark, awkward_dir, results, job, name, schema):
+    job(spark, awkward_dir, results.root)
     returned = job(spark, awkward_dir, results.root)
     expected = [[None if cell == "NA" else cell for cell in row] for row in returned.collect()]
     assert expected
     assert_same_rows(results.read_csv(name, schema or returned.schema), expected)
 
 
+def test_the_headline_comes_from_the_saved_files(spark, awkward_dir, results):
+    evaluation.score_holdout(spark, awkward_dir, results.root)
+    training.export_training_table(spark, awkward_dir, results.root)
+    headline = reports.report_headline(spark, "the tables are not read", results.root)
+    assert_matches_sql(headline, load_sql("report_headline"), connect(awkward_dir))
+
+
 def test_the_comparison_publishes_its_curves_and_winners(spark, awkward_dir, results):
     selection.compare_models(spark, awkward_dir, results.root)
     definitions = {"lambda_curves": "lambda_curves", "chosen_lambdas": "choose_lambdas"}
@@ -59,7 +68,9 @@ def test_a_subset_without_rows_is_an_empty_table(spark, results):
     assert stored.collect() == [(1, "a")] and results.read_subset("halves", "b").columns == ["id"]
 
 
-def test_answers_are_stored(spark, awkward_dir, results):
+def test_stored_answers_come_from_the_stored_model(spark, awkward_dir, results, monkeypatch):
+    training.fit_final_model(spark, awkward_dir, results.root)
+    monkeypatch.setattr(Study, "read", pytest.fail)
     serving.predict_requests(spark, awkward_dir, results.root)
     stored = results.read(serving.PREDICTIONS)
     assert_matches_sql(stored, load_sql("predict_requests"), connect(awkward_dir))

@@ -8,8 +8,9 @@ from halfstar import cli
 from halfstar.definitions import load_sql
 from halfstar.model.additive import AdditiveModel
 from halfstar.model.settings import Settings
-from halfstar.model.study import MODEL, TRAINING_TABLE_SCHEMA, Study
+from halfstar.model.study import MODEL, SCORED_TABLE_SCHEMA, TRAINING_TABLE_SCHEMA, Study
 from halfstar.plans import merges, selection, serving, study, training
+from halfstar.sources import filesystem
 from halfstar.sources.results import Results
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, connect, write_table, zip_bytes
@@ -48,6 +49,30 @@ def test_a_refresh_publishes_a_version_and_a_second_one_moves_nothing(spark, awk
     assert AdditiveModel.load(results, MODEL).n == first.where("term = 'mu'").first().new_n
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (merges.merge_catalogue_lines, merges.CATALOGUE),
+        (merges.merge_rating_feed, merges.CURRENT_RATINGS),
+        (training.refresh_model_with_feed, MODEL),
+    ],
+)
+def test_a_job_that_stops_before_publishing_leaves_the_earlier_result_in_use(
+    spark, awkward_dir, tmp_path, monkeypatch, job, name
+):
+    def stop_at_the_result(session, path, text=""):
+        if path.startswith(f"{tmp_path}/{name}/"):
+            raise KeyboardInterrupt
+        create_text(session, path, text)
+
+    job(spark, awkward_dir, tmp_path)
+    in_use, create_text = Results(spark, tmp_path).current(name), filesystem.create_text
+    monkeypatch.setattr(filesystem, "create_text", stop_at_the_result)
+    with pytest.raises(KeyboardInterrupt):
+        job(spark, awkward_dir, tmp_path)
+    assert Results(spark, tmp_path).current(name) == in_use
+
+
 def test_a_stored_split_is_reused_until_the_input_changes(spark, tmp_path):
     def labelled():
         return Study.read(spark, tmp_path, tmp_path / "out").labelled
@@ -130,6 +155,7 @@ def test_a_stopped_study_resumes_and_agrees_with_the_definitions(spark, tmp_path
         assert_matches_sql(results.read_subset(study.DATASETS, subset), expected, connection)
     outputs = results.tied_to(study.DATASETS, study.STUDIES)
     assert outputs.read_csv(study.TRAINING_TABLE, TRAINING_TABLE_SCHEMA).count() == n_dev
+    assert outputs.read_csv(study.SCORED_HOLDOUT, SCORED_TABLE_SCHEMA).count() == n_holdout
     assert len(outputs.published(study.METRIC_LOG)) == 1
     assert results.read("quarantine/archives").count() == 1
     assert results.read("quarantine/archive_rating_lines").count() == 2
