@@ -22,6 +22,7 @@ from halfstar.llm.sharding import record_bytes, write_shards
 from halfstar.llm.token_counts import Vocabulary, count_tokens, piece_scores
 from halfstar.llm.tokenizing import token_pieces
 from halfstar.llm.url_filter import Rule, UrlList, judge_urls
+from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.sources.results import Results
 from halfstar.sources.tables import table_path
 
@@ -166,28 +167,40 @@ def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_conversations(rendered: DataFrame) -> DataFrame:
     """Read rendered conversations back, and give the sizes and digests of their turns and masks.
 
-    A digest is of one string, so this step, unlike the rendering, holds a whole conversation.
+    A conversation of one part is digested where it lies. A digest is of one string, so for the
+    others this step, unlike the rendering, has to bring the parts together.
     """
     formatted, line_feed = F.col("formatted"), F.lit("\n")
-    parsed = rendered.withColumn("turns", chat.parse_turns(formatted))
+    divided = rendered.where("NOT part <=> 0").select("conv_id", F.lit(True).alias("divided"))
+    parsed = lookup(rendered, KeyedTable.compute(divided.distinct(), ["conv_id"])).withColumn(
+        "turns", chat.parse_turns(formatted)
+    )
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
-    part = F.struct(
-        F.isnull("part").alias("unnumbered"),
-        "part",
-        F.array_join(lines, "").alias("lines"),
-        chat.loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    texts = {"lines": F.array_join(lines, ""), "loss": chat.loss_text(formatted, parsed.loss_spans)}
+    parts = parsed.withColumns(texts).selectExpr(
+        "conv_id",
+        "divided",
+        "size(turns) AS n_turns",
+        "length(loss) AS loss_chars",
+        "length(formatted) AS formatted_chars",
+        """struct(isnull(part), part, IF(divided, lines, sha2(lines, 256)) AS lines,
+            IF(divided, loss, sha2(loss, 256)) AS loss) AS part""",
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+    whole = parts.groupBy("conv_id", "divided").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
+        F.sort_array(F.collect_list("part")).alias("parts"),
     )
-    return whole.withColumn("loss", F.array_join("parts.loss", "")).selectExpr(
+
+    def digest(text: str) -> Column:
+        joined = F.array_join(f"parts.{text}", "")
+        return F.when(F.col("divided"), F.sha2(joined, 256)).otherwise(joined)
+
+    return whole.select(
         "conv_id",
         "n_turns",
-        "sha2(array_join(parts.lines, ''), 256) AS turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
+        digest("lines").alias("turns_sha256"),
+        "loss_chars",
+        digest("loss").alias("loss_sha256"),
         "formatted_chars",
     )
 
