@@ -19,8 +19,8 @@ SCHEMAS = {
     "score_requests": "request_id bigint, user_id bigint, movie_id bigint, ts bigint",
 }
 
-# About a quarter of a million ratings.
-_BUSY_TASK_BYTES = 1_250_000
+# About an eighth of a million ratings.
+_BUSY_TASK_BYTES = 625_000
 _RUN_BITS = 12
 
 
@@ -54,7 +54,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     wanted, available = math.ceil(n_bytes / _BUSY_TASK_BYTES), cores(scan.sparkSession)
-    if not 1 < wanted <= 2 * available:
+    if not 1 < wanted <= 4 * available:
         return scan
     tasks = min(wanted, available)
     run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS) + F.spark_partition_id()
