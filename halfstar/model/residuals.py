@@ -69,8 +69,9 @@ class Residuals:
             return self
         offsets = totals.select(*(f"{effect} AS b_{i}" for i, effect in enumerate(effects)))
         merging = len(remaining) > 1 and not self.merged and all(t.coarse for t in remaining)
-        catalogue = self.catalogue
-        if catalogue and (merging or totals.keys == BY_MOVIE and not totals.fits_broadcast):
+        catalogue, lacks_keys = self.catalogue, not set(totals.keys) <= set(self.cells.columns)
+        shuffles_by_movie = totals.keys == BY_MOVIE and not totals.fits_broadcast
+        if catalogue and (merging or lacks_keys or shuffles_by_movie):
             joined, catalogue = catalogue.with_tables(self.cells, offsets), None
         else:
             joined = lookup(self.cells, offsets)

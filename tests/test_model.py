@@ -85,6 +85,12 @@ def test_residuals_cancel_within_each_key_of_a_last_plain_term(study):
     assert [total for _, total in sums] == pytest.approx([0.0] * 7, abs=1e-8)
 
 
+@pytest.mark.parametrize("terms", [(GENRES, MOVIE, USER), (USER, GENRES, MOVIE)])
+def test_a_catalogue_supplies_the_features_in_any_order_of_terms(study, terms):
+    beforehand = fit(study.catalogue.with_features(study.dev), terms).effect_rows().collect()
+    assert_same_rows(fit(study.dev, terms, study.catalogue).effect_rows(), beforehand)
+
+
 def test_scoring_stays_in_the_jvm_and_shuffles_nothing(study):
     plan = plan_of(study.scored)
     assert plan.count("BroadcastHashJoin") == len(["catalogue", *FINAL_TERMS])
