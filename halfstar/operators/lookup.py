@@ -223,7 +223,7 @@ def _measures(frame: DataFrame, keys: Sequence[str], metrics: Mapping[str, str])
 
 
 def _row_bytes(schema: T.StructType) -> str:
-    """SQL for the size of a row: a word per field, plus its text and its arrays of numbers."""
+    """SQL for the size of a row: a word per field and array element, plus all of its text."""
     parts = [f"{_WORD_BYTES * (len(schema) + 1)}L"]
     for column in schema:
         kind = column.dataType
@@ -232,4 +232,6 @@ def _row_bytes(schema: T.StructType) -> str:
         elif isinstance(kind, T.ArrayType):
             words = len(kind.elementType) + 2 if isinstance(kind.elementType, T.StructType) else 1
             parts.append(f"{_WORD_BYTES * words}L * coalesce(array_size(`{column.name}`), 0)")
+            if isinstance(kind.elementType, T.StringType):
+                parts.append(f"coalesce(octet_length(array_join(`{column.name}`, '')), 0)")
     return " + ".join(parts)

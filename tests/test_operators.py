@@ -56,9 +56,10 @@ def test_lookup_matches_null_and_hot_keys(spark, either_join, how):
     assert_same_rows(lookup(rows, table, how=how), expected[how])
 
 
-def test_lookup_broadcasts_by_measured_bytes_and_not_rows(spark):
+@pytest.mark.parametrize("text", ["repeat('x', {})", "array(NULL, repeat('x', {}))"])
+def test_lookup_broadcasts_by_measured_bytes_and_not_rows(spark, text):
     short, long = (
-        KeyedTable.compute(spark.range(10).withColumn("text", F.lit("x" * length)), ["id"])
+        KeyedTable.compute(spark.range(10).withColumn("text", F.expr(text.format(length))), ["id"])
         for length in (1, 1_000)
     )
     with setting(spark, BROADCAST_SETTING, "5000"):
