@@ -50,9 +50,8 @@ def read_chunks(spark: SparkSession, folder: str, suffix: str, cut: Cutter) -> D
     """
     scan = spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
     marked = [(path,) for path in filesystem.glob_below(spark, folder, f"_*{suffix}")]
-    streamed = scan.where(F.col("length") > LOADED_BYTES).select("path")
-    files = scan.where(F.col("length") <= LOADED_BYTES).unionByName(
-        streamed.union(small_table(spark, marked, "path string")), allowMissingColumns=True
+    files = loaded_if_small(scan).unionByName(
+        small_table(spark, marked, "path string"), allowMissingColumns=True
     )
     below = f"{_ORIGIN}(?:\\Q{filesystem.absolute_path(spark, folder)}/\\E)?"
     named = files.select(F.regexp_replace("path", below, "").alias("file_name"), "path", "content")
@@ -67,6 +66,22 @@ def read_chunks(spark: SparkSession, folder: str, suffix: str, cut: Cutter) -> D
     return stage(spread.select(_file_id().alias("file_id"), "*"))
 
 
+def loaded_if_small(scan: DataFrame) -> DataFrame:
+    """Each file of a binary scan as ``path`` and ``content``, null if it is too large to load."""
+    fits = F.col("length") <= LOADED_BYTES
+    streamed = scan.where(~fits).select("path", F.lit(None))
+    return scan.where(fits).select("path", "content").union(streamed)
+
+
+def open_file(path: str, content: pa.Scalar) -> pa.NativeFile:
+    """Inside a task: a stream over a file's loaded ``content``, or else over the file itself."""
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    origin = re.match(_ORIGIN, path)[0]
+    system, root = fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + "/")
+    return system.open_input_file(root.rstrip("/") + path.removeprefix(origin))
+
+
 def unclear_ids(chunks: DataFrame) -> DataFrame:
     """The files whose ``file_id`` is missing or also another's, with that ``reason``."""
     files = chunks.where("text IS NULL").select("file_id", "file_name").distinct()
@@ -85,7 +100,7 @@ def _cut_files(cut: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         for name, path, content in zip(*batch.columns, strict=True):
             pending.append({"file_name": name.as_py()})
-            with _open(path.as_py(), content) as stream:
+            with open_file(path.as_py(), content) as stream:
                 for chunk in cut(stream):
                     pending.append({"file_name": name.as_py(), **chunk})
                     size += len(chunk.get("text", ""))
@@ -93,11 +108,3 @@ def _cut_files(cut: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                         yield pa.RecordBatch.from_pylist(pending, _CHUNK)
                         pending, size = [], 0
     yield pa.RecordBatch.from_pylist(pending, _CHUNK)
-
-
-def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    origin = re.match(_ORIGIN, path)[0]
-    system, root = fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + "/")
-    return system.open_input_file(root.rstrip("/") + path.removeprefix(origin))
