@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import stage
+from halfstar.sources.whole_files import loaded_if_small, open_file
 
 RESPONSE, REVISIT = "response", "revisit"
 MIN_REVISIT_BYTES = 100
@@ -98,15 +99,16 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
-    """A row per response or revisit record in a folder of plain or gzipped archives below 2 GB.
+    """A row per response or revisit record in a folder of plain or gzipped archives.
 
     A response has the ``payload_bytes`` that were read, and its ``payload`` if asked for. If they
     contradict its SHA-256 digest, it has a ``fault``. A damaged archive gives its records up to
-    the damage, and then a row with only ``archive`` and ``fault``.
+    the damage, and then a row with only ``archive`` and ``fault``. An archive may have any size:
+    one that is too large to load is streamed, from a store that PyArrow must be able to reach.
     """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     parse = partial(_parse_archives, payloads=payloads)
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_RECORD))
+    return loaded_if_small(files).mapInArrow(parse, from_arrow_schema(_RECORD))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ def _parse_archives(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterat
     rows, n_bytes = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for row in _archive_rows(content.as_buffer()):
+            for row in _archive_rows(open_file(path, content)):
                 payload = row.get("payload") if payloads else None
                 rows.append({**row, "archive": path, "payload": payload})
                 n_bytes += _HEADER_BYTES + len(payload or b"")
@@ -190,10 +192,13 @@ def _parse_archives(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterat
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _archive_rows(content: pa.Buffer) -> Iterator[dict[str, Any]]:
-    """Inflate and parse one record at a time."""
-    raw = pa.BufferReader(content)
-    zipped = content[:2].to_pybytes() == _GZIP_MAGIC
+def _archive_rows(raw: pa.NativeFile) -> Iterator[dict[str, Any]]:
+    """Inflate and parse one record at a time.
+
+    An error of the store is no damage to the archive. It fails the task, which is then run again.
+    """
+    zipped = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    raw.seek(0)
     stream = io.BufferedReader(gzip.GzipFile(fileobj=raw, mode="rb") if zipped else raw, 2**16)
     try:
         for line in stream:
@@ -203,8 +208,10 @@ def _archive_rows(content: pa.Buffer) -> Iterator[dict[str, Any]]:
                     yield _capture(fields, block)
             elif line.strip():
                 raise ValueError("no record starts here")
-    except (ValueError, OverflowError, EOFError, OSError, zlib.error) as error:
+    except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"fault": str(error)}
+    finally:
+        raw.close()
 
 
 def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
@@ -230,7 +237,7 @@ def _capture(fields: dict[str, str], block: bytes) -> dict[str, Any]:
     row = {
         "record_type": fields["warc-type"],
         "record_id": fields.get("warc-record-id"),
-        "page_id": int(page_id) if page_id else None,
+        "page_id": pa.scalar(int(page_id), pa.int64()).as_py() if page_id else None,
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
         "http_head": head + blank_line,

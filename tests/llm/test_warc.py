@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 
+import pytest
+
 from halfstar.llm import warc
 from tests.llm.support import with_clashes
 
@@ -44,7 +46,11 @@ def test_pages_make_the_round_trip(spark, tmp_path, either_join):
     assert stored.count(LONG.encode()) == 2 and stored.count(b"\r\nWARC-Refers-To: <urn:") == 402
 
 
-def test_foreign_archives_are_deduplicated_and_their_damage_is_reported(spark, tmp_path):
+@pytest.mark.parametrize("loaded_bytes", [2**20, 0], ids=["loaded", "streamed"])
+def test_foreign_archives_are_deduplicated_and_their_damage_is_reported(
+    spark, tmp_path, monkeypatch, loaded_bytes
+):
+    monkeypatch.setattr("halfstar.sources.whole_files.LOADED_BYTES", loaded_bytes)
     binary, source = bytes(range(256)), tmp_path / "in"
     source.mkdir()
     members = (gzip.compress(made_up_record(n, binary)) for n in (3, 2))
@@ -53,11 +59,15 @@ def test_foreign_archives_are_deduplicated_and_their_damage_is_reported(spark, t
     (source / "cut.warc").write_bytes(made_up_record(1, binary) + made_up_record(4, binary)[:-50])
     (source / "altered.warc").write_bytes(made_up_record(5, binary, digest="0" * 64))
     (source / "junk.warc").write_bytes(b"no archive")
+    (source / "junk.warc.gz").write_bytes(b"\x1f\x8b no archive")
+    (source / "long-id.warc").write_bytes(made_up_record(2**70, binary))
     faults = warc.deduplicate_archives(spark, str(source), str(tmp_path / "out")).collect()
     assert sorted(row.archive.split("/")[-1] for row in faults) == [
         "altered.warc",
         "cut.warc",
         "junk.warc",
+        "junk.warc.gz",
+        "long-id.warc",
     ]
     records = resolved(spark, tmp_path / "out")
     found = [(row.page_id, row.refers_to, row.date[:10], row.payload) for row in records]
