@@ -8,6 +8,7 @@ slots move. Only the bytes per slot leave the executors.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,9 @@ def record_bytes() -> Column:
 class SlotMap:
     """The shard of each slot, and the bytes that it held when the map was last edited.
 
-    Equal texts share a slot and so a shard. The exception is a slot that outgrew a whole shard:
-    it is ``dissolved``, and its records are hashed anew by their ``doc_id``.
+    Equal texts share a slot and so a shard. The exception is a text whose copies fill over half a
+    shard and make their slot outgrow a whole one. Its hash is listed in ``dissolved``, and its
+    copies are hashed anew by their ``doc_id``. The other texts of that slot stay where they are.
     """
 
     n_shards: int
@@ -46,18 +48,19 @@ class SlotMap:
     def load(cls, results: Results) -> SlotMap:
         """The newest stored version."""
         rows = sorted(results.read(MAP_NAME).collect())
-        dissolved = frozenset(row.virtual_slot for row in rows if row.dissolved)
+        dissolved = frozenset(text_hash for row in rows for text_hash in row.dissolved)
         shards, slot_bytes = zip(*((row.shard, row.n_bytes) for row in rows), strict=True)
         return cls(rows[0].n_shards, shards, slot_bytes, dissolved)
 
     def save(self, results: Results) -> None:
         """Publish the map as the next version, with a row per slot. Earlier versions stay."""
-        slot = F.col("id").cast("int")
-        table = results.spark.range(len(self.shards), numPartitions=1).select(
+        slot, n_slots = F.col("id").cast("int"), len(self.shards)
+        dissolved = F.filter(_numbers(self.dissolved), lambda one: F.pmod(one, n_slots) == slot)
+        table = results.spark.range(n_slots, numPartitions=1).select(
             slot.alias("virtual_slot"),
             _numbers(self.shards)[slot].cast("int").alias("shard"),
             _numbers(self.slot_bytes)[slot].alias("n_bytes"),
-            slot.isin(sorted(self.dissolved)).alias("dissolved"),
+            dissolved.alias("dissolved"),
             F.lit(self.n_shards).alias("n_shards"),
         )
         results.write(MAP_NAME, table)
@@ -72,9 +75,8 @@ class SlotMap:
             raise ValueError(f"{len(self.shards)} slots cannot fill {n_shards} shards")
         edited = self._measured(docs)
         share = sum(edited.slot_bytes) / n_shards
-        outgrown = {slot for slot, size in enumerate(edited.slot_bytes) if size > share}
-        if outgrown - self.dissolved:
-            edited = replace(self, dissolved=self.dissolved | outgrown)._measured(docs)
+        if heavy := edited._heavy_texts(docs, share) - self.dissolved:
+            edited = replace(self, dissolved=self.dissolved | heavy)._measured(docs)
         shards = _balance(list(self.shards), edited.slot_bytes, n_shards, tolerance * share)
         return replace(edited, n_shards=n_shards, shards=tuple(shards))
 
@@ -87,12 +89,20 @@ class SlotMap:
         return slotted.withColumn("shard", _numbers(self.shards)[F.col("virtual_slot")].cast("int"))
 
     def _slot(self) -> Column:
-        n_slots = F.lit(len(self.shards))
-        slot = F.pmod(F.xxhash64("text"), n_slots)
+        hashed = F.xxhash64("text")
         if self.dissolved:
-            by_id = F.pmod(F.xxhash64("doc_id", "text"), n_slots)
-            slot = F.when(slot.isin(sorted(self.dissolved)), by_id).otherwise(slot)
-        return slot.cast("int")
+            by_id = F.xxhash64("doc_id", "text")
+            hashed = F.when(hashed.isin(sorted(self.dissolved)), by_id).otherwise(hashed)
+        return F.pmod(hashed, len(self.shards)).cast("int")
+
+    def _heavy_texts(self, docs: DataFrame, share: float) -> set[int]:
+        """The texts above half a ``share`` in slots above a whole one: fewer than two per shard."""
+        outgrown = [slot for slot, size in enumerate(self.slot_bytes) if size > share]
+        if not outgrown:
+            return set()
+        texts = docs.where(self._slot().isin(outgrown)).groupBy(F.xxhash64("text"))
+        sizes = texts.agg(F.sum(record_bytes()).alias("n_bytes"))
+        return {text_hash for text_hash, _ in sizes.where(2 * sizes.n_bytes > share).collect()}
 
     def _measured(self, docs: DataFrame) -> SlotMap:
         sizes = dict(docs.groupBy(self._slot()).agg(F.sum(record_bytes())).collect())
@@ -116,8 +126,8 @@ def write_shards(docs: DataFrame, results: Results, n_shards: int) -> DataFrame:
     return results.spark.read.schema(assigned.schema).parquet(folder)
 
 
-def _numbers(values: tuple[int, ...]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+def _numbers(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")
 
 
 def _balance(shards: list[int], sizes: tuple[int, ...], n_shards: int, slack: float) -> list[int]:

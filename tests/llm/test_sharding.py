@@ -40,6 +40,15 @@ def test_a_group_larger_than_a_shard_is_spread(spark, texts):
     assert_native(slots.assign(docs))
 
 
+def test_texts_that_share_a_slot_with_such_a_group_stay_together(spark, texts, tmp_path):
+    docs, results = documents(spark, texts * 2 + [texts[40]] * 1500), Results(spark, tmp_path)
+    slots = SlotMap.plan(docs, 8, n_slots=128)
+    homes = Counter(text for text, _ in {(r.text, r.shard) for r in slots.assign(docs).collect()})
+    assert [text for text, n_shards in homes.items() if n_shards > 1] == [texts[40]]
+    slots.save(results)
+    assert SlotMap.load(results) == slots == slots.rebalanced(docs, 8)
+
+
 def test_another_shard_count_edits_the_stored_map(spark, texts, tmp_path):
     docs, results = documents(spark, texts), Results(spark, tmp_path)
     eight, nine, six = (sorted(write_shards(docs, results, n).collect()) for n in (8, 9, 6))
