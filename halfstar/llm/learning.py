@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from halfstar.operators.staging import stage
 
 _N_FOLDS = 5
-# No single text may take more than this share of a sample.
-_LARGEST_SHARE = 1 / 16
 # Weights whose gradients stay below this move slowly, so that rare features are not memorised.
 _DAMPING = 3e-4
 
@@ -33,12 +31,18 @@ class Sample:
 
     @classmethod
     def draw(
-        cls, docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_bytes: int = 12 * 2**20
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_docs: int = 4000,
+        max_bytes: int = 12 * 2**20,
+        max_text_share: float = 1 / 16,
     ) -> Sample:
         """Draw from the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
         At most ``max_docs`` documents and ``max_bytes`` of text are drawn, by a hash of the id. A
-        document with several labels gets their mean, and an id with several texts the greatest.
+        text above ``max_text_share`` of those bytes would crowd out others and is not learnt from.
+        A document with several labels gets their mean, and an id with several texts the greatest.
         A null text is empty. Null ids and other labels are left out.
         """
         marks = labels.where("quality IN (0, 1)")
@@ -48,7 +52,7 @@ class Sample:
         drawn = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
             F.broadcast(present.orderBy(*order).limit(max_docs)), "doc_id"
         )
-        fitting = drawn.where(F.octet_length("text") <= max_bytes * _LARGEST_SHARE)
+        fitting = drawn.where(F.octet_length("text") <= max_bytes * max_text_share)
         stored = stage(fitting.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
         sizes = stored.select(*order, F.octet_length("text")).collect()
         n_docs = int((np.cumsum([size for *_, size in sorted(sizes)]) <= max_bytes).sum())

@@ -120,6 +120,8 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     few = Sample.draw(many, labels, max_docs=50).texts
     fewer = Sample.draw(many.repartition(5), labels, max_bytes=305).texts
     assert len(few) == 50 and fewer == few[:30]
+    assert len(Sample.draw(many, labels, max_bytes=40, max_text_share=0.25).texts) == 4
+    assert len(Sample.draw(many, labels, max_bytes=40, max_text_share=0.2).texts) == 0
 
 
 def test_empty_tables_and_clashing_columns(spark):
