@@ -3,6 +3,9 @@
 Each stage takes all documents that the one before it kept. Its result is stored as Parquet and
 read again, so a lost executor costs no more than tasks of the stage that is running. The quality
 models learn from the labelled documents of the data folder, before any filter has thinned them.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. The four
+filters return the rows that they keep unchanged, with all columns, whatever their names or nulls.
 """
 
 from __future__ import annotations
@@ -24,29 +27,44 @@ from halfstar.sources.results import Results
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the attention classifier scores too low."""
+    """Drop the documents that the attention classifier scores below the threshold.
+
+    Only the text counts, so repeated rows share their fate. A null text is scored as an empty one.
+    """
     model = QualityClassifier.fit(jobs.training_sample(spark, sf_dir))
     return docs.where(model.assess("text")["score"] >= jobs.MIN_SCORE)
 
 
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or rejected by the n-gram model."""
+    """Drop the documents that are too short, too repetitive or rejected by the n-gram model.
+
+    Null and empty texts are too short. Only the text counts, and a value at a threshold passes.
+    """
     rules = QualityRules(NgramModel.fit(jobs.training_sample(spark, sf_dir)))
     return docs.where(rules.judge("text")["kept"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Rows that share an id stay or go together. A row without an id or without words is in no group.
+    """
     return JaccardJoin().keep_first(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, also if its id is null or repeated. A null text is clean.
+    """
     return find_leaks(docs, jobs.read_input(spark, sf_dir, "benchmark")).remove_documents(docs)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its sequence and its offset there."""
+    """The documents' token ids in pieces, each with its sequence and its offset there.
+
+    Every row is packed, also if its id is null or repeated. A null or empty text is the end id.
+    """
     return pack(jobs.checked_pieces(docs), jobs.WINDOW)
 
 
