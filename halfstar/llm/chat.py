@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 256
 
 # A turn is rendered as: opening, role, end of role, text, closing.
 _OPENING, _ROLE_END, _CLOSING = "<turn ", ">\n", "</turn>\n"
@@ -36,7 +37,12 @@ def as_events(turns: DataFrame) -> DataFrame:
     )
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation in which a row's ``turn`` lies. A null turn has a null part."""
+    return F.expr(f"turn div {turns_per_part}")
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages (conv_id, part, turn, role, text) of a log.
 
     An event names its message by ``conv_id``, ``turn`` and ``message_id``, and has a ``seq``,
@@ -55,7 +61,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     event = F.struct("seq", (kind == DELTA).alias("appends"), "revision", "kind", "role", "text")
     log = events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE)).select(
         "conv_id",
-        F.expr(f"turn div {turns_per_part} AS part"),
+        part_number(turns_per_part).alias("part"),
         "turn",
         "message_id",
         event.alias("event"),

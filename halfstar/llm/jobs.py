@@ -164,14 +164,17 @@ def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.render(chat.fold_events(rows if is_log else chat.as_events(rows)))
 
 
-def audit_conversations(rendered: DataFrame) -> DataFrame:
-    """Read rendered conversations back, and give the sizes and digests of their turns and masks.
+def audit_conversations(events: DataFrame) -> DataFrame:
+    """Render a log and read it back: each conversation's sizes and digests of turns and mask.
 
-    A conversation of one part is digested where it lies. A digest is of one string, so for the
-    others this step, unlike the rendering, has to bring the parts together.
+    The turn numbers alone show which conversations have one part, and these are digested where
+    they lie. A digest is of one string, so for the others this step, unlike the rendering, has to
+    bring the parts together.
     """
     formatted, line_feed = F.col("formatted"), F.lit("\n")
-    divided = rendered.where("NOT part <=> 0").select("conv_id", F.lit(True).alias("divided"))
+    rendered = chat.render(chat.fold_events(events))
+    in_other_parts = events.where(~chat.part_number().eqNullSafe(0))
+    divided = in_other_parts.select("conv_id", F.lit(True).alias("divided"))
     parsed = lookup(rendered, KeyedTable.compute(divided.distinct(), ["conv_id"])).withColumn(
         "turns", chat.parse_turns(formatted)
     )

@@ -3,11 +3,14 @@
 All conversations here are made up.
 """
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from halfstar.llm import chat
+from halfstar.llm.jobs import audit_conversations
 from tests.llm.support import ODD_TEXTS, assert_native, with_clashes
-from tests.support import plan_of
+from tests.support import plan_of, work_done
 
 EVENTS = (
     "conv_id long, turn long, message_id string, seq long, revision int,"
@@ -76,6 +79,18 @@ def test_ties_repeated_rows_and_null_keys(spark):
     assert {p.part: [turn.text for turn in p.turns] for p in parts} == {0: [*"aab"], None: ["last"]}
 
 
+def test_the_audit_digests_long_and_short_conversations_and_folds_the_log_once(spark):
+    lengths = {1: 3 * chat.TURNS_PER_PART, 2: 5}
+    rows = [(key, n, "assistant", f"<{n}>") for key, size in lengths.items() for n in range(size)]
+    with work_done(spark) as work:
+        audited = audit_conversations(chat.as_events(spark.createDataFrame(rows, TURNS))).collect()
+    assert {row.conv_id: row.n_turns for row in audited} == lengths
+    for row in audited:
+        said = "".join(f"<{n}>" for n in range(row.n_turns))
+        assert row.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert work["shuffled"] < 1.1 * len(rows)
+
+
 def test_an_empty_log_and_a_single_shuffle(spark):
     frame = read_back(spark.createDataFrame([], TURNS))
     assert plan_of(frame).count("Exchange") == 1 and frame.collect() == []
