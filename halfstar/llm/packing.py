@@ -1,7 +1,7 @@
 """Placing token pieces in sequences of a fixed length, and putting the sequences together.
 
 Only the histogram of lengths leaves the executors. The plan made from it says where the n-th piece
-of each length goes, so a piece needs nothing but its own number to find its sequence.
+of each length goes, so a piece needs nothing but its own number to find its sequence and offset.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import boxed, numbered, unboxed
@@ -20,7 +20,7 @@ from halfstar.llm.tokenizing import ID_BYTES
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import stage
 
-_RUN = ("length", "first_number", "end_number", "first_sequence", "per_sequence")
+_RUN = ("length", "first_number", "end_number", "first_sequence", "per_sequence", "first_offset")
 
 
 def pack(pieces: DataFrame, window: int) -> DataFrame:
@@ -37,16 +37,16 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     recipes = plan_packing(dict(stored.groupBy(clipped).count().collect()), window)
 
     counted = numbered(stored.drop("row"), "length", ["doc_id", "start"])
-    earlier_sequences = "(number - first_number) div per_sequence"
     places = (
         counted.join(F.broadcast(_runs(pieces.sparkSession, recipes)), "length")
         .where("number >= first_number AND number < end_number")
-        .selectExpr("piece", f"first_sequence + {earlier_sequences} AS sequence_id")
+        .selectExpr(
+            "piece",
+            "first_sequence + (number - first_number) div per_sequence AS sequence_id",
+            "first_offset + (number - first_number) % per_sequence * length AS offset",
+        )
     )
-    placed = lookup(stored, KeyedTable.stage(places, ["piece"]))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
-    through = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
-    return unboxed(placed.withColumn("offset", through - F.col("length")), "sequence_id", "offset")
+    return unboxed(lookup(stored, KeyedTable.stage(places, ["piece"])), "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -69,17 +69,19 @@ def sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
 
 
 def _runs(spark: SparkSession, recipes: Sequence[Recipe]) -> DataFrame:
-    """For each recipe and length, the run of piece numbers that it takes.
+    """For each recipe and length, the run of piece numbers that it takes. Longer pieces go first.
 
     Every recipe exhausts a combination or all but the last few pieces of a length, so the size of
     this table follows the window and not the data.
     """
     runs, used, n_sequences = [], Counter(), 0
     for recipe in recipes:
-        for length, count in recipe.pieces.items():
+        offset = 0
+        for length, count in sorted(recipe.pieces.items(), reverse=True):
             end = used[length] + count * recipe.repeats
-            runs.append((length, used[length], end, n_sequences, count))
+            runs.append((length, used[length], end, n_sequences, count, offset))
             used[length] = end
+            offset += count * length
         n_sequences += recipe.repeats
     columns = np.array(runs, np.int64).reshape(-1, len(_RUN)).T
     return spark.createDataFrame(pa.table(list(columns), names=_RUN))

@@ -14,6 +14,7 @@ from halfstar.llm.packing import pack, sequences
 from halfstar.llm.packing_plan import fillings, plan_packing, solve_repeats
 from halfstar.llm.tokenizing import Encoder, token_pieces
 from tests.llm.support import ODD_TEXTS, documents, sentences, with_clashes
+from tests.support import work_done
 
 PIECES = "doc_id long, start long, length long"
 
@@ -98,6 +99,13 @@ def test_ties_repeated_rows_and_clashing_columns(spark, either_join):
     assert Counter(placed) == Counter(pack(pieces.repartition(5), 8).collect())
 
 
+def test_pieces_get_their_places_without_being_shuffled(spark):
+    placed = pack(spark.createDataFrame([(n, 0, 1 + n % 8) for n in range(200)], PIECES), 8)
+    with work_done(spark) as work:
+        assert len(placed.collect()) == 200
+    assert not work["shuffled"]
+
+
 def test_an_empty_table_and_a_piece_that_is_too_long(spark):
     assert pack(jobs.checked_pieces(documents(spark, [])), 8).collect() == []
     with pytest.raises(ValueError):
