@@ -10,8 +10,8 @@ from halfstar.model.study import read_catalogue
 from halfstar.operators.lookup import lookup
 from halfstar.operators.staging import stage
 from halfstar.session import concurrently
-from halfstar.sources.archives import read_archives
-from halfstar.sources.csv_files import parse_rating_exports, read_csv_chunks
+from halfstar.sources.archives import WANTED_MEMBERS, list_members, read_archives
+from halfstar.sources.csv_files import parse_rating_exports, read_csv_table
 from halfstar.sources.deliveries import (
     REJECTIONS,
     accepted_ratings,
@@ -21,9 +21,9 @@ from halfstar.sources.deliveries import (
     rejected_lines,
     without_accepted_text,
 )
+from halfstar.sources.ranges import Delivery
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_table, spread
-from halfstar.sources.whole_files import unclear_ids
 
 
 def read_archive_members(
@@ -45,6 +45,16 @@ def read_archive_members(
     return lines
 
 
+def list_archive_contents(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Size up a folder of zip archives before unpacking it, from their directories alone.
+
+    Each member has a row with its packed and full size, and whether it is ``wanted``. An archive
+    without a readable directory has one row, with the reason. Checksums are not tested.
+    """
+    wanted = F.substring_index("member", "/", -1).isin(*WANTED_MEMBERS)
+    return list_members(spark, archive_dir).withColumn("wanted", wanted)
+
+
 def ingest_rating_files(
     spark: SparkSession, file_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -90,16 +100,28 @@ def read_csv_exports(spark: SparkSession, file_dir: str, out_dir: str | None = N
     Records with the wrong number of fields are quarantined. Values are not checked for range. A
     file whose name gives it no id of its own is read, and is listed in ``quarantine/export_ids``.
     """
-    results, chunks = Results(spark, out_dir), read_csv_chunks(spark, file_dir)
-    records = stage(parse_rating_exports(chunks))
+    results, delivery = Results(spark, out_dir), Delivery.list(spark, file_dir, ".csv")
+    records = stage(parse_rating_exports(delivery))
     malformed = records.where("malformed IS NOT NULL").selectExpr(
         "export_id", "file_name", "malformed AS record", "'wrong_field_count' AS reason"
     )
     results.quarantine("csv_records", malformed)
-    results.quarantine("export_ids", unclear_ids(chunks).withColumnRenamed("file_id", "export_id"))
+    results.quarantine("export_ids", delivery.unclear_ids("export_id"))
     return records.where("malformed IS NULL").drop("malformed")
 
 
+def import_csv_table(spark: SparkSession, file_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load headed CSV files of any layout and size into a table, inferring the types.
+
+    Quoted line breaks do not keep a large file from being read by many tasks. Records with the
+    wrong number of fields are quarantined.
+    """
+    results, table = Results(spark, out_dir), read_csv_table(spark, file_dir)
+    malformed = table.malformed.withColumn("reason", F.lit("wrong_field_count"))
+    results.quarantine("imported_records", malformed)
+    return results.write("imported_table", table.rows)
+
+
 def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all ratings, valid or not, with their titles and genres as CSV, and read them back."""
     ratings = spread(read_table(spark, data_dir, "ratings"))

@@ -1,4 +1,11 @@
-"""Reading the rating and movie members of a folder of zip archives, each inflated once."""
+"""Reading the rating and movie members of a folder of zip archives, each inflated once.
+
+Of a large archive, one task reads only the directory at its end. Each wanted member is then fetched
+by its byte range and inflated in a task of its own; small neighbours share one. The lines leave in
+chunks, which are spread over the cluster to be parsed.
+
+Damage is a verdict on the bytes of an archive. An error of the store fails the task instead.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +14,25 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.sources.whole_files import CHUNK_SIZE, read_chunks, unclear_ids
+from halfstar.operators.staging import stage
+from halfstar.session import shuffle_width
+from halfstar.sources.ranges import CHUNK_SIZE, Delivery, file_id, one_task_each, read_each
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
+WANTED_MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
+
+Row = dict[str, Any]
 
 # What the zip module and its codecs raise for cut, corrupt, encrypted or exotic archives.
 _DAMAGE = (
@@ -32,6 +46,18 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+# A member's local header: its signature, its flags, and the lengths of its name and extra field.
+_LOCAL_HEADER = "<4s2xH18x2H"
+_LOCAL_SIGNATURE = b"PK\x03\x04"
+_UTF8_FLAG = 0x800
+_ENCRYPTED_OR_PATCHED_FLAGS = 0x61
+
+_ENTRY = (
+    "member string, stored_name string, method int, flags int, checksum bigint,"
+    " start bigint, stop bigint, packed_bytes bigint, n_bytes bigint"
+)
+_LOT = f"file_name string, path string, size bigint, lot int, entries array<struct<{_ENTRY}>>"
+_CHUNK = "file_name string, member string, place bigint, text string, reason string"
 
 
 @dataclass(frozen=True)
@@ -52,30 +78,140 @@ class UnpackedArchives:
         return self.lines.where(F.substring_index("member", "/", -1) == member)
 
 
-def read_archives(spark: SparkSession, folder: str) -> UnpackedArchives:
-    """Unpack every file in or below a folder. An archive's id is the number in its name."""
-    chunks = read_chunks(spark, folder, ".zip", _unpack)
-    damaged = chunks.where("reason IS NOT NULL").select("file_id", "file_name", "reason")
-    # Damage may show only at a member's end, when its first chunks have been passed on.
-    sound = lookup(chunks, KeyedTable.compute(damaged, ["file_name"]).select(), how="left_anti")
-    split = sound.select("*", F.posexplode(F.split("text", "\n")).alias("step", "line"))
-    lines = split.selectExpr("file_id", "file_name", "member", "place + step AS line_no", "line")
-    tables = (lines, damaged, unclear_ids(chunks))
-    return UnpackedArchives(*(table.withColumnRenamed("file_id", "archive_id") for table in tables))
+def read_archives(
+    spark: SparkSession, folder: str, names: Sequence[str] = WANTED_MEMBERS
+) -> UnpackedArchives:
+    """Unpack the members with these ``names`` from every file in or below a folder.
+
+    An archive's id is the number in its name. Of members with the same full name the last counts.
+    """
+    delivery = Delivery.list(spark, folder, ".zip")
+    inflated = inflate(delivery, names).select(file_id().alias("archive_id"), "*")
+    chunks = stage(inflated.repartition(shuffle_width(spark), "file_name", "member", "place"))
+    faults = chunks.where("reason IS NOT NULL").groupBy("archive_id", "file_name")
+    damaged = KeyedTable.compute(faults.agg(F.min("reason").alias("reason")), ["file_name"])
+    # Damage may show only at a member's end, when other chunks have long been passed on.
+    sound = lookup(chunks, damaged.select(), how="left_anti")
+    lines = sound.select("*", F.posexplode(F.split("text", "\n")).alias("step", "line")).selectExpr(
+        "archive_id", "file_name", "member", "place + step AS line_no", "line"
+    )
+    return UnpackedArchives(lines, damaged.frame, delivery.unclear_ids("archive_id"))
+
+
+def inflate(delivery: Delivery, names: Sequence[str] = WANTED_MEMBERS) -> DataFrame:
+    """Chunks of whole lines with the number of the first, and a ``reason`` for each damage."""
+    chunks = read_each(delivery.loaded, partial(_unpack, names), _CHUNK)
+    if delivery.ranged is None:
+        return chunks
+    share_out = partial(_lots, names, delivery.range_bytes)
+    planned = read_each(delivery.ranged, share_out, f"{_LOT}, reason string")
+    lots = KeyedTable.compute(planned, ["file_name", "lot"])
+    if not lots.n_rows:
+        return chunks
+    return chunks.union(read_each(one_task_each(lots).drop("lot"), _unpack_lot, _CHUNK))
 
 
-def _unpack(stream: BinaryIO) -> Iterator[dict[str, Any]]:
-    """Chunks of whole lines joined by LF, with the number of the first, up to any damage."""
+def list_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``member`` of each archive with its ``packed_bytes`` and ``n_bytes``. None is inflated.
+
+    An archive whose directory cannot be read has one row, with the ``reason``.
+    """
+    delivery = Delivery.list(spark, folder, ".zip")
+    read = partial(read_each, read=_listing, schema=f"file_name string, {_ENTRY}, reason string")
+    entries = read(delivery.loaded)
+    if delivery.ranged is not None:
+        entries = entries.union(read(delivery.ranged))
+    return entries.select(
+        file_id().alias("archive_id"), "file_name", "member", "packed_bytes", "n_bytes", "reason"
+    )
+
+
+def _listing(stream: BinaryIO) -> list[Row]:
+    """The entries of the directory in the order of their bytes, or one row with a reason."""
     try:
         archive = zipfile.ZipFile(stream)
-        for name in dict.fromkeys(archive.namelist()):
-            if name.rpartition("/")[2] not in (RATINGS_MEMBER, MOVIES_MEMBER):
-                continue
-            with io.TextIOWrapper(archive.open(name), encoding="utf-8", errors="replace") as text:
+        starts = sorted({archive.start_dir, *(info.header_offset for info in archive.infolist())})
+        latest = {info.filename: info for info in archive.infolist()}
+        return sorted((_entry(info, starts) for info in latest.values()), key=lambda e: e["start"])
+    except _DAMAGE as error:
+        return [_damage(error)]
+
+
+def _entry(info: zipfile.ZipInfo, starts: Sequence[int]) -> Row:
+    """A member must ``stop`` where the next starts. Numbers are clipped to fit their columns."""
+    following = min(bisect_right(starts, info.header_offset), len(starts) - 1)
+    numbers = {
+        "start": info.header_offset,
+        "stop": starts[following],
+        "packed_bytes": info.compress_size,
+        "n_bytes": info.file_size,
+    }
+    return {
+        "member": info.filename,
+        "stored_name": info.orig_filename,
+        "method": info.compress_type,
+        "flags": info.flag_bits,
+        "checksum": info.CRC,
+        **{name: min(max(number, -1), 2**62) for name, number in numbers.items()},
+    }
+
+
+def _lots(names: Sequence[str], lot_bytes: float, stream: BinaryIO) -> Iterator[Row]:
+    """The wanted members, in lots of one large member or of small ones within ``lot_bytes``."""
+    lots, filled = [], 0
+    for entry in _listing(stream):
+        if "reason" in entry:
+            yield {"lot": 0, "entries": [], **entry}
+        elif entry["member"].rpartition("/")[2] in names:
+            n_bytes = entry["stop"] - entry["start"]
+            if not lots or filled + n_bytes > lot_bytes:
+                lots.append([])
+                filled = 0
+            lots[-1].append(entry)
+            filled += n_bytes
+    yield from ({"lot": n, "entries": entries, "reason": None} for n, entries in enumerate(lots))
+
+
+def _unpack(names: Sequence[str], stream: BinaryIO) -> Iterator[Row]:
+    for lot in _lots(names, float("inf"), stream):
+        yield from _unpack_lot(stream, lot["entries"], lot["reason"])
+
+
+def _unpack_lot(stream: BinaryIO, entries: Sequence[Row], reason: str | None) -> Iterator[Row]:
+    if reason:
+        yield {"reason": reason}
+    for entry in entries:
+        try:
+            with io.TextIOWrapper(_open_member(stream, entry), "utf-8", errors="replace") as text:
                 place = 1
                 while lines := text.readlines(CHUNK_SIZE):
                     joined = "".join(lines).removesuffix("\n")
-                    yield {"member": name, "place": place, "text": joined}
+                    yield {"member": entry["member"], "place": place, "text": joined}
                     place += len(lines)
-    except _DAMAGE as error:
-        yield {"reason": f"{type(error).__name__}: {error}"}
+        except _DAMAGE as error:
+            yield _damage(error)
+
+
+def _open_member(stream: BinaryIO, entry: Row) -> BinaryIO:
+    """A member's inflated bytes, whose checksum is tested at the end. The directory is not read."""
+    name = entry["stored_name"]
+    if not 0 <= entry["start"] < stream.seek(0, io.SEEK_END):
+        raise zipfile.BadZipFile(f"{name!r} lies outside the file")
+    stream.seek(entry["start"])
+    header = stream.read(struct.calcsize(_LOCAL_HEADER))
+    signature, flags, name_bytes, extra_bytes = struct.unpack(_LOCAL_HEADER, header)
+    own_name = stream.read(name_bytes).decode("utf-8" if flags & _UTF8_FLAG else "cp437")
+    if signature != _LOCAL_SIGNATURE or own_name != name:
+        raise zipfile.BadZipFile(f"{name!r} is not where the directory says")
+    if stream.seek(extra_bytes, io.SEEK_CUR) + entry["packed_bytes"] > entry["stop"]:
+        raise zipfile.BadZipFile(f"{name!r} overlaps what follows it")
+    if entry["flags"] & _ENCRYPTED_OR_PATCHED_FLAGS:
+        raise zipfile.BadZipFile(f"{name!r} is encrypted or patched")
+    info = zipfile.ZipInfo(name)
+    info.compress_type, info.CRC = entry["method"], entry["checksum"]
+    info.compress_size, info.file_size = entry["packed_bytes"], entry["n_bytes"]
+    return zipfile.ZipExtFile(stream, "r", info)
+
+
+def _damage(error: Exception) -> Row:
+    return {"reason": f"{type(error).__name__}: {error}"}

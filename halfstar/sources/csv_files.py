@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from typing import Any, BinaryIO
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.functions.text import parse_scientific, parse_scientific_integer
-from halfstar.sources.whole_files import CHUNK_SIZE, read_chunks
+from halfstar.functions.text import parse_integer, parse_scientific, parse_scientific_integer
+from halfstar.operators.staging import stage
+from halfstar.sources.csv_ranges import record_chunks
+from halfstar.sources.ranges import Delivery, file_id
 
 MISSING = "NA"
 
 # Inner quotes are doubled and a backslash is ordinary text. Naming the line end stops the
 # parser from guessing it and then rewriting line breaks inside quotes.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-# A file with line breaks inside quotes cannot be split, so each must suit one task.
+# Most readers cannot split a file with line breaks inside quotes, so each should suit one task.
 _RECORDS_PER_FILE = 1_000_000
 
 # A row label, a user, a movie, a rating, a time, a title and genres.
@@ -29,6 +30,21 @@ _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
+# The types that a column may be given, narrowest first, and the words that they take.
+_BOOLEAN, _BIGINT, _DOUBLE = 1, 2, 4
+_TYPES = {_BOOLEAN: "boolean", _BIGINT: "bigint", _DOUBLE: "double"}
+_TRUTH_VALUES = ("TRUE", "True", "true", "FALSE", "False", "false")
+_SPECIAL_NUMBERS = ("NaN", "Inf", "-Inf", "Infinity", "-Infinity")
+_EXACT_DIGITS = 15
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """The typed ``rows`` of CSV files, and the ``fields`` of each ``malformed`` record."""
+
+    rows: DataFrame
+    malformed: DataFrame
+
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Only text that is exactly ``NA`` does not survive."""
@@ -47,33 +63,49 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any layout, inferring the types and dropping an unnamed row label."""
-    options = {"header": True, "escape": '"', "nullValue": MISSING, "multiLine": True}
-    return spark.read.options(**options, inferSchema=True).csv(path).drop("_c0")
+def read_csv_table(spark: SparkSession, folder: str) -> CsvTable:
+    """Read CSV files that share a header of any layout. Many tasks read a large file.
+
+    A column is boolean, bigint or double if every one of its values is, quoted or not, and is text
+    otherwise. Only in a text column is an empty field a value. An unnamed first column is a row
+    label and is dropped. Other unnamed or repeated columns are named by their position.
+    """
+    records = _records(record_chunks(Delivery.list(spark, folder, ".csv")))
+    staged = stage(records.select("file_name", "is_header", "fields"))
+    headers = [row.fields for row in staged.where("is_header").select("fields").distinct().take(2)]
+    if len(headers) > 1:
+        raise ValueError(f"the files in {folder} have different headers: {headers}")
+    header = headers[0] if headers else []
+
+    body, fits = staged.where("NOT is_header"), F.size("fields") == len(header)
+    values = body.where(fits).select(F.posexplode("fields").alias("place", "text"))
+    by_column = values.where(~values.text.isin("", MISSING)).groupBy("place")
+    possible = dict(by_column.agg(F.bit_and(_possible_types(values.text))).collect())
+    typed = (
+        _typed(F.get("fields", place), possible.get(place, 0)).alias(name)
+        for name, place in _column_places(header)
+    )
+    return CsvTable(body.where(fits).select(*typed), body.where(~fits).drop("is_header"))
 
 
-def read_csv_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in or below a folder, as ``read_chunks`` gives them: cut between records."""
-    return read_chunks(spark, folder, ".csv", _whole_records)
+def read_labelled_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_csv_table``, for files in which every record must fit the header."""
+    table = read_csv_table(spark, folder)
+    if example := table.malformed.first():
+        raise ValueError(f"a record in {folder} does not fit the header: {example}")
+    return table.rows
 
 
-def parse_rating_exports(chunks: DataFrame) -> DataFrame:
+def parse_rating_exports(delivery: Delivery) -> DataFrame:
     """Every record after the header, of files that hold a row label, a rating, a title and genres.
 
     A record with another number of fields keeps its text in ``malformed``, which is otherwise
     null. Blank lines are no records. Numbers that cannot be read become null.
     """
-    texts = F.regexp_extract_all("text", F.lit(rf"(?!\z)({_RECORD})(?:\r?\n|\z)"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
-    records = (
-        chunks.select("*", F.posexplode(texts).alias("step", "record"))
-        .where("place + step > 0 AND record <> ''")
-        .withColumn("fields", F.transform(fields, _unquoted))
-    )
+    records = _records(record_chunks(delivery)).where("NOT is_header")
     _, user, movie, rating, ts, title, genres = (F.get("fields", n) for n in range(_EXPORT_FIELDS))
     return records.select(
-        F.col("file_id").alias("export_id"),
+        "export_id",
         "file_name",
         parse_scientific_integer(user).alias("user_id"),
         parse_scientific_integer(movie).alias("movie_id"),
@@ -85,18 +117,47 @@ def parse_rating_exports(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _records(chunks: DataFrame) -> DataFrame:
+    """Each ``record`` that is not blank, with its unquoted ``fields``."""
+    texts = F.regexp_extract_all("text", F.lit(rf"(?!\z)({_RECORD})(?:\r?\n|\z)"))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
+    return (
+        chunks.withColumn("export_id", file_id())
+        .select("*", F.posexplode(texts).alias("step", "record"))
+        .where("record <> ''")
+        .withColumn("is_header", F.expr("place + step = 0"))
+        .withColumn("fields", F.transform(fields, _unquoted))
+    )
+
+
 def _unquoted(field: Column) -> Column:
     """A field that is not quoted from its start to its end stays as it is."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _whole_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
-    """Chunks that end where a record ends, each with the ``place`` of its first byte."""
-    ended, place, rest = re.compile(rf"(?:{_RECORD}\r?\n)*+".encode()), 0, b""
-    while (more := stream.read(CHUNK_SIZE + len(rest))) or rest:
-        rest += more
-        if end := ended.match(rest).end() if more else len(rest):
-            text = rest[:end].decode("utf-8" if place else "utf-8-sig", errors="replace")
-            yield {"place": place, "text": text}
-            place, rest = place + end, rest[end:]
+def _column_places(header: Sequence[str]) -> list[tuple[str, int]]:
+    named = {}
+    for place, name in enumerate(header):
+        while place and (not name or name.lower() in named):
+            name = f"{name or 'column'}_{place + 1}"
+        if name:
+            named[name.lower()] = (name, place)
+    return list(named.values())
+
+
+def _possible_types(text: Column) -> Column:
+    """A bit for each type that can hold a value. A double must not round a whole number."""
+    is_short = F.length(text) <= _EXACT_DIGITS
+    return (
+        F.when(F.isnotnull(parse_integer(text)), _BIGINT + is_short.cast("int") * _DOUBLE)
+        .when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), 0)
+        .when(F.isnotnull(parse_scientific(text)) | text.isin(*_SPECIAL_NUMBERS), _DOUBLE)
+        .when(text.isin(*_TRUTH_VALUES), _BOOLEAN)
+        .otherwise(0)
+    )
+
+
+def _typed(field: Column, possible: int) -> Column:
+    kind = next((kind for bit, kind in _TYPES.items() if possible & bit), "string")
+    return F.when(field != MISSING, field).try_cast(kind)

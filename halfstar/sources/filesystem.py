@@ -6,7 +6,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from typing import Any
 
-from py4j.protocol import Py4JError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,14 +16,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def glob_below(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The paths at any depth below a folder whose last part matches the pattern ``name``."""
+def files_below(spark: SparkSession, folder: str, name: str) -> list[tuple[str, int]]:
+    """The path and size of each file at any depth below a folder whose name matches a pattern."""
     found, level = [], str(folder)
     while True:
         system, entries = _resolve(spark, f"{level}/*")
         if not system.globStatus(entries):
             return found
-        found += glob(spark, f"{level}/{name}")
+        matches = system.globStatus(_resolve(spark, f"{level}/{name}")[1]) or []
+        found += [(one.getPath().toString(), one.getLen()) for one in matches if one.isFile()]
         level += "/*"
 
 
@@ -33,6 +34,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, with scheme and host."""
+    system, location = _resolve(spark, str(path))
+    return system.makeQualified(location).toString()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The percent-encoded ``uri`` of each file of a scan, straight from Spark's own listing."""
     spark = scan.sparkSession
@@ -41,6 +48,11 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files of a scan, also from Spark's own listing."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the path is taken."""
     system, location = _resolve(spark, path)
@@ -51,6 +63,26 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists. Of all who try at once, exactly one gets True.
+
+    A remote store must create files exclusively, as HDFS does, or offer conditional writes.
+    """
+    system, location = _resolve(spark, path)
+    if system.getUri().getScheme() == "file":
+        # Hadoop's local file system first looks and then creates, so two callers could both win.
+        system.mkdirs(location.getParent())
+        return system.pathToFile(location).createNewFile()
+    exclusive = system.createFile(location).overwrite(False).recursive()
+    try:
+        exclusive.opt("fs.option.create.conditional.overwrite", True).build().close()
+    except Py4JJavaError:
+        if system.exists(location):
+            return False
+        raise
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _resolve(spark, path)

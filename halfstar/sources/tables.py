@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_valid_rating
 from halfstar.session import cores
+from halfstar.sources.filesystem import scanned_bytes
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, ts bigint",
@@ -18,6 +19,8 @@ SCHEMAS = {
     "rating_feed": "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint",
     "score_requests": "request_id bigint, user_id bigint, movie_id bigint, ts bigint",
 }
+# A further column of ``rating_feed``, for the jobs that go by when an event arrived.
+RECEIVED_AT = "received_at timestamp"
 
 # About an eighth of a million ratings.
 _BUSY_TASK_BYTES = 625_000
@@ -29,9 +32,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *further: str) -> DataFrame:
+    """One of the input tables, with its declared schema and any ``further`` typed columns."""
+    schema = ", ".join([SCHEMAS[name], *further])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> int:
@@ -52,8 +56,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Rows move in runs of neighbours, so a user's ratings still combine before later shuffles. A
     large table is returned as it is.
     """
-    n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    wanted, available = math.ceil(n_bytes / _BUSY_TASK_BYTES), cores(scan.sparkSession)
+    wanted, available = math.ceil(scanned_bytes(scan) / _BUSY_TASK_BYTES), cores(scan.sparkSession)
     if not 1 < wanted <= 4 * available:
         return scan
     tasks = min(wanted, available)

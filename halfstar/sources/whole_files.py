@@ -1,70 +1,16 @@
-"""Folders of files that only one task can read from start to end, such as zip archives.
-
-That task does nothing but cut its file into chunks of text, which are spread over the cluster for
-Spark to parse. No file is passed over, be it empty, very large or named like a marker file.
-"""
+"""Files that one task reads from start to end."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import Any, BinaryIO
-
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.staging import stage
-from halfstar.operators.tabulate import small_table
-from halfstar.session import shuffle_width
-from halfstar.sources import filesystem
+from halfstar.sources.ranges import open_stored
 
-CHUNK_SIZE = 256 * 1024
 # Spark loads a file up to this size as one value. A larger one is streamed through PyArrow.
 LOADED_BYTES = 256 * 1024 * 1024
 
-Cutter = Callable[[BinaryIO], Iterator[dict[str, Any]]]
-
-_ORIGIN = r"^[^:/]+:(?://[^/]*)?"
-_CHUNK = pa.schema(
-    {
-        "file_name": pa.string(),
-        "member": pa.string(),
-        "place": pa.int64(),
-        "text": pa.string(),
-        "reason": pa.string(),
-    }
-)
-
-
-def read_chunks(spark: SparkSession, folder: str, suffix: str, cut: Cutter) -> DataFrame:
-    """What ``cut`` makes of every file in or below a folder, and a row without ``text`` for each.
-
-    ``file_name`` is the path below the folder and tells files apart. ``file_id`` is the number in
-    the file's own name, or null unless there is exactly one. A name that starts with an underscore
-    counts as a marker and is left out, unless it ends in ``suffix``.
-    """
-    scan = spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
-    marked = [(path,) for path in filesystem.glob_below(spark, folder, f"_*{suffix}")]
-    files = loaded_if_small(scan).unionByName(
-        small_table(spark, marked, "path string"), allowMissingColumns=True
-    )
-    below = f"{_ORIGIN}(?:\\Q{filesystem.absolute_path(spark, folder)}/\\E)?"
-    named = files.select(F.regexp_replace("path", below, "").alias("file_name"), "path", "content")
-    # Spark lists a file of no bytes but never scans it.
-    listed = filesystem.listed_files(scan).select(
-        F.regexp_replace(F.expr("url_decode(replace(uri, '+', '%2B'))"), below, "").alias("name")
-    )
-    empty = listed.subtract(scan.select(F.regexp_replace("path", below, "")))
-    every = named.union(empty.select("name", F.lit(""), F.lit(b"")))
-    chunks = every.mapInArrow(partial(_cut_files, cut), from_arrow_schema(_CHUNK))
-    spread = chunks.repartition(shuffle_width(spark), "file_name", "member", "place")
-    return stage(spread.select(_file_id().alias("file_id"), "*"))
-
 
 def loaded_if_small(scan: DataFrame) -> DataFrame:
     """Each file of a binary scan as ``path`` and ``content``, null if it is too large to load."""
@@ -75,36 +21,4 @@ def loaded_if_small(scan: DataFrame) -> DataFrame:
 
 def open_file(path: str, content: pa.Scalar) -> pa.NativeFile:
     """Inside a task: a stream over a file's loaded ``content``, or else over the file itself."""
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    origin = re.match(_ORIGIN, path)[0]
-    system, root = fs.FileSystem.from_uri(origin.replace("s3a:", "s3:") + "/")
-    return system.open_input_file(root.rstrip("/") + path.removeprefix(origin))
-
-
-def unclear_ids(chunks: DataFrame) -> DataFrame:
-    """The files whose ``file_id`` is missing or also another's, with that ``reason``."""
-    files = chunks.where("text IS NULL").select("file_id", "file_name").distinct()
-    unclear = files.groupBy("file_id").count().where("count > 1 OR file_id IS NULL")
-    found = lookup(files, KeyedTable.compute(unclear, ["file_id"]), how="left_semi")
-    return found.selectExpr("*", "IF(file_id IS NULL, 'no_id', 'repeated_id') AS reason")
-
-
-def _file_id() -> Column:
-    own_name = F.substring_index("file_name", "/", -1)
-    return F.regexp_extract(own_name, r"\A[^0-9]*?((?:\A-)?[0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-
-
-def _cut_files(cut: Cutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for batch in batches:
-        for name, path, content in zip(*batch.columns, strict=True):
-            pending.append({"file_name": name.as_py()})
-            with open_file(path.as_py(), content) as stream:
-                for chunk in cut(stream):
-                    pending.append({"file_name": name.as_py(), **chunk})
-                    size += len(chunk.get("text", ""))
-                    if size >= CHUNK_SIZE:
-                        yield pa.RecordBatch.from_pylist(pending, _CHUNK)
-                        pending, size = [], 0
-    yield pa.RecordBatch.from_pylist(pending, _CHUNK)
+    return pa.BufferReader(content.as_buffer()) if content.is_valid else open_stored(path)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from halfstar.operators.tabulate import small_table
 from halfstar.plans import ingest, reports, selection, study
 from halfstar.sources.csv_files import read_labelled_csv
+from halfstar.sources.ranges import RANGE_SETTING
 from halfstar.sources.results import Results
-from tests.support import assert_same_rows, zip_bytes
+from tests.support import assert_same_rows, setting, zip_bytes
 
 EXPORT_HEADER = '"","userId","movieId","rating","timestamp","title","genres"'
 
@@ -37,8 +38,14 @@ def deliver(tmp_path):
     return write
 
 
+@pytest.fixture(params=["1000000000", "10"], ids=["loaded", "in_ranges"])
+def either_read(spark, request):
+    with setting(spark, RANGE_SETTING, request.param):
+        yield
+
+
 @pytest.mark.filterwarnings("ignore:Duplicate name")
-def test_archive_members_become_numbered_lines(spark, deliver, results):
+def test_archive_members_become_numbered_lines(spark, deliver, results, either_read):
     members = [
         ("a/ratings.dat", "replaced by the next member"),
         ("a/ratings.dat", b"one\r\n\rtwo \n\xff\xc2\x85\nlast"),
@@ -59,11 +66,7 @@ def test_archive_members_become_numbered_lines(spark, deliver, results):
     assert results.read("archive_lines").count() == len(expected)
 
 
-@pytest.mark.parametrize("loaded_bytes", [10**6, 10], ids=["loaded", "streamed"])
-def test_every_archive_is_read_or_listed_whatever_its_name(
-    spark, deliver, results, monkeypatch, loaded_bytes
-):
-    monkeypatch.setattr("halfstar.sources.whole_files.LOADED_BYTES", loaded_bytes)
+def test_every_archive_is_read_or_listed_whatever_its_name(spark, deliver, results, either_read):
     ids = {"jan/dump-1.zip": 1, "feb/dump-1.zip": 1, "d-1-23.zip": None, "latest.zip": None}
     ids |= {"_7.zip": 7, "a b/c+%/_é8.zip": 8, "a b/+9%.zip": 9}
     files = {name: zip_bytes([("ratings.dat", name)]) for name in ids}
@@ -76,7 +79,7 @@ def test_every_archive_is_read_or_listed_whatever_its_name(
     assert_same_rows(results.read("quarantine/archive_ids"), unclear)
 
 
-def test_a_damaged_archive_gives_no_lines_and_is_listed(spark, deliver, results):
+def test_a_damaged_archive_gives_no_lines_and_is_listed(spark, deliver, results, either_read):
     # Deliberately corrupted copies of one archive.
     members = [("ratings.dat", "fine\n"), ("movies.dat", "MOVIES\n"), ("notes.txt", "NOTES")]
     whole = zip_bytes(members, zipfile.ZIP_STORED)
@@ -124,7 +127,7 @@ def test_preparing_the_data_sets_again_replaces_both(spark, deliver, results):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
 @pytest.mark.parametrize("chunk_size", [10**6, 7])
 def test_csv_exports(spark, deliver, results, monkeypatch, ending, chunk_size):
-    monkeypatch.setattr("halfstar.sources.csv_files.CHUNK_SIZE", chunk_size)
+    monkeypatch.setattr("halfstar.sources.csv_ranges.CHUNK_SIZE", chunk_size)
     accepted = {
         '"1",1,"2",3.5,1.2e+09," A, ""B""\\","x|y"': (1, 2, 3.5, 1_200_000_000, ' A, "B"\\', "x|y"),
         '"2",NA,1.5,word,,"two\r\nlines\n",NA': (None, None, None, None, "two\r\nlines\n", None),
