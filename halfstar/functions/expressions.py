@@ -26,3 +26,13 @@ def sql_number(value: float | None) -> str:
 def sql_array(values: Iterable[float | None]) -> str:
     """SQL text for an array of exact numbers."""
     return f"array({', '.join(map(sql_number, values))})"
+
+
+def sql_text(text: str) -> str:
+    """SQL for a string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    """SQL for a column, whatever characters its name holds."""
+    return "`" + name.replace("`", "``") + "`"

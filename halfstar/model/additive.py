@@ -6,9 +6,9 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_number
@@ -62,11 +62,20 @@ class AdditiveModel:
         """One term's effects by key."""
         return self.tables[term.name].select(term.column)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether rows can be scored without a shuffle."""
+        tables = [*self.tables.values(), *([self.catalogue.attributes] if self.catalogue else [])]
+        return all(table.fits_broadcast for table in tables)
+
     def narrowed_to(self, rows: DataFrame) -> AdditiveModel:
-        """The part of the model that a few ``rows`` need, so that no table is shuffled for them."""
+        """The part of the model that a few ``rows`` need. A stored model reads little else."""
         catalogue = self.catalogue and self.catalogue.narrowed_to(rows)
+        if all(table.fits_broadcast for table in self.tables.values()):
+            return replace(self, catalogue=catalogue)
         keys = lookup(rows, catalogue.attributes) if catalogue else rows
-        tables = {name: table.narrowed_to(keys) for name, table in self.tables.items()}
+        reads = (partial(table.narrowed_to, keys) for table in self.tables.values())
+        tables = dict(zip(self.tables, concurrently(rows.sparkSession, *reads), strict=True))
         return replace(self, tables=tables, catalogue=catalogue)
 
     def attach(self, rows: DataFrame, titles: bool = False) -> DataFrame:
@@ -113,42 +122,36 @@ class AdditiveModel:
             frames.append(frames[0].sparkSession.sql(mean))
         return reduce(DataFrame.union, frames)
 
-    def save(self, results: Results, name: str, **notes: object) -> None:
-        """Publish the effect tables, the terms and lambdas, and any notes as a new version."""
+    def save(self, results: Results, name: str, **notes: object) -> str:
+        """Publish the effect tables, the terms and lambdas, and any notes as a new version.
+
+        The tables lie in key buckets, of which a small batch reads little. Returns the folder.
+        """
         with results.publishing(name) as folder:
-            writes = [
-                partial(table.frame.write.parquet, f"{folder}/{term}")
-                for term, table in self.tables.items()
-            ]
+            writes = (partial(table.save, f"{folder}/{key}") for key, table in self.tables.items())
             concurrently(results.spark, *writes)
-            manifest = {
-                "n": self.n,
-                "mu": self.mu,
-                "terms": [asdict(term) for term in self.terms],
-                "tables": {term: _describe(table) for term, table in self.tables.items()},
-                **notes,
-            }
+            terms = [asdict(term) for term in self.terms]
+            manifest = {"n": self.n, "mu": self.mu, "terms": terms, **notes}
             text = json.dumps(manifest, indent=2, default=str)
             filesystem.create_text(results.spark, f"{folder}/{_MANIFEST}", text)
+        return folder
 
     @classmethod
     def load(cls, results: Results, name: str, catalogue: Catalogue | None = None) -> AdditiveModel:
         """The current version of a stored model."""
-        spark, folder = results.spark, results.current(name)
-        manifest = json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))
-        terms = tuple(Term(**{**term, "keys": tuple(term["keys"])}) for term in manifest["terms"])
-        tables = {}
-        for term in terms:
-            sizes = manifest["tables"][term.name]
-            frame = spark.read.schema(sizes.pop("schema")).parquet(f"{folder}/{term.name}")
-            tables[term.name] = KeyedTable(frame, term.keys, **sizes)
+        return cls.open(results.spark, results.current(name), catalogue)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, catalogue: Catalogue | None = None
+    ) -> AdditiveModel:
+        """The version of a model in a folder."""
+        manifest = read_notes(spark, folder)
+        terms = tuple(Term(**term) for term in manifest["terms"])
+        tables = {term.name: KeyedTable.load(spark, f"{folder}/{term.name}") for term in terms}
         return cls(terms, manifest["n"], manifest["mu"], tables, catalogue)
 
 
-def _describe(table: KeyedTable) -> dict[str, object]:
-    return {
-        "schema": ", ".join(f"{name} {kind}" for name, kind in table.frame.dtypes),
-        "n_rows": table.n_rows,
-        "n_bytes": table.n_bytes,
-        "has_null_key": table.has_null_key,
-    }
+def read_notes(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What a stored model says about itself: its size, mean and terms, and its author's notes."""
+    return json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +13,49 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.functions.text import release_year
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import checkpoint
+from halfstar.sources.colocated import LANE, Colocation, read_colocated
+from halfstar.sources.results import Results
 
 FEATURE_COLUMNS = (*RATING_COLUMNS, "title", "genres", "release_year", "age", "dow")
 BY_MOVIE = ("movie_id",)
 
+_ATTRIBUTES = "movie_attributes"
+
 
 class Catalogue:
     """Lookups into a table with one row per ``movie_id``, its ``title`` and its ``genres``.
 
     Titles are long and only their year matters to a model. The year is therefore taken once per
     movie, and titles are attached only where they are shown.
+
+    ``store`` is a place that holds for these movies alone. A catalogue too large to broadcast is
+    kept there in key buckets, for small batches. Given the ``colocation`` of stored ratings, it is
+    also kept in their buckets, and these ratings get their features where they lie.
     """
 
-    def __init__(self, movies: DataFrame) -> None:
+    def __init__(
+        self, movies: DataFrame, store: Results | None = None, colocation: Colocation | None = None
+    ) -> None:
         self.movies = movies
+        self.store = store
+        self.colocation = colocation
+
+    @classmethod
+    def of_attributes(cls, attributes: KeyedTable, movies: DataFrame | None = None) -> Catalogue:
+        """A catalogue whose attributes are already at hand. Without ``movies`` it has no titles."""
+        catalogue = cls(attributes.frame if movies is None else movies)
+        catalogue.attributes = attributes
+        return catalogue
 
     @cached_property
     def attributes(self) -> KeyedTable:
         """``genres`` and ``release_year`` by movie."""
-        return self._with_year("genres")
+        if not (self.store and self.store.has(_ATTRIBUTES)):
+            table = self._with_year("genres")
+            if table.fits_broadcast or not self.store:
+                return table
+            self.store.provide(_ATTRIBUTES, table.save)
+        return KeyedTable.load(self.store.spark, self.store.current(_ATTRIBUTES))
 
     @cached_property
     def entries(self) -> KeyedTable:
@@ -52,12 +76,9 @@ class Catalogue:
         same join also adds ``title``. ``along`` is another table by movie to look up, at the cost
         of no further shuffle.
         """
-        tables = [self._with_year("title", "genres") if titles else self.attributes]
-        if along and (along.fits_broadcast or tables[0].fits_broadcast):
-            tables = [replace(tables[0], frequent=along.frequent), along]
-        elif along:
-            tables = [tables[0].beside(along)]
-        return lookup(rows, *tables).withColumns(
+        in_buckets = self.colocation and LANE in rows.columns
+        join = self._join_in_buckets if in_buckets else self._look_up
+        return join(rows, titles, along).withColumns(
             {"age": year_of("ts", zone) - F.col("release_year"), "dow": weekday_of("ts", zone)}
         )
 
@@ -72,9 +93,7 @@ class Catalogue:
 
     def narrowed_to(self, rows: DataFrame) -> Catalogue:
         """A catalogue that gives a few ``rows`` their features without being shuffled."""
-        narrowed = Catalogue(self.movies)
-        narrowed.attributes = self.attributes.narrowed_to(rows)
-        return narrowed
+        return Catalogue.of_attributes(self.attributes.narrowed_to(rows), self.movies)
 
     def with_few_titles(self, rows: DataFrame) -> DataFrame:
         """Add ``title`` to a top-k list, reading only its own movies from the catalogue."""
@@ -82,6 +101,31 @@ class Catalogue:
         wanted = F.col("movie_id").isin([row.movie_id for row in few.collect()])
         return lookup(few, Catalogue(self.movies.where(wanted)).entries.select("title"))
 
+    def _look_up(self, rows: DataFrame, titles: bool, along: KeyedTable | None) -> DataFrame:
+        tables = [self._with_year("title", "genres") if titles else self.attributes]
+        if along and (along.fits_broadcast or tables[0].fits_broadcast):
+            tables = [replace(tables[0], frequent=along.frequent), along]
+        elif along:
+            tables = [tables[0].beside(along)]
+        return lookup(rows, *tables)
+
+    def _join_in_buckets(
+        self, rows: DataFrame, titles: bool, along: KeyedTable | None
+    ) -> DataFrame:
+        entries = self._in_buckets if titles else self._in_buckets.drop("title")
+        described = self.colocation.join(rows, entries)
+        if along and not along.fits_broadcast:
+            return self.colocation.join(described, along.frame)
+        return lookup(described, along) if along else described
+
+    @cached_property
+    def _in_buckets(self) -> DataFrame:
+        write = partial(self.colocation.write_dimension, self._dated("title", "genres"))
+        folder = self.colocation.place_in(self.store).provide("catalogue", write)
+        return read_colocated(self.store.spark, folder)
+
     def _with_year(self, *columns: str) -> KeyedTable:
-        year = release_year("title").alias("release_year")
-        return KeyedTable.compute(self.movies.select("movie_id", *columns, year), ["movie_id"])
+        return KeyedTable.compute(self._dated(*columns), BY_MOVIE)
+
+    def _dated(self, *columns: str) -> DataFrame:
+        return self.movies.select("movie_id", *columns, release_year("title").alias("release_year"))

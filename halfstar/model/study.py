@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from functools import cached_property, partial
 
@@ -21,6 +20,7 @@ from halfstar.model.settings import USUAL, Settings
 from halfstar.model.tuning import Curve, Trial, tune
 from halfstar.operators.sampling import holdout_split, stage_draws, tuning_split
 from halfstar.operators.staging import checkpoint, stage
+from halfstar.sources.colocated import LANE, Colocation, read_colocated
 from halfstar.sources.results import Results
 from halfstar.sources.tables import fingerprint, read_table, read_valid_ratings, spread
 
@@ -42,7 +42,8 @@ class Study:
     ``labelled`` holds the valid ratings with their ``subset``. They get their features from the
     ``catalogue`` only when a model is applied. The final model is fitted on ``dev`` alone, and
     ``holdout`` is used for nothing but scoring. With a ``store``, the stages are kept there, each
-    under the settings that it depends on, and later runs pick them up.
+    under the settings that it depends on, and later runs pick them up. Stored ratings and
+    their catalogue lie in matching buckets, so no later job shuffles them by movie.
     """
 
     def __init__(
@@ -56,8 +57,8 @@ class Study:
         self.catalogue = catalogue
         self.settings = settings
         self.store = store
-        self._fitted = store and _store_for(store, "fitted", settings.terms)
-        self._tuned = store and _store_for(store, "tuned", settings.candidates)
+        self.fitted = store and store.for_inputs("fitted", settings.terms)
+        self._tuned = store and store.for_inputs("tuned", settings.candidates)
 
     @classmethod
     def split(
@@ -92,9 +93,10 @@ class Study:
             return cls.split(ratings, catalogue, settings, for_tuning)
         files = fingerprint(spark, data_dir, "ratings", "movies")
         inputs = (files, settings.holdout, settings.tuning, __version__)
-        store = _store_for(Results(spark, out_dir), "stages", inputs)
+        store = Results(spark, out_dir).for_inputs("stages", inputs)
         split = partial(cls.split, ratings, catalogue, settings, for_tuning=True)
-        return cls(_kept(store, "labelled", lambda: split().labelled), catalogue, settings, store)
+        stored = stored_by_movie(store, "labelled", lambda: split().labelled, catalogue.movies)
+        return cls(*stored, settings, store)
 
     @classmethod
     def resume(cls, dev: DataFrame, holdout: DataFrame, settings: Settings = USUAL) -> Study:
@@ -114,13 +116,19 @@ class Study:
     @property
     def holdout(self) -> DataFrame:
         """The remaining ratings. All of their users and movies occur in ``dev``."""
-        return self.labelled.where("subset = 'holdout'").select(*RATING_COLUMNS)
+        columns = [name for name in (*RATING_COLUMNS, LANE) if name in self.labelled.columns]
+        return self.labelled.where("subset = 'holdout'").select(columns)
 
     @cached_property
     def tuning_rows(self) -> DataFrame:
         """``dev`` split again, with ``subset`` saying ``train``, ``test`` or ``dropped``."""
         split = partial(tuning_split, self.dev, self.settings.tuning)
-        return _kept(self.store, "tuning_rows", split)
+        if not (buckets := self.store and self.catalogue.colocation):
+            return _kept(self.store, "tuning_rows", split)
+        folder = buckets.place_in(self.store).provide(
+            "tuning_rows", lambda folder: buckets.write_facts(split(), folder)
+        )
+        return read_colocated(self.store.spark, folder)
 
     @property
     def train(self) -> DataFrame:
@@ -147,7 +155,7 @@ class Study:
     def model(self) -> AdditiveModel:
         """The five-term model with the lambdas of the settings, fitted on ``dev``."""
         fit_dev = partial(self.fit, self.dev)
-        return _kept_model(self._fitted, self.catalogue, fit_dev) if self._fitted else fit_dev()
+        return _kept_model(self.fitted, self.catalogue, fit_dev) if self.fitted else fit_dev()
 
     def fit(self, rows: DataFrame) -> AdditiveModel:
         """The five-term model, fitted on some of the study's rows."""
@@ -181,11 +189,11 @@ class Study:
     @cached_property
     def factors(self) -> FactorModel:
         """The user and movie factors of ``pair_residuals``."""
-        if self._fitted and self._fitted.has(FACTORS):
-            return FactorModel.load(self._fitted, FACTORS)
+        if self.fitted and self.fitted.has(FACTORS):
+            return FactorModel.load(self.fitted, FACTORS)
         factors = learn_factors(self.pair_residuals, self.catalogue)
-        if self._fitted:
-            factors.save(self._fitted, FACTORS)
+        if self.fitted:
+            factors.save(self.fitted, FACTORS)
         return factors
 
     def training_table(self) -> DataFrame:
@@ -199,7 +207,7 @@ class Study:
         return rows.select(*FEATURE_COLUMNS, "mu", *self.model.effect_columns, "prediction")
 
     def _stored(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return _kept(self._fitted, name, compute) if self._fitted else stage(compute())
+        return _kept(self.fitted, name, compute) if self.fitted else stage(compute())
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
@@ -207,15 +215,40 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
     return Catalogue(read_table(spark, data_dir, "movies"))
 
 
+def stored_by_movie(
+    store: Results, name: str, compute: Callable[[], DataFrame], movies: DataFrame
+) -> tuple[DataFrame, Catalogue]:
+    """Ratings and a catalogue in matching buckets. ``compute`` runs unless they are stored."""
+
+    def write(folder: str) -> None:
+        ratings = compute()
+        n_rows = max(ratings.count(), movies.count())
+        Colocation.plan(ratings, "movie_id", n_rows).write_facts(ratings, folder)
+
+    folder = store.provide(name, write)
+    catalogue = Catalogue(movies, store, Colocation.of(store.spark, folder))
+    return read_colocated(store.spark, folder), catalogue
+
+
+def colocated_ratings(results: Results, data_dir: str) -> tuple[DataFrame, Catalogue]:
+    """The valid ratings and the catalogue of a data folder, as stored in matching buckets."""
+    spark = results.spark
+    store = results.for_inputs("stages", fingerprint(spark, data_dir, "ratings", "movies"))
+    valid = partial(read_valid_ratings, spark, data_dir)
+    return stored_by_movie(store, "ratings", valid, read_table(spark, data_dir, "movies"))
+
+
+def serving_catalogue(results: Results, data_dir: str) -> Catalogue:
+    """The catalogue of a data folder, of which small batches read little however large it is."""
+    spark = results.spark
+    files = results.chosen_root and fingerprint(spark, data_dir, "movies")
+    return Catalogue(read_table(spark, data_dir, "movies"), results.for_inputs("stages", files))
+
+
 def stored_model(results: Results, data_dir: str) -> AdditiveModel:
     """The current stored model. If there is none yet, the final model is fitted and stored."""
     study = partial(Study.read, results.spark, data_dir, results.chosen_root)
-    return _kept_model(results, read_catalogue(results.spark, data_dir), lambda: study().model)
-
-
-def _store_for(parent: Results, folder: str, inputs: object) -> Results:
-    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
-    return Results(parent.spark, f"{parent.root}/{folder}/{digest[:16]}")
+    return _kept_model(results, serving_catalogue(results, data_dir), lambda: study().model)
 
 
 def _kept(store: Results | None, name: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -27,9 +27,16 @@ class Term:
     coarse: bool = False
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "keys", tuple(self.keys))
         if not self.lam >= 0:
             raise ValueError(f"lam of term {self.name} must not be negative, but is {self.lam}")
 
+    @classmethod
+    def parse(cls, text: str) -> Term:
+        """A term from ``key``, ``key=lambda`` or ``key,key=lambda``."""
+        keys, _, lam = text.partition("=")
+        return cls(keys, tuple(keys.split(",")), float(lam or 0))
+
     @property
     def column(self) -> str:
         """The name of the column that holds this term's effect."""

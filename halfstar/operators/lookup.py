@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
@@ -13,17 +12,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.operators.staging import checkpoint, stage
+from halfstar.operators.skew import hot_keys, in_every_lane, in_lanes, lane_count
+from halfstar.operators.staging import checkpoint, scratch_folder, write_plainly
 from halfstar.session import shuffle_width
+from halfstar.sources import filesystem
+from halfstar.sources.buckets import KeyBuckets
 
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 
 # A hash table takes several times the bytes of its rows, and one query may build several.
 _HEAP_SHARES = 32
-_HOT_KEY_SAMPLE = 0.01
-_PIECES_PER_TASK = 16
 _WORD_BYTES = 8
+_SIZES = "_sizes.json"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,7 @@ class KeyedTable:
 
     ``metrics`` holds any further aggregates that were asked for while measuring it.
     ``frequent`` is, if known, what ``hot_keys`` would find in the rows that look the table up.
+    ``buckets`` is where the table is stored, if it is so that single keys can be read.
     """
 
     frame: DataFrame
@@ -41,6 +43,7 @@ class KeyedTable:
     has_null_key: bool = False
     metrics: Mapping[str, Any] = field(default_factory=dict)
     frequent: Mapping[int, float] | None = None
+    buckets: KeyBuckets | None = None
 
     @classmethod
     def compute(cls, frame: DataFrame, keys: Sequence[str], **metrics: str) -> KeyedTable:
@@ -56,8 +59,15 @@ class KeyedTable:
         A checkpoint inherits the optimizer's size estimate, and joining it to its own descendant
         squares that. After some twenty passes the number has so many digits that planning stalls.
         """
+        return cls.write(frame, keys, scratch_folder(frame.sparkSession, "staged"), **metrics)
+
+    @classmethod
+    def write(
+        cls, frame: DataFrame, keys: Sequence[str], folder: str, **metrics: str
+    ) -> KeyedTable:
+        """Like ``stage``, in a new folder that stays."""
         observation = Observation()
-        stored = stage(frame.observe(observation, *_measures(frame, keys, metrics)))
+        stored = write_plainly(frame.observe(observation, *_measures(frame, keys, metrics)), folder)
         return cls._from_measures(stored, keys, observation.get)
 
     @classmethod
@@ -66,6 +76,20 @@ class KeyedTable:
         measures = frame.agg(*_measures(frame, keys, metrics)).first().asDict()
         return cls._from_measures(frame, keys, measures)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """A table that ``save`` stored, without reading any of its rows."""
+        buckets = KeyBuckets.open(spark, folder)
+        sizes = json.loads(filesystem.read_text(spark, f"{folder}/{_SIZES}"))
+        return cls(buckets.frame, buckets.keys, **sizes, buckets=buckets)
+
+    def save(self, folder: str) -> KeyedTable:
+        """Store the table in key buckets, with its measures, and return it as stored."""
+        buckets = KeyBuckets.write(self.frame, self.keys, self.n_rows, folder)
+        sizes = {name: getattr(self, name) for name in ("n_rows", "n_bytes", "has_null_key")}
+        filesystem.create_text(buckets.spark, f"{folder}/{_SIZES}", json.dumps(sizes))
+        return replace(self, frame=buckets.frame, buckets=buckets)
+
     @classmethod
     def _from_measures(
         cls, frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Any]
@@ -81,20 +105,20 @@ class KeyedTable:
 
     def select(self, *expressions: str) -> KeyedTable:
         """Keep the keys and these SQL expressions, which must not make the rows wider."""
-        return replace(self, frame=self.frame.selectExpr(*self.keys, *expressions))
+        return replace(self, frame=self.frame.selectExpr(*self.keys, *expressions), buckets=None)
 
     def where(self, condition: str) -> KeyedTable:
         """Some of the rows. The measured size stays, as an upper bound."""
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition), buckets=None)
 
     def keyed_on(self, *keys: str) -> KeyedTable:
         """The same table, looked up by other columns that are also unique and never null."""
-        return replace(self, keys=keys, has_null_key=False, frequent=None)
+        return replace(self, keys=keys, has_null_key=False, frequent=None, buckets=None)
 
     def rekeyed(self, *keys: str) -> KeyedTable:
         """The same table with its key columns renamed."""
         renamed = self.frame.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
-        return replace(self, frame=renamed, keys=keys)
+        return replace(self, frame=renamed, keys=keys, buckets=None)
 
     def counted_by(self, count: str, total: int) -> KeyedTable:
         """Take the hot keys from SQL for each key's count of rows, so that no lookup seeks them."""
@@ -106,13 +130,17 @@ class KeyedTable:
         return replace(self, frequent={key: n / per_task for key, n in hot})
 
     def narrowed_to(self, rows: DataFrame) -> KeyedTable:
-        """What a few ``rows`` need of a table too large to broadcast, without shuffling it."""
+        """What a few ``rows`` need of a table too large to broadcast, without shuffling it.
+
+        Of a table in key buckets only the slots of their keys are read.
+        """
         if self.fits_broadcast or not set(self.keys) <= set(rows.columns):
             return self
         wanted = KeyedTable.compute(rows.select(*self.keys).distinct(), self.keys)
+        near = self.buckets.near(wanted.frame) if self.buckets else self.frame
         if not wanted.fits_broadcast:
-            return self
-        return KeyedTable.compute(lookup(self.frame, wanted, how="left_semi"), self.keys)
+            return replace(self, frame=near, buckets=None)
+        return KeyedTable.compute(lookup(near, wanted, how="left_semi"), self.keys)
 
     def beside(self, other: KeyedTable) -> KeyedTable:
         """One table for two with the same keys, so that rows are shuffled once for both."""
@@ -166,38 +194,14 @@ def lookup(
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The keys that would fill over half a shuffle task, by hash, with how many tasks each fills.
-
-    There are fewer than two per task. They come from a sample, which steers the balance of a
-    join and never its result.
-    """
-    tasks = shuffle_width(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count")).limit(2 * tasks + 1)
-    frequent = dict(counts.collect())
-    per_task = frequent.pop(None, 0) / tasks
-    return {key: count / per_task for key, count in frequent.items() if 2 * count > per_task}
-
-
 def _salted_join(
     rows: DataFrame, table: KeyedTable, hot: Mapping[int, float], how: str, strategy: str
 ) -> DataFrame:
-    """Each hot key is cut into pieces that are small beside a task, and copied once for each."""
+    """The rows of a hot key are dealt into lanes, and its row of the table is copied to each."""
     if not hot:
         return _join(rows, table.frame.hint(strategy), table.keys, table.has_null_key, how)
-    by_pieces = defaultdict(list)
-    for key, tasks in hot.items():
-        by_pieces[2 ** math.ceil(math.log2(tasks * _PIECES_PER_TASK))].append(f"{key}L")
-    # Both sides hash the keys in the rows' types, or equal numbers of unequal width would differ.
-    kinds = dict(rows.dtypes)
-    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in table.keys)})"
-    cases = [f"WHEN {hashed} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_pieces.items()]
-    pieces = f"CASE {' '.join(cases)} ELSE 1 END"
-    # The input partition is the salt. It also separates identical rows, and unlike a random
-    # number it comes out the same when a lost task is run again.
-    dealt = rows.selectExpr("*", f"spark_partition_id() % {pieces} AS _salt")
-    copied = table.frame.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
+    n_lanes = lane_count(hot, rows, table.keys)
+    dealt, copied = in_lanes(rows, n_lanes, "_salt"), in_every_lane(table.frame, n_lanes, "_salt")
     keys = (*table.keys, "_salt")
     return _join(dealt, copied.hint(strategy), keys, table.has_null_key, how).drop("_salt")
 

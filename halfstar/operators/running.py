@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.skew import in_lanes
 from halfstar.operators.staging import checkpoint
 from halfstar.session import shuffle_width
 
@@ -33,9 +34,10 @@ def totals_before(
     SQL expression that each one adds up. A row with nothing before it gets 0. ``order`` must be
     a finite number, and ``rows`` is read more than once.
     """
-    blocked = _with_blocks(rows, order)
+    blocked, tasks = _with_blocks(rows, order), shuffle_width(rows.sparkSession)
+    dealt = in_lanes(blocked, f"IF(_block % 2 = 1, {tasks}, 1)", "_hand")
     # All windows share this one shuffle, since each is partitioned by at least these columns.
-    summed = blocked.repartition(2 * shuffle_width(rows.sparkSession), "_block", "_hand")
+    summed = dealt.repartition(2 * tasks, "_block", "_hand")
     for by, amounts in totals.items():
         place = Window.partitionBy(*by, "_block", "_hand").orderBy(order)
         so_far = place.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,7 +63,7 @@ def group_medians(rows: DataFrame, by: str, value: str) -> DataFrame:
 
 
 def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Number the blocks in order. An odd block is a single value, dealt out by ``_hand``.
+    """Number the blocks in order. An odd block is a single value.
 
     The cuts come from a sample, which steers the balance of the blocks and never the totals.
     """
@@ -74,11 +76,7 @@ def _with_blocks(rows: DataFrame, order: str) -> DataFrame:
         if cut > splits[-1]:
             splits += [cut, math.nextafter(cut, math.inf)]
     bucketizer = Bucketizer(splits=[*splits, math.inf], inputCol=order, outputCol="_bucket")
-    return bucketizer.transform(rows).selectExpr(
-        *rows.columns,
-        "int(_bucket) AS _block",
-        f"IF(_bucket % 2 = 1, spark_partition_id() % {tasks}, 0) AS _hand",
-    )
+    return bucketizer.transform(rows).selectExpr(*rows.columns, "int(_bucket) AS _block")
 
 
 def _add_earlier_blocks(

@@ -64,8 +64,12 @@ def stage(frame: DataFrame, read_as: T.StructType | None = None) -> DataFrame:
 
     ``read_as`` may give a column another type that is stored in the same way.
     """
+    return write_plainly(frame, scratch_folder(frame.sparkSession, "staged"), read_as)
+
+
+def write_plainly(frame: DataFrame, folder: str, read_as: T.StructType | None = None) -> DataFrame:
+    """Write a table of working data to a new folder, and return it as stored."""
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "staged")
     # Ids, times and hashes would overflow a dictionary, so none is attempted for them.
     wide = [name for name, kind in frame.dtypes if kind == "bigint"]
     plain = {f"parquet.enable.dictionary#{name}": False for name in wide}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import rmse
 from halfstar.functions.ratings import is_valid_rating
 from halfstar.model.requests import answer_requests, can_have_outcome, with_outcomes
-from halfstar.model.settings import Settings
+from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import MODEL, Study, stored_model
 from halfstar.model.terms import AGE, DOW, GENRES, MOVIE, USER, grid
 from halfstar.operators.sampling import Sample
@@ -20,6 +20,8 @@ from halfstar.sources.results import Results
 from halfstar.sources.tables import read_table
 
 PREDICTIONS = "predictions"
+# Up to so many requests fetch their keys from a large model. More are joined with all of it.
+_FEW_REQUESTS = 1_000_000
 # Larger test shares and far wider grids than usual, so that winners seldom lie at an edge.
 WIDE_SEARCH = Settings(
     holdout=Sample(seed=11, share=0.2),
@@ -36,9 +38,10 @@ WIDE_SEARCH = Settings(
 def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer each of the ``score_requests`` once, from the stored model, and store the answers."""
     results = Results(spark, out_dir)
-    requests = read_table(spark, data_dir, "score_requests").distinct()
-    answers = answer_requests(requests, stored_model(results, data_dir))
-    return results.write(PREDICTIONS, answers.drop("status"))
+    requests, model = read_table(spark, data_dir, "score_requests"), stored_model(results, data_dir)
+    if not model.fits_broadcast and requests.count() <= _FEW_REQUESTS:
+        model = model.narrowed_to(requests)
+    return results.write(PREDICTIONS, answer_requests(requests.distinct(), model).drop("status"))
 
 
 def online_error_by_status(
@@ -65,12 +68,12 @@ def online_error_by_status(
 
 
 def tune_and_serve_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = WIDE_SEARCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Tune, refit at the winning lambdas, publish that model and answer the requests from it.
 
-    Without settings a wide search is made. The curves are published too. Every answer shows the
-    winners and the model's error on all hold-out rows.
+    The curves are published too. Every answer shows the winners and the model's error on all
+    hold-out rows.
     """
     results = Results(spark, out_dir)
     study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
@@ -86,3 +89,10 @@ def tune_and_serve_model(
         *(F.lit(winners[term.name]).alias(f"lam_{term.name}") for term in (MOVIE, USER, GENRES)),
         F.lit(error).cast("double").alias("holdout_rmse"),
     )
+
+
+def serve_after_wide_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Tune and serve with far wider grids than usual, for data whose lambdas are still unknown."""
+    return tune_and_serve_model(spark, data_dir, out_dir, WIDE_SEARCH)

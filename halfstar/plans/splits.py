@@ -8,18 +8,45 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.model.features import FEATURE_COLUMNS
 from halfstar.model.settings import USUAL, Settings
-from halfstar.model.study import read_catalogue
+from halfstar.model.study import colocated_ratings, read_catalogue
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.sampling import holdout_split, mark_cold, nested_split, stratified_sample
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_valid_ratings, spread
 
 
-def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid rating with its title, genres, release year, years since release and weekday."""
-    ratings = spread(read_valid_ratings(spark, data_dir))
-    described = read_catalogue(spark, data_dir).with_features(ratings, titles=True)
-    return described.select(*FEATURE_COLUMNS)
+def rating_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every valid rating with its title, genres, release year, years since release and weekday.
+
+    Given an ``out_dir``, ratings and catalogue are kept there in matching buckets for later jobs.
+    """
+    if out_dir:
+        ratings, catalogue = colocated_ratings(Results(spark, out_dir), data_dir)
+    else:
+        ratings = spread(read_valid_ratings(spark, data_dir))
+        catalogue = read_catalogue(spark, data_dir)
+    return catalogue.with_features(ratings, titles=True).select(*FEATURE_COLUMNS)
+
+
+def rating_by_release_year(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Tell vintage from ageing: each release year's mean rating, and its change per year of age.
+
+    Ratings and catalogue are stored in matching buckets once for each input. From then on this job
+    and ``rating_features`` join them without a shuffle or a broadcast.
+    """
+    ratings, catalogue = colocated_ratings(Results(spark, out_dir), data_dir)
+    return (
+        catalogue.with_features(ratings)
+        .groupBy("release_year")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("rating").alias("mean_rating"),
+            F.avg("age").alias("mean_age"),
+            F.expr("IF(min(age) < max(age), regr_slope(rating, age), NULL) AS change_per_year"),
+        )
+    )
 
 
 def split_stratified(spark: SparkSession, data_dir: str, settings: Settings = USUAL) -> DataFrame:

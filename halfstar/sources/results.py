@@ -3,11 +3,15 @@
 A result called ``name`` lives in ``name/v000001``, ``name/v000002`` and so on. A version counts
 once it holds a ``_PUBLISHED`` file, and readers take the newest that does. A job that stops
 halfway therefore leaves the earlier version in use, and a job may read the table it replaces.
+
+A writer claims its number before it writes, so writers that run at once never share a folder. Each
+publishes a complete version, and that of the one who started last becomes current.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -21,6 +25,7 @@ from halfstar.sources import csv_files, filesystem
 
 _MARKER = "_PUBLISHED"
 _VERSION = "v[0-9]*"
+_CLAIM = "_claimed_"
 
 
 class Results:
@@ -52,15 +57,25 @@ class Results:
         version = self.current(name).rpartition("/")[2]
         return Results(self.spark, f"{self.root}/{folder}/{version}")
 
+    def for_inputs(self, folder: str, inputs: object) -> Results:
+        """A place below ``folder`` for results that hold only for these inputs and settings."""
+        digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
+        return Results(self.spark, f"{self.root}/{folder}/{digest[:16]}")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give the folder of a new version, which becomes current if the block succeeds."""
-        taken = filesystem.glob(self.spark, f"{self.root}/{name}/{_VERSION}")
-        number = 1 + max((int(folder.rpartition("/v")[2]) for folder in taken), default=0)
-        folder = f"{self.root}/{name}/v{number:06d}"
+        folder = f"{self.root}/{name}/{self._claim_version(name)}"
         yield folder
         filesystem.create_text(self.spark, f"{folder}/{_MARKER}")
 
+    def provide(self, name: str, write: Callable[[str], object]) -> str:
+        """The folder of the current version. If there is none, ``write`` fills the first."""
+        if not self.has(name):
+            with self.publishing(name) as folder:
+                write(folder)
+        return self.current(name)
+
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as stored."""
         with self.publishing(name) as folder:
@@ -112,6 +127,14 @@ class Results:
         """Quarantine the invalid rows among ``ratings``."""
         return self.quarantine(name, invalid_ratings(ratings))
 
+    def _claim_version(self, name: str) -> str:
+        place = f"{self.root}/{name}"
+        taken = filesystem.glob(self.spark, f"{place}/{{{_CLAIM},}}{_VERSION}")
+        number = 1 + max((int(path.rpartition("v")[2]) for path in taken), default=0)
+        while not filesystem.claim(self.spark, f"{place}/{_CLAIM}v{number:06d}"):
+            number += 1
+        return f"v{number:06d}"
+
     def _write_parquet(self, frame: DataFrame, folder: str) -> DataFrame:
         frame.write.parquet(folder)
         return self.spark.read.schema(frame.schema).parquet(folder)

@@ -110,9 +110,10 @@ def _model_supplement(results: Results) -> Results:
 def _add_new_users(
     results: Results, model: AdditiveModel, events: DataFrame, batch_id: int
 ) -> None:
-    newcomers = lookup(events, model.effects_of(USER).narrowed_to(events), how="left_anti")
+    users, movies = (model.tables[term.name].narrowed_to(events) for term in (USER, MOVIE))
+    newcomers = lookup(events, users.select(), how="left_anti")
     totals = (
-        lookup(newcomers, model.effects_of(MOVIE).narrowed_to(events), like=events)
+        lookup(newcomers, movies.select(MOVIE.column), like=events)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n"),

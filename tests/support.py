@@ -20,7 +20,7 @@ MOVIES = SCHEMAS["movies"]
 
 _QUICK_START = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    " -Djdk.lang.Process.launchMechanism=vfork"
+    " -XX:ParallelGCThreads=2 -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 )
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -45,6 +45,11 @@ def setting(spark, name, value):
     return temporary_settings(spark, {name: value})
 
 
+def keep_zone(spark):
+    """Command-line options that leave the shared test session its time zone."""
+    return ["--conf", f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"]
+
+
 @contextmanager
 def work_done(spark):
     """Count the ``jobs`` of a block, and the records that they ``read`` and ``shuffled``."""
@@ -62,7 +67,7 @@ def work_done(spark):
     work["jobs"] = len(jobs)
 
 
-def write_table(data_dir, name, rows, part=None):
+def write_table(data_dir, name, rows, part=None, received_at=None):
     """Write an input table as one file or, given ``part``, add a file to its folder."""
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
@@ -71,9 +76,13 @@ def write_table(data_dir, name, rows, part=None):
         path = path / f"part-{part:04d}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
+    if received_at is not None:
+        times = pa.array(received_at, pa.timestamp("s", "UTC"))
+        table = table.append_column("received_at", times.cast(pa.timestamp("us", "UTC")))
     # A running stream must not see the file before it is complete.
     hidden = path.with_name(f".{path.name}")
-    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    pq.write_table(table, hidden)
     hidden.rename(path)
 
 
@@ -89,7 +98,7 @@ def zip_bytes(members, compression=zipfile.ZIP_DEFLATED):
 def connect(data_dir):
     """An in-memory DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "lineitem"):
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -93,7 +93,7 @@ def test_a_catalogue_supplies_the_features_in_any_order_of_terms(study, terms):
 
 def test_scoring_stays_in_the_jvm_and_shuffles_nothing(study):
     plan = plan_of(study.scored)
-    assert plan.count("BroadcastHashJoin") == len(["catalogue", *FINAL_TERMS])
+    assert plan.count("BroadcastHashJoin") == len(FINAL_TERMS) and plan.count("Bucketed: true") == 2
     assert "Exchange hashpartitioning" not in plan and "Python" not in plan
 
 

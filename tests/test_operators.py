@@ -19,6 +19,7 @@ from halfstar.operators.lookup import BROADCAST_SETTING, KeyedTable, lookup
 from halfstar.operators.ranking import global_rank, top_k_per_group
 from halfstar.operators.running import group_medians, totals_before
 from halfstar.operators.selection import Guess, exact_quantiles, order_statistics
+from halfstar.operators.skew import in_lanes
 from halfstar.operators.staging import (
     CHECKPOINT_SETTING,
     Passes,
@@ -75,8 +76,18 @@ def test_staging_in_a_loop_keeps_size_estimates_from_exploding(spark):
     assert table.n_rows == 100 and int(str(estimate)) < 100_000
 
 
-def test_shuffled_lookup_spreads_a_hot_key(spark, no_broadcasts):
-    rows = spark.range(0, 24_000, numPartitions=96).selectExpr("IF(id % 2 = 0, 7L, id) AS id")
+def test_lanes_do_not_depend_on_the_order_in_which_a_shuffle_delivers_rows(spark):
+    rows = spark.range(3_000).selectExpr("id % 700 a", "id % 3 / 2 b", "map(1, id % 11) c", "id")
+    attempts = [rows.repartition(2, "a").sortWithinPartitions(way("id")) for way in (F.asc, F.desc)]
+    first, second = (in_lanes(attempt.drop("id"), "16", "lane") for attempt in attempts)
+    assert_same_rows(first, second.collect())
+    assert first.select("lane").distinct().count() == 16
+    assert "Sort" not in plan_of(in_lanes(rows, "16", "lane"))
+
+
+@pytest.mark.parametrize("n_partitions", [1, 96])
+def test_shuffled_lookup_spreads_a_hot_key(spark, no_broadcasts, n_partitions):
+    rows = spark.range(0, 24_000, 1, n_partitions).selectExpr("IF(id % 2 = 0, 7L, id) AS id")
     table = KeyedTable.compute(spark.range(24_000).withColumn("value", -F.col("id")), ["id"])
     with setting(spark, "spark.sql.shuffle.partitions", "12"):
         assert largest_task_share(spark, lookup(rows, table)) < 0.12
