@@ -1,5 +1,6 @@
 """Jobs that build on what earlier runs left in the output folder."""
 
+import inspect
 import json
 
 import pytest
@@ -13,12 +14,14 @@ from halfstar.plans import merges, selection, serving, study, training
 from halfstar.sources import filesystem
 from halfstar.sources.results import Results
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, connect, write_table, zip_bytes
-
-
-def keep_zone(spark):
-    """Options that leave the shared test session its time zone."""
-    return ["--conf", f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"]
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    keep_zone,
+    write_table,
+    zip_bytes,
+)
 
 
 def test_merging_the_feed_in_parts_equals_merging_it_at_once(spark, tmp_path):
@@ -111,6 +114,11 @@ def test_settings_reach_the_published_model_from_the_command_line(spark, awkward
     assert_same_rows(serving.predict_requests(spark, awkward_dir, tmp_path), answers)
 
 
+def test_tuning_without_settings_takes_the_usual_ones():
+    parameters = inspect.signature(serving.tune_and_serve_model).parameters
+    assert parameters["settings"].default == Settings()
+
+
 @pytest.mark.parametrize("wrong", [{"lambdas": {"film": 1}}, {"grids": {"age": []}}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
