@@ -1,16 +1,16 @@
 """Repeatable stratified samples of exact size, and the splits built on them.
 
-A row's draw is the MD5 of a seed and the row's user, movie and time, so a sample depends on
-neither row order nor partitioning. Each stratum gives up its lowest draws. Finding the cut-off
-draw takes a few histogram passes, after which membership is a plain comparison: the ratings are
-never sorted or shuffled.
+A row's draw is the MD5 of a seed and the row's id columns, so a sample depends on neither row order
+nor partitioning. The strata are quartile bins of a target, which may be continuous, and each gives
+up its lowest draws. Quartiles and cut-off draws take a few histogram passes, after which membership
+is a plain comparison: the rows are never sorted or shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
@@ -60,33 +60,69 @@ HOLDOUT_SAMPLE = Sample(seed=1, share=Fraction(1, 10))
 TUNING_SAMPLE = Sample(seed=2, share=Fraction(1, 5))
 
 
-def draw_text(seed: int) -> str:
+@dataclass(frozen=True)
+class Roles:
+    """What the columns of a table mean to a split. Their names must be plain identifiers.
+
+    ``target`` is a finite double, within ``scale`` if that is known. Rows are drawn on ``ids``,
+    in which null counts as empty text. Equal draws go by the target and then by ``ties``, nulls
+    first. A model must have seen a row's value of each of the keys in ``known`` to be tested on it.
+    """
+
+    target: str
+    ids: tuple[str, ...]
+    known: tuple[str, ...] = ()
+    ties: tuple[str, ...] = ()
+    scale: tuple[float, float] | None = None
+
+    @property
+    def cold_flags(self) -> list[str]:
+        """The columns that ``mark_cold`` adds, one for each of the ``known`` keys."""
+        return [f"cold_{key.removesuffix('_id')}" for key in self.known]
+
+    @property
+    def is_cold(self) -> str:
+        """SQL for whether a marked row has any cold key."""
+        return f"({' OR '.join(self.cold_flags) or 'false'})"
+
+
+RATING_ROLES = Roles(
+    target="rating",
+    ids=("user_id", "movie_id", "ts"),
+    known=("user_id", "movie_id"),
+    scale=(MIN_RATING, MAX_RATING),
+)
+
+
+def draw_text(seed: int, roles: Roles = RATING_ROLES) -> str:
     """SQL for a row's draw, as hexadecimal text."""
-    return f"md5(concat_ws('|', '{seed}', string(user_id), string(movie_id), string(ts)))"
+    ids = ", ".join(f"coalesce(string({name}), '')" for name in roles.ids)
+    return f"md5(concat_ws('|', '{seed}', {ids}))"
 
 
-def draw_digits(seed: int, length: int) -> str:
+def draw_digits(seed: int, length: int, roles: Roles = RATING_ROLES) -> str:
     """SQL for the first hexadecimal digits of a row's draw, read as a number."""
-    return f"bigint(conv(left({draw_text(seed)}, {length}), 16, 10))"
+    return f"bigint(conv(left({draw_text(seed, roles)}, {length}), 16, 10))"
 
 
-def stage_draws(ratings: DataFrame, *samples: Sample) -> DataFrame:
-    """Stage ratings with the draws of several samples, so that one hashing pass serves them all."""
-    draws = [f"{draw_digits(sample.seed, _DRAW_DIGITS)} AS `{sample.column}`" for sample in samples]
-    return stage(ratings.selectExpr("*", *dict.fromkeys(draws)))
+def stage_draws(rows: DataFrame, *samples: Sample, roles: Roles = RATING_ROLES) -> DataFrame:
+    """Stage rows with the draws of several samples, so that one hashing pass serves them all."""
+    draws = [f"{draw_digits(s.seed, _DRAW_DIGITS, roles)} AS `{s.column}`" for s in samples]
+    return stage(rows.selectExpr("*", *dict.fromkeys(draws)))
 
 
-def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
-    """Add ``stratum`` and ``held`` to valid ratings.
+def stratified_sample(rows: DataFrame, sample: Sample, roles: Roles = RATING_ROLES) -> DataFrame:
+    """Add ``stratum`` and ``held`` to valid ratings, or to any table with its ``roles``.
 
-    The strata lie between the distinct quartiles of the rating. Exactly ``ceil(n * share)`` of a
+    The strata lie between the distinct quartiles of the target. Exactly ``ceil(n * share)`` of a
     stratum's ``n`` rows are held, even where that takes only some of a row's identical copies.
     """
-    if sample.column not in ratings.columns:
-        ratings = stage_draws(ratings, sample)
-    scale = {0: (MIN_RATING, MAX_RATING)}
-    edges = exact_quantiles(ratings, "0", "rating", scale, _STRATUM_EDGES).get(0, Quantiles(0, []))
-    stratified = ratings.selectExpr("*", f"{_stratum(edges.values)} AS stratum")
+    if sample.column not in rows.columns:
+        rows = stage_draws(rows, sample, roles=roles)
+    ends = (F.coalesce(end(roles.target), F.lit(0.0)) for end in (F.min, F.max))
+    scale = {0: roles.scale or tuple(rows.agg(*ends).first())}
+    edges = exact_quantiles(rows, "0", roles.target, scale, _STRATUM_EDGES).get(0, Quantiles(0, []))
+    stratified = rows.selectExpr("*", f"{_stratum(roles.target, edges.values)} AS stratum")
     found = order_statistics(
         stratified,
         group="stratum",
@@ -99,46 +135,58 @@ def stratified_sample(ratings: DataFrame, sample: Sample) -> DataFrame:
     marked = stratified.selectExpr("*", f"{_compare_draw(sample, '<=', cuts)} AS held")
     if among_ties := {stratum: cut for stratum, cut in cuts.items() if cut.ties_after}:
         is_tied = _compare_draw(sample, "=", among_ties)
-        settled = _settle_ties(stratified.where(is_tied), sample, among_ties)
+        settled = _settle_ties(stratified.where(is_tied), sample, among_ties, roles)
         marked = marked.where(f"NOT {is_tied}").unionByName(settled)
     return marked.drop(sample.column)
 
 
-def mark_cold(sampled: DataFrame) -> DataFrame:
-    """Add ``cold_user`` and ``cold_movie``: true where all of a user's or movie's rows are held.
+def mark_cold(sampled: DataFrame, roles: Roles = RATING_ROLES) -> DataFrame:
+    """Add a flag for each known key, such as ``cold_user``: true where all of its rows are held.
 
-    Only held rows can be cold. They are joined once and stored, so later passes join nothing, and
-    a pass over the held rows does not read the others.
+    Null is a key like any other. Only held rows can be cold. They are joined once and stored, so
+    later passes join nothing, and a pass over the held rows does not read the others.
     """
-    ends = sampled.selectExpr("held", "stack(2, true, user_id, false, movie_id) AS (is_user, id)")
-    only_held = ends.groupBy("is_user", "id").agg(F.bool_and("held").alias("cold")).where("cold")
-    cold = KeyedTable.compute(only_held, ["id"])
-    users, movies = (
-        cold.where(test).select(f"cold AS cold_{side}").rekeyed(f"{side}_id")
-        for side, test in (("user", "is_user"), ("movie", "NOT is_user"))
+    keys, flags = roles.known, roles.cold_flags
+    if not keys:
+        return sampled
+    each_key = sampled.groupingSets([[key] for key in keys], *keys)
+    which = ((F.grouping(key) == 0).alias(flag) for key, flag in zip(keys, flags, strict=True))
+    only_held = each_key.agg(F.bool_and("held").alias("cold"), *which).where("cold").drop("cold")
+    nulls = {flag: f"bool_or({flag} AND {key} IS NULL)" for key, flag in zip(keys, flags)}
+    cold = KeyedTable.compute(only_held, keys, **nulls)
+    tables = (
+        replace(cold.where(flag), keys=(key,), has_null_key=bool(cold.metrics[flag])).select(flag)
+        for key, flag in zip(keys, flags, strict=True)
     )
-    flags = ["cold_user", "cold_movie"]
-    held = stage(lookup(sampled.where("held"), users, movies).fillna(False, flags))
+    held = stage(lookup(sampled.where("held"), *tables).fillna(False, flags))
     others = sampled.where("NOT held").withColumns(dict.fromkeys(["held", *flags], F.lit(False)))
     return others.unionByName(held)
 
 
-def holdout_split(ratings: DataFrame, sample: Sample = HOLDOUT_SAMPLE) -> DataFrame:
-    """Label every valid rating ``dev`` or ``holdout`` in a new column ``subset``.
+def holdout_split(
+    rows: DataFrame, sample: Sample = HOLDOUT_SAMPLE, roles: Roles = RATING_ROLES
+) -> DataFrame:
+    """Label every row ``dev`` or ``holdout`` in a new column ``subset``.
 
-    Held rows whose user or movie a model could not know go back to ``dev``, so none is lost.
+    Held rows whose keys a model could not know go back to ``dev``, so none is lost.
     """
-    subset = "IF(held AND NOT (cold_user OR cold_movie), 'holdout', 'dev')"
-    return _labelled(mark_cold(stratified_sample(ratings, sample)), subset)
+    return label_holdout(stratified_sample(rows, sample, roles), roles).drop("stratum")
 
 
-def tuning_split(ratings: DataFrame, sample: Sample = TUNING_SAMPLE) -> DataFrame:
-    """Label every valid rating ``train``, ``test`` or ``dropped`` in a new column ``subset``.
+def label_holdout(sampled: DataFrame, roles: Roles = RATING_ROLES) -> DataFrame:
+    """The hold-out split of rows that are already sampled."""
+    return _labelled(sampled, roles, f"IF(held AND NOT {roles.is_cold}, 'holdout', 'dev')")
 
-    Held rows whose user or movie is not in ``train`` are the dropped ones and serve neither side.
+
+def tuning_split(
+    rows: DataFrame, sample: Sample = TUNING_SAMPLE, roles: Roles = RATING_ROLES
+) -> DataFrame:
+    """Label every row ``train``, ``test`` or ``dropped`` in a new column ``subset``.
+
+    Held rows with a key that is not in ``train`` are the dropped ones and serve neither side.
     """
-    subset = "IF(cold_user OR cold_movie, 'dropped', IF(held, 'test', 'train'))"
-    return _labelled(mark_cold(stratified_sample(ratings, sample)), subset)
+    subset = f"IF({roles.is_cold}, 'dropped', IF(held, 'test', 'train'))"
+    return _labelled(stratified_sample(rows, sample, roles), roles, subset).drop("stratum")
 
 
 def nested_split(
@@ -150,9 +198,9 @@ def nested_split(
     return tuning_split(labelled.where("subset = 'dev'"), second).unionByName(holdout)
 
 
-def _labelled(marked: DataFrame, subset: str) -> DataFrame:
-    labelled = marked.withColumn("subset", F.expr(subset))
-    return labelled.drop("stratum", "held", "cold_user", "cold_movie")
+def _labelled(sampled: DataFrame, roles: Roles, subset: str) -> DataFrame:
+    labelled = mark_cold(sampled, roles).withColumn("subset", F.expr(subset))
+    return labelled.drop("held", *roles.cold_flags)
 
 
 def _likely_cut_off(n: int, share: float) -> Guess:
@@ -162,10 +210,10 @@ def _likely_cut_off(n: int, share: float) -> Guess:
     return Guess(low, high, 2 * margin * n)
 
 
-def _stratum(edges: Sequence[float]) -> str:
-    """SQL for the number of distinct quartiles, above the minimum, that a rating exceeds."""
-    steps = [f"int(rating > {sql_number(edge)})" for below, edge in pairwise(edges) if edge > below]
-    return " + ".join(steps) or "0"
+def _stratum(target: str, edges: Sequence[float]) -> str:
+    """SQL for the number of distinct quartiles, above the minimum, that the target exceeds."""
+    distinct = (edge for below, edge in pairwise(edges) if edge > below)
+    return " + ".join(f"int({target} > {sql_number(edge)})" for edge in distinct) or "0"
 
 
 def _compare_draw(sample: Sample, operator: str, cuts: Mapping[int, Selected]) -> str:
@@ -177,14 +225,17 @@ def _compare_draw(sample: Sample, operator: str, cuts: Mapping[int, Selected]) -
     return f"({' OR '.join(tests) or 'false'})"
 
 
-def _settle_ties(tied: DataFrame, sample: Sample, cuts: Mapping[int, Selected]) -> DataFrame:
+def _settle_ties(
+    tied: DataFrame, sample: Sample, cuts: Mapping[int, Selected], roles: Roles
+) -> DataFrame:
     """Add ``held`` to the rows at a cut-off that has room for only some of them.
 
     These rows alone are sorted. Their input partition is the last sort key, so that any number of
     identical copies still spreads over many tasks.
     """
-    sort_keys = {"_text": F.expr(draw_text(sample.seed)), "_part": F.spark_partition_id()}
-    ranked = global_rank(tied.withColumns(sort_keys), ["stratum", "_text", "rating", "_part"])
+    sort_keys = {"_text": F.expr(draw_text(sample.seed, roles)), "_part": F.spark_partition_id()}
+    order = ["stratum", "_text", roles.target, *roles.ties, "_part"]
+    ranked = global_rank(tied.withColumns(sort_keys), order)
     sizes = dict(tied.groupBy("stratum").count().collect())
     ends = accumulate(sizes[stratum] for stratum in cuts)
     tests = [

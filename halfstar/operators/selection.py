@@ -122,7 +122,10 @@ def exact_quantiles(
     def interpolate(selection: GroupSelection, position: Fraction) -> float:
         low = selection.at[math.floor(position)].value
         high = selection.at[math.ceil(position)].value
-        return low + (high - low) * float(position % 1)
+        step = float(position % 1)
+        if math.isinf(high - low):
+            return low * (1 - step) + high * step
+        return low + (high - low) * step
 
     return {
         number: Quantiles(found.n, [interpolate(found, place) for place in positions(found.n)])
@@ -143,8 +146,7 @@ def _subdivide(
         which.append(f"WHEN grp = {part.group} AND {within} THEN {number}")
         cut = guess or part
         buckets = _FINE_BUCKETS if cut.n <= _FEW_ROWS else _BUCKETS
-        share = f"(val - {sql_number(cut.low)}) / {sql_number(float(cut.high - cut.low) or 1.0)}"
-        bucket = f"floor(least(greatest({share} * {buckets}, -1), {buckets}))"
+        bucket = f"floor(least(greatest({_share(cut.low, cut.high)} * {buckets}, -1), {buckets}))"
         where.append(f"WHEN {number} THEN {bucket}")
     histogram = (
         values.selectExpr("val", f"CASE {' '.join(which)} END AS part")
@@ -159,3 +161,10 @@ def _subdivide(
         below = earlier[-1].below + earlier[-1].n if earlier else parent.below
         earlier.append(_Range(parent.group, low, high, below, n))
     return divided
+
+
+def _share(low: float, high: float, value: str = "val") -> str:
+    """SQL for how far a value lies from ``low`` to ``high``, even if no double spans the two."""
+    if math.isinf(high - low) and math.isfinite(low) and math.isfinite(high):
+        return _share(low / 2, high / 2, f"{value} / 2")
+    return f"({value} - {sql_number(low)}) / {sql_number(float(high - low) or 1.0)}"

@@ -3,6 +3,9 @@
 import math
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.support import write_table
 
 DAY = 86_400
@@ -123,12 +126,27 @@ def movie_lines():
     return [(number, "movies.dat", line) for number, line in enumerate(lines)]
 
 
+def order_lines():
+    """Few ids, so that many draws are equal, and prices that repeat or are no numbers."""
+    rng = random.Random(4)
+    choices = {
+        "l_orderkey": ([None, 1, 1, 1, *range(60)], pa.int64()),
+        "l_linenumber": ([None, 1], pa.int32()),
+        "l_partkey": ([None, *[2] * 150, *range(150)], pa.int64()),
+        "l_returnflag": ([None, "A", "a", "A ", ""], pa.string()),
+        "l_extendedprice": ([None, math.nan, -math.inf, 0.0, *range(-9, 90)], pa.float64()),
+    }
+    return pa.table({name: pa.array(rng.choices(v, k=900), t) for name, (v, t) in choices.items()})
+
+
 def write_all(folder):
     history = ratings(seed=1, count=1_500)
     for part in range(3):
         write_table(folder, "ratings", history[part::3], part)
     write_table(folder, "movies", movies())
-    write_table(folder, "rating_feed", feed())
+    received = [START + event[0] % 2 * 7 * DAY for event in feed()]
+    write_table(folder, "rating_feed", feed(), received_at=received)
+    pq.write_table(order_lines(), folder / "lineitem.parquet")
     write_table(folder, "score_requests", requests())
     write_table(folder, "rating_lines", rating_lines())
     write_table(folder, "movie_lines", movie_lines())
