@@ -85,6 +85,11 @@ def learn_factors(
     return FactorModel(settings.rank, users, movies)
 
 
+def solve_ridge(gram: Column | str, moments: Column | str, penalty: Column | str) -> Column:
+    """The weights of a small ridge regression. ``gram`` is its lower triangle, row by row."""
+    return F.arrow_udf(_solve, "array<double>")(gram, moments, penalty)
+
+
 def _starting_factors(pairs: DataFrame, catalogue: Catalogue, rank: int) -> KeyedTable:
     """Hashed vectors that are alike for movies of like genres. This saves several sweeps."""
 
@@ -117,7 +122,6 @@ def _best_factors(
     gram = ", ".join(f"sum(v{i} * v{j})" for i in range(rank) for j in range(i + 1))
     moments = ", ".join(f"sum(v{i} * residual)" for i in range(rank))
     penalty = F.count("*") * settings.penalty_per_rating + settings.penalty
-    solve = F.arrow_udf(_solve, "array<double>")
     solved = (
         lookup(pairs, fixed, how="inner")
         .selectExpr(f"{side}_id", "residual", *entries)
@@ -127,7 +131,7 @@ def _best_factors(
             F.expr(f"array({moments}) AS moments"),
             penalty.alias("penalty"),
         )
-        .select(f"{side}_id", solve("gram", "moments", "penalty").alias(f"{side}_factors"))
+        .select(f"{side}_id", solve_ridge("gram", "moments", "penalty").alias(f"{side}_factors"))
     )
     return KeyedTable.compute(solved, [f"{side}_id"])
 

@@ -32,10 +32,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     )
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of the files that make it up."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, *further: str) -> DataFrame:
+    """An input table, with any ``further`` columns, as a stream of the files that make it up."""
+    reader = file_stream(spark).schema(", ".join([SCHEMAS[name], *further]))
     # A file stream insists on a folder unless its path is a pattern, which the braces make it.
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def stream_request_outcomes(
     arrives for its user and movie. Both streams share one query and so one resume point.
 
     The state store holds the distinct requests of one user for one movie on one day, with the
-    events that could answer them, and hands a batch just the entries that it touched.
+    events that could answer them. Of an entry that a batch touches, only the new rows and the few
+    old ones that they concern are passed on.
     """
     results = Results(spark, out_dir)
     requests = feeds.read_stream(spark, data_dir, "score_requests")
@@ -67,10 +68,14 @@ def stream_request_outcomes(
     activity = (
         requests.withColumn("entry", entry)
         .unionByName(events.withColumn("entry", own_and_previous), allowMissingColumns=True)
+        .withColumn("batch", F.current_timestamp())
         .groupBy(*_PAIR, "entry")
-        .agg(F.collect_set(F.struct("ts", "request_id", "event_id", "rating")).alias("rows"))
+        .agg(
+            F.expr("collect_set(struct(ts, request_id, event_id, rating, batch)) AS rows"),
+            F.max("batch").alias("now"),
+        )
     )
-    sink = feeds.each_batch(activity, partial(_update_outcomes, results))
+    sink = feeds.each_batch(_concerned(activity), partial(_update_outcomes, results))
     feeds.run_streams(results, {OUTCOMES.name: sink}, every)
     return request_outcomes(results)
 
@@ -82,8 +87,29 @@ def request_outcomes(results: Results) -> DataFrame:
     )
 
 
-def _update_outcomes(results: Results, touched: DataFrame, batch_id: int) -> None:
-    rows = touched.select(*_PAIR, F.inline("rows"))
+def _concerned(entries: DataFrame) -> DataFrame:
+    """New rows, old requests that a new event may answer, and old events that may answer a new one.
+
+    An old request is settled if an old event lies between it and the first new one.
+    """
+    timed = entries.selectExpr(
+        "*",
+        "filter(rows, r -> r.batch = now AND r.event_id IS NOT NULL).ts AS new_events",
+        "array_min(filter(rows, r -> r.batch = now AND r.event_id IS NULL).ts) AS asked_from",
+    ).selectExpr("*", "stack(1, array_min(new_events), array_max(new_events)) AS (low, high)")
+    # Coming from a generator, a bound is computed once and not again for each row of its entry.
+    settled = "array_max(filter(rows, r -> r.event_id IS NOT NULL AND r.ts < low).ts)"
+    bounded = timed.selectExpr("*", f"explode(array({settled})) AS settled")
+    open_request = "event_id IS NULL AND ts <= high AND nvl(ts > settled, true)"
+    return (
+        bounded.select("*", F.inline("rows"))
+        .where(f"batch = now OR {open_request} OR event_id IS NOT NULL AND ts >= asked_from")
+        .select(*_PAIR, "ts", "request_id", "event_id", "rating")
+    )
+
+
+def _update_outcomes(results: Results, concerned: DataFrame, batch_id: int) -> None:
+    rows = concerned.distinct()
     requests, events = rows.where("request_id IS NOT NULL"), rows.where("event_id IS NOT NULL")
     matched = with_outcomes(requests.where(can_have_outcome()), events)
     found = matched.selectExpr("request_id", "ts AS asked", "next_event AS found")

@@ -201,3 +201,23 @@ def test_a_small_batch_is_scored_without_shuffling_a_large_model(spark):
     with setting(spark, BROADCAST_SETTING, "20000"), work_done(spark) as work:
         assert_same_rows(fitted.narrowed_to(batch).predict(batch, "zero"), expected)
     assert work["shuffled"] < 50
+
+
+def test_a_busy_pair_does_not_hand_its_history_to_every_batch(spark, tmp_path, monkeypatch):
+    update, n_rows = requests._update_outcomes, []
+
+    def counting(results, concerned, batch_id):
+        n_rows.append(concerned.count())
+        update(results, concerned, batch_id)
+
+    for part in range(8):
+        numbers = range(20 * part, 20 * part + 20)
+        write_table(tmp_path, "rating_feed", [(n, 1, 1, 3.0, 10 * n) for n in numbers], part)
+        write_table(tmp_path, "score_requests", [(n, 1, 1, 10 * n + 5) for n in numbers], part)
+        for path in tmp_path.glob(f"*/part-{part:04d}.parquet"):
+            os.utime(path, (awkward.START + part, awkward.START + part))
+    monkeypatch.setattr(requests, "_update_outcomes", counting)
+    job = requests.stream_request_outcomes
+    with setting(spark, BATCH_BYTES_SETTING, "1"):
+        assert_matches_sql(job(spark, tmp_path), sql_definition(job), connect(tmp_path))
+    assert n_rows == [60] + [61] * 7
