@@ -8,8 +8,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from fractions import Fraction
-from types import ModuleType
-from typing import Any
+from types import ModuleType, UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ from halfstar.model.terms import grid
 from halfstar.operators.sampling import Sample
 from halfstar.operators.staging import staging_scope
 from halfstar.plans import (
+    any_table,
+    consolidation,
     evaluation,
     graph,
     ingest,
@@ -32,11 +34,12 @@ from halfstar.plans import (
     splits,
     study,
     training,
+    updates,
     validation,
 )
 from halfstar.session import build_session
 from halfstar.sources.results import Results
-from halfstar.streaming import effects, ratings, requests
+from halfstar.streaming import effects, personal, ratings, requests
 
 Job = Callable[..., DataFrame]
 
@@ -47,6 +50,8 @@ JOB_MODULES = (
     merges,
     splits,
     training,
+    consolidation,
+    updates,
     selection,
     validation,
     evaluation,
@@ -56,9 +61,11 @@ JOB_MODULES = (
     recommending,
     learning,
     graph,
+    any_table,
     ratings,
     effects,
     requests,
+    personal,
 )
 
 
@@ -81,7 +88,10 @@ _SELF_PUBLISHING = {
     ingest.read_archive_members,
     ingest.ingest_rating_files,
     ingest.ingest_movie_files,
+    ingest.import_csv_table,
     ingest.export_joined_csv,
+    any_table.study_any_table,
+    any_table.study_line_prices,
     merges.merge_catalogue_lines,
     merges.merge_rating_feed,
     splits.split_holdout,
@@ -109,7 +119,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     given = vars(_parser(jobs).parse_args(arguments))
     job = jobs[given["job"]]
     parameters = inspect.signature(job).parameters
-    options = {name: given[name] for name in _JOB_OPTIONS if given.get(name)}
+    options = {name: given[name] for name in _own_options(job) if given[name] is not None}
     if "settings" in parameters and any(given[name] is not None for name in _STUDY_OPTIONS):
         options["settings"] = _study_settings(given)
     spark = build_session(given["master"], dict(given["conf"]))
@@ -138,7 +148,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         parameters = list(inspect.signature(job).parameters)
         command.add_argument("input_dir", metavar=parameters[1], help="the folder to read")
         command.add_argument("out_dir", help="the folder in which results are published")
-        offered = {name: spec for name, spec in _JOB_OPTIONS.items() if name in parameters}
+        offered = _own_options(job)
         if "settings" in parameters:
             offered |= _STUDY_OPTIONS
         for option, spec in offered.items():
@@ -156,6 +166,27 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+def _own_options(job: Job) -> dict[str, dict[str, Any]]:
+    """An option for each further parameter of a job, read as its annotation says."""
+    kinds, options = get_type_hints(job), {}
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if name in ("out_dir", "settings"):
+            continue
+        kind, required = kinds[name], parameter.default is parameter.empty
+        if get_origin(kind) is UnionType:
+            kind = get_args(kind)[0]
+        usual = None if required or parameter.default in (None, ()) else parameter.default
+        spec = {"required": required, "help": _HINTS.get(name, usual and f"usually {usual}")}
+        if get_origin(kind) is Sequence:
+            kind, spec["nargs"] = get_args(kind)[0], "+"
+        if kind is bool:
+            spec["action"] = argparse.BooleanOptionalAction
+        else:
+            spec["type"] = date.fromisoformat if kind is date else getattr(kind, "parse", kind)
+        options[name] = spec
+    return options
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -163,9 +194,9 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-_JOB_OPTIONS = {
-    "every": {"help": "keep running at this interval, e.g. '1 minute'"},
-    "cut_off": {"type": date.fromisoformat, "help": "the first day to predict, e.g. 2024-01-01"},
+_HINTS = {
+    "every": "keep running at this interval, e.g. '1 minute'",
+    "cut_off": "the first day to predict, e.g. 2024-01-01",
 }
 _PER_TERM = {"type": _setting, "action": "append"}
 _STUDY_OPTIONS = {
