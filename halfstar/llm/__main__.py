@@ -10,12 +10,16 @@ JOBS = {
         jobs.archive_pages,
         jobs.classify_quality,
         jobs.apply_quality_rules,
+        jobs.drop_common_lines,
         jobs.group_near_duplicates,
         jobs.find_benchmark_leaks,
+        jobs.search_benchmark_items,
         jobs.count_document_tokens,
         jobs.render_conversations,
         jobs.pack_documents,
         jobs.shard_documents,
+        jobs.publish_manifest,
+        jobs.verify_documents,
     )
 }
 

@@ -14,6 +14,9 @@ from halfstar.llm.decontamination import find_leaks
 from halfstar.llm.frames import numbered
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.learning import Sample, is_held_out
+from halfstar.llm.lexical_search import search
+from halfstar.llm.line_dedup import find_common_lines
+from halfstar.llm.merkle import Manifest
 from halfstar.llm.ngram_model import NgramModel
 from halfstar.llm.packing import pack
 from halfstar.llm.quality_classifier import QualityClassifier
@@ -32,6 +35,7 @@ END_ID = 2
 WINDOW = 4096
 N_SHARDS = 16
 MIN_SCORE = 0.3
+MANIFEST = "manifest"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -208,6 +212,50 @@ def audit_conversations(events: DataFrame) -> DataFrame:
     )
 
 
+def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to find leaks that are not verbatim."""
+    docs, items = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, items, k)
+
+
+def drop_common_lines(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_documents: int = 10,
+    min_chars: int = 1,
+    keep_first: bool = False,
+) -> DataFrame:
+    """Remove the lines that many documents share, and list what each document lost and kept.
+
+    Given an ``out_dir``, the cleaned documents are published as ``without_common_lines``.
+    """
+    docs = read_input(spark, data_dir, "documents")
+    cleaned = find_common_lines(docs, min_documents, min_chars, keep_first).apply(docs)
+    if out_dir:
+        cleaned = Results(spark, out_dir).write("without_common_lines", cleaned)
+    digest = "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", digest)
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a Merkle manifest of the documents, and list each source's subroot and the root."""
+    manifest = Manifest.build(read_input(spark, data_dir, "documents"))
+    manifest.save(Results(spark, out_dir), MANIFEST)
+    return manifest.subroots()
+
+
+def verify_documents(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Hold a copy of the documents against the manifest that ``publish_manifest`` stored.
+
+    Each row is ``verified`` or not. Documents that the copy lacks go to ``missing_documents``.
+    """
+    results, copy = Results(spark, out_dir), read_input(spark, data_dir, "documents")
+    manifest = Manifest.load(results, MANIFEST)
+    results.write("missing_documents", manifest.missing(copy))
+    return manifest.verify(copy).drop("proof")
+
+
 def _per_document(spark: SparkSession, data_dir: str, measures: Column) -> DataFrame:
     docs = read_input(spark, data_dir, "documents")
     return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")

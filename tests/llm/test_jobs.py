@@ -40,7 +40,14 @@ def with_held_out_labels(spark, folder, frame):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.find_benchmark_leaks, jobs.archive_pages, jobs.group_near_duplicates]
+    "job",
+    [
+        jobs.find_benchmark_leaks,
+        jobs.archive_pages,
+        jobs.group_near_duplicates,
+        jobs.search_benchmark_items,
+        jobs.drop_common_lines,
+    ],
 )
 def test_a_job_matches_its_definition(spark, corpus_dir, job):
     assert_matches_sql(job(spark, corpus_dir), sql_definition(job), connect(corpus_dir))
@@ -110,7 +117,9 @@ def write_odd_tables(spark, folder, empty):
     rows = [*enumerate(texts), (None, None), (None, sentences(11, 40)), (9, texts[9])]
     base = spark.createDataFrame([] if empty else rows, "id long, text string")
     tables = {
-        "documents": base.selectExpr("id AS doc_id", "text", "string(NULL) AS lang"),
+        "documents": base.selectExpr(
+            "id AS doc_id", "text", "string(NULL) AS lang", "hex(id % 3) AS source", "id AS n_chars"
+        ),
         "labels": base.selectExpr("id AS doc_id", "int(nullif(id, 3) > 8) AS quality"),
         "benchmark": base.selectExpr("id AS item_id", "text").where("nvl(id, 0) < 2 OR id = 12"),
         "pages": base.selectExpr("id AS page_id", "'http://' || text AS url", "text AS html"),
@@ -137,11 +146,18 @@ def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, empty):
 def test_every_job_takes_odd_and_empty_tables(spark, tmp_path, empty):
     write_odd_tables(spark, tmp_path, empty)
     n_rows = jobs.read_input(spark, tmp_path, "documents").count()
+    not_per_row = {
+        jobs.render_conversations: 3,
+        jobs.search_benchmark_items: 2,
+        jobs.publish_manifest: 4,
+    }
     for job in JOBS.values():
         result = cli.run_job(spark, job, str(tmp_path), str(tmp_path / "out"))
         if job is jobs.pack_documents:
             result = result.where("start = 0")
-        assert result.count() == (min(n_rows, 3) if job is jobs.render_conversations else n_rows)
+        if job is jobs.search_benchmark_items:
+            result = result.where("rank = 1")
+        assert result.count() == min(n_rows, not_per_row.get(job, n_rows))
 
 
 def test_the_help_text_names_every_job(capsys):
