@@ -116,11 +116,8 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
 
     An archive whose directory cannot be read has one row, with the ``reason``.
     """
-    delivery = Delivery.list(spark, folder, ".zip")
-    read = partial(read_each, read=_listing, schema=f"file_name string, {_ENTRY}, reason string")
-    entries = read(delivery.loaded)
-    if delivery.ranged is not None:
-        entries = entries.union(read(delivery.ranged))
+    schema = f"file_name string, {_ENTRY}, reason string"
+    entries = Delivery.list(spark, folder, ".zip").read_whole(_listing, schema)
     return entries.select(
         file_id().alias("archive_id"), "file_name", "member", "packed_bytes", "n_bytes", "reason"
     )

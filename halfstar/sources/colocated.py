@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import quoted, sql_text
 from halfstar.operators.skew import hot_keys, in_every_lane, in_lanes, lane_count
@@ -28,7 +29,7 @@ from halfstar.sources.results import Results
 LANE = "_lane"
 BUCKET_ROWS = 8_000_000
 # Spark's own default limit.
-_MAX_BUCKETS = 100_000
+MAX_BUCKETS = 100_000
 _MIN_BUCKET_ROWS = 20_000
 _LAYOUT = "_layout.json"
 
@@ -45,7 +46,7 @@ class Colocation:
     def plan(cls, facts: DataFrame, key: str, n_rows: int) -> Colocation:
         """Buckets for tables of up to ``n_rows`` rows, with lanes for the hot keys of ``facts``."""
         busy = min(cores(facts.sparkSession), math.ceil(n_rows / _MIN_BUCKET_ROWS))
-        n_buckets = min(max(math.ceil(n_rows / BUCKET_ROWS), busy, 2), _MAX_BUCKETS)
+        n_buckets = min(max(math.ceil(n_rows / BUCKET_ROWS), busy, 2), MAX_BUCKETS)
         return cls(key, n_buckets, lane_count(hot_keys(facts, [key], n_buckets), facts, [key]))
 
     @classmethod
@@ -60,11 +61,15 @@ class Colocation:
     def write_facts(self, facts: DataFrame, folder: str) -> None:
         """Store each row once. Rows that come from these buckets keep their lanes."""
         laned = facts if LANE in facts.columns else in_lanes(facts, self.n_lanes, LANE)
-        self._write(laned, folder)
+        self._write(self._shuffled(laned), folder)
+
+    def write_in_place(self, facts: DataFrame, folder: str) -> None:
+        """Store rows of which each task holds only a few keys, without a shuffle."""
+        self._write(facts.withColumn(LANE, F.lit(0)), folder)
 
     def write_dimension(self, table: DataFrame, folder: str) -> None:
         """Store a table with one row per key."""
-        self._write(in_every_lane(table, self.n_lanes, LANE), folder)
+        self._write(self._shuffled(in_every_lane(table, self.n_lanes, LANE)), folder)
 
     def join(self, facts: DataFrame, table: DataFrame) -> DataFrame:
         """Add the columns of a table with one row per key, or nulls, and leave the facts in place.
@@ -72,15 +77,17 @@ class Colocation:
         A table that is not stored in these buckets is shuffled into them. A null key has no match.
         """
         if LANE not in table.columns:
-            table = in_every_lane(table, self.n_lanes, LANE)
-            table = table.repartition(self.n_buckets, self.key, LANE)
+            table = self._shuffled(in_every_lane(table, self.n_lanes, LANE))
         joined = facts.join(table.hint("shuffle_hash"), [self.key, LANE], "left")
         return joined.select(*facts.columns, *table.drop(self.key, LANE).columns)
 
+    def _shuffled(self, laned: DataFrame) -> DataFrame:
+        """A shuffle hashes as bucketing does, so each task gets one bucket."""
+        return laned.repartition(self.n_buckets, self.key, LANE)
+
     def _write(self, laned: DataFrame, folder: str) -> None:
-        spark, columns = laned.sparkSession, (self.key, LANE)
-        # A shuffle hashes as bucketing does, so each task writes one file.
-        writer = laned.repartition(self.n_buckets, *columns).write.bucketBy(self.n_buckets, columns)
+        spark = laned.sparkSession
+        writer = laned.write.bucketBy(self.n_buckets, self.key, LANE).option("compression", "zstd")
         with _catalog_name(spark) as name:
             writer.saveAsTable(name, format="parquet", path=filesystem.qualified(spark, folder))
         layout = {"colocation": asdict(self), "columns": laned.dtypes}

@@ -93,6 +93,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that was just written its final name."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def remover(spark: SparkSession, folder: str) -> Callable[[], None]:
     """A call that deletes a scratch folder of this process, even after the session has stopped."""
     system, location = _resolve(spark, folder)

@@ -86,6 +86,11 @@ class Delivery:
             range_bytes,
         )
 
+    def read_whole(self, read: Reader, schema: str) -> DataFrame:
+        """What ``read`` makes of each file in one task. Of a large one it fetches what it reads."""
+        rows = read_each(self.loaded, read, schema)
+        return rows if self.ranged is None else rows.union(read_each(self.ranged, read, schema))
+
     def unclear_ids(self, column: str) -> DataFrame:
         """The files whose id, in ``column``, is missing or also another's, with that ``reason``."""
         files = self.names.select(file_id().alias(column), "file_name")
@@ -198,7 +203,7 @@ def _read_batches(
             with _open(file) as stream:
                 for found in read(stream, **row):
                     pending.append({**file, "content": None, **found})
-                    n_chars += len(found.get("text", ""))
+                    n_chars += sum(len(v) for v in found.values() if isinstance(v, str | bytes))
                     if n_chars >= CHUNK_SIZE or len(pending) >= _BATCH_ROWS:
                         yield pa.RecordBatch.from_pylist(pending, schema)
                         pending, n_chars = [], 0
