@@ -8,6 +8,7 @@ JOBS = {
     for job in (
         jobs.filter_page_urls,
         jobs.archive_pages,
+        jobs.deduplicate_web_archives,
         jobs.classify_quality,
         jobs.apply_quality_rules,
         jobs.drop_common_lines,

@@ -13,19 +13,20 @@ from halfstar.llm import chat, warc
 from halfstar.llm.decontamination import find_leaks
 from halfstar.llm.frames import numbered
 from halfstar.llm.jaccard_join import JaccardJoin
-from halfstar.llm.learning import Sample, is_held_out
+from halfstar.llm.learning import MAX_BYTES, MAX_DOCS, Sample, is_held_out
 from halfstar.llm.lexical_search import search
 from halfstar.llm.line_dedup import find_common_lines
 from halfstar.llm.merkle import Manifest
 from halfstar.llm.ngram_model import NgramModel
-from halfstar.llm.packing import pack
+from halfstar.llm.packing import pack, sequences, unpack
 from halfstar.llm.quality_classifier import QualityClassifier
 from halfstar.llm.quality_rules import QualityRules
 from halfstar.llm.sharding import record_bytes, write_shards
 from halfstar.llm.token_counts import Vocabulary, count_tokens, piece_scores
-from halfstar.llm.tokenizing import token_pieces
+from halfstar.llm.tokenizing import ids_checksum, token_pieces
 from halfstar.llm.url_filter import Rule, UrlList, judge_urls
 from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.staging import staging_scope
 from halfstar.sources.results import Results
 from halfstar.sources.tables import table_path
 
@@ -36,6 +37,7 @@ WINDOW = 4096
 N_SHARDS = 16
 MIN_SCORE = 0.3
 MANIFEST = "manifest"
+SEQUENCES = "sequences"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,10 +50,12 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def training_sample(spark: SparkSession, data_dir: str) -> Sample:
+def training_sample(
+    spark: SparkSession, data_dir: str, max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES
+) -> Sample:
     """A bounded sample of the labelled documents that are not held out."""
     labels = read_input(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
-    return Sample.draw(read_input(spark, data_dir, "documents"), labels)
+    return Sample.draw(read_input(spark, data_dir, "documents"), labels, max_docs, max_bytes)
 
 
 def count_document_tokens(
@@ -68,11 +72,18 @@ def filter_page_urls(spark: SparkSession, data_dir: str, rules: Sequence[Rule] =
     return judge_urls(read_input(spark, data_dir, "pages").select("page_id", "url"), blocked, rules)
 
 
-def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in benchmark passages, and the items they come from."""
-    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    leaks = find_leaks(docs, read_input(spark, data_dir, "benchmark"))
-    return leaks.annotate(docs).selectExpr(
+def find_benchmark_leaks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, width: int = 10
+) -> DataFrame:
+    """Count each document's words that lie in benchmark passages, and the items they come from.
+
+    Given an ``out_dir``, the documents are published without these words as ``without_leaks``.
+    """
+    docs = read_input(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_input(spark, data_dir, "benchmark"), width)
+    if out_dir:
+        Results(spark, out_dir).write("without_leaks", leaks.remove_spans(docs))
+    return leaks.annotate(docs.select("doc_id", "text")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -83,20 +94,28 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = N_SHARDS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_shards: int = N_SHARDS,
+    spread_oversized: bool = True,
 ) -> DataFrame:
     """Store the documents in shards of nearly equal bytes, and list what the shards hold.
 
     ``slot`` numbers a shard's records from 0. ``grown_shard`` is null, since with one more shard
     it is an edit of the slot map, and no formula, that says where a record goes.
+
+    Equal texts share a shard, unless they outgrow one. Then they are ``spread`` so that the shards
+    stay level or, with ``spread_oversized`` off, kept whole at the price of one larger shard.
     """
     docs = read_input(spark, data_dir, "documents")
-    stored = write_shards(docs, Results(spark, out_dir), n_shards).select(
+    stored = write_shards(docs, Results(spark, out_dir), n_shards, spread_oversized).select(
         "doc_id",
         record_bytes().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         "shard",
         "virtual_slot",
+        "spread",
     )
     return numbered(stored, "shard", ["doc_id", "virtual_slot"]).selectExpr(
         "doc_id",
@@ -107,6 +126,7 @@ def shard_documents(
         "number AS slot",
         "int(NULL) AS grown_shard",
         "virtual_slot",
+        "spread",
     )
 
 
@@ -121,51 +141,92 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each document's group of near duplicates: five-word shingles, similarity 0.8 or more."""
-    return JaccardJoin().components(read_input(spark, data_dir, "documents"))
+def deduplicate_web_archives(
+    spark: SparkSession, archive_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite a folder of web archives with each payload once, and list the faulty records."""
+    with Results(spark, out_dir).publishing("deduplicated_archives") as folder:
+        return warc.deduplicate_archives(spark, archive_dir, folder)
+
+
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Name each document's group of near duplicates, by the similarity of their word shingles."""
+    return JaccardJoin(width, threshold).components(read_input(spark, data_dir, "documents"))
 
 
-def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_quality(
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = MIN_SCORE,
+    max_docs: int = MAX_DOCS,
+    max_bytes: int = MAX_BYTES,
+) -> DataFrame:
     """Train the attention classifier on labels that are not held out, and score every document."""
-    model = QualityClassifier.fit(training_sample(spark, data_dir))
+    model = QualityClassifier.fit(training_sample(spark, data_dir, max_docs, max_bytes))
     return _per_document(spark, data_dir, model.assess("text")).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "score",
-        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+        (F.col("score") >= min_score).cast("int").alias("predicted"),
         "n_passages",
         "top_passage",
     )
 
 
-def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_quality_rules(
+    spark: SparkSession, data_dir: str, max_docs: int = MAX_DOCS, max_bytes: int = MAX_BYTES
+) -> DataFrame:
     """Measure every document and judge it by the rules on counts and the trained n-gram model."""
-    rules = QualityRules(NgramModel.fit(training_sample(spark, data_dir)))
+    rules = QualityRules(NgramModel.fit(training_sample(spark, data_dir, max_docs, max_bytes)))
     return _per_document(spark, data_dir, rules.judge("text"))
 
 
 def pack_documents(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: int = WINDOW,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Lay all documents out in training sequences, with a checksum of each piece's token ids."""
+    """Publish all documents as padded training ``sequences``, and list the pieces read back."""
     docs = read_input(spark, data_dir, "documents")
-    return pack(checked_pieces(docs, tokenizer_dir).drop("ids"), WINDOW)
+    with staging_scope():
+        placed = placed_pieces(docs, window, tokenizer_dir)
+        stored = publish_sequences(Results(spark, out_dir), SEQUENCES, placed, window)
+    return with_checksums(unpack(stored, window)).drop("ids")
+
+
+def placed_pieces(
+    docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The documents' token pieces under the production tokenizer, each with its place."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack(token_pieces(docs, tokenizer, END_ID, window), window)
 
 
-def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token pieces under the production tokenizer, each with its ``ids_crc32``."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID, WINDOW)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
+def publish_sequences(
+    results: Results, name: str, placed: DataFrame, window: int = WINDOW
+) -> DataFrame:
+    """Put placed pieces together, and return the padded sequences as stored."""
+    packed = sequences(placed, window)
+    with results.publishing(name) as folder:
+        packed.write.parquet(folder, compression="zstd")
+    return results.spark.read.schema(packed.schema).parquet(folder)
+
+
+def with_checksums(placed: DataFrame) -> DataFrame:
+    """Placed pieces, each with the ``ids_crc32`` of its ids."""
+    checksum = ids_checksum().alias("ids_crc32")
+    return placed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ``conversations``, a log of events or finished turns, into text with a loss mask."""
-    rows = read_input(spark, data_dir, "conversations")
-    is_log = {"message_id", "seq", "revision", "kind"} <= set(rows.columns)
-    return chat.render(chat.fold_events(rows if is_log else chat.as_events(rows)))
+    return chat.render(chat.fold_events(chat.as_log(read_input(spark, data_dir, "conversations"))))
 
 
 def audit_conversations(events: DataFrame) -> DataFrame:

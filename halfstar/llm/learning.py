@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.staging import stage
 
+# The usual bounds on the labelled documents that a model learns from.
+MAX_DOCS = 4000
+MAX_BYTES = 12 * 2**20
+
 _N_FOLDS = 5
 # Weights whose gradients stay below this move slowly, so that rare features are not memorised.
 _DAMPING = 3e-4
@@ -34,8 +38,8 @@ class Sample:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        max_docs: int = 4000,
-        max_bytes: int = 12 * 2**20,
+        max_docs: int = MAX_DOCS,
+        max_bytes: int = MAX_BYTES,
         max_text_share: float = 1 / 16,
     ) -> Sample:
         """Draw from the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.

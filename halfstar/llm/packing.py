@@ -2,6 +2,7 @@
 
 Only the histogram of lengths leaves the executors. The plan made from it says where the n-th piece
 of each length goes, so a piece needs nothing but its own number to find its sequence and offset.
+Places are sent to the pieces where they lie, so token ids are shuffled once: into their sequences.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.expressions import quoted
 from halfstar.llm.frames import boxed, numbered, unboxed
 from halfstar.llm.packing_plan import Recipe, plan_packing
-from halfstar.llm.tokenizing import ID_BYTES
-from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.staging import stage
+from halfstar.operators.staging import scratch_folder
+from halfstar.session import shuffle_width
+from halfstar.sources.colocated import MAX_BUCKETS, Colocation, read_colocated
 
 _RUN = ("length", "first_number", "end_number", "first_sequence", "per_sequence", "first_offset")
+# A lot is up to 16,384 pieces that one task made in a row. Their places travel as one array.
+_LOT_BITS = 14
 
 
 def pack(pieces: DataFrame, window: int) -> DataFrame:
@@ -30,44 +34,69 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     also if it is repeated or has no id, and keeps its other columns. The layout follows from the
     rows alone and not from their order. A piece that is empty or too long is an error.
     """
-    keys = {name: F.col(name) for name in ("doc_id", "start", "length")}
-    stored = stage(boxed(pieces, piece=F.monotonically_increasing_id(), **keys))
+    spark, keys = pieces.sparkSession, {name: F.col(name) for name in ("doc_id", "start", "length")}
+    lots = Colocation("lot", min(shuffle_width(spark), MAX_BUCKETS), n_lanes="1")
+    rows = boxed(pieces, piece=F.monotonically_increasing_id(), **keys)
+    folder = scratch_folder(spark, "packing")
+    lots.write_in_place(rows.selectExpr("*", f"piece >> {_LOT_BITS} AS lot"), f"{folder}/pieces")
+    stored = read_colocated(spark, f"{folder}/pieces")
     # The histogram has a row per length from 0 to one more than the window, at most.
     clipped = F.expr(f"least(greatest(length, 0), {window + 1})")
     recipes = plan_packing(dict(stored.groupBy(clipped).count().collect()), window)
 
     counted = numbered(stored.drop("row"), "length", ["doc_id", "start"])
     places = (
-        counted.join(F.broadcast(_runs(pieces.sparkSession, recipes)), "length")
+        counted.join(F.broadcast(_runs(spark, recipes)), "length")
         .where("number >= first_number AND number < end_number")
         .selectExpr(
+            "lot",
             "piece",
             "first_sequence + (number - first_number) div per_sequence AS sequence_id",
             "first_offset + (number - first_number) % per_sequence * length AS offset",
         )
     )
-    return unboxed(lookup(stored, KeyedTable.stage(places, ["piece"])), "sequence_id", "offset")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "sequence_id", "offset")))
+    by_lot = places.groupBy("lot").agg(in_order.alias("own"))
+    lots.write_dimension(by_lot.select("lot", "own.sequence_id", "own.offset"), f"{folder}/places")
+    joined = lots.join(stored, read_colocated(spark, f"{folder}/places"))
+    own = {name: F.expr(f"{name}[piece % {2**_LOT_BITS}]") for name in ("sequence_id", "offset")}
+    return unboxed(joined.withColumns(own), *own)
 
 
 def sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
     """A row per sequence: its ``ids`` padded to the window, ``n_tokens`` and its ``pieces``.
 
-    The pieces say where each document begins, for attention masks and positions.
+    The pieces say where each document begins, for attention masks and positions. They keep all
+    their other columns. Ids keep their width, which ``pad_id`` must fit. Every piece is taken, also
+    if it is repeated or has no id, and no pieces give no sequences.
     """
-    piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    gathered = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    others = placed.drop("sequence_id", "offset").columns
+    piece = F.struct("offset", *map(quoted, others))
+    gathered = (
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("n_tokens"), F.collect_list(piece).alias("pieces"))
+        .withColumn("pieces", F.expr("array_sort(pieces, (a, b) -> int(a.offset - b.offset))"))
+        .withColumn("ids", F.array_join(F.col("pieces.ids").cast("array<string>"), ""))
     )
-    joined = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
-    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    id_bytes = F.expr("int(octet_length(ids) div n_tokens)")
+    padding = F.lit(pad_id.to_bytes(4, "little")).substr(F.lit(1), id_bytes)
     return gathered.select(
         "sequence_id",
-        F.rpad(joined, ID_BYTES * window, padding).alias("ids"),
+        F.rpad(gathered.ids.cast("binary"), id_bytes * window, padding).alias("ids"),
         "n_tokens",
         F.transform("pieces", lambda one: one.dropFields("ids")).alias("pieces"),
     )
 
 
+def unpack(packed: DataFrame, window: int) -> DataFrame:
+    """The pieces in some ``sequences``, each with the ids that its sequence holds for it."""
+    pieces = packed.select("sequence_id", "ids", F.inline("pieces"))
+    id_bytes = f"(length(ids) div {window})"
+    cut = f"substring(ids, int(offset * {id_bytes}) + 1, int(length * {id_bytes}))"
+    return pieces.withColumn("ids", F.expr(cut))
+
+
 def _runs(spark: SparkSession, recipes: Sequence[Recipe]) -> DataFrame:
     """For each recipe and length, the run of piece numbers that it takes. Longer pieces go first.
 

@@ -6,28 +6,39 @@ once per distinct word and puts the texts together from the answers with array o
 
 from __future__ import annotations
 
+import json
+import re
+import zlib
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from halfstar.functions.runs import bounds_of, owners_of, packed, ranges, sums
+from halfstar.functions.runs import bounds_of, owners_of, ranges, sums
 from halfstar.llm.words import distinct_words, portions
 
-ID_BYTES = 4
-
 _PORTION_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 128
 _KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
-# A tokenizer that sees white space, or looks across it, encodes this unlike its single words.
-_PROBE = " Of the\tsame  kind,\r\n\nit's 12 345 .\v\f"
+# Steps that never look across white space, and steps that discard it.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_SPACE_SPLITTERS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+_WITHIN_PIECES = ("ByteLevel", "Digits", "Punctuation", "Split")
+# A branch of a pattern that cannot match white space: a contraction, or a class that has none.
+_SPACELESS = re.compile(r"'[a-z]+|(\\p\{[LMN]\}|\[(\^\\s)?(\\p\{[LMN]\})+\])\+?")
 
 
 class Encoder:
@@ -47,8 +58,16 @@ class Encoder:
 
     @cached_property
     def goes_by_words(self) -> bool:
-        """Whether a text's ids are those of its words, one after the other."""
-        return self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+        """Whether the definition shows that a text's ids are those of its words, in turn."""
+        parts = json.loads(self.definition)
+        first, *later = _steps(parts.get("pre_tokenizer"), "pretokenizers") or [{"type": None}]
+        return (
+            all(one in _LOCAL_NORMALIZERS for one in _steps(parts.get("normalizer"), "normalizers"))
+            and _discards_space(first)
+            and all(step["type"] in _WITHIN_PIECES for step in later)
+            and all(map(_ignores_space, parts.get("added_tokens") or ()))
+            and not parts["model"].get("dropout")
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, laid end to end, and how many each text has."""
@@ -94,20 +113,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
     """Encode each whole ``text``, add ``end_id``, and cut after every ``window`` ids.
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its ids in the document, the
-    document's ``doc_tokens``, and the ``ids`` as little-endian unsigned 32-bit numbers. A null or
-    empty text is just ``end_id``. Every row is encoded, whatever its id. The tokenizer file need
-    only exist where the application starts.
+    document's ``doc_tokens``, and the ``ids`` as little-endian unsigned numbers: of 16 bits if all
+    ids fit, and else of 32. A null or empty text is just ``end_id``. Every row is encoded, whatever
+    its id. The tokenizer file need only exist where the application starts.
     """
-    # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
+    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    id_type = "<u2" if largest_id < 2**16 else "<u4"
+    # Only plain values are broadcast, since executors need not have this package. A worker keeps
+    # the dictionary between tasks, and in it the encoder with the words that it has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
         for batch in filter(len, batches):
             doc_ids = batch["doc_id"]
             for texts in portions(batch["text"], _PORTION_BYTES):
-                ids, counts = encoder.value.encode(texts)
-                ended = np.insert(ids, np.cumsum(counts), end_id)
+                ids, counts = encoder.encode(texts)
+                ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
                 yield _pieces(doc_ids[: len(texts)], ended, counts + 1, window)
                 doc_ids = doc_ids[len(texts) :]
 
@@ -116,16 +139,47 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
     return texts.mapInArrow(cut, schema)
 
 
+def ids_checksum(ids: Column | str = "ids", length: Column | str = "length") -> Column:
+    """The CRC-32 of a piece's ids as 32-bit numbers, in whichever width they are stored."""
+    return F.arrow_udf(_checksums, "long")(ids, length)
+
+
+def _checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+    stored = (piece.as_buffer() for piece in ids)
+    numbers = (
+        np.frombuffer(piece, f"<u{len(piece) // length}")
+        for piece, length in zip(stored, lengths.to_pylist(), strict=True)
+    )
+    return pa.array([zlib.crc32(own.astype("<u4")) for own in numbers], pa.int64())
+
+
+def _steps(part: dict[str, Any] | None, members: str) -> list[dict[str, Any]]:
+    return part.get(members, [part]) if part else []
+
+
+def _discards_space(step: dict[str, Any]) -> bool:
+    if step["type"] != "Split":
+        return step["type"] in _SPACE_SPLITTERS
+    keeps_only_matches = step["behavior"] == "Removed" and step["invert"]
+    branches = step["pattern"].get("Regex", "").split("|")
+    return keeps_only_matches and all(map(_SPACELESS.fullmatch, branches))
+
+
+def _ignores_space(token: dict[str, Any]) -> bool:
+    return not (token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]))
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int) -> pa.RecordBatch:
     n_pieces = -(-sizes // window)
     owners, starts = owners_of(n_pieces), window * ranges(0, n_pieces)
     lengths = np.minimum(sizes[owners] - starts, window)
+    buffers = map(pa.py_buffer, (bounds_of(ids.itemsize * lengths).astype(np.int32), ids))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[owners],
-            "ids": packed(ids, lengths),
+            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, *buffers]),
         }
     )

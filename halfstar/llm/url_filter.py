@@ -42,6 +42,13 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
 
+    @classmethod
+    def parse(cls, text: str) -> Rule:
+        """A rule from text such as ``block:example.com/en/``."""
+        verdict, _, place = text.partition(":")
+        host, _, path = place.partition("/")
+        return cls(verdict, host, f"/{path}")
+
     @property
     def name(self) -> str:
         """The rule as it is reported, such as ``example.com/en/``."""

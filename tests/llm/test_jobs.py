@@ -1,11 +1,14 @@
 """The corpus jobs and the pipeline on the sample data."""
 
 import os
+import subprocess
+import sys
 import zlib
-from collections import Counter
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -103,12 +106,43 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus_dir, tmp_path):
         expected = connection.sql(sql_definition(job)).filter(stays).fetchall()
         assert {row.doc_id for row in kept[stage + 1]} == {row[0] for row in expected}
 
-    tokenizer, sizes = Tokenizer.from_file(jobs.tokenizer_file(jobs.PACKING_TOKENIZER)), Counter()
-    for piece in pieces:
-        assert zlib.crc32(piece.ids) == piece.ids_crc32
-        sizes[piece.doc_id] += piece.length
-    assert sizes == {row.doc_id: len(tokenizer.encode(row.text)) + 1 for row in kept[4]}
-    assert sizes.total() > 0.99 * jobs.WINDOW * len({piece.sequence_id for piece in pieces})
+    assert_packed(kept[4], pieces, results.read("corpus/sequences"))
+
+
+def assert_packed(docs, pieces, sequences):
+    """The stored sequences hold the tokenizer's own ids where the pieces say, and little else."""
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.PACKING_TOKENIZER))
+    stored = {row.sequence_id: np.frombuffer(row.ids, "<u2") for row in sequences.collect()}
+    found = defaultdict(list)
+    for piece in sorted(pieces):
+        ids = stored[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids.astype("<u4")) == piece.ids_crc32
+        found[piece.doc_id] += ids.tolist()
+    assert found == {row.doc_id: [*tokenizer.encode(row.text).ids, jobs.END_ID] for row in docs}
+    assert {len(ids) for ids in stored.values()} == {jobs.WINDOW}
+    assert sum(map(len, found.values())) > 0.99 * jobs.WINDOW * len(stored)
+
+
+def test_packed_pieces_are_read_back_from_published_sequences(spark, corpus_dir, tmp_path):
+    pieces = jobs.pack_documents(spark, corpus_dir, tmp_path).collect()
+    docs = jobs.read_input(spark, corpus_dir, "documents").collect()
+    assert_packed(docs, pieces, Results(spark, tmp_path).read(jobs.SEQUENCES))
+
+
+def test_tasks_run_where_the_package_is_not_installed(spark, tmp_path):
+    write_odd_tables(spark, tmp_path, empty=False)
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+import corpus_pipeline
+from halfstar.llm import jobs
+from tests.support import start_session
+with_python_tasks = (jobs.count_document_tokens, jobs.archive_pages, jobs.search_benchmark_items)
+for job in (corpus_pipeline.run, *with_python_tasks):
+    assert job(start_session(), {str(tmp_path)!r}).collect()
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
 
 
 def write_odd_tables(spark, folder, empty):
@@ -150,9 +184,11 @@ def test_every_job_takes_odd_and_empty_tables(spark, tmp_path, empty):
         jobs.render_conversations: 3,
         jobs.search_benchmark_items: 2,
         jobs.publish_manifest: 4,
+        jobs.deduplicate_web_archives: 0,
     }
     for job in JOBS.values():
-        result = cli.run_job(spark, job, str(tmp_path), str(tmp_path / "out"))
+        folder = tmp_path / "out" / "archives" if job is jobs.deduplicate_web_archives else tmp_path
+        result = cli.run_job(spark, job, str(folder), str(tmp_path / "out"))
         if job is jobs.pack_documents:
             result = result.where("start = 0")
         if job is jobs.search_benchmark_items:

@@ -32,7 +32,7 @@ def test_documents_are_restored_from_the_sequences(spark, name):
     placed = pack(token_pieces(documents(spark, texts), path, 2, window), window)
     rows, pieces = sorted(sequences(placed, window, pad_id=9).collect()), defaultdict(dict)
     for row in rows:
-        ids, filled = np.frombuffer(row.ids, "<u4").tolist(), 0
+        ids, filled = np.frombuffer(row.ids, "<u2").tolist(), 0
         for piece in row.pieces:
             assert piece.offset == filled
             filled += piece.length
@@ -55,6 +55,15 @@ def test_encoding_by_words_gives_the_tokenizers_ids(encoder, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.mark.parametrize(
+    ("old", "new"),
+    [("<|startoftext|>", "New York"), ("'s|", "'s| ?a|"), ('"Lowercase"', '"NFKC"')],
+    ids=["added_token", "pattern", "normalizer"],
+)
+def test_a_tokenizer_that_may_see_white_space_gets_whole_texts(encoder, old, new):
+    assert not Encoder(encoder.definition.replace(old, new)).goes_by_words
+
+
 def test_the_memory_of_words_is_bounded(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     for text in (sentences(seed, 200) for seed in range(40)):
@@ -99,7 +108,7 @@ def test_ties_repeated_rows_and_clashing_columns(spark, either_join):
     assert Counter(placed) == Counter(pack(pieces.repartition(5), 8).collect())
 
 
-def test_pieces_get_their_places_without_being_shuffled(spark):
+def test_pieces_get_their_places_without_being_shuffled(spark, either_join):
     placed = pack(spark.createDataFrame([(n, 0, 1 + n % 8) for n in range(200)], PIECES), 8)
     with work_done(spark) as work:
         assert len(placed.collect()) == 200
@@ -107,6 +116,6 @@ def test_pieces_get_their_places_without_being_shuffled(spark):
 
 
 def test_an_empty_table_and_a_piece_that_is_too_long(spark):
-    assert pack(jobs.checked_pieces(documents(spark, [])), 8).collect() == []
+    assert jobs.placed_pieces(documents(spark, []), 8).collect() == []
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(1, 0, 9)], PIECES), 8)
