@@ -37,6 +37,16 @@ def as_events(turns: DataFrame) -> DataFrame:
     )
 
 
+def as_log(rows: DataFrame) -> DataFrame:
+    """Finished turns, or a log that may lack ``revision``, as a log. A mix of both is refused."""
+    needed, present = {"message_id", "seq", "kind"}, {name.lower() for name in rows.columns}
+    if not needed & present:
+        return as_events(rows)
+    if missing := needed - present:
+        raise ValueError(f"a log also needs {sorted(missing)}, and turns have no {sorted(needed)}")
+    return rows if "revision" in present else rows.withColumn("revision", F.lit(0))
+
+
 def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
     """The part of its conversation in which a row's ``turn`` lies. A null turn has a null part."""
     return F.expr(f"turn div {turns_per_part}")
@@ -49,7 +59,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     ``revision``, ``kind``, ``role`` and ``text``. In the order of ``seq``:
 
     - ``message``, ``edit`` and ``regenerate`` replace the text by their own and start a revision;
-    - ``delta`` appends its text, unless it is a straggler from another revision;
+    - ``delta`` appends its text, unless both it and the text name their revision and these differ;
     - ``delete`` withdraws the message, until something other than a delta follows.
 
     An event that is delivered twice counts once, and one of another or no kind is ignored. A null
@@ -79,7 +89,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "part",
         "turn",
         "coalesce(get(array_compact(history.role), 0), '') AS role",
-        "array_join(filter(live, event -> event.revision <=> live[0].revision).text, '') AS text",
+        "array_join(filter(live, e -> nvl(e.revision = live[0].revision, true)).text, '') AS text",
     )
 
 

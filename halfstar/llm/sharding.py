@@ -29,9 +29,11 @@ def record_bytes() -> Column:
 class SlotMap:
     """The shard of each slot, and the bytes that it held when the map was last edited.
 
-    Equal texts share a slot and so a shard. The exception is a text whose copies fill over half a
-    shard and make their slot outgrow a whole one. Its hash is listed in ``dissolved``, and its
-    copies are hashed anew by their ``doc_id``. The other texts of that slot stay where they are.
+    Equal texts share a slot and so a shard. A text is oversized if its copies fill over half a
+    shard and make their slot outgrow a whole one. Level shards and whole groups then exclude each
+    other, and ``spread_oversized`` is the caller's choice between them. Without it the group stays
+    whole. With it, its hash is listed in ``dissolved``, and its copies are hashed anew by their
+    ``doc_id`` and marked as ``spread``. The other texts of that slot stay where they are.
     """
 
     n_shards: int
@@ -40,9 +42,11 @@ class SlotMap:
     dissolved: frozenset[int] = frozenset()
 
     @classmethod
-    def plan(cls, docs: DataFrame, n_shards: int, n_slots: int = 4096) -> SlotMap:
+    def plan(
+        cls, docs: DataFrame, n_shards: int, n_slots: int = 4096, spread_oversized: bool = False
+    ) -> SlotMap:
         """The first map for ``docs`` (doc_id, text). An empty table gets equal shares of slots."""
-        return cls(0, (-1,) * n_slots, (0,) * n_slots).rebalanced(docs, n_shards)
+        return cls(0, (-1,) * n_slots, (0,) * n_slots).rebalanced(docs, n_shards, spread_oversized)
 
     @classmethod
     def load(cls, results: Results) -> SlotMap:
@@ -65,7 +69,13 @@ class SlotMap:
         )
         results.write(MAP_NAME, table)
 
-    def rebalanced(self, docs: DataFrame, n_shards: int, tolerance: float = 0.01) -> SlotMap:
+    def rebalanced(
+        self,
+        docs: DataFrame,
+        n_shards: int,
+        spread_oversized: bool = False,
+        tolerance: float = 0.01,
+    ) -> SlotMap:
         """Edit the map for today's records and ``n_shards``, moving few slots.
 
         Slots of shards that no longer exist are dealt out, largest first. Others move only while
@@ -73,19 +83,29 @@ class SlotMap:
         """
         if not 0 < n_shards <= len(self.shards):
             raise ValueError(f"{len(self.shards)} slots cannot fill {n_shards} shards")
-        edited = self._measured(docs)
+        dissolved = self.dissolved if spread_oversized else frozenset()
+        edited = replace(self, dissolved=dissolved)._measured(docs)
         share = sum(edited.slot_bytes) / n_shards
-        if heavy := edited._heavy_texts(docs, share) - self.dissolved:
-            edited = replace(self, dissolved=self.dissolved | heavy)._measured(docs)
+        if spread_oversized and (heavy := edited._heavy_texts(docs, share) - dissolved):
+            edited = replace(self, dissolved=dissolved | heavy)._measured(docs)
         shards = _balance(list(self.shards), edited.slot_bytes, n_shards, tolerance * share)
         return replace(edited, n_shards=n_shards, shards=tuple(shards))
 
+    @property
+    def imbalance(self) -> float:
+        """The bytes of the largest shard over those of the average one."""
+        loads = [0] * self.n_shards
+        for shard, n_bytes in zip(self.shards, self.slot_bytes, strict=True):
+            loads[shard] += n_bytes
+        return max(loads) * self.n_shards / sum(loads) if any(loads) else 1.0
+
     def assign(self, docs: DataFrame) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to every row, replacing columns of these names.
+        """Add ``virtual_slot``, ``spread`` and ``shard`` to every row, replacing any namesakes.
 
         Null and repeated ids and texts are hashed like any other value.
         """
-        slotted = docs.withColumn("virtual_slot", self._slot())
+        spread = F.xxhash64("text").isin(sorted(self.dissolved))
+        slotted = docs.withColumns({"virtual_slot": self._slot(), "spread": spread})
         return slotted.withColumn("shard", _numbers(self.shards)[F.col("virtual_slot")].cast("int"))
 
     def _slot(self) -> Column:
@@ -109,16 +129,18 @@ class SlotMap:
         return replace(self, slot_bytes=tuple(sizes.get(n, 0) for n in range(len(self.shards))))
 
 
-def write_shards(docs: DataFrame, results: Results, n_shards: int) -> DataFrame:
+def write_shards(
+    docs: DataFrame, results: Results, n_shards: int, spread_oversized: bool = False
+) -> DataFrame:
     """Publish ``docs`` with a folder per shard, and return them as stored.
 
     The map in ``results`` is edited and published as a new version, or planned if there is none.
     Many tasks write each large shard.
     """
     if results.has(MAP_NAME):
-        slots = SlotMap.load(results).rebalanced(docs, n_shards)
+        slots = SlotMap.load(results).rebalanced(docs, n_shards, spread_oversized)
     else:
-        slots = SlotMap.plan(docs, n_shards)
+        slots = SlotMap.plan(docs, n_shards, spread_oversized=spread_oversized)
     slots.save(results)
     assigned = slots.assign(docs)
     with results.publishing(SHARDS_NAME) as folder:

@@ -1,8 +1,8 @@
 """Deduplicated web archives (WARC 1.1, ISO 28500): writing, reading and resolving revisits.
 
 Which capture of a payload is the original is settled on headers alone, shuffled by payload digest.
-Records are put together in the JVM and stored by Spark's own file writer, so the archives can lie
-in any file system, and a task that is run twice leaves one file.
+Records are put together in the JVM, gzipped one by one, and stored by Spark's own file writer, so
+the archives can lie in any file system, and a task that is run twice leaves one file.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -19,11 +20,11 @@ from typing import Any, BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import stage
-from halfstar.sources.whole_files import loaded_if_small, open_file
+from halfstar.sources import filesystem
+from halfstar.sources.ranges import Delivery
 
 RESPONSE, REVISIT = "response", "revisit"
 MIN_REVISIT_BYTES = 100
@@ -33,22 +34,12 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _PAGE_FIELD = "WARC-Page-ID"
 _CRLF = "\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-_BATCH_BYTES = 8 * 2**20
-_HEADER_BYTES = 1024
-_RECORD = pa.schema(
-    {
-        "archive": pa.string(),
-        "record_type": pa.string(),
-        "record_id": pa.string(),
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "date": pa.string(),
-        "http_head": pa.binary(),
-        "payload_digest": pa.string(),
-        "payload_bytes": pa.int64(),
-        "payload": pa.binary(),
-        "fault": pa.string(),
-    }
+_STEP_BYTES = 8 * 2**20
+# The size of a gzip member below this ends in a zero byte.
+_SMALL_MEMBER = 2**24
+_RECORD = (
+    "file_name string, record_type string, record_id string, page_id long, url string, date string,"
+    " http_head binary, payload_digest string, payload_bytes long, payload binary, fault string"
 )
 
 
@@ -71,6 +62,8 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     records_per_file: int = 10_000,
+    keep_ids: bool = False,
+    others: DataFrame | None = None,
 ) -> None:
     """Write a record per capture (page_id, url, date, http_head, payload) to a new folder.
 
@@ -79,9 +72,11 @@ def write_archives(
     row that is repeated in full gives identical records. A null URL is written as ``about:blank``,
     and white space in one is percent-encoded. Other columns are ignored.
 
-    The archives are gzip files with Spark's part names. No captures give one empty archive.
+    With ``keep_ids`` a capture's own ``record_id`` stays. ``others`` has one column of finished
+    records to store as well. Each ``.warc.gz`` file opens with a warcinfo record, and each record
+    starts a gzip member, so that it can be read from its offset. No records give no files.
     """
-    headed = _with_fresh_headers(captures)
+    headed = _with_fresh_headers(captures, F.col("record_id") if keep_ids else F.lit(None))
     rank = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "url", "date", "record_id")
     repeated = (
         headed.where(F.length("payload") >= min_revisit_bytes)
@@ -94,21 +89,31 @@ def write_archives(
         )
     )
     joined = lookup(headed, KeyedTable.stage(repeated, ["payload_digest"]))
-    writer = joined.select(_record()).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression="gzip", lineSep=2 * _CRLF)
-
-
-def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
-    """A row per response or revisit record in a folder of plain or gzipped archives.
+    records = joined.select(_record().alias("record"))
+    zip_each = partial(_gzip_members, records_per_file)
+    members = (records.union(others) if others else records).mapInArrow(zip_each, "member binary")
+    # The cast keeps the bytes as they are, and the line end gives each member its last byte back.
+    writer = members.selectExpr("string(member)").write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, lineSep="\0")
+    for path, n_bytes in filesystem.files_below(captures.sparkSession, folder, "part-*.txt"):
+        parent, _, stem = path.removesuffix(".txt").rpartition("/")
+        name = f"{stem}.warc.gz" if n_bytes else f"_{stem}"
+        filesystem.rename(captures.sparkSession, path, f"{parent}/{name}")
+
+
+def read_archives(
+    spark: SparkSession, folder: str, payloads: bool = False, all_types: bool = False
+) -> DataFrame:
+    """A row per response or revisit record in a folder of plain or gzipped archives of any size.
 
     A response has the ``payload_bytes`` that were read, and its ``payload`` if asked for. If they
-    contradict its SHA-256 digest, it has a ``fault``. A damaged archive gives its records up to
-    the damage, and then a row with only ``archive`` and ``fault``. An archive may have any size:
-    one that is too large to load is streamed, from a store that PyArrow must be able to reach.
+    contradict its SHA-256 digest, it has a ``fault``. A damaged or empty archive gives its records
+    up to the damage, and then a row with only ``archive`` and ``fault``. With ``all_types`` every
+    other record has a row too, and its ``payload`` is the whole record.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    parse = partial(_parse_archives, payloads=payloads)
-    return loaded_if_small(files).mapInArrow(parse, from_arrow_schema(_RECORD))
+    parse = partial(_archive_rows, payloads=payloads, all_types=all_types)
+    records = Delivery.list(spark, folder, ".warc*").read_whole(parse, _RECORD)
+    return records.withColumnRenamed("file_name", "archive")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -135,23 +140,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write the captures in ``source`` anew, each payload once. Returns the faulty records."""
-    records = resolve_revisits(read_archives(spark, source, payloads=True))
-    write_archives(records.where("fault IS NULL"), target)
+    """Write the records in ``source`` anew, each payload once. Returns the faulty ones.
+
+    Records other than captures are carried over unchanged, and the ids that they cite stay valid.
+    """
+    records = resolve_revisits(read_archives(spark, source, payloads=True, all_types=True))
+    sound, is_capture = records.where("fault IS NULL"), F.col("record_type").isin(RESPONSE, REVISIT)
+    others = sound.where(~is_capture).select("payload")
+    write_archives(sound.where(is_capture), target, keep_ids=True, others=others)
     return records.where("fault IS NOT NULL")
 
 
-def _with_fresh_headers(captures: DataFrame) -> DataFrame:
-    """Record ids follow from the content, so a task that is run again gives the same ones."""
+def _with_fresh_headers(captures: DataFrame, own_id: Column) -> DataFrame:
+    """New record ids follow from the content, so a task that is run again gives the same ones."""
     url = F.coalesce("url", F.lit("about:blank"))
     for space in "\t\n\v\f\r ":
         url = F.replace(url, F.lit(space), F.lit(f"%{ord(space):02X}"))
     filled = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("http_head", "payload"))
-    cleaned = captures.select("page_id", url.alias("url"), "date", *filled)
+    cleaned = captures.select("page_id", url.alias("url"), "date", own_id.alias("own_id"), *filled)
     digested = cleaned.withColumn("payload_digest", F.sha2("payload", 256))
     name = F.md5(F.concat_ws(" ", "page_id", "url", "date", "payload_digest"))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
-    return digested.withColumn("record_id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")))
+    parts, urn = "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    record_id = F.coalesce("own_id", F.regexp_replace(name, parts, urn))
+    return digested.withColumn("record_id", record_id).drop("own_id")
 
 
 def _record() -> Column:
@@ -174,72 +185,99 @@ def _record() -> Column:
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
     header = F.concat_ws(_CRLF, F.lit("WARC/1.1"), *lines, F.lit(_CRLF))
-    # The cast keeps the bytes as they are, also where they are not UTF-8.
-    return F.concat(header.cast("binary"), block).cast("string")
+    return F.concat(header.cast("binary"), block)
 
 
-def _parse_archives(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
-    rows, n_bytes = [], 0
+def _gzip_members(per_file: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record gzipped, less its last byte. That is zero, so a huge record takes two members."""
+    n_written, ending, zipped = 0, 2 * _CRLF.encode(), partial(gzip.compress, compresslevel=6)
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for row in _archive_rows(open_file(path, content)):
-                payload = row.get("payload") if payloads else None
-                rows.append({**row, "archive": path, "payload": payload})
-                n_bytes += _HEADER_BYTES + len(payload or b"")
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-
-
-def _archive_rows(raw: pa.NativeFile) -> Iterator[dict[str, Any]]:
+        members = []
+        for value in batch["record"]:
+            record = value.as_py()
+            fits = len(record) + len(ending) < _SMALL_MEMBER
+            parts = [record + ending] if fits else [record, ending]
+            opening = [] if n_written % per_file else [_warcinfo() + ending]
+            members.append(b"".join(map(zipped, opening + parts))[:-1])
+            n_written += 1
+        yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+
+def _warcinfo() -> bytes:
+    block = f"software: halfstar{_CRLF}format: WARC File Format 1.1{_CRLF}"
+    header = (
+        "WARC/1.1",
+        "WARC-Type: warcinfo",
+        f"WARC-Record-ID: <{uuid.uuid4().urn}>",
+        f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
+        "Content-Type: application/warc-fields",
+        f"Content-Length: {len(block)}",
+    )
+    return _CRLF.join([*header, "", block]).encode()
+
+
+def _archive_rows(raw: BinaryIO, payloads: bool, all_types: bool) -> Iterator[dict[str, Any]]:
     """Inflate and parse one record at a time.
 
     An error of the store is no damage to the archive. It fails the task, which is then run again.
     """
-    zipped = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    start = raw.read(len(_GZIP_MAGIC))
     raw.seek(0)
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=raw, mode="rb") if zipped else raw, 2**16)
+    stream = io.BufferedReader(gzip.open(raw), 2**16) if start == _GZIP_MAGIC else raw
     try:
+        if not start:
+            raise ValueError("the file is empty")
         for line in stream:
             if line.startswith(b"WARC/"):
-                fields, block = _read_record(stream)
-                if fields.get("warc-type") in (RESPONSE, REVISIT):
-                    yield _capture(fields, block)
+                fields, header, block = _read_record(stream)
+                kind = fields.get("warc-type", "")
+                if kind in (RESPONSE, REVISIT):
+                    row = _capture(fields, block)
+                elif all_types:
+                    row = {**_named(fields), "payload": line + header + block}
+                else:
+                    continue
+                yield row if payloads else {**row, "payload": None}
             elif line.strip():
                 raise ValueError("no record starts here")
     except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"fault": str(error)}
-    finally:
-        raw.close()
 
 
-def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
-    fields = {}
-    while line := stream.readline().strip():
+def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes, bytes]:
+    """A record's fields, the same as they were written, and its block."""
+    fields, lines = {}, [stream.readline()]
+    while line := lines[-1].strip():
         name, _, value = line.partition(b":")
         fields[name.decode().lower()] = value.strip().decode(errors="replace")
+        lines.append(stream.readline())
     if not fields.get("content-length", "").isdigit():
         raise ValueError("a record has no length")
     # Reading in steps keeps a false length from claiming memory.
     parts, missing = [], int(fields["content-length"])
-    while missing and (part := stream.read(min(missing, _BATCH_BYTES))):
+    while missing and (part := stream.read(min(missing, _STEP_BYTES))):
         parts.append(part)
         missing -= len(part)
     if missing:
         raise ValueError("a record is cut short")
-    return fields, b"".join(parts)
+    return fields, b"".join(lines), b"".join(parts)
+
+
+def _named(fields: dict[str, str]) -> dict[str, Any]:
+    return {
+        "record_type": fields.get("warc-type", ""),
+        "record_id": fields.get("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
+    }
 
 
 def _capture(fields: dict[str, str], block: bytes) -> dict[str, Any]:
     head, blank_line, payload = block.partition(2 * _CRLF.encode())
     page_id, stated = fields.get(_PAGE_FIELD.lower()), fields.get("warc-payload-digest", "")
     row = {
-        "record_type": fields["warc-type"],
-        "record_id": fields.get("warc-record-id"),
+        **_named(fields),
         "page_id": pa.scalar(int(page_id), pa.int64()).as_py() if page_id else None,
-        "url": fields.get("warc-target-uri"),
-        "date": fields.get("warc-date"),
         "http_head": head + blank_line,
         "payload_digest": stated.removeprefix("sha256:"),
     }

@@ -4,7 +4,9 @@ All conversations here are made up.
 """
 
 import hashlib
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import chat
@@ -42,6 +44,7 @@ def test_events_fold_into_final_messages(spark):
         None: [(1, 0, "message", "gone"), (2, 0, "delete", None), (3, 0, "delta", "late")],
         "restored": [(1, 0, "message", "a"), (2, 0, "delete", None), (3, 1, "edit", "restored")],
         "no start": [(None, None, "delta", "no "), (1, None, "delta", "start"), (2, 0, None, "x")],
+        "abc": [(1, 0, "message", "a"), (2, None, "delta", "b"), (3, 0, "delta", "c")],
         "tied": [(1, 0, "delta", "ed"), (1, 0, "message", "ti")],
     }
     rows = [
@@ -94,3 +97,31 @@ def test_the_audit_digests_long_and_short_conversations_and_folds_the_log_once(s
 def test_an_empty_log_and_a_single_shuffle(spark):
     frame = read_back(spark.createDataFrame([], TURNS))
     assert plan_of(frame).count("Exchange") == 1 and frame.collect() == []
+
+
+def test_random_logs_fold_like_a_plain_replay(spark):
+    draw, rows, expected = random.Random(1), [], []
+    later_kinds = ["edit", "regenerate", "delete", *["delta"] * 6]
+    for turn in range(300):
+        text, current = "", None
+        for seq in range(draw.randint(1, 8)):
+            kind = draw.choice(later_kinds) if seq else "message"
+            revision, part = draw.choice([None, 0, 1]), draw.choice([None, f"{seq},"])
+            rows += [(1, turn, "m", seq, revision, kind, "user", part)] * draw.randint(1, 2)
+            if kind != "delta":
+                text, current = None if kind == "delete" else part or "", revision
+            elif text is not None and (None in (revision, current) or revision == current):
+                text += part or ""
+        expected += [(turn, text)] * (text is not None)
+    draw.shuffle(rows)
+    folded = chat.fold_events(spark.createDataFrame(rows, EVENTS))
+    assert sorted(folded.select("turn", "text").collect()) == expected
+
+
+def test_a_log_may_lack_revisions_but_nothing_else(spark):
+    rows = [(1, 0, "m", seq, 0, "delta", "user", text) for seq, text in enumerate("abc")]
+    log = spark.createDataFrame(rows, EVENTS)
+    (message,) = chat.fold_events(chat.as_log(log.drop("revision"))).collect()
+    assert message.text == "abc"
+    with pytest.raises(ValueError, match="seq"):
+        chat.as_log(log.drop("seq"))

@@ -32,21 +32,24 @@ def test_shards_are_level_and_keep_copies_together(spark, texts, tmp_path):
     assert {row.note for row in stored} == {"mine"}
 
 
-def test_a_group_larger_than_a_shard_is_spread(spark, texts):
+def test_a_group_larger_than_a_shard_is_spread_only_on_request(spark, texts):
     docs = documents(spark, texts + [texts[40]] * 1000)
-    slots = SlotMap.plan(docs, 8)
+    slots, whole = (SlotMap.plan(docs, 8, spread_oversized=choice) for choice in (True, False))
+    assert slots.imbalance < 1.01 and whole.imbalance > 3
+    assert all(row.spread == (row.text == texts[40]) for row in slots.assign(docs).collect())
+    assert whole.assign(docs).drop("doc_id").where("NOT spread").distinct().count() == len(texts)
     assert len(slots.dissolved) == 1 and imbalance(slots.assign(docs).collect()) < 1.02
-    assert slots == SlotMap.plan(docs.repartition(7), 8)
+    assert slots == SlotMap.plan(docs.repartition(7), 8, spread_oversized=True)
     assert_native(slots.assign(docs))
 
 
 def test_texts_that_share_a_slot_with_such_a_group_stay_together(spark, texts, tmp_path):
     docs, results = documents(spark, texts * 2 + [texts[40]] * 1500), Results(spark, tmp_path)
-    slots = SlotMap.plan(docs, 8, n_slots=128)
+    slots = SlotMap.plan(docs, 8, n_slots=128, spread_oversized=True)
     homes = Counter(text for text, _ in {(r.text, r.shard) for r in slots.assign(docs).collect()})
     assert [text for text, n_shards in homes.items() if n_shards > 1] == [texts[40]]
     slots.save(results)
-    assert SlotMap.load(results) == slots == slots.rebalanced(docs, 8)
+    assert SlotMap.load(results) == slots == slots.rebalanced(docs, 8, spread_oversized=True)
 
 
 def test_another_shard_count_edits_the_stored_map(spark, texts, tmp_path):

@@ -2,11 +2,14 @@
 
 import gzip
 import hashlib
+import zlib
 
 import pytest
 
-from halfstar.llm import warc
+from halfstar.llm import jobs, warc
+from halfstar.sources.ranges import RANGE_SETTING
 from tests.llm.support import with_clashes
+from tests.support import setting
 
 PAGES = "page_id long, url string, html string"
 # Made-up pages. This one imitates the end of a record and the start of another.
@@ -21,6 +24,14 @@ def made_up_record(page_id, payload, digest=None):
     return head.encode() + block + b"\r\n\r\n"
 
 
+def gzip_members(path):
+    rest = path.read_bytes()
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(rest)
+        rest = member.unused_data
+
+
 def resolved(spark, folder):
     return warc.resolve_revisits(warc.read_archives(spark, str(folder), payloads=True)).collect()
 
@@ -44,13 +55,39 @@ def test_pages_make_the_round_trip(spark, tmp_path, either_join):
     assert {r.url for r in records} >= {"about:blank", "http://example.org/%202%0D%0A"}
     stored = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/part-*"))
     assert stored.count(LONG.encode()) == 2 and stored.count(b"\r\nWARC-Refers-To: <urn:") == 402
+    files = [list(gzip_members(path)) for path in tmp_path.glob("out/part-*.warc.gz")]
+    assert all(b"warcinfo" in first and len(rest) <= 100 for first, *rest in files)
+    assert sum(one.startswith(b"WARC/1.1") for _, *rest in files for one in rest) == len(records)
+
+
+def test_other_records_are_carried_over_and_every_file_is_read_or_listed(spark, tmp_path):
+    cited = b"WARC-Record-ID: <urn:made-up:1>\r\n"
+    others = [
+        made_up_record(1, b"kept").replace(b"response", kind)
+        for kind in (b"resource", b"request", b"metadata", b"")
+    ]
+    (source := tmp_path / "in").mkdir()
+    response = made_up_record(1, b"a").replace(b"WARC-Date", cited + b"WARC-Date")
+    (source / "a.warc").write_bytes(b"".join([response, *others]))
+    (source / "_b.warc").write_bytes(made_up_record(2, bytes(2**24)))
+    (source / "empty.warc").touch()
+    faults = jobs.deduplicate_web_archives(spark, source, tmp_path / "out")
+    assert [row.archive for row in faults.collect()] == ["empty.warc"]
+    written = [one for path in tmp_path.glob("out/*/*/*.warc.gz") for one in gzip_members(path)]
+    assert set(others) < set(written) and sum(cited in record for record in written) == 1
+    captures = sorted((row.page_id, row.payload_bytes) for row in resolved(spark, tmp_path / "out"))
+    assert captures == [(1, 1), (2, 2**24)]
+
+
+@pytest.fixture(params=["1000000", "1"], ids=["loaded", "streamed"])
+def either_read(spark, request):
+    with setting(spark, RANGE_SETTING, request.param):
+        yield
 
 
-@pytest.mark.parametrize("loaded_bytes", [2**20, 0], ids=["loaded", "streamed"])
 def test_foreign_archives_are_deduplicated_and_their_damage_is_reported(
-    spark, tmp_path, monkeypatch, loaded_bytes
+    spark, tmp_path, either_read
 ):
-    monkeypatch.setattr("halfstar.sources.whole_files.LOADED_BYTES", loaded_bytes)
     binary, source = bytes(range(256)), tmp_path / "in"
     source.mkdir()
     members = (gzip.compress(made_up_record(n, binary)) for n in (3, 2))
