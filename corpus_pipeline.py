@@ -18,7 +18,6 @@ from halfstar.llm import jobs
 from halfstar.llm.decontamination import find_leaks
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.ngram_model import NgramModel
-from halfstar.llm.packing import pack
 from halfstar.llm.quality_classifier import QualityClassifier
 from halfstar.llm.quality_rules import QualityRules
 from halfstar.operators.staging import staging_scope
@@ -65,7 +64,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, also if its id is null or repeated. A null or empty text is the end id.
     """
-    return pack(jobs.checked_pieces(docs), jobs.WINDOW)
+    return jobs.with_checksums(jobs.placed_pieces(docs))
 
 
 STAGES = [
@@ -78,12 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, publishing each as ``corpus/<stage>``."""
+    """Apply all stages to the folder's ``documents``, publishing each as ``corpus/<stage>``.
+
+    The last stage's pieces are returned, and are put together as ``corpus/sequences`` for training.
+    """
     results = Results(spark, out_dir)
     docs = jobs.read_input(spark, sf_dir, "documents")
     for name, apply in STAGES:
         with staging_scope():
             docs = results.write(f"corpus/{name}", apply(spark, docs, sf_dir))
+    jobs.publish_sequences(results, f"corpus/{jobs.SEQUENCES}", docs)
     return docs
 
 
