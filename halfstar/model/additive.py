@@ -11,7 +11,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import sql_number
+from halfstar.functions.expressions import sql_number, sql_text
 from halfstar.functions.ratings import clamp
 from halfstar.model.features import Catalogue
 from halfstar.model.terms import Term
@@ -152,6 +152,22 @@ class AdditiveModel:
         return cls(terms, manifest["n"], manifest["mu"], tables, catalogue)
 
 
+def predict_by_version(rows: DataFrame, models: Mapping[str, AdditiveModel]) -> DataFrame:
+    """Add to stored rows the ``prediction`` of the model that each names in ``version``.
+
+    The models share their terms and catalogue, and take one join per term. Unseen keys add nothing.
+    """
+    needed = {version: model.narrowed_to(rows) for version, model in models.items()}
+    first = next(iter(needed.values()))
+    tables = (
+        KeyedTable.stacked({v: model.effects_of(term) for v, model in needed.items()}, "version")
+        for term in first.terms
+    )
+    means = " ".join(f"WHEN {sql_text(v)} THEN {sql_number(m.mu)}" for v, m in needed.items())
+    prediction = clamp(add_up(f"CASE version {means} END", first.effect_columns, "zero"))
+    return first.catalogue.with_tables(rows, *tables).withColumn("prediction", prediction)
+
+
 def read_notes(spark: SparkSession, folder: str) -> dict[str, Any]:
     """What a stored model says about itself: its size, mean and terms, and its author's notes."""
     return json.loads(filesystem.read_text(spark, f"{folder}/{_MANIFEST}"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,6 +76,18 @@ class KeyedTable:
         measures = frame.agg(*_measures(frame, keys, metrics)).first().asDict()
         return cls._from_measures(frame, keys, measures)
 
+    @classmethod
+    def stacked(cls, tables: Mapping[str, KeyedTable], column: str) -> KeyedTable:
+        """Several tables of one shape as one, with the name of each as a further key."""
+        frames = (table.frame.withColumn(column, F.lit(name)) for name, table in tables.items())
+        return cls(
+            reduce(DataFrame.union, frames),
+            (*next(iter(tables.values())).keys, column),
+            sum(table.n_rows for table in tables.values()),
+            sum(t.n_bytes + t.n_rows * (_WORD_BYTES + len(name)) for name, t in tables.items()),
+            any(table.has_null_key for table in tables.values()),
+        )
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KeyedTable:
         """A table that ``save`` stored, without reading any of its rows."""
@@ -137,7 +149,7 @@ class KeyedTable:
         if self.fits_broadcast or not set(self.keys) <= set(rows.columns):
             return self
         wanted = KeyedTable.compute(rows.select(*self.keys).distinct(), self.keys)
-        near = self.buckets.near(wanted.frame) if self.buckets else self.frame
+        near = self.buckets.near(wanted.frame, wanted.n_rows) if self.buckets else self.frame
         if not wanted.fits_broadcast:
             return replace(self, frame=near, buckets=None)
         return KeyedTable.compute(lookup(near, wanted, how="left_semi"), self.keys)

@@ -12,7 +12,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +25,10 @@ SLOT_ROWS = 256
 SLOTS_PER_BUCKET = 1_024
 
 _MAX_BUCKETS = 65_536
-# Bounds on the slot numbers that leave the executors, and on the terms of the scan's filter.
-_MAX_WANTED_SLOTS = 65_536
-_MAX_RANGES = 64
+# Bounds on the slot numbers that leave the executors, and on the size of a reader's plan.
+_MAX_WANTED_KEYS = 65_536
+_MAX_SCANS = 16
+_RANGES_PER_SCAN = 64
 _LAYOUT = "_layout.json"
 
 
@@ -74,21 +75,22 @@ class KeyBuckets:
         """All rows."""
         return self.spark.read.schema(self.schema).parquet(self.folder).select(self.schema.names)
 
-    def near(self, wanted: DataFrame) -> DataFrame:
-        """The rows that have one of the keys in ``wanted``, and those that share their slots.
+    def near(self, wanted: DataFrame, n_keys: int) -> DataFrame:
+        """The rows that have one of the ``n_keys`` keys in ``wanted``, or share a slot with one.
 
         If the keys touch most of the table, it is all of it.
         """
-        most = min(self.n_slots // 2, _MAX_WANTED_SLOTS)
-        if not most:
+        if n_keys >= min(self.n_slots, _MAX_WANTED_KEYS) or self.n_slots == 1:
             return self.frame
-        found = wanted.select(self._slot()).distinct().limit(most + 1).collect()
-        if len(found) > most:
-            return self.frame
-        slots = np.sort([slot for (slot,) in found])
+        slots = np.unique([slot for (slot,) in wanted.select(self._slot()).distinct().collect()])
+        n_scans = min(math.ceil(len(slots) / _RANGES_PER_SCAN), _MAX_SCANS)
+        scans = map(self._scan, np.array_split(slots, n_scans)) if n_scans else ()
+        return reduce(DataFrame.union, filter(None, scans), self.frame.limit(0))
+
+    def _scan(self, slots: np.ndarray) -> DataFrame | None:
         buckets = ",".join(map(str, np.unique(slots // self.slots_per_bucket)))
         if not (folders := filesystem.glob(self.spark, f"{self.folder}/bucket={{{buckets}}}")):
-            return self.frame.limit(0)
+            return None
         slotted = T.StructType([*self.schema, T.StructField("_slot", T.LongType())])
         scan = self.spark.read.schema(slotted).parquet(*folders)
         return scan.where(_covering(slots)).select(self.schema.names)
@@ -100,6 +102,6 @@ class KeyBuckets:
 
 def _covering(slots: np.ndarray) -> str:
     """SQL for a few ranges that cover sorted slots. Parquet tests an IN list by its ends alone."""
-    widest_gaps = np.argsort(-np.diff(slots), kind="stable")[: _MAX_RANGES - 1]
+    widest_gaps = np.argsort(-np.diff(slots), kind="stable")[: _RANGES_PER_SCAN - 1]
     runs = np.split(slots, np.sort(widest_gaps) + 1)
     return " OR ".join(f"_slot >= {run[0]}L AND _slot <= {run[-1]}L" for run in runs)

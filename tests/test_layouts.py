@@ -38,7 +38,7 @@ def test_every_wanted_key_is_near(spark, tmp_path, monkeypatch, n_wanted):
     KeyBuckets.write(table, ["a", "b"], 100_000, str(tmp_path / "table"))
     stored = KeyBuckets.open(spark, str(tmp_path / "table"))
     wanted = table.where(f"(id div 2) % 7 = 0 AND id < {14 * n_wanted}")
-    near = stored.near(wanted.selectExpr("int(a) AS a", "b"))
+    near = stored.near(wanted.selectExpr("int(a) AS a", "b"), n_wanted)
     assert near.columns == table.columns and stored.frame.count() == 100_000
     assert wanted.count() == 2 * n_wanted and wanted.exceptAll(near).isEmpty()
     assert n_wanted != 3 or len(near.inputFiles()) <= 3 < len(stored.frame.inputFiles())
