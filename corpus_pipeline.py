@@ -64,7 +64,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, also if its id is null or repeated. A null or empty text is the end id.
     """
-    return jobs.with_checksums(jobs.placed_pieces(docs))
+    return jobs.placed_pieces(docs)
 
 
 STAGES = [
