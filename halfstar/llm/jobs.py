@@ -195,7 +195,10 @@ def pack_documents(
     with staging_scope():
         placed = placed_pieces(docs, window, tokenizer_dir)
         stored = publish_sequences(Results(spark, out_dir), SEQUENCES, placed, window)
-    return with_checksums(unpack(stored, window)).drop("ids")
+    checksum = ids_checksum().alias("ids_crc32")
+    return unpack(stored, window).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def placed_pieces(
@@ -216,14 +219,6 @@ def publish_sequences(
     return results.spark.read.schema(packed.schema).parquet(folder)
 
 
-def with_checksums(placed: DataFrame) -> DataFrame:
-    """Placed pieces, each with the ``ids_crc32`` of its ids."""
-    checksum = ids_checksum().alias("ids_crc32")
-    return placed.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
-
-
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ``conversations``, a log of events or finished turns, into text with a loss mask."""
     return chat.render(chat.fold_events(chat.as_log(read_input(spark, data_dir, "conversations"))))

@@ -27,6 +27,7 @@ from halfstar.llm.words import distinct_words, portions
 _PORTION_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 128
+_PIECE = "start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 _KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
 # Steps that never look across white space, and steps that discard it.
 _LOCAL_NORMALIZERS = (
@@ -112,10 +113,10 @@ class Encoder:
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
     """Encode each whole ``text``, add ``end_id``, and cut after every ``window`` ids.
 
-    A piece has its ``doc_id``, the ``start`` and ``length`` of its ids in the document, the
-    document's ``doc_tokens``, and the ``ids`` as little-endian unsigned numbers: of 16 bits if all
-    ids fit, and else of 32. A null or empty text is just ``end_id``. Every row is encoded, whatever
-    its id. The tokenizer file need only exist where the application starts.
+    A piece has its ``doc_id``, the ``start`` and ``length`` of its ids in the document, their
+    ``ids_crc32``, the document's ``doc_tokens``, and the ``ids`` as little-endian unsigned numbers:
+    of 16 bits if all ids fit, and else of 32. A null or empty text is just ``end_id``. Every row is
+    encoded, whatever its id. The tokenizer file need only exist where the application starts.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -133,10 +134,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
                 ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
                 yield _pieces(doc_ids[: len(texts)], ended, counts + 1, window)
                 doc_ids = doc_ids[len(texts) :]
+                # Arrow would keep what it has freed, beside the tokenizer, for the worker's life.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("doc_id", "string(text) AS text")
-    schema = f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary"
-    return texts.mapInArrow(cut, schema)
+    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {_PIECE}")
 
 
 def ids_checksum(ids: Column | str = "ids", length: Column | str = "length") -> Column:
@@ -174,12 +176,14 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, window: int)
     owners, starts = owners_of(n_pieces), window * ranges(0, n_pieces)
     lengths = np.minimum(sizes[owners] - starts, window)
     buffers = map(pa.py_buffer, (bounds_of(ids.itemsize * lengths).astype(np.int32), ids))
+    stored = pa.Array.from_buffers(pa.binary(), len(lengths), [None, *buffers])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "start": starts,
             "length": lengths,
+            "ids_crc32": _checksums(stored, pa.array(lengths)),
             "doc_tokens": sizes[owners],
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, *buffers]),
+            "ids": stored,
         }
     )
