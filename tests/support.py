@@ -52,7 +52,7 @@ def keep_zone(spark):
 
 @contextmanager
 def work_done(spark):
-    """Count the ``jobs`` of a block, and the records that they ``read`` and ``shuffled``."""
+    """Count a block's ``jobs``, the records ``read`` and ``shuffled``, and ``shuffled_bytes``."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().numTotalJobs()
     yield work
@@ -64,6 +64,7 @@ def work_done(spark):
     for stage in filter(tracker.getStageInfo, stages):
         figures = context.statusStore().lastStageAttempt(stage)
         work.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+        work.update(shuffled_bytes=figures.shuffleWriteBytes())
     work["jobs"] = len(jobs)
 
 
