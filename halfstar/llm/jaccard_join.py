@@ -4,8 +4,9 @@
 2. Each remaining set is seated in a tile, beside the sets that share its prefix shingles. A large
    group of near copies is dealt over many tiles.
 3. A signature tree joins each tile with itself, and its candidates are checked on the whole sets.
-4. A set that still shares a prefix shingle with another component in another tile visits that
-   tile, and a tree joins the visitors with the hosts.
+4. A set that still shares a prefix shingle with another component in another tile sends its short
+   signature ahead, once for a whole hall of tiles. It visits the tiles where that leaves a link
+   possible, and a tree joins the visitors with the hosts.
 
 Step 4 makes the result exact; the seating only decides how little is left for it. For components,
 pairs that are already connected are skipped, so the work on a group of near copies follows its
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import boxed, unboxed
+from halfstar.llm.screening import promising_tiles
 from halfstar.llm.shingles import prefixed_sets
 from halfstar.llm.signature_tree import BITMAP_WORDS, SignatureTree
 from halfstar.operators.graph import component_roots
@@ -38,6 +40,9 @@ from halfstar.session import default_settings
 # Every step ends in a stored table, after which its shuffle files are of no use.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LINKS = "doc_id long, other_id long, similarity double"
+_HALL_TILES = 32
+# A task screens as many visits as would fill this many tiles.
+_SCREENED_TILES = 64
 
 
 @dataclass(frozen=True)
@@ -156,14 +161,16 @@ class _Tiles:
         offers = hosting.groupBy("token", "tile").agg(
             F.max("rank").alias("best"), F.expr("max(IF(leading, rank, NULL)) AS best_leading")
         )
-        visits = stage(
+        asking = (
             claims.where("rank < top")
             .withColumnRenamed("tile", "home")
             .join(offers, "token")
             .where("tile <> home AND rank < IF(leading, best, best_leading)")
-            .select("doc_id", "label", "tile", "weight")
-            .distinct()
         )
+        meetings = self._screened(asking, hosting)
+        if meetings.isEmpty():
+            return self.copies.limit(0)
+        visits, hosting = meetings.where("side = 1"), meetings.where("side = 0")
         n_shifts = F.ceil(F.sum("weight") / self.tile_shingles).alias("n_shifts")
         shifts = KeyedTable.compute(visits.groupBy("tile").agg(n_shifts), ["tile"])
         visitors = lookup(visits, shifts).selectExpr(
@@ -175,6 +182,36 @@ class _Tiles:
         )
         return stage(self._join(visitors.union(in_each_shift)))
 
+    def _screened(self, asking: DataFrame, hosting: DataFrame) -> DataFrame:
+        """The visitors (``side`` 1) and hosts (0) of each tile whose signatures allow a link."""
+        threshold, kept = self.threshold, ["doc_id", "label", "weight", "side", "hall"]
+
+        def by_hall(places: DataFrame, side: int) -> DataFrame:
+            halls = places.selectExpr("*", f"{side}L AS side", f"tile DIV {_HALL_TILES} AS hall")
+            mask = F.expr(f"bit_or(shiftleft(1L, int(tile % {_HALL_TILES}))) AS tiles")
+            return halls.groupBy(*kept).agg(mask)
+
+        def screen(group: pa.Table) -> pa.Table:
+            tiles = promising_tiles(group, threshold)
+            return group.select(kept).append_column("tiles", pa.array(tiles)).filter(tiles != 0)
+
+        wishes = stage(by_hall(asking, side=1))
+        load = F.sum(F.col("weight") * F.bit_count("tiles")) / self.tile_shingles
+        n_shifts = F.ceil(load / _SCREENED_TILES).alias("n_shifts")
+        shifts = KeyedTable.compute(wishes.groupBy("hall").agg(n_shifts), ["hall"])
+        own = "IF(side = 1, array(pmod(xxhash64(doc_id), n_shifts)), sequence(0, n_shifts - 1))"
+        signatures = self.sets.select("doc_id", "n_shingles", "signature").dropna()
+        both = lookup(wishes.union(by_hall(hosting, side=0)), shifts, how="inner", like=wishes)
+        screened = (
+            both.join(signatures, "doc_id")
+            .selectExpr(*kept, "tiles", "n_shingles", "signature", f"explode({own}) AS shift")
+            .groupBy("hall", "shift")
+            .applyInArrow(screen, ", ".join(f"{name} long" for name in [*kept, "tiles"]))
+        )
+        places = f"filter(sequence(0, {_HALL_TILES - 1}), place -> bit_get(tiles, place) = 1)"
+        listed = screened.selectExpr("*", f"explode({places}) AS place")
+        return stage(listed.selectExpr(*kept, f"hall * {_HALL_TILES} + place AS tile").distinct())
+
     def _join(self, places: DataFrame) -> DataFrame:
         threshold, spanning = self.threshold, self.spanning
 

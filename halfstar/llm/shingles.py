@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.runs import bounds_of, packed, ranges, sums
+from halfstar.llm.screening import signature
 from halfstar.llm.words import Words, portions, window_hashes
 from halfstar.session import cores
 
@@ -33,6 +34,7 @@ _SETS = pa.schema(
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
         "fingerprint": pa.binary(),
+        "signature": pa.binary(),
         "shingles": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "n_leading": pa.int32(),
@@ -73,7 +75,7 @@ def prefixed_sets(
 ) -> DataFrame:
     """A row per document with ``n_shingles``. One that could have a partner also has:
 
-    - ``shingles``, its packed set, and that set's ``fingerprint``;
+    - ``shingles``, its packed set, and that set's ``fingerprint`` and ``signature``;
     - ``prefix``, without the shingles that no other document holds;
     - ``n_leading``: a partner of its own size or larger must hold one of the first so many.
     """
@@ -148,6 +150,7 @@ def _ranked(chunk: pa.Table, replies: pa.Table, width: int, threshold: Fraction)
             rarest = np.argsort(holders[start : start + size], kind="stable")
             rows[-1] |= {
                 "fingerprint": hashlib.sha256(shingles).digest()[:_FINGERPRINT_BYTES],
+                "signature": signature(shingles),
                 "shingles": shingles.tobytes(),
                 "prefix": shingles[rarest[n_own:n_prefix]].view(np.int64),
                 "n_leading": size - math.ceil(2 * threshold / (1 + threshold) * size) + 1 - n_own,

@@ -5,13 +5,16 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.jaccard_join import JaccardJoin
+from halfstar.llm.screening import promising_tiles, signature
 from halfstar.llm.signature_tree import SignatureTree
 from tests.llm.support import DOCS, ODD_TEXTS, documents, lower, plain_words, prose, with_clashes
+from tests.support import work_done
 
 # Tiles so small that groups fill many of them and visitors come in shifts.
 CRAMPED = {"max_chunk_bytes": 20_000, "tile_shingles": 900}
@@ -75,6 +78,50 @@ def test_every_link_between_different_sets_is_listed_once(spark, texts, percent)
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def templated(n_texts):
+    """Texts of 15 sentences from a bank of 40: all share shingles, and hardly any two link."""
+    draw, bank = random.Random(0), [" ".join(prose(seed, 12)) for seed in range(40)]
+    return [" ".join(draw.sample(bank, 15)) for _ in range(n_texts)]
+
+
+def test_near_copies_are_found_among_templated_texts(spark):
+    texts = templated(300)
+    texts += [text.split(" ", 25 + n % 20)[-1] for n, text in enumerate(texts[:60])]
+    sets = [shingles_of(text) for text in texts]
+    labels = smallest_reached(len(sets), all_links(sets))
+    found = JaccardJoin(tile_shingles=1500).components(documents(spark, texts))
+    assert [row.component_id for row in sorted(found.collect())] == labels
+    assert 300 < len(set(labels)) < 360
+
+
+def test_twice_the_templated_texts_take_about_twice_the_shuffle(spark):
+    def shuffled(n_texts):
+        with work_done(spark) as work:
+            JaccardJoin().components(documents(spark, templated(n_texts))).collect()
+        return work["shuffled_bytes"]
+
+    assert 0 < shuffled(12_000) <= 2.5 * shuffled(6_000)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 20), st.integers(1, 150), st.integers(0, 5)), min_size=1),
+    st.sampled_from([30, 80, 100]),
+)
+def test_screening_never_calls_off_a_visit_that_would_link(spans, percent):
+    tokens = np.random.default_rng(0).integers(2**64, size=170, dtype=np.uint64)
+    sets = [tokens[start : start + size] for start, size, _ in spans]
+    sides = [place % 2 for *_, place in spans]
+    tiles = [0b011 if place % 2 else 1 << place // 2 for *_, place in spans]
+    columns = {"n_shingles": [*map(len, sets)], "signature": [*map(signature, sets)]}
+    table = pa.table({**columns, "label": range(len(sets)), "side": sides, "tiles": tiles})
+    kept = promising_tiles(table, Fraction(percent, 100))
+    assert not (kept & ~np.array(tiles)).any()
+    for one, other in all_links([set(own) for own in sets], percent):
+        if sides[one] != sides[other]:
+            assert kept[one] & kept[other] == tiles[one] & tiles[other]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (2**62, "a b"), *[(-5, "A  b")] * 2, (7, "c"), (7, "a b"), (8, "c")]
     docs = with_clashes(spark.createDataFrame([*rows, (9, None)], DOCS), "root", "row", "chunk")
