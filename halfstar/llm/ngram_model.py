@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 from halfstar.functions.runs import bounds_of, owners_of, sums
 from halfstar.llm.learning import Adam, Sample, minibatches, prior_logit, sigmoid
+from halfstar.llm.long_texts import LongText, runs
 from halfstar.llm.words import Words, mix, portions
 
 _BUCKET_BITS = 15
@@ -64,6 +65,14 @@ class NgramModel:
             logits += sums(weights.take(buckets), bounds) / np.maximum(np.diff(bounds), 1)
         return sigmoid(logits)
 
+    def long_probability(self, text: LongText) -> np.ndarray:
+        """The same for one long text, whose weights are added up slice by slice."""
+        totals, sizes = np.zeros((2, _N_KINDS))
+        for kind, buckets in _sliced_ngrams(text):
+            totals[kind] += self.weights[kind].take(buckets).sum(dtype=float)
+            sizes[kind] += len(buckets)
+        return sigmoid(self.bias + (totals / np.maximum(sizes, 1)).sum(keepdims=True))
+
 
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and shift that make ``logits`` true log odds (Platt, Probabilistic Outputs, 1999).
@@ -89,20 +98,42 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def _ngrams(texts: pa.Array, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind, the bucket of the n-gram that ends at each place, and the texts' bounds."""
-    yield (words.hashes >> 64 - _BUCKET_BITS).view(np.int64), words.bounds
-    previous = np.roll(words.hashes, 1)
-    previous[words.bounds[:-1][words.counts > 0]] = 0
+    for buckets in _word_ngrams(words.hashes, words.bounds[:-1][words.counts > 0]):
+        yield buckets, words.bounds
+    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+    for buckets in _letter_ngrams(words.data.tobytes().decode(), bounds[:-1]):
+        yield buckets, bounds
+
+
+def _sliced_ngrams(text: LongText) -> Iterator[tuple[int, np.ndarray]]:
+    """Each kind with the buckets of a slice. The end of one slice leads into the next."""
+    for start, stop in runs(len(text.hashes)):
+        n_leading = min(start, 1)
+        for kind, buckets in enumerate(_word_ngrams(text.hashes[start - n_leading : stop], 0)):
+            yield kind, buckets[n_leading:]
+    lead = ""
+    for letters in chain(text.letters(), "\n"):
+        for kind, buckets in enumerate(_letter_ngrams(lead + letters, 0), start=2):
+            yield kind, buckets[len(lead) :]
+        lead = (lead + letters)[-2:]
+
+
+def _word_ngrams(hashes: np.ndarray, firsts: np.ndarray | int) -> Iterator[np.ndarray]:
+    yield (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+    previous = np.roll(hashes, 1)
+    previous[firsts] = 0
     # Hashing a pair by its difference gives all doubled words one bucket, which can be learnt.
-    yield (mix(words.hashes - previous) >> 64 - _BUCKET_BITS).view(np.int64), words.bounds
+    yield (mix(hashes - previous) >> 64 - _BUCKET_BITS).view(np.int64)
 
-    letters = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+
+def _letter_ngrams(joined: str, firsts: np.ndarray | int) -> Iterator[np.ndarray]:
+    letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     hashes = letters * _MULTIPLIER
     for _ in ("pairs", "triples"):
         hashes = np.roll(hashes, 1)
-        hashes[bounds[:-1]] = _LINE_FEED
+        hashes[firsts] = _LINE_FEED
         hashes = (hashes + letters) * _MULTIPLIER
-        yield hashes >> 32 - _BUCKET_BITS, bounds
+        yield hashes >> 32 - _BUCKET_BITS
 
 
 def _sparse_vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -8,6 +8,7 @@ weighs the encodings, and their weighted mean is scored. Only the text is an inp
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.runs import bounds_of, owners_of, ranges
 from halfstar.llm.learning import Adam, Sample, minibatches, prior_logit, sigmoid
+from halfstar.llm.long_texts import LongText, bounded_portions, runs
 from halfstar.llm.words import Words, portions, repeated
 
 PASSAGE_WORDS = 32
@@ -77,21 +79,20 @@ class QualityClassifier:
     def assess(self, text: Column | str) -> Column:
         """A struct: ``score`` from 0 to 1, ``n_passages`` and the most attended ``top_passage``.
 
-        All passages count, however long the text. A null, empty or blank text is one empty passage.
+        All passages count, however long the text: a very long one is encoded in slices. A null,
+        empty or blank text is one empty passage. Of equally attended passages the first is the top.
         """
 
         @F.arrow_udf("score double, n_passages long, top_passage long")
         def assess(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._assess(some) for some in portions(texts)])
+            return pa.concat_arrays([self._assess(some) for some in bounded_portions(texts)])
 
         return assess(text)
 
     def forward(self, features: np.ndarray, counts: np.ndarray) -> _Pass:
         """Score documents whose passages lie end to end, ``counts`` of them for each."""
         weights, firsts, owners = self.weights, bounds_of(counts)[:-1], owners_of(counts)
-        encoded = np.tanh(features.astype(float) @ weights["encoder"])
-        content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])
-        logits = (content * gate) @ weights["attention"]
+        encoded, content, gate, logits = self._encode(features)
         attention = np.exp(logits - np.maximum.reduceat(logits, firsts)[owners])
         attention /= np.add.reduceat(attention, firsts)[owners]
         pooled = np.add.reduceat(attention[:, None] * encoded, firsts)
@@ -121,12 +122,30 @@ class QualityClassifier:
             "bias": errors.sum(keepdims=True),
         }
 
-    def _assess(self, texts: pa.Array) -> pa.StructArray:
+    def _encode(self, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        weights = self.weights
+        encoded = np.tanh(features.astype(float) @ weights["encoder"])
+        content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])
+        return encoded, content, gate, (content * gate) @ weights["attention"]
+
+    def _assess(self, texts: pa.Array | LongText) -> pa.StructArray:
+        columns = self._score_long(texts) if isinstance(texts, LongText) else self._score(texts)
+        return pa.StructArray.from_arrays(columns, ["score", "n_passages", "top_passage"])
+
+    def _score(self, texts: pa.Array) -> list[np.ndarray]:
         features, counts = passage_features(texts)
         result, firsts = self.forward(features, counts), bounds_of(counts)[:-1]
         top = np.lexsort((-result.attention, owners_of(counts)))[firsts] - firsts
-        names = ["score", "n_passages", "top_passage"]
-        return pa.StructArray.from_arrays([result.scores, counts, top], names)
+        return [result.scores, counts, top]
+
+    def _score_long(self, text: LongText) -> list[np.ndarray]:
+        """The scorer is linear, so of each encoding only its product with the scorer is kept."""
+        encodings = map(self._encode, _sliced_features(text))
+        kept = [(encoded @ self.weights["scorer"], logits) for encoded, *_, logits in encodings]
+        values, logits = np.concatenate(kept, axis=1)
+        attention = np.exp(logits - logits.max())
+        score = sigmoid(attention @ values / attention.sum() + self.weights["bias"])
+        return [score, np.array([len(logits)]), attention.argmax(keepdims=True)]
 
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +159,27 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
     firsts, owners = bounds_of(counts), words.owners
     passages = firsts[owners] + ranges(0, words.counts) * counts[owners] // words.counts[owners]
-    n_passages, lengths = firsts[-1], words.ends - words.starts
+    echoes = (words.hashes == np.roll(words.hashes, 1)) & (ranges(0, words.counts) > 0)
+    in_phrase = words.in_repeated_window(_REPEAT_WIDTH)
+    return _features(words, passages, firsts[-1], echoes, in_phrase), counts
+
+
+def _sliced_features(text: LongText) -> Iterator[np.ndarray]:
+    """The ``passage_features`` of one long text, for a run of passages at a time."""
+    n_words, in_phrase = len(text.hashes), text.in_repeated_window(_REPEAT_WIDTH)
+    n_passages = max(-(-n_words // PASSAGE_WORDS), 1)
+    echoes = np.concatenate([[False], text.hashes[1:] == text.hashes[:-1]])
+    for start, end in runs(n_passages, PASSAGE_WORDS):
+        first, stop = (-(-passage * n_words // n_passages) for passage in (start, end))
+        passages = np.arange(first, stop) * n_passages // n_words - start
+        repeats = (flags[first:stop] for flags in (echoes, in_phrase))
+        yield _features(text.words(first, stop), passages, end - start, *repeats)
+
+
+def _features(
+    words: Words, passages: np.ndarray, n_passages: int, echoes: np.ndarray, in_phrase: np.ndarray
+) -> np.ndarray:
+    lengths = words.ends - words.starts
 
     def shares(places: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.ndarray:
         cells = np.bincount(places * n_kinds + kinds, minlength=n_passages * n_kinds)
@@ -149,8 +188,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     # A word's bytes include the first one of the white space after it.
     spelling = words.data[~(words.is_space & np.roll(words.is_space, 1))]
-    echoes = (words.hashes == np.roll(words.hashes, 1)) & (ranges(0, words.counts) > 0)
-    repeats = (echoes, repeated(words.hashes, passages), words.in_repeated_window(_REPEAT_WIDTH))
+    repeats = (echoes, repeated(words.hashes, passages), in_phrase)
     histograms = (
         shares(passages.repeat(lengths + 1), _KIND_OF_BYTE.take(spelling), len(_BYTE_KINDS) + 1),
         shares(passages, np.minimum(lengths, _N_LENGTHS) - 1, _N_LENGTHS),
@@ -162,4 +200,4 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.bincount(passages, minlength=n_passages) / PASSAGE_WORDS,
         np.ones(n_passages),
     ]
-    return np.column_stack(columns).astype(np.float32), counts
+    return np.column_stack(columns).astype(np.float32)

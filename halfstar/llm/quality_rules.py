@@ -5,6 +5,8 @@ A single pass over each Arrow batch finds the words once for both. Nothing is sh
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from halfstar.functions.runs import sums
+from halfstar.llm.long_texts import LongText, bounded_portions
 from halfstar.llm.ngram_model import NgramModel
-from halfstar.llm.words import Words, portions, within
+from halfstar.llm.words import Words, within
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WIDTH = 8
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+_LINE_WITH_WORD = re.compile(rb"(?m)^[^\S\n]*\S.*")
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, probability double"
@@ -39,20 +43,24 @@ class QualityRules:
         """A struct of the counts of ``measure``, ``base_failed``, ``kept`` and ``probability``.
 
         ``base_failed`` says that a rule on counts rejects the text. A value equal to its threshold
-        passes. A null text is empty: all its counts are 0 and it fails.
+        passes. A null text is empty: all its counts are 0 and it fails. A very long text is judged
+        whole, but read in slices.
         """
 
         @F.arrow_udf(_VERDICT)
         def judge(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._judge(some) for some in portions(texts)])
+            return pa.concat_arrays([self._judge(some) for some in bounded_portions(texts)])
 
         return judge(text)
 
-    def _judge(self, texts: pa.Array) -> pa.StructArray:
-        words = Words(texts)
-        counts, probability = measure(words), self.model.probabilities(texts, words)
-        repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_percent * words.counts
-        failed = (words.counts < self.min_words) | repetitive
+    def _judge(self, texts: pa.Array | LongText) -> pa.StructArray:
+        if isinstance(texts, LongText):
+            counts, probability = _measure_long(texts), self.model.long_probability(texts)
+        else:
+            words = Words(texts)
+            counts, probability = measure(words), self.model.probabilities(texts, words)
+        repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"]
+        failed = (counts["n_words"] < self.min_words) | repetitive
         kept = ~failed & (probability >= self.min_probability)
         verdict = {**counts, "base_failed": failed, "kept": kept, "probability": probability}
         return pa.StructArray.from_arrays(list(verdict.values()), list(verdict))
@@ -62,17 +70,33 @@ def measure(words: Words) -> dict[str, np.ndarray]:
     """For each text: its words, the code points in them and its ``SYMBOLS``; its lines that have a
     word and equal an earlier line; and its words in a ``REPEAT_WIDTH`` window that it holds twice.
     """
-    data = words.data
-    opens_letter = (data & 0xC0) != 0x80
     return {
-        "n_words": words.counts,
-        "word_chars": sums(opens_letter & ~words.is_space, words.byte_bounds),
-        "n_symbols": sums(_IS_SYMBOL.take(data), words.byte_bounds),
+        **_additive_counts(words),
         "n_dup_lines": _repeated_lines(words),
         "n_repeat_words": sums(words.in_repeated_window(REPEAT_WIDTH), words.bounds),
     }
 
 
+def _measure_long(text: LongText) -> dict[str, np.ndarray]:
+    totals = Counter()
+    for _, piece in text.slices():
+        totals.update({name: n.item() for name, n in _additive_counts(Words(piece)).items()})
+    lines = np.fromiter((hash(line[0]) for line in _LINE_WITH_WORD.finditer(text.data)), np.int64)
+    lines.sort()
+    totals["n_dup_lines"] = np.count_nonzero(lines[1:] == lines[:-1])
+    totals["n_repeat_words"] = np.count_nonzero(text.in_repeated_window(REPEAT_WIDTH))
+    return {name: np.array([total]) for name, total in totals.items()}
+
+
+def _additive_counts(words: Words) -> dict[str, np.ndarray]:
+    opens_letter = (words.data & 0xC0) != 0x80
+    return {
+        "n_words": words.counts,
+        "word_chars": sums(opens_letter & ~words.is_space, words.byte_bounds),
+        "n_symbols": sums(_IS_SYMBOL.take(words.data), words.byte_bounds),
+    }
+
+
 def _repeated_lines(words: Words) -> np.ndarray:
     ends = np.flatnonzero(words.data == ord("\n"))
     has_word = np.diff(np.searchsorted(words.starts, ends), prepend=0) > 0

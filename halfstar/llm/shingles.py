@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 from fractions import Fraction
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.runs import bounds_of, packed, ranges, sums
+from halfstar.llm.long_texts import LongText, bounded_portions
 from halfstar.llm.screening import signature
-from halfstar.llm.words import Words, portions, window_hashes
+from halfstar.llm.words import Words, window_hashes
 from halfstar.session import cores
 
 _SETS = pa.schema(
@@ -46,30 +47,44 @@ _USUAL_CHUNK_BYTES = 6 * 2**20
 _MESSAGE_TEXT = 110
 
 
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, laid end to end, and how many each has.
 
     A to Z are lower-cased. A text of fewer than ``width`` words is one shingle, unless it has none.
     """
-    hashes, counts = [], []
-    for some in portions(texts):
-        words = Words(pc.ascii_lower(some))
-        # Zeros follow each text, so a short one fills a window without reaching the next text.
-        spaced_bounds = bounds_of(words.counts + width - 1)
-        spaced = np.zeros(spaced_bounds[-1], np.uint64)
-        spaced[ranges(spaced_bounds[:-1], words.counts)] = words.hashes
-        n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
-        windows = window_hashes(spaced, width)[ranges(spaced_bounds[:-1], n_windows)]
-        bounds = bounds_of(n_windows)
-        for start, stop in pairwise(bounds.tolist()):
-            windows[start:stop].sort()
-        is_new = windows != np.roll(windows, 1)
-        is_new[bounds[:-1][n_windows > 0]] = True
-        hashes.append(windows[is_new])
-        counts.append(sums(is_new, bounds))
+    parts = chain.from_iterable(bounded_portions(batch, lowered=True) for batch in texts.chunks)
+    hashes, counts = zip(*(_distinct_windows(some, width) for some in parts), strict=True)
     return np.concatenate(hashes), np.concatenate(counts)
 
 
+def _distinct_windows(texts: pa.Array | LongText, width: int) -> tuple[np.ndarray, np.ndarray]:
+    windows, n_windows = (_long_windows if isinstance(texts, LongText) else _windows)(texts, width)
+    bounds = bounds_of(n_windows)
+    for start, stop in pairwise(bounds.tolist()):
+        windows[start:stop].sort()
+    is_new = _is_first(windows)
+    is_new[bounds[:-1][n_windows > 0]] = True
+    counts = sums(is_new, bounds)
+    return windows[is_new], counts
+
+
+def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(texts)
+    # Zeros follow each text, so a short one fills a window without reaching the next text.
+    spaced_bounds = bounds_of(words.counts + width - 1)
+    spaced = np.zeros(spaced_bounds[-1], np.uint64)
+    spaced[ranges(spaced_bounds[:-1], words.counts)] = words.hashes
+    n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
+    return window_hashes(spaced, width)[ranges(spaced_bounds[:-1], n_windows)], n_windows
+
+
+def _long_windows(text: LongText, width: int) -> tuple[np.ndarray, np.ndarray]:
+    windows, n_lacking = text.windows(width), width - len(text.hashes)
+    if 0 < n_lacking < width:
+        windows = window_hashes(np.pad(text.hashes, (0, n_lacking)), width)
+    return windows, np.array([len(windows)])
+
+
 def prefixed_sets(
     docs: DataFrame, width: int, threshold: Fraction, max_chunk_bytes: int
 ) -> DataFrame:
@@ -109,9 +124,10 @@ def _questions(chunk: pa.Table, width: int, n_buckets: int) -> pa.Table:
     Shingles that this confuses are counted together. That is still one order for all documents,
     and it can only make a shingle look shared, so no link is lost.
     """
-    hashes, _ = shingle_hashes(chunk["text"].combine_chunks(), width)
-    distinct, counts = np.unique(hashes, return_counts=True)
-    buckets, sizes = np.unique(((distinct >> 32) * n_buckets) >> 32, return_counts=True)
+    distinct, counts = _tallied(shingle_hashes(chunk["text"], width)[0])
+    lowest = -(-(np.arange(n_buckets) << 32) // n_buckets) << 32
+    sizes = np.diff(np.searchsorted(distinct, lowest.view(np.uint64)), append=len(distinct))
+    buckets, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
     return pa.table(
         {
             "sender": np.full(len(buckets), chunk["chunk"][0].as_py(), np.int32),
@@ -122,6 +138,26 @@ def _questions(chunk: pa.Table, width: int, n_buckets: int) -> pa.Table:
     )
 
 
+def _tallied(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes and their counts. Sorts in place, to spare a copy."""
+    hashes.sort()
+    firsts = np.flatnonzero(_is_first(hashes)).astype(np.uint32)
+    return hashes[firsts], np.diff(firsts, append=np.uint32(len(hashes)))
+
+
+def _holders(hashes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The total of each hash, given those of the distinct ones in ascending order."""
+    order, holders = np.argsort(hashes).astype(np.uint32), np.empty(len(hashes), np.uint32)
+    holders[order] = totals[np.cumsum(_is_first(hashes[order]), dtype=np.uint32) - 1]
+    return holders
+
+
+def _is_first(ascending: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ascending), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_first[1:])
+    return is_first
+
+
 def _replies(questions: pa.Table) -> pa.Table:
     _, places = np.unique(_unpacked(questions["keys"]), return_inverse=True)
     totals = np.bincount(places, _unpacked(questions["counts"])).clip(max=2**32 - 1)
@@ -132,9 +168,9 @@ def _replies(questions: pa.Table) -> pa.Table:
 
 
 def _ranked(chunk: pa.Table, replies: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    hashes, sizes = shingle_hashes(chunk["text"].combine_chunks(), width)
-    totals = _unpacked(replies.sort_by("bucket")["totals"])
-    holders, bounds = totals[np.unique(hashes, return_inverse=True)[1]], bounds_of(sizes)
+    hashes, sizes = shingle_hashes(chunk["text"], width)
+    holders = _holders(hashes, _unpacked(replies.sort_by("bucket")["totals"]))
+    bounds = bounds_of(sizes)
     rows = []
     for doc_id, start, size, n_own in zip(
         chunk["doc_id"].to_pylist(),

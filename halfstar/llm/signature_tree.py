@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.functions.runs import owners_of
-
 BITMAP_WORDS = 128
 
 _FAN_OUT = 4
@@ -59,7 +57,8 @@ class SignatureTree:
         size_classes = np.floor(_SIZE_CLASSES_PER_DOUBLING * np.log2(sizes))
         self.order = np.lexsort((np.array([tokens[0] for tokens in sets]), size_classes))
         bits = np.zeros((len(sets), 64 * BITMAP_WORDS), bool)
-        bits[owners_of(sizes), np.concatenate(sets) % bits.shape[1]] = True
+        for own, tokens in zip(bits, sets, strict=True):
+            own[(tokens % len(own)).view(np.int64)] = True
         bitmaps, sizes = np.packbits(bits, axis=1).view(np.uint64)[self.order], sizes[self.order]
         hidden = sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
         self.levels = [_Nodes(bitmaps, sizes, sizes, hidden)]
