@@ -13,8 +13,9 @@ pairs that are already connected are skipped, so the work on a group of near cop
 size and not its number of pairs.
 
 Documents have an integer ``doc_id`` and a ``text``. A null, empty or blank text has no shingles
-and links to nothing, and neither does a row without an id. Rows that share an id are one document
-to the others. Other columns are not looked at, and an empty table gives an empty result.
+and links to nothing, and neither does a row without an id. A very long text is shingled whole, in
+slices. Rows that share an id are one document to the others, and each of them keeps its own result
+row. Other columns are not looked at, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from halfstar.session import default_settings
 # Every step ends in a stored table, after which its shuffle files are of no use.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LINKS = "doc_id long, other_id long, similarity double"
+_ROWS_AT_ONCE = 2**16
 _HALL_TILES = 32
 # A task screens as many visits as would fill this many tiles.
 _SCREENED_TILES = 64
@@ -66,7 +68,7 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches."""
         sets, roots = self._roots(docs)
-        found = lookup(sets.select("doc_id", "n_shingles"), roots)
+        found = _one_per_row(lookup(sets.select("doc_id", "n_rows", "n_shingles"), roots))
         return found.selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id")
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
@@ -222,6 +224,12 @@ class _Tiles:
         return places.join(shingles, "doc_id").groupBy("tile", "shift").applyInArrow(join, _LINKS)
 
 
+def _one_per_row(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``n_rows`` times, in two steps so that no array grows with that count."""
+    runs = counted.selectExpr("*", f"explode(sequence(n_rows, 1, -{_ROWS_AT_ONCE})) AS n_left")
+    return runs.selectExpr("*", f"explode(sequence(1, least(n_left, {_ROWS_AT_ONCE}))) AS copy")
+
+
 def _copies(sets: DataFrame) -> KeyedTable:
     """The documents whose set is also that of a smaller id, the smallest being ``other_id``."""
     named = sets.select("doc_id", "fingerprint")

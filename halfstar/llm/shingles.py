@@ -33,6 +33,7 @@ from halfstar.session import cores
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
+        "n_rows": pa.int64(),
         "n_shingles": pa.int64(),
         "fingerprint": pa.binary(),
         "signature": pa.binary(),
@@ -42,6 +43,7 @@ _SETS = pa.schema(
     }
 )
 _FINGERPRINT_BYTES = 16
+_ID_CLASSES = 1024
 _USUAL_CHUNK_BYTES = 6 * 2**20
 # The bytes of text whose shingles should travel in one message, at least.
 _MESSAGE_TEXT = 110
@@ -88,18 +90,18 @@ def _long_windows(text: LongText, width: int) -> tuple[np.ndarray, np.ndarray]:
 def prefixed_sets(
     docs: DataFrame, width: int, threshold: Fraction, max_chunk_bytes: int
 ) -> DataFrame:
-    """A row per document with ``n_shingles``. One that could have a partner also has:
+    """A row with ``n_shingles`` for ``n_rows`` equal rows. One that could have a partner also has:
 
     - ``shingles``, its packed set, and that set's ``fingerprint`` and ``signature``;
     - ``prefix``, without the shingles that no other document holds;
     - ``n_leading``: a partner of its own size or larger must hold one of the first so many.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    n_bytes = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 64L)").first()[0] or 0
+    counted, n_bytes = _counted(texts)
     # Each chunk writes to every bucket. Growing with the root of the text keeps the messages long.
     chunk_bytes = min(max(_USUAL_CHUNK_BYTES, math.sqrt(_MESSAGE_TEXT * n_bytes)), max_chunk_bytes)
     n_chunks = max(math.ceil(n_bytes / chunk_bytes), cores(docs.sparkSession))
-    dealt = texts.withColumn("chunk", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_chunks}))"))
+    dealt = counted.withColumn("chunk", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_chunks}))"))
 
     def ask(chunk: pa.Table) -> pa.Table:
         return _questions(chunk, width, n_chunks)
@@ -118,6 +120,22 @@ def prefixed_sets(
     return answered.applyInArrow(rank, from_arrow_schema(_SETS))
 
 
+def _counted(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with the ``n_rows`` that each stands for, and the bytes of all.
+
+    Equal rows share a chunk, so a mass of them is merged first. That shuffle is spared unless the
+    fullest class of hashed ids has far more rows than chance would give it.
+    """
+    classes = texts.groupBy(F.pmod(F.xxhash64("doc_id"), _ID_CLASSES)).agg(
+        F.expr("count(*) AS n"), F.expr("sum(coalesce(octet_length(text), 0) + 64L) AS n_bytes")
+    )
+    uneven = "max(n) > avg(n) + 8 * sqrt(avg(n)) + 8"
+    n_bytes, has_mass = classes.selectExpr("coalesce(sum(n_bytes), 0)", uneven).first()
+    if has_mass:
+        return texts.groupBy("doc_id", "text").agg(F.expr("count(*) AS n_rows")), n_bytes
+    return texts.selectExpr("*", "1L AS n_rows"), n_bytes
+
+
 def _questions(chunk: pa.Table, width: int, n_buckets: int) -> pa.Table:
     """A hash's upper half picks its bucket, and only its lower half is sent.
 
@@ -172,14 +190,15 @@ def _ranked(chunk: pa.Table, replies: pa.Table, width: int, threshold: Fraction)
     holders = _holders(hashes, _unpacked(replies.sort_by("bucket")["totals"]))
     bounds = bounds_of(sizes)
     rows = []
-    for doc_id, start, size, n_own in zip(
+    for doc_id, n_rows, start, size, n_own in zip(
         chunk["doc_id"].to_pylist(),
+        chunk["n_rows"].to_numpy().tolist(),
         bounds[:-1].tolist(),
         sizes.tolist(),
         sums(holders == 1, bounds).tolist(),
         strict=True,
     ):
-        rows.append({"doc_id": doc_id, "n_shingles": size})
+        rows.append({"doc_id": doc_id, "n_rows": n_rows, "n_shingles": size})
         n_prefix = size - math.ceil(threshold * size) + 1
         if doc_id is not None and n_own < min(n_prefix, size):
             shingles = hashes[start : start + size]

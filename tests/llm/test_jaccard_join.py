@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.screening import promising_tiles, signature
+from halfstar.llm.shingles import prefixed_sets
 from halfstar.llm.signature_tree import SignatureTree
 from tests.llm.support import DOCS, ODD_TEXTS, documents, lower, plain_words, prose, with_clashes
 from tests.support import work_done
@@ -130,6 +131,13 @@ def test_odd_ids_and_clashing_columns(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["-5", "-5", "9", "None"]
 
 
+def test_a_mass_of_equal_rows_is_shingled_once_and_keeps_all_its_rows(spark):
+    docs = documents(spark, ["a  b", "c"]).union(spark.range(70_000).selectExpr("5L", "'A b'"))
+    assert prefixed_sets(docs, 5, Fraction(4, 5), 2**20).count() == 3
+    found = JaccardJoin().components(docs).groupBy("doc_id", "n_shingles", "component_id").count()
+    assert sorted(found.collect()) == [(0, 1, 0, 1), (1, 1, 1, 1), (5, 1, 0, 70_000)]
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 

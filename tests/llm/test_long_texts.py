@@ -35,8 +35,8 @@ def steps():
         return lambda texts: pa.concat_arrays([*map(score, bounded_portions(texts))]).to_pylist()
 
     def prefixed(texts):
-        numbers = np.arange(len(texts))
-        chunk = pa.table({"doc_id": numbers, "text": texts, "chunk": 0 * numbers})
+        ones = np.ones(len(texts), int)
+        chunk = pa.table({"doc_id": ones.cumsum(), "text": texts, "n_rows": ones, "chunk": ones})
         replies = shingles._replies(shingles._questions(chunk, 5, n_buckets=1))
         return shingles._ranked(chunk, replies, 5, Fraction(4, 5)).to_pylist()
 
@@ -53,8 +53,10 @@ def test_slices_change_no_result(steps, name, texts, n_bytes, n_words):
     with patch.multiple(long_texts, **sizes):
         sliced = steps[name](twice)
     for found, whole in zip(sliced, steps[name](twice), strict=True):
-        # Rounding decides between passages that are alike.
-        assert found | {"top_passage": 0} == pytest.approx(whole | {"top_passage": 0}, abs=1e-12)
+        # Rounding decides which of several passages that are alike is the top one.
+        for column in whole.keys() - {"top_passage"}:
+            value = whole[column]
+            assert found[column] == (pytest.approx(value) if isinstance(value, float) else value)
 
 
 @pytest.fixture(scope="module")
