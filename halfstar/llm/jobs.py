@@ -229,7 +229,7 @@ def audit_conversations(events: DataFrame) -> DataFrame:
 
     The turn numbers alone show which conversations have one part, and these are digested where
     they lie. A digest is of one string, so for the others this step, unlike the rendering, has to
-    bring the parts together.
+    bring the parts together. Each of the two texts is gathered on its own.
     """
     formatted, line_feed = F.col("formatted"), F.lit("\n")
     rendered = chat.render(chat.fold_events(events))
@@ -243,28 +243,22 @@ def audit_conversations(events: DataFrame) -> DataFrame:
     parts = parsed.withColumns(texts).selectExpr(
         "conv_id",
         "divided",
-        "size(turns) AS n_turns",
-        "length(loss) AS loss_chars",
-        "length(formatted) AS formatted_chars",
-        """struct(isnull(part), part, IF(divided, lines, sha2(lines, 256)) AS lines,
-            IF(divided, loss, sha2(loss, 256)) AS loss) AS part""",
+        "part",
+        """stack(2, false, lines, size(turns), length(formatted), true, loss, 0, length(loss))
+            AS (masked, text, n_turns, n_chars)""",
     )
-    whole = parts.groupBy("conv_id", "divided").agg(
-        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
-        F.sort_array(F.collect_list("part")).alias("parts"),
+    part = F.expr("struct(isnull(part), part, IF(divided, text, sha2(text, 256)) AS text)")
+    joined = F.array_join(F.sort_array(F.collect_list(part))["text"], "")
+    digests = parts.groupBy("conv_id", "divided", "masked").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "n_chars")),
+        F.when(F.col("divided"), F.sha2(joined, 256)).otherwise(joined).alias("digest"),
     )
-
-    def digest(text: str) -> Column:
-        joined = F.array_join(f"parts.{text}", "")
-        return F.when(F.col("divided"), F.sha2(joined, 256)).otherwise(joined)
-
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        digest("lines").alias("turns_sha256"),
-        "loss_chars",
-        digest("loss").alias("loss_sha256"),
-        "formatted_chars",
+    return digests.groupBy("conv_id").agg(
+        F.expr("sum(n_turns) AS n_turns"),
+        F.expr("max(digest) FILTER (WHERE NOT masked) AS turns_sha256"),
+        F.expr("sum(n_chars) FILTER (WHERE masked) AS loss_chars"),
+        F.expr("max(digest) FILTER (WHERE masked) AS loss_sha256"),
+        F.expr("sum(n_chars) FILTER (WHERE NOT masked) AS formatted_chars"),
     )
 
 
