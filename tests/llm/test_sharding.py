@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 
 from halfstar.llm.frames import numbered
 from halfstar.llm.sharding import MAP_NAME, SlotMap, write_shards
@@ -32,6 +33,23 @@ def test_shards_are_level_and_keep_copies_together(spark, texts, tmp_path):
     assert {row.note for row in stored} == {"mine"}
 
 
+def test_slots_and_shards_match_a_plain_greedy_deal(spark, texts):
+    def slot_of(text):
+        return (42 if text is None else xxhash.xxh64_intdigest(text.encode(), seed=42)) % 4096
+
+    stored, sizes, loads, homes = texts + texts[:50] + ODD_TEXTS, Counter(), [0] * 8, {}
+    for text in stored:
+        sizes[slot_of(text)] += len((text or "").encode()) + 1
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        homes[slot] = loads.index(min(loads))
+        loads[homes[slot]] += sizes[slot]
+    docs = documents(spark, stored)
+    slots = SlotMap.plan(docs, 8)
+    assert slots.slot_bytes == tuple(sizes[slot] for slot in range(4096))
+    found = [(row.virtual_slot, row.shard) for row in sorted(slots.assign(docs).collect())]
+    assert found == [(slot_of(text), homes[slot_of(text)]) for text in stored]
+
+
 def test_a_group_larger_than_a_shard_is_spread_only_on_request(spark, texts):
     docs = documents(spark, texts + [texts[40]] * 1000)
     slots, whole = (SlotMap.plan(docs, 8, spread_oversized=choice) for choice in (True, False))

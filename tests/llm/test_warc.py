@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
@@ -60,6 +61,22 @@ def test_pages_make_the_round_trip(spark, tmp_path, either_join):
     assert sum(one.startswith(b"WARC/1.1") for _, *rest in files for one in rest) == len(records)
 
 
+def test_random_pages_are_archived_as_a_plain_dictionary_of_payloads_says(spark, tmp_path):
+    draw = random.Random(0)
+    htmls = [None, *("".join(draw.choices("aé\r\n", k=draw.randint(70, 90))) for _ in range(150))]
+    ids = draw.sample(range(-500, 500), 400)
+    rows = [(n, f"http://example.org/{n}", draw.choice(htmls)) for n in ids]
+    spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, None))
+    assert sorted(jobs.archive_pages(spark, str(tmp_path)).collect()) == expected
+    assert sum("revisit" in row for row in expected) > 50
+
+
 def test_other_records_are_carried_over_and_every_file_is_read_or_listed(spark, tmp_path):
     cited = b"WARC-Record-ID: <urn:made-up:1>\r\n"
     others = [
