@@ -15,9 +15,12 @@ from halfstar.model.requests import (
     with_outcomes,
 )
 from halfstar.model.study import stored_model
+from halfstar.operators.staging import checkpoint
+from halfstar.operators.temporal import with_next_event
+from halfstar.session import concurrently
 from halfstar.sources.results import Results
 from halfstar.streaming import feeds
-from halfstar.streaming.changelog import Changelog
+from halfstar.streaming.changelog import BucketedLog, Changelog
 
 ANSWERS = Changelog("answers", "request_id bigint, status string, prediction double")
 # New arrivals can only bring a request an earlier match, so the earliest ever found is right.
@@ -28,7 +31,22 @@ OUTCOMES = Changelog(
     combine={"found": "min({})"},
 )
 
+# About the root of a day's seconds, so that neither a slice nor a day's list of them is long.
+SLICE_SECONDS = 300
+
 _PAIR = ("user_id", "movie_id")
+_SLICE = (*_PAIR, "day", "slice")
+
+
+def _merged_outlines(outlines: DataFrame) -> DataFrame:
+    return outlines.groupBy(*_SLICE).agg(
+        *(F.min(name).alias(name) for name in ("first_event", "first_asked")),
+        *(F.max(name).alias(name) for name in ("last_rated", "last_asked")),
+    )
+
+
+ACTIVITY = BucketedLog("pair_activity", _SLICE)
+OUTLINES = BucketedLog("pair_outlines", (*_PAIR, "day"), compact=_merged_outlines)
 
 
 def stream_predict_requests(
@@ -54,28 +72,16 @@ def stream_request_outcomes(
     Either side may arrive first and however late, so an outcome is revised whenever something new
     arrives for its user and movie. Both streams share one query and so one resume point.
 
-    The state store holds the distinct requests of one user for one movie on one day, with the
-    events that could answer them. Of an entry that a batch touches, only the new rows and the few
-    old ones that they concern are passed on.
+    The state store holds one small entry per id, to drop redeliveries. A pair's past lies in a log,
+    cut into slices of five minutes, and a second log outlines each slice. A batch reads the
+    outlines around its own days, and from them the few slices in which an outcome can change.
     """
     results = Results(spark, out_dir)
     requests = feeds.read_stream(spark, data_dir, "score_requests")
     events = feeds.read_stream(spark, data_dir, "rating_feed").where(is_valid_rating())
-    day = F.floor(F.col("ts") / OUTCOME_WITHIN_SECONDS)
-    # A request that nothing can answer gets an entry of its own, or anonymous ones would pile up.
-    entry = F.when(can_have_outcome(), day).otherwise(F.col("request_id"))
-    own_and_previous = F.explode(F.array(day, day - 1))
-    activity = (
-        requests.withColumn("entry", entry)
-        .unionByName(events.withColumn("entry", own_and_previous), allowMissingColumns=True)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*_PAIR, "entry")
-        .agg(
-            F.expr("collect_set(struct(ts, request_id, event_id, rating, batch)) AS rows"),
-            F.max("batch").alias("now"),
-        )
-    )
-    sink = feeds.each_batch(_concerned(activity), partial(_update_outcomes, results))
+    both = requests.unionByName(events, allowMissingColumns=True)
+    news = feeds.once_each(both, "event_id", "request_id")
+    sink = feeds.each_batch(news, partial(_take_in, results))
     feeds.run_streams(results, {OUTCOMES.name: sink}, every)
     return request_outcomes(results)
 
@@ -87,29 +93,79 @@ def request_outcomes(results: Results) -> DataFrame:
     )
 
 
-def _concerned(entries: DataFrame) -> DataFrame:
-    """New rows, old requests that a new event may answer, and old events that may answer a new one.
+def _take_in(results: Results, news: DataFrame, batch_id: int) -> None:
+    sliced = news.where(can_have_outcome()).selectExpr(
+        "*", f"ts DIV {OUTCOME_WITHIN_SECONDS} AS day", f"ts DIV {SLICE_SECONDS} AS slice"
+    )
+    outlines = checkpoint(_outlines(sliced))
+    concerned = news
+    if batch_id:
+        concerned = news.unionByName(_earlier_rows(results, outlines, batch_id))
+    concurrently(
+        news.sparkSession,
+        partial(ACTIVITY.commit, results, sliced, batch_id),
+        partial(OUTLINES.commit, results, outlines, batch_id),
+        partial(_update_outcomes, results, concerned, batch_id),
+    )
+
+
+def _outlines(sliced: DataFrame) -> DataFrame:
+    """Each slice's first event, the time of its last, and those of its first and last request."""
+    single_rows = sliced.selectExpr(
+        *_SLICE,
+        "IF(event_id IS NULL, NULL, struct(ts, event_id, rating)) AS first_event",
+        "IF(event_id IS NULL, NULL, ts) AS last_rated",
+        "IF(event_id IS NULL, ts, NULL) AS first_asked",
+        "IF(event_id IS NULL, ts, NULL) AS last_asked",
+    )
+    return _merged_outlines(single_rows)
+
+
+def _earlier_rows(results: Results, outlines: DataFrame, batch_id: int) -> DataFrame:
+    """Old requests that a new event may answer, and old events that may answer a new request.
 
-    An old request is settled if an old event lies between it and the first new one.
+    A request's answer is in its own slice, or else it is the first event of a later slice and
+    also answers the last request of its own. So outlines alone settle what crosses slices.
     """
-    timed = entries.selectExpr(
-        "*",
-        "filter(rows, r -> r.batch = now AND r.event_id IS NOT NULL).ts AS new_events",
-        "array_min(filter(rows, r -> r.batch = now AND r.event_id IS NULL).ts) AS asked_from",
-    ).selectExpr("*", "stack(1, array_min(new_events), array_max(new_events)) AS (low, high)")
-    # Coming from a generator, a bound is computed once and not again for each row of its entry.
-    settled = "array_max(filter(rows, r -> r.event_id IS NOT NULL AND r.ts < low).ts)"
-    bounded = timed.selectExpr("*", f"explode(array({settled})) AS settled")
-    open_request = "event_id IS NULL AND ts <= high AND nvl(ts > settled, true)"
+    reach = "sequence(day - int(last_rated IS NOT NULL), day + int(last_asked IS NOT NULL))"
+    days = OUTLINES.wanted(outlines.selectExpr(*_PAIR, f"explode({reach}) AS day").distinct())
+    known = _merged_outlines(OUTLINES.before(results, days, batch_id))
+    old, new = known.withColumn("is_new", F.lit(False)), outlines.withColumn("is_new", F.lit(True))
+    both = checkpoint(old.unionByName(new).withColumn("ts", F.col("last_asked")))
+    firsts = both.where("first_event IS NOT NULL").select(*_PAIR, "first_event.*", "is_new")
+    fields = ("event_id", "rating", "is_new")
+    linked = with_next_event(both, firsts, _PAIR, OUTCOME_WITHIN_SECONDS, fields)
+
+    from_later = linked.where("is_new AND NOT next_event.is_new").select(*_PAIR, "next_event.*")
+    opened = ACTIVITY.before(results, ACTIVITY.wanted(_slices_to_open(linked)), batch_id)
+    from_own = opened.where("IF(event_id IS NULL, ts > settled_until, ts >= asked_from)")
+    rows = from_own.unionByName(from_later, allowMissingColumns=True)
+    return rows.select(*_PAIR, "ts", "request_id", "event_id", "rating")
+
+
+def _slices_to_open(linked: DataFrame) -> DataFrame:
+    """Old slices with a request after ``settled_until``, or an event from ``asked_from`` on.
+
+    A request is settled if no new event reaches its slice, or if an old event lies between it and
+    the first that does.
+    """
+    reaching = "IF(is_new, first_event.ts, IF(next_event.is_new, next_event.ts, NULL))"
+    bounds = linked.groupBy(*_SLICE).agg(
+        F.expr(f"min({reaching}) AS rated_from"),
+        F.expr("min(first_asked) FILTER (WHERE is_new) AS asked_from"),
+        F.expr("max(last_rated) FILTER (WHERE NOT is_new) AS last_rated"),
+        F.expr("max(last_asked) FILTER (WHERE NOT is_new) AS last_asked"),
+    )
+    settled = "IF(rated_from IS NULL, last_asked, IF(last_rated < rated_from, last_rated, -1))"
     return (
-        bounded.select("*", F.inline("rows"))
-        .where(f"batch = now OR {open_request} OR event_id IS NOT NULL AND ts >= asked_from")
-        .select(*_PAIR, "ts", "request_id", "event_id", "rating")
+        bounds.withColumn("settled_until", F.expr(settled))
+        .where("last_asked > settled_until OR last_rated >= asked_from")
+        .select(*_SLICE, "settled_until", "asked_from")
     )
 
 
 def _update_outcomes(results: Results, concerned: DataFrame, batch_id: int) -> None:
-    rows = concerned.distinct()
+    rows = checkpoint(concerned)
     requests, events = rows.where("request_id IS NOT NULL"), rows.where("event_id IS NOT NULL")
     matched = with_outcomes(requests.where(can_have_outcome()), events)
     found = matched.selectExpr("request_id", "ts AS asked", "next_event AS found")

@@ -220,4 +220,35 @@ def test_a_busy_pair_does_not_hand_its_history_to_every_batch(spark, tmp_path, m
     job = requests.stream_request_outcomes
     with setting(spark, BATCH_BYTES_SETTING, "1"):
         assert_matches_sql(job(spark, tmp_path), sql_definition(job), connect(tmp_path))
-    assert n_rows == [60] + [61] * 7
+    assert n_rows == [40] + [41] * 7
+
+
+def test_outcomes_hold_at_the_edges_of_slices_and_days_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "TIER_FOLDERS", 2)
+    draw, edge = random.Random(3), requests.SLICE_SECONDS
+    seconds = (-edge, -1, 0, 1, edge // 2, edge - 1, edge, 2 * edge, awkward.DAY // 2)
+
+    def pair_and_time():
+        user = 0 if draw.random() < 1 / 3 else draw.randint(1, 150)
+        return user, 1, draw.randint(1, 3) * awkward.DAY + draw.choice(seconds)
+
+    for part in range(4):
+        numbers = range(part, 1_200, 4)
+        rated = [(n, *pair_and_time()) for n in numbers]
+        events = [(-n, user, movie, 1.0 + n % 5, ts) for n, user, movie, ts in rated]
+        write_table(tmp_path, "rating_feed", events, part)
+        write_table(tmp_path, "score_requests", [(n, *pair_and_time()) for n in numbers], part)
+    job = requests.stream_request_outcomes
+    with setting(spark, BATCH_BYTES_SETTING, "1"):
+        assert_matches_sql(job(spark, tmp_path), sql_definition(job), connect(tmp_path))
+
+
+def test_a_log_opens_only_the_folders_of_the_wanted_days(spark, tmp_path):
+    log, results = changelog.BucketedLog("log", ("key", "day")), Results(spark, tmp_path)
+    for day in range(3):
+        log.commit(results, small_table(spark, [(1, day), (2, day)], "key int, day int"), day)
+    for day, expected in ((1, [(2, 1)]), (9, [])):
+        wanted = log.wanted(small_table(spark, [(2, day)], "key int, day int"))
+        found = log.before(results, wanted, 3)
+        assert_same_rows(found, expected)
+        assert len({Path(name).parent for name in found.inputFiles()}) == len(expected)
