@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import ascii_lower, boxed, unboxed
-from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.lookup import KeyedTable, broadcast_limit, lookup
 from halfstar.operators.staging import stage
 
 # The ASCII characters that are neither letters nor digits, and all other characters.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 _KEYS = ("doc_id", "text_hash")
+_HASH_ROW_BYTES = 16
+# The set is broadcast even where lookups may broadcast nothing, but then in parts of this size.
+_SMALLEST_SET_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,13 @@ def find_leaks(
 ) -> Leaks:
     """Find each occurrence of a window of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
-    About ``hashes_per_scan`` hashes are broadcast at a time, and a larger benchmark takes several
-    scans. Repeated items count once. An item without an id makes hits but is not named. If either
-    table is empty, nothing is found.
+    About ``hashes_per_scan`` hashes are broadcast at a time, or fewer if the session's limit on
+    broadcasts is lower, and a larger benchmark takes several scans. Repeated items count once. An
+    item without an id makes hits but is not named. If either table is empty, nothing is found.
     """
-    windows = _benchmark_windows(benchmark, width)
-    n_scans = max(math.ceil(windows.n_rows / hashes_per_scan), 1)
+    windows, item_lists = _benchmark_windows(benchmark, width)
+    allowed = max(broadcast_limit(docs.sparkSession), _SMALLEST_SET_BYTES) // _HASH_ROW_BYTES
+    n_scans = max(math.ceil(windows.n_rows / min(hashes_per_scan, allowed)), 1)
     hashes = windows.frame.select(F.xxhash64(F.split("window", " ")).alias("hash"))
     probes = _document_windows(docs, sorted(windows.metrics["widths"]))
     suspects = []
@@ -98,15 +102,18 @@ def find_leaks(
         spelled = "array_join(slice(words, start + 1, width), ' ') AS window"
         suspects.append(stage(hits.selectExpr(*_KEYS, "start", spelled)))
     verified = lookup(reduce(DataFrame.union, suspects), windows, how="inner")
-    return Leaks(KeyedTable.stage(_merged(verified), _KEYS))
+    return Leaks(KeyedTable.stage(_merged(verified, item_lists), _KEYS))
 
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(F.col(text)), F.lit(_WORD), 0)
 
 
-def _benchmark_windows(benchmark: DataFrame, width: int) -> KeyedTable:
-    """Each distinct ``window`` with its ``width`` and the ``item_ids`` that hold it."""
+def _benchmark_windows(benchmark: DataFrame, width: int) -> tuple[KeyedTable, KeyedTable]:
+    """Each distinct ``window`` with its ``width`` and ``list_id``, and each list's ``item_ids``.
+
+    A prompt that thousands of items share has many windows, but these name one list.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
     starts = items.where("size(words) > 0").selectExpr(
         "*",
@@ -114,9 +121,12 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> KeyedTable:
         f"explode(sequence(1, greatest(size(words) - {width} + 1, 1))) AS start",
     )
     window = F.expr("array_join(slice(words, start, width), ' ') AS window")
-    windows = starts.groupBy(window, "width").agg(F.collect_set("item_id").alias("item_ids"))
-    stored = stage(windows)
-    return KeyedTable.measure(stored, ["window"], widths="collect_set(width)")
+    holders = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    listed = starts.groupBy(window, "width").agg(holders)
+    stored = stage(listed.withColumn("list_id", F.expr("unhex(sha2(to_json(item_ids), 256))")))
+    lists = stored.groupBy("list_id").agg(F.first("item_ids").alias("item_ids"))
+    windows = KeyedTable.measure(stored.drop("item_ids"), ["window"], widths="collect_set(width)")
+    return windows, KeyedTable.compute(lists, ["list_id"])
 
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
@@ -129,12 +139,12 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     return windows.withColumn("hash", F.expr("xxhash64(slice(words, start + 1, width))"))
 
 
-def _merged(hits: DataFrame) -> DataFrame:
-    """One row per document, whose hits are bounded by its own length."""
-    gathered = hits.groupBy(*_KEYS).agg(
-        F.expr("collect_set(sequence(start, start + width - 1)) AS hit"),
-        F.expr("collect_set(item_ids) AS item_ids"),
-    )
+def _merged(hits: DataFrame, item_lists: KeyedTable) -> DataFrame:
+    """One row per document, whose hits are bounded by its own length. It fetches each list once."""
+    covered = "array_distinct(flatten(collect_set(sequence(start, start + width - 1)))) AS hit"
+    by_list = hits.groupBy(*_KEYS, "list_id").agg(F.expr(covered))
+    parts = (F.collect_list(name).alias(name) for name in ("hit", "item_ids"))
+    gathered = lookup(by_list, item_lists).groupBy(*_KEYS).agg(*parts)
     distinct = {
         name: F.sort_array(F.array_distinct(F.flatten(name))) for name in ("hit", "item_ids")
     }

@@ -7,6 +7,7 @@ import pytest
 
 from halfstar.llm.decontamination import find_leaks
 from tests.llm.support import DOCS, ODD_TEXTS, assert_native, documents, lower, prose, with_clashes
+from tests.support import work_done
 
 ITEMS = "item_id long, text string"
 
@@ -64,6 +65,28 @@ def test_spans_are_cut_out_and_all_else_stays(spark):
     assert leaks.remove_documents(docs).columns == docs.columns
 
 
+def test_a_prompt_that_many_items_share_names_them_all(spark):
+    prompt = prose(1, 30)
+    items = [(n, " ".join([*prompt, f"question{n}"])) for n in range(500)]
+    texts = [" ".join(prompt * 3), " ".join([*prompt[-9:], "question7"]), " ".join(prose(2, 30))]
+    docs = documents(spark, texts)
+    found = sorted(find_leaks(docs, spark.createDataFrame(items, ITEMS)).annotate(docs).collect())
+    assert [(r.n_words, r.n_hit, r.item_ids) for r in found] == [searched(t, items) for t in texts]
+
+
+def test_a_low_broadcast_limit_divides_the_hash_set(spark, no_broadcasts, tmp_path):
+    spark.range(500_000).selectExpr("id AS doc_id", "hex(id * 50) AS text").write.parquet(
+        str(tmp_path / "docs")
+    )
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    items = spark.range(70_000).selectExpr("id AS item_id", "hex(id) AS text")
+    with work_done(spark) as fewer_items:
+        assert find_leaks(docs, items.where("item_id < 65000")).table.n_rows == 1_300
+    with work_done(spark) as all_items:
+        assert find_leaks(docs, items).table.n_rows == 1_400
+    assert all_items["read"] >= fewer_items["read"] + 500_000
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["a b"]), spark.createDataFrame([(1, "a")], ITEMS)
     assert find_leaks(docs, items.limit(0)).annotate(docs).collect() == [(0, 2, 0, [], [])]
