@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from halfstar import cli
@@ -19,8 +19,9 @@ from halfstar.definitions import sql_definition
 from halfstar.llm import jobs
 from halfstar.llm.__main__ import JOBS
 from halfstar.llm.learning import is_held_out
+from halfstar.llm.token_counts import WORD_MARKER, piece_scores
 from halfstar.sources.results import Results
-from tests.llm.support import ODD_TEXTS, sentences, with_clashes
+from tests.llm.support import ODD_TEXTS, plain_words, sentences, with_clashes
 from tests.support import assert_matches_sql
 
 
@@ -56,6 +57,19 @@ def test_a_job_matches_its_definition(spark, corpus_dir, job):
     assert_matches_sql(job(spark, corpus_dir), sql_definition(job), connect(corpus_dir))
 
 
+def test_token_counts_equal_those_of_a_unigram_tokenizer(spark, corpus_dir):
+    scores = piece_scores(jobs.tokenizer_file(jobs.COUNTING_MODEL))
+    single_bytes = [(f"<0x{byte:02X}>", -1000.0) for byte in range(256)]
+    pieces = [("<unk>", -1000.0), *single_bytes, *scores.items()]
+    tokenizer = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
+    expected = {}
+    for doc_id, text in connect(corpus_dir).sql("SELECT doc_id, text FROM documents").fetchall():
+        marked = [WORD_MARKER + word for word in plain_words(text)]
+        expected[doc_id] = (len(marked), len(tokenizer.encode(marked, is_pretokenized=True)))
+    counted = jobs.count_document_tokens(spark, corpus_dir).collect()
+    assert {row.doc_id: (row.n_words, row.n_tokens) for row in counted} == expected
+
+
 def test_the_classifier_is_accurate_on_held_out_labels(spark, corpus_dir):
     rows = with_held_out_labels(spark, corpus_dir, jobs.classify_quality(spark, corpus_dir))
     assert all(row.held_out and zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in rows)
