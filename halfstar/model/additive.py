@@ -60,7 +60,7 @@ class AdditiveModel:
 
     def effects_of(self, term: Term) -> KeyedTable:
         """One term's effects by key."""
-        return self.tables[term.name].select(term.column)
+        return self.tables[term.name].numbers(term.column)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -83,7 +83,7 @@ class AdditiveModel:
 
         Both are null for a key that training never saw. ``titles`` takes a catalogue.
         """
-        tables = (self.tables[t.name].select(t.column, f"n AS n_{t.name}") for t in self.terms)
+        tables = (self.tables[t.name].numbers(t.column, f"n AS n_{t.name}") for t in self.terms)
         join = partial(self.catalogue.with_tables, titles=titles) if self.catalogue else lookup
         return join(rows, *tables).selectExpr("*", f"{sql_number(self.mu)} AS mu")
 

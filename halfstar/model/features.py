@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.calendar import weekday_of, year_of
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.functions.text import release_year
-from halfstar.operators.lookup import KeyedTable, lookup
+from halfstar.operators.lookup import KeyedTable, lookup, with_last
 from halfstar.operators.staging import checkpoint
 from halfstar.sources.colocated import LANE, Colocation, read_colocated
 from halfstar.sources.results import Results
@@ -83,13 +83,20 @@ class Catalogue:
         )
 
     def with_tables(self, rows: DataFrame, *tables: KeyedTable, titles: bool = False) -> DataFrame:
-        """Add the features, and look up tables that may be keyed on them."""
+        """Add the features, and look up tables that may be keyed on them.
+
+        If most rows get their features by broadcast, other shuffles come first and move plain rows.
+        """
         by_movie = next((table for table in tables if table.keys == BY_MOVIE), None)
-        described = self.with_features(rows, titles=titles, along=by_movie)
-        for table in (table for table in tables if table is not by_movie):
+        others = [table for table in tables if table is not by_movie]
+        early = [t for t in others if not t.fits_broadcast and set(t.keys) <= set(rows.columns)]
+        if early and not self._mostly_broadcasts(rows, titles, by_movie):
+            early = []
+        described = self.with_features(lookup(rows, *early), titles=titles, along=by_movie)
+        for table in (table for table in others if not any(table is done for done in early)):
             needs_features = not set(table.keys) <= set(rows.columns)
             described = lookup(described, table, like=None if needs_features else rows)
-        return described
+        return with_last(described, *others) if early else described
 
     def narrowed_to(self, rows: DataFrame) -> Catalogue:
         """A catalogue that gives a few ``rows`` their features without being shuffled."""
@@ -101,13 +108,21 @@ class Catalogue:
         wanted = F.col("movie_id").isin([row.movie_id for row in few.collect()])
         return lookup(few, Catalogue(self.movies.where(wanted)).entries.select("title"))
 
+    def _mostly_broadcasts(self, rows: DataFrame, titles: bool, along: KeyedTable | None) -> bool:
+        if self.colocation and LANE in rows.columns:
+            return False
+        return all(t.fits_broadcast or t.popular_from for t in self._by_movie(titles, along))
+
+    def _by_movie(self, titles: bool, along: KeyedTable | None) -> list[KeyedTable]:
+        own = self._titled if titles else self.attributes
+        if not along:
+            return [own]
+        if along.fits_broadcast or own.fits_broadcast:
+            return [replace(own, frequent=along.frequent, demand=along.demand), along]
+        return [own.beside(along)]
+
     def _look_up(self, rows: DataFrame, titles: bool, along: KeyedTable | None) -> DataFrame:
-        tables = [self._with_year("title", "genres") if titles else self.attributes]
-        if along and (along.fits_broadcast or tables[0].fits_broadcast):
-            tables = [replace(tables[0], frequent=along.frequent), along]
-        elif along:
-            tables = [tables[0].beside(along)]
-        return lookup(rows, *tables)
+        return lookup(rows, *self._by_movie(titles, along))
 
     def _join_in_buckets(
         self, rows: DataFrame, titles: bool, along: KeyedTable | None
@@ -124,6 +139,10 @@ class Catalogue:
         folder = self.colocation.place_in(self.store).provide("catalogue", write)
         return read_colocated(self.store.spark, folder)
 
+    @cached_property
+    def _titled(self) -> KeyedTable:
+        return self._with_year("title", "genres")
+
     def _with_year(self, *columns: str) -> KeyedTable:
         return KeyedTable.compute(self._dated(*columns), BY_MOVIE)
 

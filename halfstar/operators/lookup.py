@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halfstar.functions.expressions import quoted
 from halfstar.operators.skew import hot_keys, in_every_lane, in_lanes, lane_count
 from halfstar.operators.staging import checkpoint, scratch_folder, write_plainly
-from halfstar.session import shuffle_width
+from halfstar.session import cores, shuffle_width
 from halfstar.sources import filesystem
 from halfstar.sources.buckets import KeyBuckets
 
@@ -25,6 +27,10 @@ DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 _HEAP_SHARES = 32
 _WORD_BYTES = 8
 _SIZES = "_sizes.json"
+# How much of a shuffled table of numbers one task hashes.
+_HASHED_BYTES = 8 * 1024 * 1024
+# The most wanted rows of a table may be longer than its average row.
+_POPULAR_FILL = 0.9
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,8 @@ class KeyedTable:
     ``metrics`` holds any further aggregates that were asked for while measuring it.
     ``frequent`` is, if known, what ``hot_keys`` would find in the rows that look the table up.
     ``buckets`` is where the table is stored, if it is so that single keys can be read.
+    ``demand`` has, if known, the keys with the ``count`` of rows that look each up.
+    ``even`` says that all rows have one size, so that a task's share of them is predictable.
     """
 
     frame: DataFrame
@@ -44,6 +52,8 @@ class KeyedTable:
     metrics: Mapping[str, Any] = field(default_factory=dict)
     frequent: Mapping[int, float] | None = None
     buckets: KeyBuckets | None = None
+    demand: DataFrame | None = None
+    even: bool = False
 
     @classmethod
     def compute(cls, frame: DataFrame, keys: Sequence[str], **metrics: str) -> KeyedTable:
@@ -115,22 +125,58 @@ class KeyedTable:
         """Whether the measured size is within ``spark.halfstar.broadcastBytes``."""
         return self.n_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    @cached_property
+    def popular_from(self) -> int | None:
+        """The ``demand`` from which on keys fit a broadcast, if these keys serve most rows."""
+        limit = broadcast_limit(self.frame.sparkSession)
+        if self.demand is None or not 0 < limit < self.n_bytes:
+            return None
+        room = _POPULAR_FILL * self.n_rows * limit / self.n_bytes
+        # Eight classes for each doubling of the count make a few hundred rows at most.
+        by_class = self.demand.where("count > 0").groupBy(F.floor(8 * F.log2("count")))
+        classes = sorted(by_class.agg(F.min("count"), F.count("*"), F.sum("count")).collect())
+        least, n_popular, served = None, 0, 0
+        for _, lowest, n_keys, n_served in reversed(classes):
+            if n_popular + n_keys > room:
+                break
+            least, n_popular, served = lowest, n_popular + n_keys, served + n_served
+        has_hot_keys = n_popular >= 2 * shuffle_width(self.frame.sparkSession)
+        return least if has_hot_keys and 2 * served > sum(n for *_, n in classes) else None
+
+    @cached_property
+    def popular(self) -> KeyedTable | None:
+        """The most wanted rows of a table that is too large to broadcast as a whole."""
+        if not self.popular_from:
+            return None
+        wanted = F.broadcast(self.demand.where(F.col("count") >= self.popular_from).drop("count"))
+        rows = _join(self.frame, wanted, self.keys, self.has_null_key, "left_semi")
+        popular = KeyedTable.compute(rows, self.keys)
+        return popular if popular.fits_broadcast else None
+
     def select(self, *expressions: str) -> KeyedTable:
         """Keep the keys and these SQL expressions, which must not make the rows wider."""
         return replace(self, frame=self.frame.selectExpr(*self.keys, *expressions), buckets=None)
 
+    def numbers(self, *expressions: str, array_length: int = 0) -> KeyedTable:
+        """Like ``select`` for numbers, or arrays of one length, whose size needs no measuring."""
+        selected = self.select(*expressions)
+        if not all(isinstance(self.frame.schema[key].dataType, T.NumericType) for key in self.keys):
+            return selected
+        words = 1 + len(self.keys) + len(expressions) * (1 + array_length)
+        return replace(selected, n_bytes=self.n_rows * words * _WORD_BYTES, even=True)
+
     def where(self, condition: str) -> KeyedTable:
         """Some of the rows. The measured size stays, as an upper bound."""
         return replace(self, frame=self.frame.where(condition), buckets=None)
 
     def keyed_on(self, *keys: str) -> KeyedTable:
         """The same table, looked up by other columns that are also unique and never null."""
-        return replace(self, keys=keys, has_null_key=False, frequent=None, buckets=None)
+        return KeyedTable(self.frame, keys, self.n_rows, self.n_bytes, metrics=self.metrics)
 
     def rekeyed(self, *keys: str) -> KeyedTable:
         """The same table with its key columns renamed."""
         renamed = self.frame.withColumnsRenamed(dict(zip(self.keys, keys, strict=True)))
-        return replace(self, frame=renamed, keys=keys, buckets=None)
+        return replace(self, frame=renamed, keys=keys, buckets=None, demand=None)
 
     def counted_by(self, count: str, total: int) -> KeyedTable:
         """Take the hot keys from SQL for each key's count of rows, so that no lookup seeks them."""
@@ -141,6 +187,10 @@ class KeyedTable:
         hot = counts.where(2 * F.col("count") > per_task).collect()
         return replace(self, frequent={key: n / per_task for key, n in hot})
 
+    def demanded_by(self, count: str) -> KeyedTable:
+        """Take the ``demand`` from SQL for each key's count of rows."""
+        return replace(self, demand=self.frame.selectExpr(*self.keys, f"{count} AS count"))
+
     def narrowed_to(self, rows: DataFrame) -> KeyedTable:
         """What a few ``rows`` need of a table too large to broadcast, without shuffling it.
 
@@ -162,10 +212,11 @@ class KeyedTable:
         return KeyedTable(
             frames.groupBy(*self.keys).agg(*values),
             self.keys,
-            self.n_rows + other.n_rows,
+            max(self.n_rows, other.n_rows),
             self.n_bytes + other.n_bytes,
             self.has_null_key or other.has_null_key,
             frequent=other.frequent if self.frequent is None else self.frequent,
+            demand=other.demand if self.demand is None else self.demand,
         )
 
 
@@ -193,29 +244,56 @@ def lookup(
     and the rows of any key too frequent for one task are dealt out over many. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``. Unless the table knows them, frequent keys
     are sought in ``rows``, or in ``like`` if that holds the same keys and is cheaper to read.
-    ``strategy`` is the join hint for shuffled sides.
+    ``strategy`` is the join hint for shuffled sides, but a table of ``numbers`` is always hashed.
+
+    Of a large table with a known ``demand`` the most wanted keys are broadcast, and only the rows
+    of the other keys are shuffled. That reads ``rows`` twice.
     """
     joined = rows
     like = rows if like is None else like
     for table in tables:
         if table.fits_broadcast:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.has_null_key, how)
+            continue
+        hot = _hot_keys_for(table, like)
+        if how in ("left", "inner") and table.popular:
+            served, others = (lookup(joined, table.popular, how=h) for h in ("inner", "left_anti"))
+            joined = served.union(_salted_join(others, table, hot, how, strategy))
         else:
-            hot = hot_keys(like, table.keys) if table.frequent is None else table.frequent
             joined = _salted_join(joined, table, hot, how, strategy)
     return joined
 
 
+def with_last(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
+    """Put the columns that lookups added in the order of ``tables``, after all others."""
+    added = [name for table in tables for name in table.frame.columns if name not in table.keys]
+    return rows.select(*map(quoted, (*rows.drop(*added).columns, *added)))
+
+
+def _hot_keys_for(table: KeyedTable, like: DataFrame) -> Mapping[int, float]:
+    if table.frequent is not None:
+        return table.frequent
+    if not table.popular_from:
+        return hot_keys(like, table.keys)
+    (total,) = table.demand.agg(F.sum("count")).first()
+    return replace(table, frame=table.demand).counted_by("count", total).frequent
+
+
 def _salted_join(
     rows: DataFrame, table: KeyedTable, hot: Mapping[int, float], how: str, strategy: str
 ) -> DataFrame:
     """The rows of a hot key are dealt into lanes, and its row of the table is copied to each."""
-    if not hot:
-        return _join(rows, table.frame.hint(strategy), table.keys, table.has_null_key, how)
-    n_lanes = lane_count(hot, rows, table.keys)
-    dealt, copied = in_lanes(rows, n_lanes, "_salt"), in_every_lane(table.frame, n_lanes, "_salt")
-    keys = (*table.keys, "_salt")
-    return _join(dealt, copied.hint(strategy), keys, table.has_null_key, how).drop("_salt")
+    spark, entries, keys = rows.sparkSession, table.frame, table.keys
+    if hot:
+        n_lanes = lane_count(hot, rows, keys)
+        rows, entries = in_lanes(rows, n_lanes, "_salt"), in_every_lane(entries, n_lanes, "_salt")
+        keys = (*keys, "_salt")
+    if table.even and not table.has_null_key:
+        # The rows stream past a hash table of bounded size, so they are neither sorted nor spilled.
+        least = shuffle_width(spark) if hot else cores(spark)
+        n_tasks, strategy = max(math.ceil(table.n_bytes / _HASHED_BYTES), least), "shuffle_hash"
+        rows, entries = (side.repartition(n_tasks, *keys) for side in (rows, entries))
+    return _join(rows, entries.hint(strategy), keys, table.has_null_key, how).drop("_salt")
 
 
 def _join(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -16,12 +17,17 @@ from pyspark.sql import types as T
 from halfstar.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Scratch folders are removed when the innermost ``staging_scope`` ends, or else with the process.
 _at_exit = ExitStack()
 atexit.register(_at_exit.close)
 _cleanup: ContextVar[ExitStack] = ContextVar("staging_cleanup", default=_at_exit)
 
+# A session is listed once for each thread that is inside ``transient_shuffles``.
+_cleaning: list[SparkSession] = []
+_cleaning_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -53,10 +59,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a block's queries as soon as each query ends.
+
+    They would stay until the next garbage collection, so a job would need room for all of its
+    shuffles at once. A session that has chosen the setting itself keeps its choice.
+    """
+    with _cleaning_lock:
+        ours = spark in _cleaning or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            _cleaning.append(spark)
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            if ours:
+                _cleaning.remove(spark)
+                if spark not in _cleaning:
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a narrow or per-key table once, as a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with transient_shuffles(frame.sparkSession):
+        # A DataFrame takes the setting on when it is made.
+        once = frame.select("*")
+    return once.checkpoint()
 
 
 def stage(frame: DataFrame, read_as: T.StructType | None = None) -> DataFrame:
@@ -67,13 +98,21 @@ def stage(frame: DataFrame, read_as: T.StructType | None = None) -> DataFrame:
     return write_plainly(frame, scratch_folder(frame.sparkSession, "staged"), read_as)
 
 
+def stage_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    folder = scratch_folder(spark, "staged")
+    with staging_scope():
+        return write_plainly(compute(), folder)
+
+
 def write_plainly(frame: DataFrame, folder: str, read_as: T.StructType | None = None) -> DataFrame:
     """Write a table of working data to a new folder, and return it as stored."""
     spark = frame.sparkSession
     # Ids, times and hashes would overflow a dictionary, so none is attempted for them.
     wide = [name for name, kind in frame.dtypes if kind == "bigint"]
     plain = {f"parquet.enable.dictionary#{name}": False for name in wide}
-    frame.write.options(**plain).parquet(folder)
+    with transient_shuffles(spark):
+        frame.write.options(**plain).parquet(folder)
     return spark.read.schema(read_as or frame.schema).parquet(folder)
 
 

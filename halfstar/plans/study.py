@@ -85,6 +85,6 @@ def run_study_from_archives(
 def _publish_final_model(study: Study, outputs: Results) -> None:
     """The metric is written last, so that its presence vouches for the other files."""
     study.model.save(outputs, MODEL)
-    outputs.write_csv(TRAINING_TABLE, study.training_table())
-    scored = outputs.write_csv(SCORED_HOLDOUT, study.scored_table())
+    outputs.write_csv(TRAINING_TABLE, study.training_table(), study.model.n)
+    scored = outputs.write_csv(SCORED_HOLDOUT, study.scored_table(), study.holdout.count())
     outputs.write_csv(FINAL_METRIC, holdout_error(scored))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import MODEL, Study, stored_model
 from halfstar.model.terms import PLAIN_TERMS
 from halfstar.operators.sampling import holdout_split
-from halfstar.operators.staging import stage
+from halfstar.operators.staging import stage_only
 from halfstar.plans.merges import merge_rating_feed
 from halfstar.sources.results import Results
 from halfstar.sources.tables import read_valid_ratings, spread
@@ -67,8 +69,9 @@ def export_training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
 ) -> DataFrame:
     """Write the development ratings with their features and fitted effects as CSV."""
-    table = stage(Study.read(spark, data_dir, out_dir, settings).training_table())
-    Results(spark, out_dir).write_csv(TRAINING_TABLE, table)
+    study = partial(Study.read, spark, data_dir, out_dir, settings)
+    table = stage_only(spark, lambda: study().training_table())
+    Results(spark, out_dir).write_csv(TRAINING_TABLE, table, table.count())
     return table
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import quoted, sql_text
 from halfstar.operators.skew import hot_keys, in_every_lane, in_lanes, lane_count
+from halfstar.operators.staging import transient_shuffles
 from halfstar.session import cores
 from halfstar.sources import filesystem
 from halfstar.sources.results import Results
@@ -88,7 +89,7 @@ class Colocation:
     def _write(self, laned: DataFrame, folder: str) -> None:
         spark = laned.sparkSession
         writer = laned.write.bucketBy(self.n_buckets, self.key, LANE).option("compression", "zstd")
-        with _catalog_name(spark) as name:
+        with _catalog_name(spark) as name, transient_shuffles(spark):
             writer.saveAsTable(name, format="parquet", path=filesystem.qualified(spark, folder))
         layout = {"colocation": asdict(self), "columns": laned.dtypes}
         filesystem.create_text(spark, f"{folder}/{_LAYOUT}", json.dumps(layout))

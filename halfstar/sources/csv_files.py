@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.text import parse_integer, parse_scientific, parse_scientific_integer
-from halfstar.operators.staging import stage
+from halfstar.operators.staging import stage, transient_shuffles
 from halfstar.sources.csv_ranges import record_chunks
 from halfstar.sources.ranges import Delivery, file_id
 
@@ -46,15 +46,20 @@ class CsvTable:
     malformed: DataFrame
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files. Only text that is exactly ``NA`` does not survive."""
-    frame.write.options(
-        **_DIALECT,
-        nullValue=MISSING,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_RECORDS_PER_FILE,
-    ).csv(folder)
+def write_csv(frame: DataFrame, folder: str, n_rows: int = 0) -> None:
+    """Write a new folder of CSV files. Only text that is exactly ``NA`` does not survive.
+
+    If ``n_rows`` says that the table is more than a file's worth, its files are ``.csv.gz``.
+    """
+    with transient_shuffles(frame.sparkSession):
+        frame.write.options(
+            **_DIALECT,
+            nullValue=MISSING,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            maxRecordsPerFile=_RECORDS_PER_FILE,
+            compression="gzip" if n_rows > _RECORDS_PER_FILE else "none",
+        ).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from halfstar.functions.ratings import first_fault, is_valid_rating
-from halfstar.operators.staging import new_folder
+from halfstar.operators.staging import new_folder, transient_shuffles
 from halfstar.session import concurrently, default_settings
 from halfstar.sources import csv_files, filesystem
 
@@ -109,10 +109,10 @@ class Results:
         """The current version of a Parquet table, or of one member of a group of them."""
         return self.spark.read.parquet(f"{self.current(name)}/{member}")
 
-    def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
-        """Publish a folder of headed CSV files and return their records."""
+    def write_csv(self, name: str, frame: DataFrame, n_rows: int = 0) -> DataFrame:
+        """Publish headed CSV files, gzipped if ``n_rows`` are many, and return their records."""
         with self.publishing(name) as folder:
-            csv_files.write_csv(frame, folder)
+            csv_files.write_csv(frame, folder, n_rows)
         return csv_files.read_csv(self.spark, folder, frame.schema)
 
     def read_csv(self, name: str, schema: T.StructType | str) -> DataFrame:
@@ -136,7 +136,8 @@ class Results:
         return f"v{number:06d}"
 
     def _write_parquet(self, frame: DataFrame, folder: str) -> DataFrame:
-        frame.write.parquet(folder)
+        with transient_shuffles(frame.sparkSession):
+            frame.write.parquet(folder)
         return self.spark.read.schema(frame.schema).parquet(folder)
 
 
