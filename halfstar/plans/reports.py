@@ -55,8 +55,8 @@ def report_headline(
         training_table, scored_table = study.training_table(), study.scored_table()
         concurrently(
             spark,
-            lambda: results.write_csv(TRAINING_TABLE, training_table),
-            lambda: results.write_csv(SCORED_HOLDOUT, scored_table),
+            lambda: results.write_csv(TRAINING_TABLE, training_table, study.model.n),
+            lambda: results.write_csv(SCORED_HOLDOUT, scored_table, study.holdout.count()),
         )
     dev = results.read_csv(TRAINING_TABLE, TRAINING_TABLE_SCHEMA).select("mu")
     holdout = results.read_csv(SCORED_HOLDOUT, SCORED_TABLE_SCHEMA).select("rating", "prediction")
