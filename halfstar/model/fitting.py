@@ -51,7 +51,9 @@ class ModelFamily:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the effects of all variants, with one join per term."""
         join = self.catalogue.with_tables if self.catalogue else lookup
-        return join(rows, *(self.tables[term.name].select(term.column) for term in self.terms))
+        length = len(self.sizes)
+        tables = (self.tables[t.name].numbers(t.column, array_length=length) for t in self.terms)
+        return join(rows, *tables)
 
     def size(self, variant: int | str) -> Column:
         """The number of training rows."""
@@ -109,7 +111,7 @@ def fit_variants(
     """Fit several variants for the price of one: each adds two columns, but no pass or join."""
     numbers = range(len(variants))
     samples = [f"IF({variant.rows}, rating, NULL)" for variant in variants]
-    residuals = Residuals.of(rows, terms, samples, catalogue)
+    residuals = Residuals.of(rows, samples, catalogue)
     totals = residuals.totals(terms[0])
     sizes = tuple(totals.metrics[f"n_{i}"] for i in numbers)
     means = tuple(sample_mean(totals, i) for i in numbers)

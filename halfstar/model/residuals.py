@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,42 +25,33 @@ class Residuals:
     add up to ``s_i``. A cell starts as a single row. When only coarse terms remain, rows with equal
     keys merge into one cell, so a five-term fit reads the ratings three times and not six.
 
-    With a ``catalogue`` the cells still lack their features. They get them in the shuffle by movie
-    if there is one, and otherwise when a term first needs them.
+    ``amounts`` is the SQL for each sample's two figures, over the cells and the ``offsets`` that
+    are still to be looked up. They are worked out last, so a shuffle moves the plain rows however
+    many samples there are. With a ``catalogue`` the cells also still lack their features.
     """
 
     cells: DataFrame
-    n_samples: int
+    amounts: tuple[tuple[str, str], ...]
+    offsets: tuple[KeyedTable, ...] = ()
     merged: bool = False
     catalogue: Catalogue | None = None
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        terms: Sequence[Term],
-        samples: Sequence[str],
-        catalogue: Catalogue | None = None,
+        cls, rows: DataFrame, samples: Sequence[str], catalogue: Catalogue | None = None
     ) -> Residuals:
         """Start from the rows. A sample is SQL for a row's value, null outside the sample."""
-        amounts = [
-            amount
-            for i, value in enumerate(samples)
-            for amount in (f"bigint(isnotnull({value})) AS n_{i}", f"nvl({value}, 0D) AS s_{i}")
-        ]
-        columns = ["*"] if catalogue else key_columns(terms)
-        return cls(rows.selectExpr(*columns, *amounts), len(samples), catalogue=catalogue)
+        amounts = tuple((f"bigint(isnotnull({value}))", f"nvl({value}, 0D)") for value in samples)
+        return cls(rows, amounts, catalogue=catalogue)
 
     def totals(self, term: Term, **metrics: str) -> KeyedTable:
         """The counts and sums per key of a term. Their grand totals are among its metrics."""
-        cells = self.cells
-        if self.catalogue and not set(term.keys) <= set(cells.columns):
-            cells = self.catalogue.with_features(cells)
-        count = " + ".join(f"n_{i}" for i in range(self.n_samples))
-        overall = {name: f"coalesce(sum({name}), 0)" for name in self._amounts}
-        summed = self._summed_by(cells, term.keys)
-        table = KeyedTable.compute(summed, term.keys, **overall, **metrics)
-        return table.counted_by(count, sum(table.metrics[f"n_{i}"] for i in range(self.n_samples)))
+        counts = [count for count, _ in self._names]
+        overall = {name: f"coalesce(sum({name}), 0)" for name in chain(*self._names)}
+        table = KeyedTable.compute(self._summed_by(term.keys), term.keys, **overall, **metrics)
+        if term.keys == BY_MOVIE:
+            table = table.demanded_by(" + ".join(counts))
+        return table.counted_by(" + ".join(counts), sum(table.metrics[name] for name in counts))
 
     def minus(
         self, totals: KeyedTable, effects: Sequence[str], remaining: Sequence[Term]
@@ -67,34 +59,36 @@ class Residuals:
         """Take a term off. ``effects`` has a SQL expression over ``totals`` for each sample."""
         if not remaining:
             return self
-        offsets = totals.select(*(f"{effect} AS b_{i}" for i, effect in enumerate(effects)))
-        merging = len(remaining) > 1 and not self.merged and all(t.coarse for t in remaining)
-        catalogue, lacks_keys = self.catalogue, not set(totals.keys) <= set(self.cells.columns)
-        shuffles_by_movie = totals.keys == BY_MOVIE and not totals.fits_broadcast
-        if catalogue and (merging or lacks_keys or shuffles_by_movie):
-            joined, catalogue = catalogue.with_tables(self.cells, offsets), None
-        else:
-            joined = lookup(self.cells, offsets)
-        keys = self.cells.drop(*self._amounts).columns if catalogue else key_columns(remaining)
-        amounts = [
-            F.expr(amount)
-            for i in range(self.n_samples)
-            for amount in (f"n_{i}", f"s_{i} - n_{i} * coalesce(b_{i}, 0D) AS s_{i}")
-        ]
-        cells = joined.select(*keys, *amounts)
-        if merging:
-            cells = checkpoint(self._summed_by(cells, keys))
-        elif len(remaining) > 1 and not totals.fits_broadcast:
+        columns = {effect: f"_b_{len(self.offsets)}_{i}" for i, effect in enumerate(effects)}
+        offsets = totals.numbers(*(f"{effect} AS {name}" for effect, name in columns.items()))
+        amounts = tuple(
+            (count, f"{total} - {count} * coalesce({columns[effect]}, 0D)")
+            for (count, total), effect in zip(self.amounts, effects, strict=True)
+        )
+        rest = replace(self, amounts=amounts, offsets=(*self.offsets, offsets))
+        keys = key_columns(remaining)
+        if len(remaining) > 1 and not self.merged and all(term.coarse for term in remaining):
+            return Residuals(checkpoint(rest._summed_by(keys)), self._names, merged=True)
+        if len(remaining) > 1 and not (offsets.fits_broadcast or offsets.popular_from):
             # A broadcast join is cheaper to repeat for later terms than to store, a shuffle not.
-            cells = stage(cells)
-        return replace(self, cells=cells, merged=self.merged or merging, catalogue=catalogue)
+            return Residuals(stage(rest._worked_out(keys)), self._names, merged=self.merged)
+        return rest
 
     @property
-    def _amounts(self) -> list[str]:
-        return [f"{kind}_{i}" for i in range(self.n_samples) for kind in ("n", "s")]
-
-    def _summed_by(self, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return cells.groupBy(*keys).agg(*(F.expr(f"sum({c}) AS {c}") for c in self._amounts))
+    def _names(self) -> tuple[tuple[str, str], ...]:
+        return tuple((f"n_{i}", f"s_{i}") for i in range(len(self.amounts)))
+
+    def _worked_out(self, keys: Sequence[str]) -> DataFrame:
+        needed = {*keys, *chain.from_iterable(table.keys for table in self.offsets)}
+        lacks_features = self.catalogue and not needed <= set(self.cells.columns)
+        join = self.catalogue.with_tables if lacks_features else lookup
+        named = zip(chain(*self.amounts), chain(*self._names), strict=True)
+        amounts = (f"{amount} AS {name}" for amount, name in named)
+        return join(self.cells, *self.offsets).selectExpr(*keys, *amounts)
+
+    def _summed_by(self, keys: Sequence[str]) -> DataFrame:
+        sums = (F.expr(f"sum({name}) AS {name}") for name in chain(*self._names))
+        return self._worked_out(keys).groupBy(*keys).agg(*sums)
 
 
 def sample_mean(totals: KeyedTable, sample: int) -> float | None:

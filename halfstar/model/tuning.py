@@ -62,7 +62,7 @@ class Trial:
         The mean and its error fall out of the first term's totals, and so cost no extra pass.
         """
         train, test = (f"IF({member}, rating, NULL)" for member in (_IS_TRAIN, _IS_TEST))
-        residuals = Residuals.of(rows, terms, [train, test, train, f"pow({test}, 2)"], catalogue)
+        residuals = Residuals.of(rows, [train, test, train, f"pow({test}, 2)"], catalogue)
         totals = residuals.totals(terms[0])
         n_train, mu = totals.metrics[f"n_{_TRAIN}"], sample_mean(totals, _TRAIN)
         n_test, squared_error = totals.metrics[f"n_{_TEST}"] if n_train else 0, 0.0
@@ -70,7 +70,7 @@ class Trial:
             mean, mean_square = sample_mean(totals, _TEST), sample_mean(totals, _TEST_SQUARES)
             squared_error = n_test * (mean_square - 2 * mean * mu + mu**2)
         return cls(
-            residuals=replace(residuals, n_samples=_TEST_SQUARES),
+            residuals=replace(residuals, amounts=residuals.amounts[:_TEST_SQUARES]),
             unused=tuple(terms),
             models=ModelFamily((), (n_train, n_train), (mu, mu), {}, catalogue),
             n_test=n_test,
@@ -261,7 +261,7 @@ def sweep_pairs(
     """
     trial = Trial.start(rows, [first, second])
     curve = trial.consider(first).sweep(first_grid)
-    first_totals = curve.candidate.totals.select(
+    first_totals = curve.candidate.totals.numbers(
         f"nullif(n_{_TRAIN}, 0) AS first_n", f"{excess(_TRAIN, trial.mu)} AS first_excess"
     )
     residuals = [
