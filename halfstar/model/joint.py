@@ -3,7 +3,7 @@
 Given the movie effects, each user's best effect has a closed form. Substituting it leaves a
 symmetric linear system in the movie effects alone, which is solved by preconditioned conjugate
 gradients. Multiplying by that system is two lookups and two aggregations over the rated pairs,
-and every vector stays distributed.
+and every vector stays distributed. The pairs are stored in buckets by user, and stay there.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.expressions import sql_number
 from halfstar.model.additive import AdditiveModel
 from halfstar.model.terms import MOVIE, USER
+from halfstar.operators.grouping import clustered
 from halfstar.operators.lookup import KeyedTable, lookup
-from halfstar.operators.staging import Passes, stage
+from halfstar.operators.staging import Passes, scratch_folder
+from halfstar.sources.colocated import LANE, Colocation, read_colocated
 
 _MAX_STEPS = 2_000
 
@@ -74,24 +76,27 @@ class _MovieSystem:
     """The normal equations of the movie effects, held as the rated pairs and the user totals."""
 
     pairs: DataFrame
+    buckets: Colocation
     users: KeyedTable
     movie_lam: float
     user_lam: float
 
     @classmethod
     def of(cls, ratings: DataFrame, movie_lam: float, user_lam: float) -> _MovieSystem:
-        pairs = stage(
-            ratings.groupBy("user_id", "movie_id").agg(
-                F.count("*").alias("n"), F.sum("rating").alias("total")
-            )
-        )
+        spark, buckets = ratings.sparkSession, Colocation.plan(ratings, "user_id", ratings.count())
+        rated = clustered(ratings, "user_id").groupBy("user_id", "movie_id")
+        summed = rated.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        lane = F.expr(f"int(pmod(xxhash64(movie_id), {buckets.n_lanes}))")
+        folder = scratch_folder(spark, "pairs")
+        buckets.write_facts(summed.withColumn(LANE, lane), folder)
+        pairs = read_colocated(spark, folder)
         per_user = pairs.groupBy("user_id").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total")
         )
         users = KeyedTable.compute(
             per_user, ["user_id"], n="coalesce(sum(n), 0)", mu="sum(total) / sum(n)"
         )
-        return cls(pairs, users, float(movie_lam), float(user_lam))
+        return cls(pairs, buckets, users, float(movie_lam), float(user_lam))
 
     @property
     def _excess(self) -> str:
@@ -103,7 +108,7 @@ class _MovieSystem:
         users = self.users.select(f"{divisor} AS divisor", f"{self._excess} / {divisor} AS b_user")
         lam = sql_number(self.movie_lam)
         movies = (
-            lookup(self.pairs, users)
+            self._with_users(users.frame)
             .groupBy("movie_id")
             .agg(
                 F.expr("sum(n) AS n"),
@@ -117,9 +122,9 @@ class _MovieSystem:
 
     def times_direction(self, state: KeyedTable) -> KeyedTable:
         """The state with ``product``, the system times the search direction."""
-        absorbed = self._per_user(state.select("direction"), "n * direction", "absorbed")
+        absorbed = self._per_user(state, "direction", "n * direction", "absorbed")
         through_users = (
-            lookup(self.pairs, absorbed.select("absorbed"))
+            self._with_users(absorbed.drop("n"))
             .groupBy("movie_id")
             .agg(F.expr("-sum(n * absorbed) AS product"))
         )
@@ -130,7 +135,8 @@ class _MovieSystem:
 
     def model(self, state: KeyedTable) -> AdditiveModel:
         """The movie effects of a state, with the user effects that are best for them."""
-        users = self._per_user(state.select("b_movie"), f"{self._excess} - n * b_movie", "b_user")
+        effects = self._per_user(state, "b_movie", f"{self._excess} - n * b_movie", "b_user")
+        users = KeyedTable.compute(effects.drop(LANE), ["user_id"])
         return AdditiveModel(
             terms=(MOVIE.shrunk_by(self.movie_lam), USER.shrunk_by(self.user_lam)),
             n=self.users.metrics["n"],
@@ -138,7 +144,15 @@ class _MovieSystem:
             tables={MOVIE.name: state.select("n", "b_movie"), USER.name: users},
         )
 
-    def _per_user(self, movies: KeyedTable, amount: str, name: str) -> KeyedTable:
+    def _per_user(self, state: KeyedTable, column: str, amount: str, name: str) -> DataFrame:
+        """Unless a user lies in several lanes, the sums are made in the buckets and stay there."""
+        movies = state.demanded_by("n").numbers(column)
+        in_place = movies.fits_broadcast and self.buckets.n_lanes == "1"
+        by_user = lookup(self.pairs, movies).groupBy("user_id", *([LANE] if in_place else []))
         shrunk = F.expr(f"sum({amount}) / (sum(n) + {sql_number(self.user_lam)}) AS {name}")
-        users = lookup(self.pairs, movies).groupBy("user_id").agg(F.sum("n").alias("n"), shrunk)
-        return KeyedTable.compute(users, ["user_id"])
+        return by_user.agg(F.sum("n").alias("n"), shrunk)
+
+    def _with_users(self, by_user: DataFrame) -> DataFrame:
+        if self.users.has_null_key:
+            return lookup(self.pairs, KeyedTable.compute(by_user.drop(LANE), ["user_id"]))
+        return self.buckets.join(self.pairs, by_user)
