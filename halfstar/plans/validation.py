@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import year_of
 from halfstar.functions.metrics import rmse
-from halfstar.functions.ratings import clamp
+from halfstar.functions.ratings import RATING_COLUMNS, clamp
 from halfstar.model.fitting import Variant, fit_variants
 from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import Study, read_catalogue
@@ -50,11 +50,11 @@ def cross_validate_model(
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the model as it would run in production: fit on the past, predict the next year."""
     ratings = spread(read_valid_ratings(spark, data_dir))
-    described = read_catalogue(spark, data_dir).with_features(ratings)
-    rows = stage(described.select(*MODEL_COLUMNS, year_of("ts").alias("rating_year")))
+    rows = stage(ratings.withColumn("rating_year", year_of("ts")))
     # Valid ratings span at most 130 years. The first has no past, so its model stays empty.
     years = sorted(year for (year,) in rows.select("rating_year").distinct().collect()) or [0]
-    models = fit_variants(rows, [Variant(f"rating_year < {year}") for year in years])
+    variants = [Variant(f"rating_year < {year}") for year in years]
+    models = fit_variants(rows, variants, catalogue=read_catalogue(spark, data_dir))
     place = F.array_position(F.lit(years), F.col("rating_year")).cast("int") - 1
     return (
         models.attach(rows.withColumn("variant", place).where("variant > 0"))
