@@ -22,6 +22,7 @@ from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import CHOSEN_LAMBDAS, Study
 from halfstar.model.terms import GENRES, MOVIE, USER, Term
 from halfstar.model.tuning import Curve, Trial, select_forward, sweep_pairs
+from halfstar.operators.grouping import clustered
 from halfstar.operators.sampling import nested_split
 from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows, small_table
@@ -188,6 +189,9 @@ def screen_new_terms(
 
 def _screen(residuals: DataFrame, term: Term) -> DataFrame:
     """One candidate's figures. Its training and test rows meet in one aggregation, not a join."""
+    if "user_id" in term.keys:
+        # Such keys are nearly as many as the rows, so partial sums would only widen the shuffle.
+        residuals = clustered(residuals, "user_id")
     return (
         residuals.groupBy(*term.keys)
         .agg(
