@@ -34,8 +34,9 @@ def cross_validate_model(
     """Five-fold cross-validation on the development rows. Identical rows share a fold."""
     fold = f"int({draw_digits(FOLD_SEED, 8)} % {N_FOLDS}) AS fold"
     study = Study.read(spark, data_dir, out_dir, settings)
-    rows = stage(study.catalogue.with_features(study.dev).selectExpr(*MODEL_COLUMNS, fold))
-    models = fit_variants(rows, [Variant(f"fold <> {n}") for n in range(N_FOLDS)], settings.terms)
+    rows = stage(study.dev.selectExpr(*RATING_COLUMNS, fold))
+    variants = [Variant(f"fold <> {n}") for n in range(N_FOLDS)]
+    models = fit_variants(rows, variants, settings.terms, study.catalogue)
     return (
         models.attach(rows)
         .groupBy("fold", models.size("fold").alias("n_train"))
