@@ -14,7 +14,7 @@ from halfstar.functions.ratings import RATING_COLUMNS, clamp
 from halfstar.model.fitting import Variant, fit_variants
 from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import Study, read_catalogue
-from halfstar.model.terms import FINAL_TERMS, key_columns
+from halfstar.model.terms import FINAL_TERMS
 from halfstar.operators.sampling import draw_digits
 from halfstar.operators.staging import stage
 from halfstar.operators.tabulate import aggregate_rows
@@ -25,8 +25,6 @@ FOLD_SEED = 3
 SIXTEENTHS = (1, 2, 4, 8, 16)
 SIXTEENTH_SEED = 4
 
-MODEL_COLUMNS = ("rating", *key_columns(FINAL_TERMS))
-
 
 def cross_validate_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = USUAL
@@ -97,13 +95,12 @@ def learning_curve(
 ) -> DataFrame:
     """Show how training and test error change as the model gets more of the training rows."""
     study = Study.read(spark, data_dir, out_dir, settings, for_tuning=True)
-    tuning_rows = study.catalogue.with_features(study.tuning_rows)
     # Test rows have no slot, which keeps them out of every training set.
     slot = f"IF(subset = 'train', {draw_digits(SIXTEENTH_SEED, 1)}, NULL) AS slot"
-    rows = stage(tuning_rows.where("subset <> 'dropped'").selectExpr(*MODEL_COLUMNS, slot))
+    rows = stage(study.tuning_rows.where("subset <> 'dropped'").selectExpr(*RATING_COLUMNS, slot))
     is_test = F.isnull("slot")
     variants = [Variant(f"slot < {n}") for n in SIXTEENTHS]
-    models = fit_variants(rows.where(~is_test), variants, settings.terms)
+    models = fit_variants(rows.where(~is_test), variants, settings.terms, study.catalogue)
     predictions = [clamp(models.raw_prediction(variant)) for variant in range(len(SIXTEENTHS))]
     return aggregate_rows(
         models.attach(rows),
