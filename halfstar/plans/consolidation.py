@@ -12,6 +12,7 @@ from halfstar.functions.ratings import RATING_COLUMNS, is_valid_rating
 from halfstar.model.features import Catalogue
 from halfstar.model.settings import USUAL, Settings
 from halfstar.model.study import MODEL, Study
+from halfstar.operators.grouping import clustered
 from halfstar.operators.tabulate import small_table
 from halfstar.plans.ingest import ingest_rating_files, read_csv_exports
 from halfstar.plans.merges import merge_catalogue_lines
@@ -87,7 +88,8 @@ def train_from_all_deliveries(
 
 def _latest(valid: DataFrame) -> DataFrame:
     winner = F.max(F.struct("ts", "precedence", "event_id", "rating", "source")).alias("winner")
-    winners = valid.groupBy("user_id", "movie_id").agg(winner).select("*", "winner.*")
+    by_pair = clustered(valid, "user_id").groupBy("user_id", "movie_id")
+    winners = by_pair.agg(winner).select("*", "winner.*")
     return winners.select(*RATING_COLUMNS, "source")
 
 
