@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import islice
 
@@ -68,10 +69,7 @@ def bipartite_core(links: DataFrame, min_links: int, task_links: int = TASK_LINK
     at_first = nodes = _link_counts(links, min_links)
     while nodes.metrics["n_weak"]:
         with passes.next():
-            counts = [
-                nodes.where(f"side = {side}").keyed_on("id").select(f"n AS n_{side}").rekeyed(name)
-                for side, name in enumerate(sides)
-            ]
+            counts = [_counts_of(nodes, side, name) for side, name in enumerate(sides)]
             # Ranges of ids keep together what arrived together, as chains tend to.
             n_tasks = math.ceil(nodes.metrics["n_links"] / task_links)
             dealt = stage(lookup(links, *counts)).repartitionByRange(n_tasks, *sides)
@@ -88,9 +86,17 @@ def _link_counts(links: DataFrame, min_links: int) -> KeyedTable:
         ["side", "id"],
         n_weak=f"count_if(n < {min_links})",
         n_links="sum(n) / 2",
+        on_side_0="count_if(side = 0)",
+        on_side_1="count_if(side = 1)",
     )
 
 
+def _counts_of(nodes: KeyedTable, side: int, name: str) -> KeyedTable:
+    """One side's link counts at their own size, so that a small side is broadcast."""
+    own = replace(nodes.where(f"side = {side}"), n_rows=nodes.metrics[f"on_side_{side}"])
+    return own.keyed_on("id").numbers(f"n AS n_{side}").rekeyed(name)
+
+
 def _peeled(min_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links that stay when nodes are removed as long as they fall short."""
     while some := list(islice(batches, _BATCHES_AT_ONCE)):

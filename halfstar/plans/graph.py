@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.graph import bipartite_core, component_roots
+from halfstar.operators.grouping import clustered
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.staging import checkpoint, stage
 from halfstar.sources.tables import read_valid_ratings
@@ -15,7 +16,8 @@ MIN_CORE_LINKS = 5
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users and movies that all have five links or more among themselves."""
-    links = stage(read_valid_ratings(spark, data_dir).select("user_id", "movie_id").distinct())
+    rated = read_valid_ratings(spark, data_dir).select("user_id", "movie_id")
+    links = stage(clustered(rated, "user_id").distinct())
     core = bipartite_core(links, MIN_CORE_LINKS)
     return core.selectExpr("IF(side = 0, 'user', 'movie') AS kind", "id", "n_core", "n_all")
 
