@@ -15,6 +15,7 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.functions.text import single_genres
 from halfstar.model.study import read_catalogue
 from halfstar.model.terms import MOVIE
+from halfstar.operators.grouping import clustered
 from halfstar.operators.lookup import KeyedTable, lookup
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.operators.running import group_medians, totals_before
@@ -81,9 +82,11 @@ def rating_distribution_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per listed or rated movie: audience, rating level and spread, active period."""
     ratings = read_valid_ratings(spark, data_dir)
+    # Beside a distinct count, every other figure would be kept and shuffled for each pair.
+    pairs = clustered(ratings.select("user_id", "movie_id"), "user_id").distinct()
+    audiences = pairs.groupBy("movie_id").agg(F.count("*").alias("n_users"))
     activity = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n"),
-        F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("mean_rating"),
         F.stddev("rating").alias("sd_rating"),
         F.min("ts").alias("first_ts"),
@@ -92,6 +95,7 @@ def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = read_table(spark, data_dir, "movies").selectExpr("movie_id", "true AS listed", "title")
     return (
         activity.join(group_medians(ratings, "movie_id", "rating"), "movie_id")
+        .join(audiences, "movie_id")
         .join(listed, "movie_id", "full")
         .fillna({"listed": False, "n": 0, "n_users": 0})
         .selectExpr(
