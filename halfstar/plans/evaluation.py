@@ -56,7 +56,7 @@ def score_holdout(
 ) -> DataFrame:
     """Predict every held-out rating, showing each term's share, and write the table as CSV."""
     scored = stage(Study.read(spark, data_dir, out_dir, settings).scored_table())
-    Results(spark, out_dir).write_csv(SCORED_HOLDOUT, scored)
+    Results(spark, out_dir).write_csv(SCORED_HOLDOUT, scored, scored.count())
     return scored
 
 
