@@ -7,7 +7,6 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -98,6 +97,9 @@ def zip_bytes(members, compression=zipfile.ZIP_DEFLATED):
 
 def connect(data_dir):
     """An in-memory DuckDB with a view for each input table in the folder."""
+    # Subprocesses that only start a session import this module without DuckDB on their path.
+    import duckdb
+
     connection = duckdb.connect()
     for name in (*SCHEMAS, "lineitem"):
         path = Path(data_dir) / f"{name}.parquet"
