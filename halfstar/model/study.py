@@ -19,7 +19,7 @@ from halfstar.model.neighbours import nearest_neighbours
 from halfstar.model.settings import USUAL, Settings
 from halfstar.model.tuning import Curve, Trial, tune
 from halfstar.operators.grouping import in_buckets
-from halfstar.operators.sampling import holdout_split, stage_draws, tuning_split
+from halfstar.operators.sampling import holdout_split, nested_split, stage_draws, tuning_split
 from halfstar.operators.staging import checkpoint, stage, staging_scope
 from halfstar.sources.colocated import LANE, Colocation, read_colocated
 from halfstar.sources.results import Results
@@ -71,10 +71,17 @@ class Study:
     ) -> Study:
         """Split stored, valid ratings, and keep them by user so that no fit shuffles them again.
 
-        ``for_tuning`` saves a pass if ``tuning_rows`` will be needed.
+        ``for_tuning`` makes both splits at once, and ``tuning_rows`` then lie in the same table.
         """
-        labels = partial(_holdout_labels, ratings, settings, for_tuning)
-        return cls(in_buckets(labels, ratings, "user_id"), catalogue, settings)
+        if not for_tuning:
+            labels = partial(_holdout_labels, ratings, settings, for_tuning=False)
+            return cls(in_buckets(labels, ratings, "user_id"), catalogue, settings)
+        labels = partial(nested_split, spread(ratings), settings.holdout, settings.tuning)
+        rows = in_buckets(labels, ratings, "user_id")
+        side = F.expr("IF(subset = 'holdout', 'holdout', 'dev')")
+        study = cls(rows.withColumn("subset", side), catalogue, settings)
+        study.tuning_rows = rows.where("subset <> 'holdout'")
+        return study
 
     @classmethod
     def read(

@@ -153,11 +153,15 @@ def mark_cold(sampled: DataFrame, roles: Roles = RATING_ROLES) -> DataFrame:
     which = ((F.grouping(key) == 0).alias(flag) for key, flag in zip(keys, flags, strict=True))
     only_held = each_key.agg(F.bool_and("held").alias("cold"), *which).where("cold").drop("cold")
     nulls = {flag: f"bool_or({flag} AND {key} IS NULL)" for key, flag in zip(keys, flags)}
-    cold = KeyedTable.compute(only_held, keys, **nulls)
-    tables = (
-        replace(cold.where(flag), keys=(key,), has_null_key=bool(cold.metrics[flag])).select(flag)
-        for key, flag in zip(keys, flags, strict=True)
-    )
+    counts = {f"n_{flag}": f"count_if({flag})" for flag in flags}
+    cold = KeyedTable.compute(only_held, keys, **nulls, **counts)
+
+    def cold_values(key: str, flag: str) -> KeyedTable:
+        n_rows, has_null_key = cold.metrics[f"n_{flag}"], bool(cold.metrics[flag])
+        own = replace(cold.where(flag), keys=(key,), n_rows=n_rows, has_null_key=has_null_key)
+        return own.numbers(flag)
+
+    tables = map(cold_values, keys, flags)
     held = stage(lookup(sampled.where("held"), *tables).fillna(False, flags))
     others = sampled.where("NOT held").withColumns(dict.fromkeys(["held", *flags], F.lit(False)))
     return others.unionByName(held)
