@@ -98,6 +98,11 @@ def stage(frame: DataFrame, read_as: T.StructType | None = None) -> DataFrame:
     return write_plainly(frame, scratch_folder(frame.sparkSession, "staged"), read_as)
 
 
+def stage_compactly(frame: DataFrame) -> DataFrame:
+    """Like ``stage``, with a codec that takes a little longer and packs numbers far better."""
+    return write_plainly(frame, scratch_folder(frame.sparkSession, "staged"), codec="zstd")
+
+
 def stage_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
     folder = scratch_folder(spark, "staged")
@@ -105,11 +110,13 @@ def stage_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFra
         return write_plainly(compute(), folder)
 
 
-def write_plainly(frame: DataFrame, folder: str, read_as: T.StructType | None = None) -> DataFrame:
+def write_plainly(
+    frame: DataFrame, folder: str, read_as: T.StructType | None = None, codec: str | None = None
+) -> DataFrame:
     """Write a table of working data to a new folder, and return it as stored."""
     spark = frame.sparkSession
     with transient_shuffles(spark):
-        frame.write.options(**plain_numbers(frame)).parquet(folder)
+        frame.write.options(**plain_numbers(frame)).parquet(folder, compression=codec)
     return spark.read.schema(read_as or frame.schema).parquet(folder)
 
 
