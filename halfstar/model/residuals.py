@@ -53,6 +53,21 @@ class Residuals:
             table = table.demanded_by(" + ".join(counts))
         return table.counted_by(" + ".join(counts), sum(table.metrics[name] for name in counts))
 
+    def totals_together(self, terms: Sequence[Term]) -> dict[Term, KeyedTable]:
+        """The ``totals`` of several coarse terms, for the price of one pass and its lookups."""
+        keys = key_columns(terms)
+        groups = {frozenset(term.keys): list(term.keys) for term in terms}
+        sums = (F.expr(f"sum({name}) AS {name}") for name in chain(*self._names))
+        marks = ((F.grouping(key) == 0).alias(f"_by_{key}") for key in keys)
+        grouped = self._worked_out(keys).groupingSets(list(groups.values()), *keys)
+        cells = checkpoint(grouped.agg(*sums, *marks))
+
+        def totals_of(term: Term) -> KeyedTable:
+            own = " AND ".join(f"_by_{key} = {key in term.keys}" for key in keys)
+            return Residuals(cells.where(own), self._names, merged=True).totals(term)
+
+        return {term: totals_of(term) for term in terms}
+
     def minus(
         self, totals: KeyedTable, effects: Sequence[str], remaining: Sequence[Term]
     ) -> Residuals:
@@ -69,8 +84,10 @@ class Residuals:
         keys = key_columns(remaining)
         if len(remaining) > 1 and not self.merged and all(term.coarse for term in remaining):
             return Residuals(checkpoint(rest._summed_by(keys)), self._names, merged=True)
-        if len(remaining) > 1 and not (offsets.fits_broadcast or offsets.popular_from):
-            # A broadcast join is cheaper to repeat for later terms than to store, a shuffle not.
+        if len(remaining) > 1 and not (
+            offsets.fits_broadcast or offsets.popular_from or offsets.buckets_of(self.cells)
+        ):
+            # A join that leaves the rows in place is cheaper to repeat than to store, others not.
             return Residuals(stage(rest._worked_out(keys)), self._names, merged=self.merged)
         return rest
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import sql_array, sql_number
-from halfstar.model.features import Catalogue
+from halfstar.model.features import BY_MOVIE, Catalogue
 from halfstar.model.fitting import ModelFamily, family_table
 from halfstar.model.residuals import Residuals, effect, excess, sample_mean
 from halfstar.model.terms import GRIDS, Term
@@ -64,6 +64,8 @@ class Trial:
         train, test = (f"IF({member}, rating, NULL)" for member in (_IS_TRAIN, _IS_TEST))
         residuals = Residuals.of(rows, [train, test, train, f"pow({test}, 2)"], catalogue)
         totals = residuals.totals(terms[0])
+        if catalogue and terms[0].keys == BY_MOVIE:
+            residuals = replace(residuals, catalogue=catalogue.asked_like(totals))
         n_train, mu = totals.metrics[f"n_{_TRAIN}"], sample_mean(totals, _TRAIN)
         n_test, squared_error = totals.metrics[f"n_{_TEST}"] if n_train else 0, 0.0
         if n_test:
@@ -89,6 +91,14 @@ class Trial:
             return None
         return math.sqrt(max(self.squared_error + change, 0.0) / self.n_test)
 
+    def with_coarse_totals(self) -> Trial:
+        """The trial with the totals of all unused coarse terms known, from one pass."""
+        coarse = [term for term in self.unused if term.coarse and term not in self.known_totals]
+        if len(coarse) < 2 or self.residuals.merged:
+            return self
+        together = self.residuals.totals_together(coarse)
+        return replace(self, known_totals={**self.known_totals, **together})
+
     def consider(self, term: Term) -> Candidate:
         """Aggregate the residuals by an unused term's keys. This is the pass over the data."""
         return Candidate(self, term, self.known_totals.get(term) or self.residuals.totals(term))
@@ -237,6 +247,7 @@ def select_forward(
     trial = Trial.start(rows, terms, catalogue)
     path: list[tuple[Term | None, float | None]] = [(None, trial.rmse())]
     while trial.unused and trial.n_test:
+        trial = trial.with_coarse_totals()
         attempts = (partial(trial.sweep, term, [term.lam]) for term in trial.unused)
         curves = concurrently(rows.sparkSession, *attempts)
         best = curves[first_lowest([curve.rmse for curve in curves])]
