@@ -42,13 +42,16 @@ def with_next_event(
     """
     event = F.struct("ts", *fields).alias("event")
     span = F.floor(F.col("ts") / within)
-    marks = events.select(*by, "ts", event, F.explode(F.array(span, span - 1)).alias("span"))
-    asked = probes.select(*by, "ts", span.alias("span"), F.lit(True).alias("asked"))
+    asked = probes.select(*by, "ts", F.lit(True).alias("asked"))
+    spans = F.when(F.isnull("event"), F.array(span)).otherwise(F.array(span, span - 1))
     backwards = Window.partitionBy(*by, "span").orderBy(F.desc("ts"))
     answers = (
-        marks.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*by, "span", "ts")
+        events.select(*by, "ts", event)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*by, "ts")
         .agg(F.min("event").alias("event"), F.bool_or("asked").alias("asked"))
+        .withColumn("span", F.explode(spans))
+        .withColumn("asked", F.col("asked") & (F.col("span") == span))
         .withColumn("next_event", F.last("event", ignorenulls=True).over(backwards))
         .where(F.col("asked") & (F.col("next_event.ts") - F.col("ts") <= within))
         .select(*by, "ts", "next_event")

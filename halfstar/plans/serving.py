@@ -53,7 +53,7 @@ def online_error_by_status(
     """
     model = stored_model(Results(spark, out_dir), data_dir)
     asked = read_table(spark, data_dir, "score_requests").where(can_have_outcome()).distinct()
-    answers = stage(answer_requests(asked, model))
+    answers = stage(answer_requests(asked if model.fits_broadcast else stage(asked), model))
     events = read_table(spark, data_dir, "rating_feed").where(is_valid_rating())
     return (
         with_outcomes(answers, events)
