@@ -266,12 +266,13 @@ def lookup(
         if table.fits_broadcast:
             joined = _join(joined, F.broadcast(table.frame), table.keys, table.has_null_key, how)
             continue
-        hot = _hot_keys_for(table, like)
         if how in ("left", "inner") and table.popular:
             served, others = (lookup(joined, table.popular, how=h) for h in ("inner", "left_anti"))
-            joined = served.union(_salted_join(others, table, hot, how, strategy))
+            # Every hot key is among the most wanted, so the other rows need no lanes.
+            width = shuffle_width(rows.sparkSession)
+            joined = served.union(_salted_join(others, table, {}, how, strategy, width))
         else:
-            joined = _salted_join(joined, table, hot, how, strategy)
+            joined = _salted_join(joined, table, _hot_keys_for(table, like), how, strategy)
     return joined
 
 
@@ -291,7 +292,12 @@ def _hot_keys_for(table: KeyedTable, like: DataFrame) -> Mapping[int, float]:
 
 
 def _salted_join(
-    rows: DataFrame, table: KeyedTable, hot: Mapping[int, float], how: str, strategy: str
+    rows: DataFrame,
+    table: KeyedTable,
+    hot: Mapping[int, float],
+    how: str,
+    strategy: str,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """The rows of a hot key are dealt into lanes, and its row of the table is copied to each."""
     spark, entries, keys = rows.sparkSession, table.frame, table.keys
@@ -303,7 +309,7 @@ def _salted_join(
         entries, strategy = entries.repartition(n_buckets, *keys), "shuffle_hash"
     elif table.even and not table.has_null_key:
         # The rows stream past a hash table of bounded size, so they are neither sorted nor spilled.
-        least = shuffle_width(spark) if hot else cores(spark)
+        least = shuffle_width(spark) if hot else max(cores(spark), min_tasks)
         n_tasks, strategy = max(math.ceil(table.n_bytes / _HASHED_BYTES), least), "shuffle_hash"
         rows, entries = (side.repartition(n_tasks, *keys) for side in (rows, entries))
     return _join(rows, entries.hint(strategy), keys, table.has_null_key, how).drop("_salt")
